@@ -1,0 +1,6 @@
+"""Default arguments of the queries that take only a session and a folder."""
+
+import datetime as dt
+
+# A fixed clock keeps their results repeatable. Scheduled jobs pass the real time instead.
+CLOCK = dt.datetime(2025, 7, 2, 2, tzinfo=dt.UTC)

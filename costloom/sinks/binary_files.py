@@ -1,0 +1,37 @@
+"""One file per row, for formats that Spark has no writer for."""
+
+from __future__ import annotations
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from costloom.runtime import files
+
+
+def writing_binary_files(rows: DataFrame, folder: str) -> DataFrame:
+    """`rows` without `content`. Computing them stores each content under `folder` at the row's `path`.
+
+    Tasks write through Arrow's file systems, which cover local and mounted disks, HDFS and the common
+    object stores. A file gets its name only when complete, so a lost task leaves no half of one.
+    """
+    uri = re.sub(r"^s3[an]:", "s3:", files.qualified(rows.sparkSession, folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                parent = posixpath.dirname(f"{root}/{path}")
+                draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+                system.create_dir(parent)
+                with system.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, f"{root}/{path}")
+            yield batch.drop_columns("content")
+
+    return rows.mapInArrow(write, rows.drop("content").schema)
