@@ -35,6 +35,9 @@ NUMBER_LIMIT = 1e12
 CODE_LENGTH = 10
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# Nearly every number has this form, which needs no second reading to check its size.
+_SHORT_DECIMAL = r"[0-9]{1,11}+(?:\.[0-9]*+)?+"
+# A run of WHITE_SPACE.
 _PADDING = r"[\h\v\x1c-\x1f&&[^\u180e]]*+"
 
 
@@ -90,7 +93,8 @@ def within_limit(value: Cell) -> Column:
 
 def number(cell: Cell) -> Column:
     """The cell as a plain decimal. A bare cast would also accept '5d', 'inf' and '0x1p3'."""
-    return within_limit(trimmed_match(cell, _DECIMAL).cast("double"))
+    short, any_size = (trimmed_match(cell, pattern).cast("double") for pattern in (_SHORT_DECIMAL, _DECIMAL))
+    return F.coalesce(short, within_limit(any_size))
 
 
 def amount(cell: Cell) -> Column:

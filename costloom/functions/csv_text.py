@@ -49,15 +49,19 @@ def _quoted(cell: Cell) -> Column:
     return F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)
 
 
-def fully_quoted_line(cells: Sequence[Cell]) -> Column:
-    """One record with every cell in quotes. The cells must not be null."""
-    return F.concat_ws(",", *map(_quoted, cells))
+def _quoted_if_needed(cell: Column) -> Column:
+    return F.when(cell.rlike(r'[",\r\n]'), _quoted(cell)).otherwise(cell)
+
+
+def fixed_line(cells: Sequence[Cell], quote_all: bool = False) -> Column:
+    """One record from a fixed list of columns. Null cells are empty."""
+    texts = (F.coalesce(column(cell).cast("string"), F.lit("")) for cell in cells)
+    return F.concat_ws(",", *map(_quoted if quote_all else _quoted_if_needed, texts))
 
 
 def csv_line(cells: Cell) -> Column:
     """One record from an array of cells, quoted only where needed. Null cells are empty."""
-    written = F.transform(cells, lambda cell: F.when(cell.rlike('[",\r\n]'), _quoted(cell)).otherwise(cell))
-    return F.array_join(written, ",", "")
+    return F.array_join(F.transform(cells, _quoted_if_needed), ",", "")
 
 
 def cell_at(cells: Cell, col_no: Cell) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from costloom.operators.skew import BLOCK, split_large_groups
+from costloom.runtime.scratch import materialize
 from costloom.sources.tables import PRODUCT
 
 _OUTPUT_BATCH_ROWS = 10_000
@@ -38,7 +39,7 @@ def cost_moves(purchases: DataFrame, tolerance: float) -> DataFrame:
     `purchases` have a `cost` above zero and the product's `standing` cost at the start, possibly null.
     """
     band, block, order = Deadband(tolerance), [*PRODUCT, BLOCK], ["purchase_id"]
-    rows = purchases.select(*PRODUCT, *order, "cost", "standing")
+    rows = materialize(purchases.select(*PRODUCT, *order, "cost", "standing"))
     ordinary, large = split_large_groups(rows, PRODUCT, order)
     blocks = ordinary.withColumns({BLOCK: F.lit(0), "moves_before": F.lit(0).cast("bigint")})
     if large is not None:

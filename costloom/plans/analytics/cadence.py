@@ -21,7 +21,7 @@ def restock_cadence(spark: SparkSession, folder: str, today: dt.date = TODAY) ->
     Only distinct days are gathered per product, so the calendar bounds the set however often it sells.
     """
     now = date_literal(today)
-    past = typed.identified(typed.purchases(Tables(spark, folder))).where(F.col("day") < now)
+    past = typed.purchases(Tables(spark, folder), having=["asin", "day"]).where(F.col("day") < now)
     products = past.groupBy(*PRODUCT).agg(F.sort_array(F.collect_set("day")).alias("days"))
     gap_count = F.size("days") - 1
     gaps = F.zip_with(F.slice("days", 2, gap_count), F.slice("days", 1, gap_count), F.datediff)

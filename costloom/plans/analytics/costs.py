@@ -21,8 +21,8 @@ def rolling_average_cost(spark: SparkSession, folder: str, window_days: int = 90
 
     The window slides over daily totals, so it is never longer than the calendar.
     """
-    days = typed.complete(typed.purchases(Tables(spark, folder))).groupBy(*PRODUCT, "day").agg(
-        F.sum("units").alias("units"), F.sum("spend").alias("spend")
+    days = typed.purchases(Tables(spark, folder), having=typed.COMPLETE).groupBy(*PRODUCT, "day").agg(
+        F.sum("units").alias("units"), F.sum(typed.spend()).alias("spend")
     )
     recent = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("day")).rangeBetween(1 - window_days, 0)
     return days.select(
@@ -36,7 +36,7 @@ def rolling_average_cost(spark: SparkSession, folder: str, window_days: int = 90
 def offers_below_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Find offers whose lowest allowed price is under what the tenant last paid for the product."""
     tables = Tables(spark, folder)
-    paid = typed.complete(typed.purchases(tables)).groupBy(*PRODUCT).agg(latest_purchase("cost").alias("last"))
+    paid = typed.purchases(tables, having=typed.COMPLETE).groupBy(*PRODUCT).agg(latest_purchase("cost").alias("last"))
     offers = typed.offers(tables).withColumn("floor_price", cells.number("min_price"))
     return lookup(offers, paid, PRODUCT, "inner").where("floor_price < last.cost").select(
         "offer_id",
@@ -63,7 +63,7 @@ def tenant_cost_index(spark: SparkSession, folder: str, sweeps: int = COST_INDEX
     Log costs are split into a product effect and a tenant effect by alternating means, over the
     products that at least two tenants buy. The indexes have a geometric mean of 1.
     """
-    costed = typed.identified(typed.purchases(Tables(spark, folder))).where("cost > 0")
+    costed = typed.purchases(Tables(spark, folder), having=["asin", "cost"])
     levels = materialize(costed.groupBy(*PRODUCT).agg(F.avg(F.log("cost")).alias("level")))
     shared = levels.groupBy("asin").count().where("count > 1")
     levels = materialize(lookup(levels, shared, ["asin"], "left_semi"))

@@ -24,7 +24,7 @@ POPULAR_SHARE = 0.001
 
 def monthly_summaries(purchases: DataFrame) -> DataFrame:
     """Per month its row count, and HyperLogLog sketches of its products and its tenants' products."""
-    dated = typed.identified(purchases).where("day IS NOT NULL")
+    dated = typed.type_purchases(purchases, having=["asin", "day"])
     return dated.groupBy(F.trunc("day", "month").alias("month")).agg(
         F.count("*").alias("purchases"),
         F.hll_sketch_agg("asin", _SKETCH_BITS).alias("products"),
@@ -43,7 +43,7 @@ def distinct_products_by_period(summaries: DataFrame) -> DataFrame:
 
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
     """Store a summary per month, and estimate from those how many different products were bought."""
-    summaries = monthly_summaries(typed.purchases(Tables(spark, folder)))
+    summaries = monthly_summaries(Tables(spark, folder).read("purchases"))
     stored = Workspace.fresh(spark, "product-summaries").publish("monthly_summaries", summaries)
     return distinct_products_by_period(stored)
 
@@ -51,7 +51,7 @@ def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
 def approx_cost_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate per tenant the quantiles of purchase cost divided by catalogue cost."""
     tables = Tables(spark, folder)
-    costed = typed.identified(typed.purchases(tables)).where("cost > 0")
+    costed = typed.purchases(tables, having=["asin", "cost"])
     compared = lookup(costed, typed.heads(typed.catalogue(tables)).where("head_cost > 0"), PRODUCT, "inner")
     ratios = F.percentile_approx(F.col("cost") / F.col("head_cost"), [*QUANTILES.values()], _QUANTILE_ACCURACY)
     tenants = compared.groupBy("tenant_id").agg(F.count("*").alias("compared"), ratios.alias("ratios"))
@@ -65,7 +65,7 @@ def approx_most_bought_products(spark: SparkSession, folder: str, share: float =
     A frequent-items summary proposes at most 2 / `share` candidates, among them every product that
     qualifies. Only those are then counted, so the long tail is never shuffled.
     """
-    codes = typed.identified(typed.purchases(Tables(spark, folder))).select("asin")
+    codes = typed.purchases(Tables(spark, folder), having=["asin"]).select("asin")
     candidates = codes.freqItems(["asin"], share / 2).select(F.explode("asin_freqItems").alias("candidate"))
     marked = codes.join(F.broadcast(candidates), F.col("asin") == F.col("candidate"), "left")
     counts = materialize(marked.groupBy(F.col("candidate").alias("asin")).agg(F.count("*").alias("purchases")))

@@ -21,12 +21,12 @@ def spend_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
     Rows are first summed per product and month, and only those sums are copied into the four grains.
     """
-    purchases = typed.complete(typed.purchases(Tables(spark, folder)))
+    purchases = typed.purchases(Tables(spark, folder), having=typed.COMPLETE)
     months = purchases.groupBy(*PRODUCT, F.trunc("day", "month").alias("purchase_month")).agg(
         F.count("*").alias("purchases"),
         F.sum("units").alias("units"),
-        F.sum("spend").alias("spend"),
-        F.sum(F.when(F.col("is_restock"), F.col("spend"))).alias("restock_spend"),
+        F.sum(typed.spend()).alias("spend"),
+        F.sum(F.when(F.col("is_restock"), typed.spend())).alias("restock_spend"),
     )
     totals = months.cube("tenant_id", "purchase_month").agg(
         F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
@@ -41,10 +41,10 @@ def spend_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_margin(spark: SparkSession, folder: str, places: int = 5) -> DataFrame:
     """Rank each tenant's products by expected gross margin, for every calendar quarter."""
-    priced = typed.complete(typed.purchases(Tables(spark, folder))).where("sale_amount > 0")
+    priced = typed.purchases(Tables(spark, folder), having=[*typed.COMPLETE, "sale_amount"])
     revenue = F.col("units") * to_cents("sale_amount")
     quarters = priced.groupBy(*PRODUCT, F.trunc("day", "quarter").alias("quarter_start")).agg(
-        F.sum("units").alias("units"), money_total("spend").alias("spend"), money_total(revenue).alias("revenue")
+        F.sum("units").alias("units"), money_total(typed.spend()).alias("spend"), money_total(revenue).alias("revenue")
     )
     quarters = quarters.withColumn("margin", (F.col("revenue") - F.col("spend")).cast(MONEY_TYPE))
     best = top_per_group(quarters, ["tenant_id", "quarter_start"], [F.desc("margin"), F.asc("asin")], places)
@@ -54,8 +54,8 @@ def top_products_by_margin(spark: SparkSession, folder: str, places: int = 5) ->
 def stale_cost_impact(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """Rank each tenant's products by how far the catalogue cost misstates what waiting purchases cost."""
     tables = Tables(spark, folder)
-    bought = typed.complete(waiting_purchases(tables, RECONCILE)).groupBy(*PRODUCT).agg(
-        F.sum("units").alias("units"), money_total("spend").alias("paid")
+    bought = waiting_purchases(tables, RECONCILE, having=typed.COMPLETE).groupBy(*PRODUCT).agg(
+        F.sum("units").alias("units"), money_total(typed.spend()).alias("paid")
     )
     gaps = (
         bought.join(typed.heads(typed.catalogue(tables)).where("head_cost IS NOT NULL"), list(PRODUCT))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.cells import present
 from costloom.functions.dates import date_literal, utc_date, utc_midnight
-from costloom.runtime.runs import RunLog, Workspace
+from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import PRODUCT, Tables
 from costloom.sources.watermarks import DEFAULT_WATERMARK, waiting_purchases
@@ -21,42 +21,48 @@ from costloom.sources.watermarks import DEFAULT_WATERMARK, waiting_purchases
 BACKFILL = "backfill"
 
 
-def _as_entries(purchases: DataFrame, quarter: Column) -> DataFrame:
+def _quarter() -> Column:
+    return F.trunc(utc_date("entered_at"), "quarter")
+
+
+def _history(tables: Tables) -> DataFrame:
     """Each purchase as the entry it would make alone. The lowest `created` and `costed` win a merge."""
-    place = (quarter.alias("quarter"), "purchase_id")
-    return purchases.select(
+    place = (_quarter().alias("quarter"), "purchase_id")
+    return waiting_purchases(tables, RECONCILE, DEFAULT_WATERMARK).where("NOT is_restock").select(
         *PRODUCT,
+        "entered_at",
         F.struct(*place, present("item_name").alias("title")).alias("created"),
         F.when(F.col("cost").isNotNull(), F.struct(*place, "cost")).alias("costed"),
     )
 
 
-def _open_quarters(tables: Tables, log: RunLog, quarter: Column) -> list[dt.date]:
+def _open_quarters(tables: Tables, log: RunLog) -> list[dt.date]:
     """The quarters with purchases after the last finished one. The calendar bounds this list."""
     purchases = tables.read("purchases")
     if finished := log.latest():
         next_quarter = F.add_months(F.lit(finished.facts["quarter"]), 3)
         purchases = purchases.where(F.col("entered_at") >= utc_midnight(next_quarter))
-    return sorted(start for (start,) in purchases.select(quarter).distinct().collect())
+    return sorted(start for (start,) in purchases.select(_quarter()).distinct().collect())
 
 
-def backfill(tables: Tables, workspace: Workspace, max_quarters: int | None = None) -> DataFrame:
-    """Replay the quarters that are still open, or the first `max_quarters`; return the catalogue so far."""
-    log = workspace.log(BACKFILL)
-    quarter = F.trunc(utc_date("entered_at"), "quarter")
-    history = waiting_purchases(tables, RECONCILE, DEFAULT_WATERMARK).where("NOT is_restock")
-    for start in _open_quarters(tables, log, quarter)[:max_quarters]:
+def backfill(tables: Tables, workspace: Workspace, max_quarters: int | None = None) -> list[Run]:
+    """Replay the quarters that are still open, or the first `max_quarters` of them, and return their runs."""
+    log, history, runs = workspace.log(BACKFILL), _history(tables), []
+    earliest = [F.min(name).alias(name) for name in ("created", "costed")]
+    for start in _open_quarters(tables, log)[:max_quarters]:
         run = log.begin(quarter=start.isoformat())
         begins, ends = (utc_midnight(F.add_months(date_literal(start), months)) for months in (0, 3))
-        entered = history.where((F.col("entered_at") >= begins) & (F.col("entered_at") < ends))
-        entries = _as_entries(entered, quarter)
+        entries = history.where((F.col("entered_at") >= begins) & (F.col("entered_at") < ends)).drop("entered_at")
         if run.previous:
             entries = entries.unionByName(run.previous.read("catalogue"))
-        earliest = (F.min(name).alias(name) for name in ("created", "costed"))
         run.write("catalogue", entries.groupBy(*PRODUCT).agg(*earliest))
-        run.commit()
-    latest = log.latest()
-    catalogue = latest.read("catalogue") if latest else _as_entries(history, quarter).where("false")
+        runs.append(run.commit())
+    return runs
+
+
+def rebuilt_catalogue(tables: Tables, run: Run | None) -> DataFrame:
+    """The catalogue as of the end of a run's quarter. Before the first run it is empty."""
+    catalogue = run.read("catalogue") if run else _history(tables).where("false")
     return catalogue.selectExpr(
         *PRODUCT,
         "created.purchase_id AS created_by",
@@ -69,4 +75,6 @@ def backfill(tables: Tables, workspace: Workspace, max_quarters: int | None = No
 
 def catalogue_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every catalogue from nothing; return each product with when it was created and costed."""
-    return backfill(Tables(spark, folder), Workspace.fresh(spark, BACKFILL))
+    tables, workspace = Tables(spark, folder), Workspace.fresh(spark, BACKFILL)
+    backfill(tables, workspace)
+    return rebuilt_catalogue(tables, workspace.log(BACKFILL).latest())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from costloom.sources.watermarks import starting_watermark, waiting_purchases
 AUTO_UPDATE_TOLERANCE = 0.1
 
 
-def _with_real_cost(waiting: DataFrame) -> DataFrame:
-    return typed.identified(waiting).where("NOT is_restock AND cost > 0")
+def _costed_batch(tables: Tables, since: dt.date | None = None) -> DataFrame:
+    return waiting_purchases(tables, RECONCILE, since, having=["asin", "cost"]).where("NOT is_restock")
 
 
 def catalogue_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +61,8 @@ def stage_accepted_suggestions(tables: Tables, workspace: Workspace) -> Run:
     """
     tables.validate("purchases", "tenants", "cost_catalogue")
     run = begin_version(workspace, "accept_suggestions")
-    waiting = waiting_purchases(tables, RECONCILE, starting_watermark(tables, RECONCILE, run))
-    latest = _with_real_cost(waiting).groupBy(*PRODUCT).agg(latest_purchase("cost").alias("_latest"))
+    batch = _costed_batch(tables, starting_watermark(tables, RECONCILE, run))
+    latest = batch.groupBy(*PRODUCT).agg(latest_purchase("cost").alias("_latest"))
     merged = catalogue_before(tables, run).join(materialize(latest), list(PRODUCT), "left")
     new_cost = F.coalesce("_latest.cost", "cost")
     accepted = merged.select(
@@ -91,7 +93,5 @@ def catalogue_auto_update(
     tables = Tables(spark, folder)
     heads = typed.heads(typed.catalogue(tables)).where("head_cost > 0")
     standing = heads.select(*PRODUCT, F.col("head_cost").alias("standing"))
-    purchases = _with_real_cost(waiting_purchases(tables, RECONCILE))
-    return cost_moves(lookup(purchases, standing, PRODUCT), tolerance).select(
-        "purchase_id", *PRODUCT, "change_no", "old_cost", "new_cost"
-    )
+    purchases = lookup(_costed_batch(tables), standing, PRODUCT)
+    return cost_moves(purchases, tolerance).select("purchase_id", *PRODUCT, "change_no", "old_cost", "new_cost")

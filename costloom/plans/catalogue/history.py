@@ -15,7 +15,7 @@ def cost_periods(purchases: DataFrame) -> DataFrame:
 
     Purchases are reduced to one row per day first, so no window is longer than the calendar.
     """
-    costed = typed.identified(purchases).where("day IS NOT NULL AND cost > 0")
+    costed = typed.type_purchases(purchases, having=["asin", "cost", "day"])
     days = costed.groupBy(*PRODUCT, "day").agg(
         F.max_by("cost", "purchase_id").alias("cost"), F.max("purchase_id").alias("purchase_id")
     )
@@ -36,5 +36,5 @@ def cost_history(spark: SparkSession, folder: str) -> DataFrame:
 
     `valid_to` is exclusive, and null for the period that still holds.
     """
-    periods = cost_periods(typed.purchases(Tables(spark, folder)))
+    periods = cost_periods(Tables(spark, folder).read("purchases"))
     return Workspace.fresh(spark, "cost-history").publish("cost_history", periods)

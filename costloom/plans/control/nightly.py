@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.errors import JobsFailed
+from costloom.errors import InputError, JobsFailed
 from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL
 from costloom.operators.totals import per_tenant
-from costloom.plans.defaults import CLOCK
+from costloom.plans.delivery.job import DELIVER, stage_delivery
 from costloom.plans.fill.job import FILL, FILL_INPUTS, stage_fill
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.prep.job import PREP_INPUTS, stage_prep
 from costloom.plans.reconcile.job import RECONCILE_INPUTS, REPORT_OF_KIND, stage_reconcile
 from costloom.plans.reconcile.versions import CATALOGUE
@@ -22,53 +24,54 @@ from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.sources.registry import PREP, RECONCILE
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import PREP_ZONE, clock_date
 
 logger = logging.getLogger(__name__)
 
 NIGHTLY = "nightly"
 
-_INPUTS = {PREP: PREP_INPUTS, RECONCILE: RECONCILE_INPUTS, FILL: FILL_INPUTS}
-JOBS = tuple(_INPUTS)
+_STAGES = {PREP: stage_prep, RECONCILE: stage_reconcile, FILL: stage_fill}
+_INPUTS = {PREP: PREP_INPUTS, RECONCILE: RECONCILE_INPUTS, FILL: FILL_INPUTS, DELIVER: ("tenants",)}
+JOBS = tuple(_STAGES)
+
+
+def _stage_delivery(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
+    runs = [workspace.log(job).find(options.label) for job in (PREP, RECONCILE)]
+    if not all(runs):
+        raise InputError("nothing is delivered before the night's prep and reconcile jobs have committed")
+    return stage_delivery(tables, workspace, options, *runs)
 
 
 def run_nightly(
-    tables: Tables,
-    workspace: Workspace,
-    clock: dt.datetime,
-    jobs: Sequence[str] = JOBS,
-    zone: str = PREP_ZONE,
+    tables: Tables, workspace: Workspace, options: JobOptions, jobs: Sequence[str] = JOBS
 ) -> dict[str, Run]:
-    """Run `jobs` side by side and return their committed runs.
+    """Run `jobs` side by side, then 'deliver' if it is among them, and return their committed runs.
 
-    A night is named by the clock's date in `zone`, and running it again repeats only the jobs that
-    have not committed for it. One job's failure doesn't stop the others: every outcome is stored in
-    the nightly log, and JobsFailed is raised at the end.
+    A night is named by the clock's date, and running it again repeats only the jobs that have not
+    committed for it. One job's failure doesn't stop the others: every outcome is stored in the nightly
+    log, and JobsFailed is raised at the end.
     """
-    label = f"{NIGHTLY} {clock_date(clock, zone)}"
+    options = replace(options, label=f"{NIGHTLY} {options.today}")
     tables.validate(*dict.fromkeys(name for job in jobs for name in _INPUTS[job]))
-    stages: dict[str, Callable[..., Run]] = {
-        PREP: partial(stage_prep, clock=clock, zone=zone),
-        RECONCILE: stage_reconcile,
-        FILL: stage_fill,
-    }
     runs: dict[str, Run] = {}
     errors: dict[str, Exception] = {}
+    outcomes: dict[str, dict[str, object]] = {}
 
-    def attempt(job: str) -> dict[str, object]:
+    def attempt(job: str, stage: Callable[[Tables, Workspace, JobOptions], Run]) -> None:
         try:
-            finished = workspace.log(job).find(label)
-            runs[job] = finished or stages[job](tables, workspace, label=label).commit()
+            finished = workspace.log(job).find(options.label)
+            runs[job] = finished or stage(tables, workspace, options).commit()
+            outcomes[job] = {"status": "already_done" if finished else "done", "run": runs[job].number}
         except Exception as error:
             logger.exception("the %s job failed", job)
             errors[job] = error
-            return {"status": "failed", "error": f"{type(error).__name__}: {error}"}
-        return {"status": "already_done" if finished else "done", "run": runs[job].number}
+            outcomes[job] = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
 
-    outcomes = together(tables.spark, *(partial(attempt, job) for job in jobs))
-    workspace.log(NIGHTLY).begin(label=label, outcomes=dict(zip(jobs, outcomes))).commit()
+    together(tables.spark, *(partial(attempt, job, stage) for job, stage in _STAGES.items() if job in jobs))
+    if DELIVER in jobs:
+        attempt(DELIVER, _stage_delivery)
+    workspace.log(NIGHTLY).begin(label=options.label, outcomes=outcomes).commit()
     if errors:
-        raise JobsFailed(f"{label}: {', '.join(errors)} failed") from next(iter(errors.values()))
+        raise JobsFailed(f"{options.label}: {', '.join(errors)} failed") from next(iter(errors.values()))
     return runs
 
 
@@ -95,4 +98,5 @@ def ledger(tenants: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
 def nightly_run(spark: SparkSession, folder: str, clock: dt.datetime = CLOCK) -> DataFrame:
     """Run all three jobs and return the ledger of what was written for each registered tenant."""
     tables = Tables(spark, folder)
-    return ledger(tables.read("tenants"), run_nightly(tables, Workspace.fresh(spark, NIGHTLY), clock))
+    runs = run_nightly(tables, Workspace.fresh(spark, NIGHTLY), JobOptions(clock))
+    return ledger(tables.read("tenants"), runs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from costloom.functions.aggregates import total
 from costloom.functions.dates import date_literal, monday_of, utc_date
 from costloom.operators.totals import per_tenant
-from costloom.plans.defaults import CLOCK
+from costloom.plans.options import CLOCK
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Workspace
 from costloom.runtime.scratch import materialize
@@ -72,7 +72,7 @@ def watermark_scope_replay(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     tenants = tables.read("tenants")
-    dated = of_served_tenants(typed.purchases(tables).where("day IS NOT NULL"), tenants, RECONCILE)
+    dated = of_served_tenants(typed.purchases(tables, having=["day"]), tenants, RECONCILE)
     days = materialize(dated.groupBy("tenant_id", monday_of(utc_date("entered_at")).alias("week"), "day").count())
     # Rows with a null tenant stand for all tenants. Either window has just one row per week.
     scopes = days.groupingSets([["week", "tenant_id"], ["week"]], "week", "tenant_id")

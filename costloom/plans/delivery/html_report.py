@@ -87,7 +87,7 @@ def write_html_reports(
     pages = in_pages(lines, ["tenant_id"], ["section", "step", "purchase_id"], "html", lines_per_part)
     parts = pages.select("tenant_id", F.col("page_no").alias("part_no"), F.array_join("html", "\n").alias("html"))
     parts = run.write("parts", parts)
-    write_tenant_text(parts, run.path("html"), "part_no", "html", limit=10)
+    write_tenant_text(parts, run.path("html"), "part_no", "html", extension="html", limit=10)
     return parts
 
 

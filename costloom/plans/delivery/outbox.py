@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL, reconcile
 from costloom.operators.totals import per_tenant
-from costloom.plans.defaults import CLOCK
 from costloom.plans.delivery.html_report import REPORT_TITLE
+from costloom.plans.options import CLOCK
 from costloom.plans.prep.job import DELIVERED, NOTHING_NEW
 from costloom.runtime.runs import Workspace
 from costloom.sources import typed
@@ -29,13 +29,11 @@ def _message(job: str, message: str, subject: str, attachments: int, rows: Colum
     return F.struct(*fields, rows.alias("row_count"), sections.alias("sections"))
 
 
-def owed_messages(tables: Tables) -> DataFrame:
+def owed_messages(tenants: DataFrame, prep_rows: DataFrame, events: DataFrame) -> DataFrame:
     """Two messages per tenant with sheet and email: its prep sheet or an empty notice, and its report."""
-    waiting = {job: waiting_purchases(tables, job, since) for job, since in stored_watermarks(tables).items()}
-    events = reconcile(waiting[RECONCILE], typed.catalogue(tables)).events()
     counts = per_tenant(
-        served_by(tables.read("tenants"), PREP),
-        (waiting[PREP], {"waiting": F.count("*")}),
+        served_by(tenants, PREP),
+        (prep_rows, {"waiting": F.count("*")}),
         (events, {kind: F.count_if(F.col("kind") == kind) for kind in _SECTIONS}),
     )
     sheet = _message(PREP, DELIVERED, "Your prep sheet", 1, F.col("waiting"), F.lit(""))
@@ -53,8 +51,10 @@ def queue_messages(tables: Tables, workspace: Workspace, clock: dt.datetime) ->
     log, label = workspace.log(OUTBOX), str(clock_date(clock))
     run = log.find(label)
     if run is None:
+        waiting = {job: waiting_purchases(tables, job, since) for job, since in stored_watermarks(tables).items()}
+        events = reconcile(waiting[RECONCILE], typed.catalogue(tables)).events()
         run = log.begin(label=label)
-        run.write(OUTBOX, owed_messages(tables))
+        run.write(OUTBOX, owed_messages(tables.read("tenants"), waiting[PREP], events))
         run.commit()
     return run.read(OUTBOX)
 

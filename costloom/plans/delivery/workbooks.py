@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,13 +16,11 @@ from costloom.plans.listing.rows import listing_rows
 from costloom.plans.reconcile.pending import pending_reconciliation
 from costloom.runtime.concurrency import task_count
 from costloom.runtime.runs import Run, Workspace
-from costloom.sinks.binary_files import writing_binary_files
+from costloom.sinks.direct import writing_binary_files
 from costloom.sources.catalogue_files import CATALOGUE_HEADERS, OPTIONAL_HEADERS
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import Tables
-from costloom.sources.template import PLAIN_LAYOUT, TEMPLATE_TAB, Layout, current_layout
-
-logger = logging.getLogger(__name__)
+from costloom.sources.template import PLAIN_LAYOUT, TEMPLATE_TAB, Layout, layout_for_run
 
 # Well under a spreadsheet's million rows. A tenant with more gets further volumes.
 ROWS_PER_VOLUME = 50_000
@@ -36,11 +33,13 @@ _CATALOGUE_TAB = "Catalogue"
 _CATALOGUE_COLUMNS = {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS}
 
 
-def _blank_template(cells: DataFrame, layout: Layout) -> bytes:
-    """The edition of `layout` rebuilt from its cells, with all its tabs."""
+def _blank_template(tables: Tables, layout: Layout, workbook: bytes | None) -> bytes:
+    """The edition of `layout` with all its tabs: its own workbook if given, else one rebuilt from its cells."""
     if layout is PLAIN_LAYOUT:
         return xlsx.new_workbook((TEMPLATE_TAB, 1, *header) for header in layout.headers.items())
-    edition = cells.where(F.col("template_id") == layout.template_id)
+    if workbook:
+        return workbook
+    edition = tables.read("template_cells").where(F.col("template_id") == layout.template_id)
     fetched = edition.select("tab_name", "row_no", "col_no", "cell_text").take(MAX_TEMPLATE_CELLS + 1)
     if len(fetched) > MAX_TEMPLATE_CELLS:
         raise InputError("the listing template is too large to rebuild from cells; pass its workbook instead")
@@ -85,14 +84,10 @@ def write_workbooks(
     """
     if template and len(template) > MAX_TEMPLATE_BYTES:
         raise InputError(f"the listing template is larger than {MAX_TEMPLATE_BYTES} bytes")
-    tenants, cells = served_by(tables.read("tenants"), RECONCILE), tables.read("template_cells")
-    layout = current_layout(cells)
-    if layout is None:
-        logger.warning("the newest listing template is unusable; listings are written in the plain layout")
-        layout, template = PLAIN_LAYOUT, None
+    tenants, layout = served_by(tables.read("tenants"), RECONCILE), layout_for_run(tables)
     listing = markup.sheet_row({col_no: markup.text_cell(name) for col_no, name in layout.values.items()})
     listed = listings.select("tenant_id", F.col("purchase_id").alias("place"), listing.alias("xml"))
-    blank_listings = template or _blank_template(cells, layout)
+    blank_listings = _blank_template(tables, layout, template)
 
     values = (markup.number_cell(name) if name == "cost" else markup.text_cell(name) for name in _CATALOGUE_COLUMNS)
     entry = markup.sheet_row(dict(enumerate(values, 1)))

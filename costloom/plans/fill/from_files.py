@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from costloom.functions import cells, csv_text
 from costloom.operators.skew import lookup
 from costloom.plans.fill.matching import fill_costs
+from costloom.plans.options import JobOptions
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
@@ -17,6 +19,7 @@ from costloom.sinks.text_files import write_own_layout
 from costloom.sources import csv_files, typed
 from costloom.sources.tables import Tables
 
+_CHOSEN = ("asin", "cogs")
 _RESULT = ("upload_id", "record_no", "tenant_id", "asin", "cost", "filled")
 
 
@@ -39,10 +42,17 @@ def write_filled_uploads(exports: DataFrame, offers: DataFrame, path: str) -> No
     write_own_layout(exports, records, path, "upload_id")
 
 
-def _latest_sheets(tables: Tables) -> DataFrame:
+def _overlaid(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Each tenant's `column_mapping`, field by field from the first table that has a choice."""
+    others = fallback.select("tenant_id", F.col("column_mapping").alias("fallback"))
+    fields = (F.coalesce(csv_files.stored_header(name), F.col("fallback")[name]).alias(name) for name in _CHOSEN)
+    return preferred.join(others, "tenant_id", "full").select("tenant_id", F.struct(*fields).alias("column_mapping"))
+
+
+def _latest_sheets(tables: Tables, mappings: DataFrame) -> DataFrame:
     latest = csv_files.latest_per_tenant(tables.read("sheet_files"), "file_id")
-    sheets = csv_files.parse(csv_files.with_column_mapping(latest, tables.read("tenants"))).drop("body")
-    return sheets.withColumns({f"{name}_header": csv_files.resolved_header(name) for name in ("asin", "cogs")})
+    sheets = csv_files.parse(csv_files.with_column_mapping(latest, mappings)).drop("body")
+    return sheets.withColumns({f"{name}_header": csv_files.resolved_header(name) for name in _CHOSEN})
 
 
 def _sheet_purchases(sheets: DataFrame) -> DataFrame:
@@ -76,22 +86,24 @@ def _judged(exports: DataFrame, sheets: DataFrame, strict: bool) -> DataFrame:
     return lookup(exports, verdicts, ["tenant_id"]).withColumn("reason", reason)
 
 
-def stage_fill_from_files(tables: Tables, workspace: Workspace, *, strict: bool = False) -> Run:
+def stage_fill_from_files(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write `offers`, `exports` (CSV per upload), `refused` (with reasons) and `column_choices`.
 
-    A sheet's code and cost columns are the tenant's stored choice or else found by name. With `strict`
-    one unreadable cost refuses the tenant's uploads; otherwise it counts as a missing cost.
+    A sheet's code and cost columns are those chosen in the registry, else those of the last run, and are
+    found by name where the sheet has no such header. In a strict run one unreadable cost refuses the
+    tenant's uploads; otherwise it counts as a missing cost.
     """
     tables.validate("uploads", "sheet_files", "tenants")
     run = workspace.log("fill_from_files").begin()
+    remembered = [run.previous.read("column_choices")] if run.previous else []
     sheets, exports = together(
         tables.spark,
-        lambda: materialize(_latest_sheets(tables)),
+        lambda: materialize(_latest_sheets(tables, reduce(_overlaid, remembered, tables.read("tenants")))),
         lambda: materialize(parse_exports(tables.read("uploads"))),
     )
     resolved = sheets.where(csv_files.is_sound()).dropna(subset=["asin_header", "cogs_header"])
-    choice = F.struct(F.col("asin_header").alias("asin"), F.col("cogs_header").alias("cogs"))
-    judged = materialize(_judged(exports, sheets, strict))
+    choices = resolved.selectExpr("tenant_id", "struct(asin_header AS asin, cogs_header AS cogs) AS column_mapping")
+    judged = materialize(_judged(exports, sheets, options.strict))
     accepted, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
 
     def deliver() -> None:
@@ -103,14 +115,14 @@ def stage_fill_from_files(tables: Tables, workspace: Workspace, *, strict: bool
         tables.spark,
         deliver,
         lambda: run.write("refused", refused.select("upload_id", "tenant_id", "file_id", "reason")),
-        lambda: run.write("column_choices", resolved.select("tenant_id", choice.alias("column_mapping"))),
+        lambda: run.write("column_choices", reduce(_overlaid, remembered, choices)),
     )
     return run
 
 
 def _filled_records(spark: SparkSession, folder: str, strict: bool) -> DataFrame:
     workspace = Workspace.fresh(spark, "fill-from-files")
-    run = stage_fill_from_files(Tables(spark, folder), workspace, strict=strict).commit()
+    run = stage_fill_from_files(Tables(spark, folder), workspace, JobOptions(strict=strict)).commit()
     return run.read("offers").select(*_RESULT)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from costloom.errors import InputError
 from costloom.functions import cells
 from costloom.plans.fill.matching import fill_costs
+from costloom.plans.options import JobOptions
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.sinks.text_files import write_tenant_csv
@@ -38,29 +39,18 @@ def read_export(tables: Tables) -> tuple[DataFrame, list[str]]:
 
 def write_exports(offers: DataFrame, columns: Sequence[str], path: str) -> None:
     """Write each tenant's offers as CSV with the export's own columns, in its own order."""
-    write_tenant_csv(offers, path, ["offer_id"], [_by_name(name) for name in columns if name != "tenant_id"])
-
-
-def stage_fill(
-    tables: Tables,
-    workspace: Workspace,
-    *,
-    strict: bool = False,
-    identified_only: bool = False,
-    label: str | None = None,
-) -> Run:
-    """Write every output of a fill run. An export without `asin` or `cost` is refused.
-
-    `strict` also refuses purchases with a cost cell that is no amount. `identified_only` keeps offers
-    without a product code from matching purchases without one.
-    """
+    write_tenant_csv(offers, path, ["offer_id"], [(name, _by_name(name)) for name in columns if name != "tenant_id"])
+
+
+def stage_fill(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
+    """Write every output of a fill run. An export without `asin` or `cost` is refused."""
     tables.validate(*FILL_INPUTS)
     purchases = typed.purchases(tables)
-    if strict and (row := purchases.where(cells.is_unreadable_amount("cogs")).first()):
+    if options.strict and (row := purchases.where(cells.is_unreadable_amount("cogs")).first()):
         raise InputError(f"purchase {row.purchase_id} has the unreadable cost {row.cogs!r}")
     export, columns = read_export(tables)
-    run = workspace.log(FILL).begin(label=label)
-    filled = fill_costs(export, typed.identified(purchases) if identified_only else purchases)
+    run = workspace.log(FILL).begin(label=options.label)
+    filled = fill_costs(export, typed.identified(purchases) if options.identified_only else purchases)
     offers = run.write("offers", filled.drop("purchase_cost", "ever_costed"))
     changed = offers.where("filled").select("offer_id", *PRODUCT, "cost_text", "cost", "purchase_id")
     counts = offers.groupBy("tenant_id").agg(F.count_if("filled").alias("filled"))
@@ -75,7 +65,7 @@ def stage_fill(
 
 def cost_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fill job and return every offer with its cost, its own or that of its first purchase."""
-    run = stage_fill(Tables(spark, folder), Workspace.fresh(spark, FILL)).commit()
+    run = stage_fill(Tables(spark, folder), Workspace.fresh(spark, FILL), JobOptions()).commit()
     return run.read("offers").select(
         "offer_id", "tenant_id", "sku", "asin", "title", "cost", "min_price", "price", "filled"
     )

@@ -68,7 +68,7 @@ def write_listing_files(listings: DataFrame, layout: Layout, path: str) -> None:
     """Write each tenant's listings in sheet order, at the layout's full width under its headers."""
     empty = F.lit(None).cast("string")
     columns = [
-        (F.col(layout.values[place]) if place in layout.values else empty).alias(layout.headers.get(place, ""))
+        (layout.headers.get(place, ""), F.col(layout.values[place]) if place in layout.values else empty)
         for place in range(1, layout.width + 1)
     ]
     write_tenant_csv(listings, path, ["purchase_id"], columns)

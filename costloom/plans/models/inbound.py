@@ -39,7 +39,7 @@ def inbound_forecast(spark: SparkSession, folder: str, first_week: dt.date = FIR
     The naive figure repeats the last `weeks` weeks of history.
     """
     start = date_literal(first_week)
-    counted = typed.purchases(Tables(spark, folder)).where("day IS NOT NULL AND units IS NOT NULL")
+    counted = typed.purchases(Tables(spark, folder), having=["day", "units"])
     week = F.floor(F.datediff("day", start) / 7).alias("week")
     weekly = counted.groupBy("tenant_id", week).agg(F.sum("units").alias("units"))
 

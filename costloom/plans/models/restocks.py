@@ -65,7 +65,7 @@ def restock_prediction(
     `start`. Nothing dated from `start` on reaches training or scoring.
     """
     rehearsal = start - dt.timedelta(days=horizon_days)
-    purchases = typed.identified(typed.purchases(Tables(spark, folder)))
+    purchases = typed.purchases(Tables(spark, folder), having=["asin", "day"])
     snapshots = _snapshots(purchases, [rehearsal, start], horizon_days)
     training, current = (snapshots.where(F.col("as_of") == date_literal(date)) for date in (rehearsal, start))
     probability = 1 / (1 + F.exp(-_log_odds(training)))

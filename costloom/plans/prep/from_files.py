@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import date_literal
-from costloom.plans.defaults import CLOCK
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.prep.job import DELIVERED, NOTHING_NEW
 from costloom.plans.prep.sheet import sheet_values, write_sheets
 from costloom.runtime.concurrency import together
@@ -18,7 +18,7 @@ from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files, typed
 from costloom.sources.registry import PREP, of_served_tenants, skip_reason
 from costloom.sources.tables import PURCHASE_HEADERS, Tables
-from costloom.sources.watermarks import MARK_FIELD, PREP_ZONE, clock_date, starting_watermark
+from costloom.sources.watermarks import MARK_FIELD, starting_watermark
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def rows_from_files(sheets: DataFrame, since: dt.date) -> DataFrame:
     for name, (cell, text) in _WITHOUT_HEADER.items():
         has_header = F.array_contains("headers", PURCHASE_HEADERS[cell])
         values[name] = F.when(has_header, values[name]).otherwise(text)
-    records = typed.type_purchases(csv_files.purchase_records(sheets, keep=["headers"]))
+    records = typed.type_purchases(csv_files.purchase_records(sheets, keep=["headers"]), having=["day"])
     return records.where(F.col("day") >= date_literal(since)).select(
         "tenant_id", "record_no", "file_id", *(value.alias(name) for name, value in values.items())
     )
@@ -70,15 +70,13 @@ def _tenant_outcomes(tenants: DataFrame, sheets: DataFrame, rows: DataFrame) ->
     )
 
 
-def stage_prep_from_files(
-    tables: Tables, workspace: Workspace, clock: dt.datetime, zone: str = PREP_ZONE
-) -> Run:
+def stage_prep_from_files(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write `rows`, `sheets` and `tenants` like the prep job, reading `sheet_files`.
 
     An unreadable file is rejected whole and stops no other tenant. It does hold the watermark back,
     so that its rows still go out once the sheet is repaired.
     """
-    today = clock_date(clock, zone)
+    today = options.today
     tables.validate("sheet_files", "tenants")
     run = workspace.log("prep_from_files").begin()
     tenants = tables.read("tenants")
@@ -106,4 +104,4 @@ def stage_prep_from_files(
 def prep_sheet_from_files(spark: SparkSession, folder: str, clock: dt.datetime = CLOCK) -> DataFrame:
     """Make prep sheets from the tenants' latest fetched files and return the delivered rows."""
     workspace = Workspace.fresh(spark, "prep-from-files")
-    return stage_prep_from_files(Tables(spark, folder), workspace, clock).commit().read("rows")
+    return stage_prep_from_files(Tables(spark, folder), workspace, JobOptions(clock)).commit().read("rows")

@@ -12,9 +12,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.csv_text import fully_quoted_line
+from costloom.functions.csv_text import fixed_line
 from costloom.operators.running import with_position
-from costloom.plans.defaults import CLOCK
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.prep.sheet import PREP_HEADERS, sheet_rows, write_sheets
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
@@ -22,14 +22,7 @@ from costloom.sinks.text_files import write_tenant_text
 from costloom.sources import typed
 from costloom.sources.registry import PREP, skip_reason
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import (
-    MARK_FIELD,
-    PREP_ZONE,
-    batch_bounds,
-    clock_date,
-    starting_watermark,
-    waiting_purchases,
-)
+from costloom.sources.watermarks import MARK_FIELD, batch_bounds, starting_watermark, waiting_purchases
 
 logger = logging.getLogger(__name__)
 
@@ -39,23 +32,11 @@ DELIVERED = "prep_sheet"
 NOTHING_NEW = "no_new_purchases"
 
 
-def stage_prep(
-    tables: Tables,
-    workspace: Workspace,
-    clock: dt.datetime,
-    zone: str = PREP_ZONE,
-    *,
-    follow_purchases: bool = False,
-    label: str | None = None,
-) -> Run:
-    """Write every output of a prep run. Nothing counts, and no watermark moves, until it is committed.
-
-    The next watermark is the clock's date in `zone` or, with `follow_purchases`, the highest day
-    delivered.
-    """
-    today = clock_date(clock, zone)
+def stage_prep(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
+    """Write every output of a prep run. Nothing counts, and no watermark moves, until it is committed."""
+    today = options.today
     tables.validate(*PREP_INPUTS)
-    run = workspace.log(PREP).begin(label=label)
+    run = workspace.log(PREP).begin(label=options.label)
     since = starting_watermark(tables, PREP, run)
 
     def deliver() -> None:
@@ -71,7 +52,7 @@ def stage_prep(
         return last_day
 
     _, highest_day = together(tables.spark, deliver, account)
-    run.facts[MARK_FIELD] = ((highest_day or since) if follow_purchases else today).isoformat()
+    run.facts[MARK_FIELD] = ((highest_day or since) if options.follow_purchases else today).isoformat()
     return run
 
 
@@ -93,14 +74,15 @@ def _tenant_outcomes(tables: Tables, since: dt.date) -> DataFrame:
 
 def prep_sheet_job(spark: SparkSession, folder: str, clock: dt.datetime = CLOCK) -> DataFrame:
     """Run the prep job and return the sheet rows it delivered, one per waiting purchase."""
-    return stage_prep(Tables(spark, folder), Workspace.fresh(spark, PREP), clock).commit().read("rows")
+    run = stage_prep(Tables(spark, folder), Workspace.fresh(spark, PREP), JobOptions(clock))
+    return run.commit().read("rows")
 
 
 def sheet_lines(rows: DataFrame) -> DataFrame:
     """The text of each tenant's sheet: the header as line 0, then its rows in order from 1."""
-    records = rows.select("tenant_id", "purchase_id", fully_quoted_line(list(PREP_HEADERS)).alias("line"))
+    records = rows.select("tenant_id", "purchase_id", fixed_line(list(PREP_HEADERS), quote_all=True).alias("line"))
     numbered = with_position(records, "line_no", ["tenant_id"], ["purchase_id"])
-    header_text = fully_quoted_line([F.lit(header) for header in PREP_HEADERS.values()])
+    header_text = fixed_line([F.lit(header) for header in PREP_HEADERS.values()], quote_all=True)
     header = F.struct(F.lit(0).cast("bigint").alias("line_no"), header_text.alias("line"))
     record = F.struct("line_no", "line")
     lines = F.when(F.col("line_no") == 1, F.array(header, record)).otherwise(F.array(record))
@@ -111,6 +93,6 @@ def prep_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the exact text of each tenant's next prep sheet, record by record."""
     run = Workspace.fresh(spark, "prep-text").log("prep_text").begin()
     lines = run.write("lines", sheet_lines(sheet_rows(waiting_purchases(Tables(spark, folder), PREP))))
-    write_tenant_text(lines, run.path("sheets"), "line_no", "line")
+    write_tenant_text(lines, run.path("sheets"), "line_no", "line", "csv")
     run.commit()
     return lines

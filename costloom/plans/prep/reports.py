@@ -45,7 +45,7 @@ def restock_list_price(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     price = F.when(F.col("sale_amount") > 0, F.col("sale_amount"))
-    dated = typed.identified(typed.purchases(tables)).where("day IS NOT NULL")
+    dated = typed.purchases(tables, having=["asin", "day"])
     days = dated.groupBy(*PRODUCT, "day").agg(
         F.max(where_known(price, "purchase_id")).alias("source_id"),
         last_known(price, "purchase_id").alias("price"),

@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.plans.defaults import CLOCK
 from costloom.plans.drills import as_seen_at, committed_rows, stop_and_restart
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.prep.job import stage_prep
 from costloom.runtime.runs import Run, Workspace
 from costloom.sources.tables import Tables
@@ -26,7 +26,7 @@ def prep_restart(
     tables, workspace = Tables(spark, folder), Workspace.fresh(spark, "prep-restart")
 
     def stage(clock: dt.datetime) -> Run:
-        return stage_prep(as_seen_at(tables, clock), workspace, clock)
+        return stage_prep(as_seen_at(tables, clock), workspace, JobOptions(clock))
 
     stage(first).commit()
     restarted = stop_and_restart(lambda: stage(second))

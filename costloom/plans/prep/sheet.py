@@ -72,5 +72,5 @@ def sheet_rows(purchases: DataFrame) -> DataFrame:
 
 def write_sheets(rows: DataFrame, path: str, order: str = "purchase_id") -> None:
     """Write each tenant's rows in sheet order, under the prep centre's headers, every cell quoted."""
-    columns = [F.col(name).alias(header) for name, header in PREP_HEADERS.items()]
+    columns = [(header, F.col(name)) for name, header in PREP_HEADERS.items()]
     write_tenant_csv(rows, path, [order], columns, quote_all=True)

@@ -39,7 +39,7 @@ def catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def restocks_without_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Find products that wait only as restocks but have no entry, so that no run will list or cost them."""
     tables = Tables(spark, folder)
-    products = typed.identified(waiting_purchases(tables, RECONCILE)).groupBy(*PRODUCT).agg(
+    products = waiting_purchases(tables, RECONCILE, having=["asin"]).groupBy(*PRODUCT).agg(
         F.bool_and("is_restock").alias("only_restocks"),
         F.count("*").alias("restocks"),
         total("units").alias("units"),

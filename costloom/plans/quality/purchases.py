@@ -137,7 +137,7 @@ def repeated_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Flag costs over four times, or under a quarter of, the median all tenants pay for the product."""
-    costed = typed.identified(typed.purchases(Tables(spark, folder))).where("cost > 0")
+    costed = typed.purchases(Tables(spark, folder), having=["asin", "cost"])
     costs = materialize(costed.select("purchase_id", *PRODUCT, "cost"))
     typical = lower_medians(costs, ["asin"], "cost").where(F.col("observations") >= OUTLIER_MIN_OBSERVATIONS)
     cost, median = F.col("cost"), F.col("median")

@@ -41,7 +41,7 @@ def _verdicts(tenants: DataFrame, sheets: DataFrame, catalogues: DataFrame) -> D
 
 
 def _waiting_records(sheets: DataFrame, since: dt.date) -> DataFrame:
-    records = typed.type_purchases(csv_files.purchase_records(sheets))
+    records = typed.type_purchases(csv_files.purchase_records(sheets), having=["day"])
     return records.where(F.col("day") >= date_literal(since)).withColumnRenamed("record_no", "purchase_id")
 
 

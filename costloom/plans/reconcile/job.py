@@ -8,23 +8,14 @@ committed in one step, so a batch is never merged twice or lost.
 from __future__ import annotations
 
 import datetime as dt
-import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import InputError
-from costloom.operators.reconciliation import (
-    ACTUAL,
-    NEW,
-    NOOP,
-    POTENTIAL,
-    Reconciliation,
-    entry_origin,
-    reconcile,
-)
+from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL, Reconciliation, entry_origin, reconcile
 from costloom.plans.listing.rows import require_readable_prices, write_listings
+from costloom.plans.options import JobOptions
 from costloom.plans.reconcile.reports import report_lines
 from costloom.plans.reconcile.versions import CATALOGUE, TENANT_MARKS_RUN, begin_version, catalogue_before
 from costloom.runtime.concurrency import together
@@ -32,11 +23,9 @@ from costloom.runtime.runs import Run, Workspace
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import PRODUCT, Tables
-from costloom.sources.template import PLAIN_LAYOUT, Layout, current_layout
+from costloom.sources.template import layout_for_run
 from costloom.sources.watermarks import MARK_FIELD, starting_watermark, waiting_purchases
 
-logger = logging.getLogger(__name__)
-
 RECONCILE_INPUTS = ("purchases", "tenants", "cost_catalogue")
 
 REPORT_OF_KIND = {
@@ -47,35 +36,16 @@ REPORT_OF_KIND = {
 }
 
 
-@dataclass(frozen=True)
-class ReconcileOptions:
-    """How a run treats doubtful input.
-
-    strict: fail on an unreadable sale price or an unusable template, before anything is written.
-    identified_only: leave out purchases without a product code instead of matching them to each other.
-    tenant_watermarks: keep a watermark per tenant, so that one tenant's dates hide no other's rows.
-    listings: whether to write listings at all.
-    """
-
-    strict: bool = False
-    identified_only: bool = False
-    tenant_watermarks: bool = False
-    listings: bool = True
-
-
-def stage_reconcile(
-    tables: Tables, workspace: Workspace, options: ReconcileOptions | None = None, label: str | None = None
-) -> Run:
+def stage_reconcile(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write every output of a reconcile run. Nothing counts until the run is committed."""
-    options = options or ReconcileOptions()
     tables.validate(*RECONCILE_INPUTS)
-    run = begin_version(workspace, RECONCILE, label)
+    run = begin_version(workspace, RECONCILE, options.label)
     _, since, catalogue, layout = together(
         tables.spark,
         lambda: _require_a_sheet(tables),
         lambda: starting_watermark(tables, RECONCILE, run),
         lambda: catalogue_before(tables, run),
-        lambda: _listing_layout(tables, options),
+        lambda: layout_for_run(tables, options.strict) if options.listings else None,
     )
     waiting = _past_own_mark(waiting_purchases(tables, RECONCILE, since), run)
     planned = reconcile(typed.identified(waiting) if options.identified_only else waiting, catalogue)
@@ -99,19 +69,6 @@ def _require_a_sheet(tables: Tables) -> None:
         raise InputError("no tenant has a sheet")
 
 
-def _listing_layout(tables: Tables, options: ReconcileOptions) -> Layout | None:
-    if not options.listings:
-        return None
-    if not tables.has("template_cells"):
-        return PLAIN_LAYOUT
-    if layout := current_layout(tables.read("template_cells")):
-        return layout
-    if options.strict:
-        raise InputError("the newest listing template is unusable")
-    logger.warning("the newest listing template is unusable; listings are written in the plain layout")
-    return PLAIN_LAYOUT
-
-
 def _write_reports(run: Run, merged: Reconciliation) -> None:
     report = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in REPORT_OF_KIND.items()))
     run.write("reports", report_lines(merged).withColumn("report", report), partition_by=["report"])
@@ -145,7 +102,7 @@ def _advance_tenant_marks(run: Run, waiting: DataFrame, since: dt.date) -> None:
 
 def reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the reconcile job and return the catalogue it publishes: stored entries and added ones."""
-    run = stage_reconcile(Tables(spark, folder), Workspace.fresh(spark, RECONCILE)).commit()
+    run = stage_reconcile(Tables(spark, folder), Workspace.fresh(spark, RECONCILE), JobOptions()).commit()
     return run.read(CATALOGUE).select(
         *entry_origin(), *PRODUCT, "sku", "title", "labels", "cost", "vat_category", "hide", "marketplace"
     )

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.plans.drills import as_seen_at, committed_rows, stop_and_restart
-from costloom.plans.reconcile.job import ReconcileOptions, stage_reconcile
+from costloom.plans.options import JobOptions
+from costloom.plans.reconcile.job import stage_reconcile
 from costloom.runtime.runs import Workspace
 from costloom.sources.tables import Tables
 
@@ -21,7 +22,7 @@ def reconcile_restart(spark: SparkSession, folder: str, first: dt.datetime = FIR
     catalogue is never read, and the restart hands out the same SKUs.
     """
     tables, workspace = Tables(spark, folder), Workspace.fresh(spark, "reconcile-restart")
-    options = ReconcileOptions(listings=False)
+    options = JobOptions(listings=False)
     stage_reconcile(as_seen_at(tables, first), workspace, options).commit()
     restarted = stop_and_restart(lambda: stage_reconcile(tables, workspace, options))
     return committed_rows(restarted.log, "reports").select(

@@ -15,7 +15,17 @@ def _locate(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, as every machine would resolve it."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return system.makeQualified(location).toString()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a disk of this machine or, on a cluster, one that all machines mount."""
+    return qualified(spark, path).startswith("file:")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

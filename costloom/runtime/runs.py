@@ -109,7 +109,8 @@ class RunLog:
 
     def begin(self, **facts: Any) -> Run:
         number = self.count() + 1
-        return Run(self, number, f"{self.output}/{number:08d}-{uuid.uuid4().hex[:12]}", facts=facts)
+        folder = files.qualified(self.spark, f"{self.output}/{number:08d}-{uuid.uuid4().hex[:12]}")
+        return Run(self, number, folder, facts=facts)
 
     def get(self, number: int) -> Run | None:
         """The committed run with this number; None for 0, the state before the first run."""

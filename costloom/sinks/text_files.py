@@ -2,18 +2,26 @@
 
 A folder normally holds exactly one file. A group too large for one task is spread over several
 consecutive files instead, whose names sort in the order of their rows.
+
+HDFS and object stores are written by Spark's own writers. On a mounted disk Hadoop starts a process
+for every file it creates, which for thousands of small files takes far longer than the job, so there
+the tasks write the same bytes directly.
 """
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.csv_text import csv_line
+from costloom.functions.csv_text import csv_line, fixed_line
 from costloom.operators.skew import LargeGroups, large_groups
+from costloom.runtime import files
 from costloom.runtime.concurrency import task_count
+from costloom.sinks.direct import write_partitioned_text
 
 # Plain CSV: quotes are doubled, and padding and backslashes are left as they were typed.
 _CSV_OPTIONS = {
@@ -26,41 +34,60 @@ _CSV_OPTIONS = {
 }
 
 
-def _arranged(rows: DataFrame, folder: str, order: Sequence[str], large: LargeGroups | None) -> DataFrame:
+def _arranged(rows: DataFrame, key: str, order: Sequence[str], large: LargeGroups | None) -> DataFrame:
     tasks = task_count(rows.sparkSession)
     if large is None:
-        spread = rows.repartition(tasks, folder)
+        spread = rows.repartition(tasks, key)
+    else:
+        spread = rows.repartitionByRange(tasks, key, *(F.when(large.contains, F.col(name)) for name in order))
+    return spread.sortWithinPartitions(key, *order)
+
+
+def _ended(line: Column | str) -> Column:
+    return F.concat(line, F.lit("\n")).alias("text")
+
+
+def _write_lines(arranged: DataFrame, key: str, line: str, path: str, extension: str) -> None:
+    if files.is_mounted(arranged.sparkSession, path):
+        write_partitioned_text(arranged.select(key, _ended(line)), path, extension)
     else:
-        cuts = (F.when(large.contains, F.col(name)) for name in order)
-        spread = rows.repartitionByRange(tasks, folder, *cuts)
-    return spread.sortWithinPartitions(folder, *order)
+        arranged.select(key, line).write.partitionBy(key).text(path, lineSep="\n")
 
 
 def write_tenant_csv(
-    rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[Column], quote_all: bool = False
+    rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[tuple[str, Column]], quote_all: bool = False
 ) -> None:
-    """Write `columns` under their names for each tenant. Every file starts with the header."""
+    """Write each tenant's rows as the given headers and values. Every file starts with the headers."""
     arranged = _arranged(rows, "tenant_id", order, large_groups(rows, ["tenant_id"]))
-    writer = arranged.select("tenant_id", *columns).write.partitionBy("tenant_id")
-    writer.options(**_CSV_OPTIONS, quoteAll=quote_all).csv(path)
+    if files.is_mounted(rows.sparkSession, path):
+        headers, values = zip(*columns)
+        first_line, quoting = io.StringIO(), csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
+        csv.writer(first_line, lineterminator="\n", quoting=quoting).writerow(headers)
+        lines = arranged.select("tenant_id", _ended(fixed_line(values, quote_all)))
+        write_partitioned_text(lines, path, "csv", first_line.getvalue())
+    else:
+        named = arranged.select("tenant_id", *(value.alias(header) for header, value in columns))
+        named.write.partitionBy("tenant_id").options(**_CSV_OPTIONS, quoteAll=quote_all).csv(path)
 
 
-def write_tenant_text(rows: DataFrame, path: str, order: str, line: str, limit: int | None = None) -> None:
+def write_tenant_text(
+    rows: DataFrame, path: str, order: str, line: str, extension: str, limit: int | None = None
+) -> None:
     """Write each tenant's lines as UTF-8, ending each with LF. Over `limit` lines may be split."""
     arranged = _arranged(rows, "tenant_id", [order], large_groups(rows, ["tenant_id"], limit))
-    arranged.select("tenant_id", line).write.partitionBy("tenant_id").text(path, lineSep="\n")
+    _write_lines(arranged, "tenant_id", line, path, extension)
 
 
 def write_own_layout(
-    headers: DataFrame, records: DataFrame, path: str, folder: str, order: Sequence[str] = ("record_no",)
+    headers: DataFrame, records: DataFrame, path: str, key: str, order: Sequence[str] = ("record_no",)
 ) -> None:
-    """Write one CSV file per value of `folder`, each with its own columns.
+    """Write one CSV file per value of `key`, each with its own columns.
 
     `headers` has an array `headers` per file and `records` an array `cells` per record. The records
     come from single input files, so no group is larger than what a task has already held.
     """
-    first = headers.select(folder, csv_line("headers").alias("line"))
-    rest = records.select(folder, *order, csv_line("cells").alias("line"))
+    first = headers.select(key, csv_line("headers").alias("line"))
+    rest = records.select(key, *order, csv_line("cells").alias("line"))
     # The header line has nulls for its order, and nulls sort first.
-    arranged = _arranged(first.unionByName(rest, allowMissingColumns=True), folder, order, large=None)
-    arranged.select(folder, "line").write.partitionBy(folder).text(path, lineSep="\n")
+    arranged = _arranged(first.unionByName(rest, allowMissingColumns=True), key, order, large=None)
+    _write_lines(arranged, key, "line", path, "csv")

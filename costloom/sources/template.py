@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.errors import InputError
+from costloom.sources.tables import Tables
+
+logger = logging.getLogger(__name__)
+
 TEMPLATE_TAB = "Template"
 HEADER_ROW = 4
 
@@ -72,3 +78,15 @@ def current_layout(cells: DataFrame) -> Layout | None:
     columns = {**{name: edition[name] for name in LISTING_HEADERS}, **FIXED_COLUMNS}
     values = {col_no: name for name, col_no in columns.items()}
     return Layout(edition.template_id, edition.width, edition.last_row, dict(edition.header_row), values)
+
+
+def layout_for_run(tables: Tables, strict: bool = False) -> Layout:
+    """The current layout, or the plain one if there is no usable template. `strict` refuses an unusable one."""
+    if not tables.has("template_cells"):
+        return PLAIN_LAYOUT
+    if layout := current_layout(tables.read("template_cells")):
+        return layout
+    if strict:
+        raise InputError("the newest listing template is unusable")
+    logger.warning("the newest listing template is unusable; listings are written in the plain layout")
+    return PLAIN_LAYOUT

@@ -6,6 +6,7 @@ cells they would have read. In all three tables `asin` becomes the product key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from costloom.functions.dates import day
 from costloom.functions.money import to_cents
 from costloom.sources.tables import PRODUCT, Tables
 
+# A purchase is complete if it has all of these.
+COMPLETE = ("day", "asin", "units", "cost")
+
 SOURCES = ("purchases", "catalogue", "offers")
 
 _CATALOGUE_TEXT = ("title", "labels", "vat_category", "hide", "marketplace")
@@ -24,8 +28,7 @@ _CATALOGUE_TEXT = ("title", "labels", "vat_category", "hide", "marketplace")
 @cache
 def _purchase_columns() -> dict[str, Column]:
     return {
-        "asin_text": F.col("asin"),
-        "asin": cells.key("asin"),
+        "asin": cells.key("asin_text"),
         "day": day("date_text"),
         "cost": cells.amount("cogs"),
         "units": cells.units("amount_purchased"),
@@ -34,18 +37,36 @@ def _purchase_columns() -> dict[str, Column]:
     }
 
 
-def type_purchases(rows: DataFrame) -> DataFrame:
-    """Add `day`, `cost`, `units`, `sale_amount` and `is_restock`. The raw code moves to `asin_text`."""
-    return rows.withColumns(_purchase_columns())
+def type_purchases(rows: DataFrame, having: Sequence[str] = ()) -> DataFrame:
+    """Add `day`, `cost`, `units`, `sale_amount` and `is_restock`. The raw code moves to `asin_text`.
+
+    Only rows with a usable value in each column of `having` are kept: an identified `asin`, a `day`,
+    `units`, a `cost` or `sale_amount` above zero.
+    """
+    pending = dict(_purchase_columns())
+    rows = rows.withColumnRenamed("asin", "asin_text")
+    for name in having:
+        # Catalyst would copy a projected expression into its filter and so parse each cell twice.
+        # It cannot do that with the output of a generator.
+        rows = rows.select("*", F.explode(F.array(pending.pop(name))).alias(name)).where(_usable(name))
+    return rows.withColumns(pending)
+
+
+def _usable(name: str) -> Column:
+    if name == "asin":
+        return cells.is_identified(name)
+    return F.col(name).isNotNull() if name == "day" else F.col(name) > 0
 
 
 def type_catalogue(rows: DataFrame) -> DataFrame:
     """Clean keys, SKUs and costs, and turn missing text into null.
 
     `added_in` is the run that added an entry, 0 for entries that came with the catalogue. A tenant's
-    catalogue is ordered by it and then by `entry_id`.
+    catalogue is ordered by it and then by `entry_id`. A published catalogue has it, and is typed already.
     """
     stored = set(rows.columns)
+    if "added_in" in stored:
+        return rows
     absent = F.lit(None).cast("string")
     return rows.withColumns(
         {
@@ -65,8 +86,8 @@ def type_offers(rows: DataFrame) -> DataFrame:
     )
 
 
-def purchases(tables: Tables) -> DataFrame:
-    return type_purchases(tables.read("purchases"))
+def purchases(tables: Tables, having: Sequence[str] = ()) -> DataFrame:
+    return type_purchases(tables.read("purchases"), having)
 
 
 def catalogue(tables: Tables) -> DataFrame:
@@ -95,10 +116,9 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(cells.is_identified("asin"))
 
 
-def complete(rows: DataFrame) -> DataFrame:
-    """The typed purchases with a product, a day, units and a cost above zero, and their `spend`."""
-    usable = identified(rows).where("day IS NOT NULL AND units IS NOT NULL AND cost > 0")
-    return usable.withColumn("spend", F.col("units") * to_cents("cost"))
+def spend() -> Column:
+    """What a typed purchase cost in all, exact to the cent."""
+    return F.col("units") * to_cents("cost")
 
 
 def heads(entries: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from functools import partial
 from zoneinfo import ZoneInfo
 
@@ -28,13 +29,13 @@ PREP_ZONE = "America/New_York"
 
 
 def _stated_date(body: str) -> Column:
-    # The brackets make text after the closing brace a syntax error, which it otherwise is not.
+    # The parser ignores whatever follows a complete value. Inside a list, such text is an error.
     parsed = F.from_json(
-        F.concat(F.lit("["), body, F.lit("]")),
+        F.concat(F.lit("["), body, F.lit(", null]")),
         f"array<struct<{MARK_FIELD}:string>>",
         {"allowSingleQuotes": "false"},
     )
-    text = F.when(F.size(parsed) == 1, F.get(parsed, 0)[MARK_FIELD])
+    text = F.when(F.size(parsed) == 2, F.get(parsed, 0)[MARK_FIELD])
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
@@ -90,14 +91,14 @@ def clock_date(clock: dt.datetime, zone: str = PREP_ZONE) -> dt.date:
     return clock.astimezone(ZoneInfo(zone)).date()
 
 
-def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None) -> DataFrame:
+def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None, having: Sequence[str] = ()) -> DataFrame:
     """Typed purchases of the tenants that `job` serves, dated on or after `since` or its watermark.
 
     The watermark's own day is included, since more rows may have been typed in after that run.
     """
     since = since or stored_watermark(tables, job)
-    dated = typed.purchases(tables).where(F.col("day") >= date_literal(since))
-    return of_served_tenants(dated, tables.read("tenants"), job)
+    dated = typed.purchases(tables, having=["day", *(name for name in having if name != "day")])
+    return of_served_tenants(dated.where(F.col("day") >= date_literal(since)), tables.read("tenants"), job)
 
 
 def batch_bounds(since: dt.date) -> list[Column]:

@@ -22,6 +22,8 @@ def committed_batches(stream: DataFrame, log: RunLog, apply: Callable[[DataFrame
 
     After a failure Spark offers the last batch again. If its run was committed, it is not applied twice.
     """
+    if log.has(1) and not files.exists(log.spark, checkpoint_of(log)):
+        raise RuntimeError(f"{log.state} has commits but no checkpoint; new batches would pass for replayed ones")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = log.begin(batch_id=batch_id)

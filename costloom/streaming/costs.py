@@ -114,8 +114,8 @@ def stream_cost_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_latest_costs(purchases: DataFrame, log: RunLog) -> DataStreamWriter:
     """Keep LATEST_COSTS current. The state is one small aggregate per product, so order doesn't matter."""
-    products = typed.complete(typed.type_purchases(purchases)).groupBy(*PRODUCT).agg(
-        latest_purchase("cost").alias("last"), F.sum("units").alias("units"), F.sum("spend").alias("spend")
+    products = typed.type_purchases(purchases, having=typed.COMPLETE).groupBy(*PRODUCT).agg(
+        latest_purchase("cost").alias("last"), F.sum("units").alias("units"), F.sum(typed.spend()).alias("spend")
     )
     latest = products.select(
         *PRODUCT,

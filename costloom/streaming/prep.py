@@ -48,7 +48,7 @@ def stream_prep_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_lateness(purchases: DataFrame) -> DataFrame:
-    dated = typed.type_purchases(purchases).where("day IS NOT NULL")
+    dated = typed.type_purchases(purchases, having=["day"])
     return dated.withColumn("is_late", F.datediff(utc_date("entered_at"), "day") > LATE_AFTER_DAYS)
 
 
