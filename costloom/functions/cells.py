@@ -45,6 +45,15 @@ def column(cell: Cell) -> Column:
     return F.col(cell) if isinstance(cell, str) else cell
 
 
+def once(value: Column) -> Column:
+    """`value`, for a column that is both filtered on and used.
+
+    Catalyst copies a projected expression into every filter on it, and so would parse each cell twice.
+    It cannot do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 @cache
 def _missing_literals() -> list[Column]:
     return [F.lit(marker) for marker in MISSING_MARKERS]
@@ -129,7 +138,8 @@ def is_well_formed(product_key: Cell) -> Column:
 
 def is_restock(sale_price: Cell) -> Column:
     """Whether the sale price is exactly the restock mark. Never null."""
-    return trimmed(without_dollars(sale_price)).eqNullSafe(RESTOCK_TEXT)
+    # The first test only spares ordinary prices the second, which is much dearer.
+    return column(sale_price).contains(RESTOCK_TEXT[0]) & trimmed(without_dollars(sale_price)).eqNullSafe(RESTOCK_TEXT)
 
 
 def mentions_restock(cell: Cell) -> Column:

@@ -53,10 +53,12 @@ def _quoted_if_needed(cell: Column) -> Column:
     return F.when(cell.rlike(r'[",\r\n]'), _quoted(cell)).otherwise(cell)
 
 
-def fixed_line(cells: Sequence[Cell], quote_all: bool = False) -> Column:
-    """One record from a fixed list of columns. Null cells are empty."""
-    texts = (F.coalesce(column(cell).cast("string"), F.lit("")) for cell in cells)
-    return F.concat_ws(",", *map(_quoted if quote_all else _quoted_if_needed, texts))
+def fixed_line(cells: Sequence[Cell | None], quote_all: bool = False) -> Column:
+    """One record from a fixed list of columns. Null cells are empty, and so is a column given as None."""
+    quoted, empty = _quoted if quote_all else _quoted_if_needed, F.lit("")
+    unused = quoted(empty)
+    written = (unused if cell is None else quoted(F.coalesce(column(cell).cast("string"), empty)) for cell in cells)
+    return F.concat_ws(",", *written)
 
 
 def csv_line(cells: Cell) -> Column:

@@ -26,22 +26,34 @@ from costloom.sources.tables import PRODUCT
 
 NEW, ACTUAL, POTENTIAL, NOOP = "NEW", "ACTUAL", "POTENTIAL", "NOOP"
 
+# Cells of a purchase, and what a product calls those of its first purchase.
+BATCH_TEXTS = {"item_name": "first_name", "sale_price": "first_price"}
+
 # The cells that every added catalogue entry starts with.
 NEW_ENTRY_CELLS = {"labels": "#FBA", "vat_category": "A_GEN_STANDARD", "hide": "NO"}
 
 
+def stored_batch(purchases: DataFrame, *also: str) -> DataFrame:
+    """Write down what `reconcile` needs of typed purchases, and the columns in `also`.
+
+    Events read a batch twice. It is usually a sliver of the history, which is then scanned only once.
+    """
+    return materialize(purchases.select(*PRODUCT, "purchase_id", "cost", "is_restock", *also))
+
+
 def reconcile(purchases: DataFrame, catalogue: DataFrame) -> Reconciliation:
-    """Plan the merge of typed purchases into a typed catalogue. Restocks take no part in it."""
-    batch = purchases.where("NOT is_restock").select(
-        *PRODUCT, "purchase_id", "cost", present("item_name").alias("item_name"), "sale_price"
-    )
+    """Plan the merge of typed purchases into a typed catalogue. Restocks take no part in it.
+
+    The BATCH_TEXTS are needed only for titles, reports and listings, and may be absent otherwise.
+    """
+    texts = [name for name in BATCH_TEXTS if name in purchases.columns]
+    batch = purchases.where("NOT is_restock").select(*PRODUCT, "purchase_id", "cost", *texts)
     bought = batch.groupBy(*PRODUCT).agg(
         F.min("purchase_id").alias("first_id"),
         F.min_by("cost", "purchase_id").alias("first_cost"),
-        F.min_by("item_name", "purchase_id").alias("first_name"),
-        F.min_by("sale_price", "purchase_id").alias("first_price"),
         F.min(where_known("cost", "purchase_id")).alias("costed_id"),
         first_known("cost", "purchase_id").alias("batch_cost"),
+        *(present(F.min_by(name, "purchase_id")).alias(BATCH_TEXTS[name]) for name in texts),
     )
     heads = typed.heads(catalogue).drop("head_title")
     return Reconciliation(batch, catalogue, bought.join(heads, list(PRODUCT), "left"))

@@ -62,12 +62,10 @@ def approx_cost_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_most_bought_products(spark: SparkSession, folder: str, share: float = POPULAR_SHARE) -> DataFrame:
     """Find the products named by at least `share` of all identified purchases, across tenants.
 
-    A frequent-items summary proposes at most 2 / `share` candidates, among them every product that
-    qualifies. Only those are then counted, so the long tail is never shuffled.
+    The counts are exact. Each task sums its own rows first and the sums are merged in parallel, whereas
+    frequent-items summaries would all have to be merged by one task.
     """
-    codes = typed.purchases(Tables(spark, folder), having=["asin"]).select("asin")
-    candidates = codes.freqItems(["asin"], share / 2).select(F.explode("asin_freqItems").alias("candidate"))
-    marked = codes.join(F.broadcast(candidates), F.col("asin") == F.col("candidate"), "left")
-    counts = materialize(marked.groupBy(F.col("candidate").alias("asin")).agg(F.count("*").alias("purchases")))
+    codes = typed.purchases(Tables(spark, folder), having=["asin"])
+    counts = materialize(codes.groupBy("asin").agg(F.count("*").alias("purchases")))
     counted = counts.withColumn("total", counts.agg(F.sum("purchases")).scalar())
-    return counted.where(F.col("asin").isNotNull() & (F.col("purchases") / F.col("total") >= share))
+    return counted.where(F.col("purchases") / F.col("total") >= share)

@@ -9,7 +9,7 @@ from costloom.functions import money
 from costloom.functions.markup import enclosed, escaped
 from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL
 from costloom.operators.running import in_pages
-from costloom.plans.reconcile.pending import pending_reconciliation
+from costloom.plans.reconcile.pending import pending_for_events
 from costloom.plans.reconcile.reports import report_lines
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
@@ -94,7 +94,7 @@ def write_html_reports(
 def cost_report_html(spark: SparkSession, folder: str) -> DataFrame:
     """Render the next reconciliation for each tenant with a sheet: completed, suggested and new."""
     tables = Tables(spark, folder)
-    events = report_lines(pending_reconciliation(tables).with_skus())
+    events = report_lines(pending_for_events(tables, "item_name").with_skus())
     run = Workspace.fresh(spark, "html-report").log("html_report").begin()
     parts = write_html_reports(run, events, served_by(tables.read("tenants"), RECONCILE))
     run.commit()

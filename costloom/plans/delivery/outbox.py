@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL, reconcile
+from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL, reconcile, stored_batch
 from costloom.operators.totals import per_tenant
 from costloom.plans.delivery.html_report import REPORT_TITLE
 from costloom.plans.options import CLOCK
@@ -52,7 +52,7 @@ def queue_messages(tables: Tables, workspace: Workspace, clock: dt.datetime) ->
     run = log.find(label)
     if run is None:
         waiting = {job: waiting_purchases(tables, job, since) for job, since in stored_watermarks(tables).items()}
-        events = reconcile(waiting[RECONCILE], typed.catalogue(tables)).events()
+        events = reconcile(stored_batch(waiting[RECONCILE]), typed.catalogue(tables)).events()
         run = log.begin(label=label)
         run.write(OUTBOX, owed_messages(tables.read("tenants"), waiting[PREP], events))
         run.commit()

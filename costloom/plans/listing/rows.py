@@ -20,7 +20,7 @@ def _sale_price() -> Column:
 
 
 def _unreadable() -> Column:
-    return cells.present("first_price").isNotNull() & _sale_price().isNull()
+    return F.col("first_price").isNotNull() & _sale_price().isNull()
 
 
 def listing_rows(new_products: DataFrame) -> DataFrame:
@@ -66,11 +66,8 @@ def require_readable_prices(new_products: DataFrame) -> None:
 
 def write_listing_files(listings: DataFrame, layout: Layout, path: str) -> None:
     """Write each tenant's listings in sheet order, at the layout's full width under its headers."""
-    empty = F.lit(None).cast("string")
-    columns = [
-        (layout.headers.get(place, ""), F.col(layout.values[place]) if place in layout.values else empty)
-        for place in range(1, layout.width + 1)
-    ]
+    values = {place: F.col(name) for place, name in layout.values.items()}
+    columns = [(layout.headers.get(place, ""), values.get(place)) for place in range(1, layout.width + 1)]
     write_tenant_csv(listings, path, ["purchase_id"], columns)
 
 

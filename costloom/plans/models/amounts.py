@@ -34,7 +34,6 @@ _LOG_LIMITS = (math.log(1e-6), math.log(cells.NUMBER_LIMIT))
 def _examples(tables: Tables, target: str, other: str) -> DataFrame:
     """The purchases with their `known` target amount and the features to estimate it from."""
     known, hint = (F.when(F.col(name) > 0, F.col(name)) for name in (target, other))
-    name = cells.ascii_lower(cells.trimmed(cells.present("item_name")))
     return materialize(
         typed.purchases(tables).select(
             "purchase_id",
@@ -43,7 +42,7 @@ def _examples(tables: Tables, target: str, other: str) -> DataFrame:
             known.alias("known"),
             F.log(hint).alias("log_other"),
             F.when(cells.is_identified("asin"), F.col("asin")).alias("code"),
-            F.when(name != "", F.xxhash64(name)).alias("name"),
+            F.when(cells.present("item_name").isNotNull(), F.xxhash64("item_name")).alias("name"),
         )
     )
 

@@ -11,7 +11,7 @@ from costloom.functions import cells
 from costloom.functions.aggregates import first_known, total
 from costloom.functions.money import to_cents
 from costloom.operators.similarity import similar_sets
-from costloom.operators.skew import lookup
+from costloom.runtime.concurrency import task_count
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE
@@ -20,6 +20,8 @@ from costloom.sources.watermarks import waiting_purchases
 
 SIMILAR_TITLE_THRESHOLD = Fraction(7, 10)
 
+_PRODUCTS_PER_SHARD = 500
+
 
 def catalogue_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """List products with several entries, the first one, and the costs a reconciliation could overwrite."""
@@ -94,12 +96,15 @@ def similar_titles(spark: SparkSession, folder: str, threshold: Fraction = SIMIL
         titled.groupBy("tenant_id", "words").agg(F.min("head_id").alias("set_id"), F.count("*").alias("products"))
     )
     repeated = sets.where("products > 1").selectExpr("set_id AS id_a", "set_id AS id_b", "1D AS similarity")
-    members = lookup(titled, sets, ["tenant_id", "words"], "inner")
+    pairs = similar_sets(sets, threshold).unionByName(repeated)
+    # A set that many products have is cut into shards, so that its pairs are made by many tasks.
+    sharded = sets.withColumn("shards", F.ceil(F.col("products") / _PRODUCTS_PER_SHARD))
+    members = titled.join(sharded, ["tenant_id", "words"]).withColumn("shard", F.pmod(F.xxhash64("asin"), "shards"))
     pairs = (
-        similar_sets(sets, threshold)
-        .unionByName(repeated)
+        pairs.join(sharded.selectExpr("set_id AS id_b", "explode(sequence(0, shards - 1)) AS shard"), "id_b")
         .join(members.selectExpr("set_id AS id_a", "asin AS one", "tenant_id"), "id_a")
-        .join(members.selectExpr("set_id AS id_b", "asin AS other"), "id_b")
+        .repartition(task_count(spark), "id_b", "shard")
+        .join(members.selectExpr("set_id AS id_b", "shard", "asin AS other"), ["id_b", "shard"])
     )
     return pairs.where("id_a != id_b OR one < other").selectExpr(
         "tenant_id", "least(one, other) AS asin_a", "greatest(one, other) AS asin_b", "similarity"

@@ -36,7 +36,7 @@ def _faults() -> Column:
 def stage_typed_purchases(tables: Tables, workspace: Workspace) -> Run:
     """Write `purchases`, typed and partitioned by month, and `review`, the faulty rows as they were typed."""
     tables.validate("purchases")
-    rows = typed.purchases(tables).withColumn("faults", _faults())
+    rows = typed.purchases(tables).withColumn("faults", cells.once(_faults()))
     clean = rows.select(
         "purchase_id",
         "tenant_id",

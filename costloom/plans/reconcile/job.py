@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import InputError
-from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL, Reconciliation, entry_origin, reconcile
+from costloom.operators.reconciliation import (
+    ACTUAL,
+    BATCH_TEXTS,
+    NEW,
+    NOOP,
+    POTENTIAL,
+    Reconciliation,
+    entry_origin,
+    reconcile,
+    stored_batch,
+)
 from costloom.plans.listing.rows import require_readable_prices, write_listings
 from costloom.plans.options import JobOptions
 from costloom.plans.reconcile.reports import report_lines
@@ -47,7 +57,7 @@ def stage_reconcile(tables: Tables, workspace: Workspace, options: JobOptions) -
         lambda: catalogue_before(tables, run),
         lambda: layout_for_run(tables, options.strict) if options.listings else None,
     )
-    waiting = _past_own_mark(waiting_purchases(tables, RECONCILE, since), run)
+    waiting = stored_batch(_past_own_mark(waiting_purchases(tables, RECONCILE, since), run), "day", *BATCH_TEXTS)
     planned = reconcile(typed.identified(waiting) if options.identified_only else waiting, catalogue)
     if options.strict:
         require_readable_prices(planned.new_products())

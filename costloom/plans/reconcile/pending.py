@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from costloom.operators.reconciliation import Reconciliation, reconcile
+from costloom.operators.reconciliation import Reconciliation, reconcile, stored_batch
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import Tables
@@ -12,3 +12,8 @@ from costloom.sources.watermarks import waiting_purchases
 def pending_reconciliation(tables: Tables) -> Reconciliation:
     """The purchases since the stored watermark, of tenants with a sheet, against the stored catalogue."""
     return reconcile(waiting_purchases(tables, RECONCILE), typed.catalogue(tables))
+
+
+def pending_for_events(tables: Tables, *texts: str) -> Reconciliation:
+    """The same over a stored batch with the given cells, for callers that go on to its events."""
+    return reconcile(stored_batch(waiting_purchases(tables, RECONCILE), *texts), typed.catalogue(tables))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, money
-from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL, Reconciliation, reconcile
+from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL, Reconciliation, reconcile, stored_batch
 from costloom.operators.totals import per_tenant
-from costloom.plans.reconcile.pending import pending_reconciliation
+from costloom.plans.reconcile.pending import pending_for_events, pending_reconciliation
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import PRODUCT, Tables
@@ -29,13 +29,13 @@ def report_lines(reconciliation: Reconciliation) -> DataFrame:
 
 
 def _pending_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    lines = report_lines(pending_reconciliation(Tables(spark, folder)).with_skus())
+    lines = report_lines(pending_for_events(Tables(spark, folder), "item_name").with_skus())
     return lines.where(F.col("kind") == kind)
 
 
 def reconcile_events(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every waiting purchase against the catalogue as it stands at that row."""
-    return pending_reconciliation(Tables(spark, folder)).events().select(*EVENT_COLUMNS)
+    return pending_for_events(Tables(spark, folder)).events().select(*EVENT_COLUMNS)
 
 
 def suggested_cost_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     `waiting` equals `restocks` plus the four kinds; `entries_after` is `entries_before` plus `new_rows`.
     """
     tables = Tables(spark, folder)
-    waiting = waiting_purchases(tables, RECONCILE)
+    waiting = stored_batch(waiting_purchases(tables, RECONCILE))
     stored = typed.catalogue(tables).withColumn("was_costless", F.col("cost").isNull())
     pending = reconcile(waiting, stored)
     kind = F.col("kind")

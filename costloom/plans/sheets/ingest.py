@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.runtime.concurrency import together
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files
@@ -13,19 +14,19 @@ from costloom.sources.tables import PURCHASE_CELLS, Tables
 
 INGEST = "sheet_ingest"
 
+FILES = LayeredTable("files")
+
 
 def parse_unseen(sheet_files: DataFrame, run: Run) -> DataFrame:
     """The parsed files that no earlier run of the job has recorded. Only broken ones keep their body."""
-    seen = run.log.read_all("files")
-    unseen = sheet_files if seen is None else sheet_files.join(seen, "file_id", "left_anti")
-    parsed = csv_files.parse_sheets(unseen)
+    parsed = csv_files.parse_sheets(FILES.unseen(sheet_files, ["file_id"], run))
     return materialize(parsed.withColumn("body", F.when(~csv_files.is_sound(), F.col("body"))))
 
 
 def record_files(sheets: DataFrame, run: Run) -> None:
-    """List all of `sheets` in `files`, and put the broken ones whole into `quarantine`, with their status."""
+    """List all of `sheets` in FILES, and put the broken ones whole into `quarantine`, with their status."""
     described = ("file_id", "tenant_id", "fetched_at", "status")
-    run.write("files", sheets.select(*described))
+    FILES.add(sheets.select(*described), run)
     run.write("quarantine", sheets.where(~csv_files.is_sound()).select(*described, "body"))
 
 

@@ -55,6 +55,7 @@ class Run:
     folder: str
     schemas: dict[str, str] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     @cached_property
     def previous(self) -> Run | None:
@@ -74,7 +75,10 @@ class Run:
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.log.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        """A table of this run. It never changes, so its files are listed only once."""
+        if name not in self._opened:
+            self._opened[name] = self.log.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        return self._opened[name]
 
     def commit(self) -> Run:
         """Make this run current. Raises FileExistsError if another attempt got there first."""

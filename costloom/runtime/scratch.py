@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.runtime import files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """A folder that every executor reaches. Only a local session may fall back to its own disk."""
@@ -21,8 +27,21 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/costloom"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables made inside the block at its end, as a job that never stops must."""
+    with files.short_lived_folder(spark, scratch_root(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def temporary_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as the enclosing scope or, outside any, the application."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
     return files.make_temporary_folder(spark, scratch_root(spark))
 
 

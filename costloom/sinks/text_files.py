@@ -55,9 +55,13 @@ def _write_lines(arranged: DataFrame, key: str, line: str, path: str, extension:
 
 
 def write_tenant_csv(
-    rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[tuple[str, Column]], quote_all: bool = False
+    rows: DataFrame,
+    path: str,
+    order: Sequence[str],
+    columns: Sequence[tuple[str, Column | None]],
+    quote_all: bool = False,
 ) -> None:
-    """Write each tenant's rows as the given headers and values. Every file starts with the headers."""
+    """Write each tenant's rows as the given headers and values (None for blank). Every file starts with the headers."""
     arranged = _arranged(rows, "tenant_id", order, large_groups(rows, ["tenant_id"]))
     if files.is_mounted(rows.sparkSession, path):
         headers, values = zip(*columns)
@@ -66,8 +70,9 @@ def write_tenant_csv(
         lines = arranged.select("tenant_id", _ended(fixed_line(values, quote_all)))
         write_partitioned_text(lines, path, "csv", first_line.getvalue())
     else:
-        named = arranged.select("tenant_id", *(value.alias(header) for header, value in columns))
-        named.write.partitionBy("tenant_id").options(**_CSV_OPTIONS, quoteAll=quote_all).csv(path)
+        named = ((F.lit("") if value is None else value).alias(header) for header, value in columns)
+        writer = arranged.select("tenant_id", *named).write
+        writer.partitionBy("tenant_id").options(**_CSV_OPTIONS, quoteAll=quote_all).csv(path)
 
 
 def write_tenant_text(

@@ -46,9 +46,7 @@ def type_purchases(rows: DataFrame, having: Sequence[str] = ()) -> DataFrame:
     pending = dict(_purchase_columns())
     rows = rows.withColumnRenamed("asin", "asin_text")
     for name in having:
-        # Catalyst would copy a projected expression into its filter and so parse each cell twice.
-        # It cannot do that with the output of a generator.
-        rows = rows.select("*", F.explode(F.array(pending.pop(name))).alias(name)).where(_usable(name))
+        rows = rows.withColumn(name, cells.once(pending.pop(name))).where(_usable(name))
     return rows.withColumns(pending)
 
 
@@ -58,25 +56,28 @@ def _usable(name: str) -> Column:
     return F.col(name).isNotNull() if name == "day" else F.col(name) > 0
 
 
+@cache
+def _catalogue_columns() -> dict[str, Column]:
+    return {
+        "asin": cells.key("asin"),
+        "sku": cells.key("sku"),
+        "cost": cells.within_limit("cost"),
+        **{name: cells.present(name) for name in _CATALOGUE_TEXT},
+        "added_in": F.lit(0),
+    }
+
+
 def type_catalogue(rows: DataFrame) -> DataFrame:
     """Clean keys, SKUs and costs, and turn missing text into null.
 
     `added_in` is the run that added an entry, 0 for entries that came with the catalogue. A tenant's
     catalogue is ordered by it and then by `entry_id`. A published catalogue has it, and is typed already.
     """
-    stored = set(rows.columns)
+    stored = rows.columns
     if "added_in" in stored:
         return rows
-    absent = F.lit(None).cast("string")
-    return rows.withColumns(
-        {
-            "asin": cells.key("asin"),
-            "sku": cells.key("sku"),
-            "cost": cells.within_limit("cost"),
-            **{name: cells.present(name) if name in stored else absent for name in _CATALOGUE_TEXT},
-            "added_in": F.lit(0),
-        }
-    )
+    absent = {name: F.lit(None).cast("string") for name in _CATALOGUE_TEXT if name not in stored}
+    return rows.withColumns({**_catalogue_columns(), **absent})
 
 
 def type_offers(rows: DataFrame) -> DataFrame:

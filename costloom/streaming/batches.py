@@ -1,18 +1,16 @@
-"""Applying each batch of a stream exactly once, and tables that change by key."""
+"""Applying each batch of a stream exactly once."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costloom.runtime import files
 from costloom.runtime.runs import Run, RunLog
+from costloom.runtime.scratch import scratch_scope
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import stored_watermark
 
@@ -28,7 +26,8 @@ def committed_batches(stream: DataFrame, log: RunLog, apply: Callable[[DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = log.begin(batch_id=batch_id)
         if batch_id == run.number - 1:
-            apply(batch, run)
+            with scratch_scope(log.spark):
+                apply(batch, run)
             run.commit()
         elif batch_id == run.number - 2:
             # Stateful operators must still see the rows to rebuild their state.
@@ -60,44 +59,3 @@ def drain(*writers: DataStreamWriter) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table to which each run writes only the rows it changes.
-
-    A version is the last full snapshot with the changes since laid over it. The first run's rows are
-    the first snapshot, and a new one is written every `snapshot_every` runs to keep reads short.
-    """
-
-    name: str
-    keys: Sequence[str]
-    snapshot_every: int = 20
-
-    def upsert(self, changes: DataFrame, run: Run) -> DataFrame:
-        """Write `changes`, which hold each key at most once, and return them as written."""
-        written = run.write(self.name, changes)
-        if run.number > 1 and self._snapshot_number(run) == run.number:
-            run.write(self._snapshot_name(run.number), self._overlay(self.as_of(run.previous), [written]))
-        return written
-
-    def as_of(self, run: Run) -> DataFrame:
-        """The whole table as `run` leaves it."""
-        start = self._snapshot_number(run)
-        first, *later = *map(run.log.get, range(start, run.number)), run
-        return self._overlay(first.read(self._snapshot_name(start)), [each.read(self.name) for each in later])
-
-    def _snapshot_number(self, run: Run) -> int:
-        return run.number - (run.number - 1) % self.snapshot_every
-
-    def _snapshot_name(self, number: int) -> str:
-        return self.name if number == 1 else f"{self.name}_snapshot"
-
-    def _overlay(self, snapshot: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
-        if not changes:
-            return snapshot
-        aged = (rows.withColumn("_age", F.lit(-place)) for place, rows in enumerate(changes))
-        stacked = reduce(DataFrame.unionByName, aged)
-        values = (F.min_by(name, "_age").alias(name) for name in snapshot.columns if name not in self.keys)
-        untouched = snapshot.join(stacked, list(self.keys), "left_anti")
-        return untouched.unionByName(stacked.groupBy(*self.keys).agg(*values)).select(snapshot.columns)

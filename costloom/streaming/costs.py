@@ -14,6 +14,7 @@ from costloom.operators.skew import lookup
 from costloom.plans.listing.rows import listing_rows, quarantined_rows
 from costloom.plans.reconcile.reports import report_lines
 from costloom.runtime.concurrency import together
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
@@ -21,10 +22,11 @@ from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import PRODUCT, Tables
 from costloom.sources.watermarks import waiting_purchases
 from costloom.streaming.arrivals import replay
-from costloom.streaming.batches import KeyedTable, committed_batches, drain, fixed_watermark
+from costloom.streaming.batches import committed_batches, drain, fixed_watermark
 
-CATALOGUE = KeyedTable("catalogue", ("entry_id", "added_in"))
-LATEST_COSTS = KeyedTable("latest_costs", PRODUCT)
+CATALOGUE = LayeredTable("catalogue", ("entry_id", "added_in"))
+COSTS_SEEN = LayeredTable("costs")
+LATEST_COSTS = LayeredTable("latest_costs", PRODUCT)
 
 
 def _waiting(purchases: DataFrame, tables: Tables, log: RunLog) -> DataFrame:
@@ -44,7 +46,7 @@ def merge_into_catalogue(purchases: DataFrame, tables: Tables, log: RunLog) -> D
         merged = reconcile(batch, before).with_skus()
         together(
             tables.spark,
-            lambda: CATALOGUE.upsert(merged.catalogue_after(run.number, changed_only=run.number > 1), run),
+            lambda: CATALOGUE.add(merged.catalogue_after(run.number, changed_only=run.number > 1), run),
             lambda: run.write("events", report_lines(merged)),
             lambda: run.write("listings", listing_rows(merged.new_products())),
             lambda: run.write("quarantine", quarantined_rows(merged.new_products())),
@@ -69,8 +71,7 @@ def _judge_costs(fresh: DataFrame, established: DataFrame) -> DataFrame:
         F.coalesce(F.max("alert_no"), F.lit(0)).alias("earlier_alerts"),
     )
     differs = F.col("new_cost") != F.col("old_cost")
-    judged = materialize(lookup(fresh, state, PRODUCT))
-    counted = with_running(judged, "alerts", SUM, differs.cast("int"), PRODUCT, ["purchase_id"])
+    counted = with_running(lookup(fresh, state, PRODUCT), "alerts", SUM, differs.cast("int"), PRODUCT, ["purchase_id"])
     return counted.select(
         "purchase_id",
         *PRODUCT,
@@ -81,27 +82,27 @@ def _judge_costs(fresh: DataFrame, established: DataFrame) -> DataFrame:
 
 
 def raise_cost_alerts(purchases: DataFrame, tables: Tables, log: RunLog) -> DataStreamWriter:
-    """Append to `costs` each cost that a product is first bought at. Those with an `alert_no` are alerts.
+    """Append to COSTS_SEEN each cost that a product is first bought at. Those with an `alert_no` are alerts.
 
     Purchases must arrive in sheet order. That table is also the memory of what was suggested, one row
     per cost, so a product's history is never gathered in a single state value.
     """
 
     def alert(batch: DataFrame, run: Run) -> None:
-        fresh = batch.groupBy(*PRODUCT, "new_cost").agg(F.min("purchase_id").alias("purchase_id"))
+        costs = batch.groupBy(*PRODUCT, "new_cost").agg(F.min("purchase_id").alias("purchase_id"))
         heads = typed.heads(typed.catalogue(tables))
         established = heads.selectExpr(*PRODUCT, "head_cost AS old_cost", "0L AS alert_no")
-        if (seen := log.read_all("costs")) is not None:
-            fresh = fresh.join(seen, [*PRODUCT, "new_cost"], "left_anti")
-            established = established.unionByName(seen.select(established.columns))
-        run.write("costs", _judge_costs(fresh, established))
+        if run.previous:
+            established = established.unionByName(COSTS_SEEN.as_of(run.previous).select(established.columns))
+        fresh = materialize(COSTS_SEEN.unseen(costs, [*PRODUCT, "new_cost"], run))
+        COSTS_SEEN.add(_judge_costs(fresh, established), run)
 
     costed = typed.identified(_waiting(purchases, tables, log)).where("cost IS NOT NULL")
     return committed_batches(costed.selectExpr("purchase_id", *PRODUCT, "cost AS new_cost"), log, alert)
 
 
 def cost_alerts(log: RunLog) -> DataFrame:
-    return log.read_all("costs").where("alert_no IS NOT NULL")
+    return COSTS_SEEN.as_of(log.latest()).where("alert_no IS NOT NULL")
 
 
 def stream_cost_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +126,7 @@ def track_latest_costs(purchases: DataFrame, log: RunLog) -> DataStreamWriter:
         "units",
         per_unit("spend", "units").alias("average_cost"),
     )
-    return committed_batches(latest, log, LATEST_COSTS.upsert).outputMode("update")
+    return committed_batches(latest, log, LATEST_COSTS.add).outputMode("update")
 
 
 def stream_latest_cost(spark: SparkSession, folder: str) -> DataFrame:

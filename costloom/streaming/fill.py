@@ -11,15 +11,17 @@ from costloom.operators.skew import lookup
 from costloom.plans.fill.from_files import parse_exports, uploaded_offers, write_filled_uploads
 from costloom.plans.fill.matching import apply_fill, first_purchases
 from costloom.runtime.concurrency import together
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files, typed
 from costloom.sources.tables import PRODUCT, Tables
 from costloom.streaming.arrivals import replay
-from costloom.streaming.batches import KeyedTable, committed_batches, drain
+from costloom.streaming.batches import committed_batches, drain
 
-FIRST_PURCHASES = KeyedTable("first_purchases", PRODUCT)
-FILLED_OFFERS = KeyedTable("offers", ("offer_id",))
+FIRST_PURCHASES = LayeredTable("first_purchases", PRODUCT)
+FILLED_OFFERS = LayeredTable("offers", ("offer_id",))
+ANSWERS = LayeredTable("answers")
 
 
 def _fill_batch(batch: DataFrame, run: Run) -> None:
@@ -28,11 +30,11 @@ def _fill_batch(batch: DataFrame, run: Run) -> None:
     if run.previous:
         known = FIRST_PURCHASES.as_of(run.previous).selectExpr(*PRODUCT, "purchase_id AS known_id")
         earlier = firsts.join(known, list(PRODUCT), "left").where("known_id IS NULL OR purchase_id < known_id")
-        changed = FIRST_PURCHASES.upsert(earlier.drop("known_id"), run)
+        changed = FIRST_PURCHASES.add(earlier.drop("known_id"), run)
         outdated = FILLED_OFFERS.as_of(run.previous).join(changed, list(PRODUCT), "left_semi")
         offers = offers.unionByName(outdated.select(offers.columns))
     else:
-        FIRST_PURCHASES.upsert(firsts, run)
+        FIRST_PURCHASES.add(firsts, run)
     status = (
         F.when(F.col("purchase_id").isNull(), "waiting")
         .when(F.col("purchase_cost").isNull(), "first_costless")
@@ -41,7 +43,7 @@ def _fill_batch(batch: DataFrame, run: Run) -> None:
     filled = offers.join(FIRST_PURCHASES.as_of(run), list(PRODUCT), "left").select(
         "offer_id", *PRODUCT, "purchase_id", F.col("purchase_cost").alias("cost"), status.alias("status")
     )
-    FILLED_OFFERS.upsert(filled, run)
+    FILLED_OFFERS.add(filled, run)
 
 
 def keep_offers_filled(offers: DataFrame, purchases: DataFrame, log: RunLog) -> DataStreamWriter:
@@ -99,18 +101,16 @@ def _answers(exports: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def answer_uploads(uploads: DataFrame, tables: Tables, log: RunLog) -> DataStreamWriter:
-    """Write `exports` and append `answers` for each export not answered before. A bad one is just reported."""
+    """Write `exports` and add to ANSWERS for each export not answered before. A bad one is just reported."""
 
     def answer(batch: DataFrame, run: Run) -> None:
-        if (answered := log.read_all("answers")) is not None:
-            batch = batch.join(answered, "upload_id", "left_anti")
-        exports = materialize(parse_exports(batch))
+        exports = materialize(parse_exports(ANSWERS.unseen(batch, ["upload_id"], run)))
         offers = uploaded_offers(exports, keep=["uploaded_at"])
         filled = materialize(fill_as_of_upload(offers, typed.purchases(tables)))
         together(
             tables.spark,
             lambda: write_filled_uploads(exports.where(csv_files.is_sound()), filled, run.path("exports")),
-            lambda: run.write("answers", _answers(exports, filled)),
+            lambda: ANSWERS.add(_answers(exports, filled), run),
         )
 
     return committed_batches(uploads.where(F.col("kind") == csv_files.OFFERS), log, answer)
@@ -121,4 +121,4 @@ def stream_upload_fill(spark: SparkSession, folder: str) -> DataFrame:
     tables, log = Tables(spark, folder), Workspace.fresh(spark, "stream").log("upload_fill")
     for uploads in replay(tables, "uploads", "uploaded_at"):
         drain(answer_uploads(uploads, tables, log))
-    return log.read_all("answers")
+    return ANSWERS.as_of(log.latest())

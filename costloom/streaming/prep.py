@@ -9,18 +9,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from costloom.functions.aggregates import total
 from costloom.functions.dates import utc_date
 from costloom.plans.prep.sheet import sheet_rows, write_sheets
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.sources import typed
 from costloom.sources.registry import PREP
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import waiting_purchases
 from costloom.streaming.arrivals import replay
-from costloom.streaming.batches import KeyedTable, checkpoint_of, committed_batches, drain, fixed_watermark
+from costloom.streaming.batches import checkpoint_of, committed_batches, drain, fixed_watermark
 
 LATE_AFTER_DAYS = 7
 SESSION_GAP = "30 minutes"
 
-DAILY_TOTALS = KeyedTable("totals", ("tenant_id", "purchase_day"))
+DAILY_TOTALS = LayeredTable("totals", ("tenant_id", "purchase_day"))
 
 # Merges each task's rows into sessions before the shuffle, so a busy tenant sends few rows through it.
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -65,7 +66,7 @@ def total_daily_inbound(purchases: DataFrame, log: RunLog) -> DataStreamWriter:
         F.count_if(late).alias("late_lines"),
         total(F.when(late, F.col("units"))).alias("late_units"),
     )
-    return committed_batches(totals, log, DAILY_TOTALS.upsert).outputMode("update")
+    return committed_batches(totals, log, DAILY_TOTALS.add).outputMode("update")
 
 
 def set_late_rows_apart(purchases: DataFrame, log: RunLog) -> DataStreamWriter:
@@ -83,10 +84,13 @@ def stream_daily_inbound(spark: SparkSession, folder: str) -> DataFrame:
     return DAILY_TOTALS.as_of(totals.latest())
 
 
-def close_entry_sessions(purchases: DataFrame, log: RunLog) -> DataStreamWriter:
-    """Append each sitting to `sessions` once, when entries from after its gap have been seen."""
+def close_entry_sessions(purchases: DataFrame, log: RunLog, disorder: str = "1 second") -> DataStreamWriter:
+    """Append each sitting to `sessions` once, when entries from after its gap have been seen.
+
+    Batches must arrive in the order of `entered_at`, give or take `disorder`.
+    """
     purchases.sparkSession.conf.set(_MERGE_SESSIONS_EARLY, True)
-    entries = typed.type_purchases(purchases).withWatermark("entered_at", "1 second")
+    entries = typed.type_purchases(purchases).withWatermark("entered_at", disorder)
     sessions = entries.groupBy("tenant_id", F.session_window("entered_at", SESSION_GAP)).agg(
         F.min("entered_at").alias("started_at"),
         F.max("entered_at").alias("ended_at"),

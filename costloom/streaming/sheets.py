@@ -9,11 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from costloom.plans.sheets.diff import identifiable_records
 from costloom.plans.sheets.ingest import parse_unseen, record_files
 from costloom.runtime.concurrency import together
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.sources.tables import PURCHASE_CELLS, Tables
 from costloom.streaming.arrivals import replay
 from costloom.streaming.batches import committed_batches, drain
 
+NEW_ROWS = LayeredTable("new_rows")
+
 _ROW = ["fingerprint", "tenant_id", "occurrence"]
 
 
@@ -21,13 +24,12 @@ def _append_new_rows(batch: DataFrame, run: Run) -> None:
     sheets = parse_unseen(batch, run)
     earliest = F.min_by(F.struct("file_id", "record_no", *PURCHASE_CELLS), "file_id")
     rows = identifiable_records(sheets).groupBy(_ROW).agg(earliest.alias("record")).select(*_ROW, "record.*")
-    if (seen := run.log.read_all("new_rows")) is not None:
-        rows = rows.join(seen, _ROW, "left_anti")
-    together(run.log.spark, lambda: run.write("new_rows", rows), lambda: record_files(sheets, run))
+    new_rows = NEW_ROWS.unseen(rows, _ROW, run)
+    together(run.log.spark, lambda: NEW_ROWS.add(new_rows, run), lambda: record_files(sheets, run))
 
 
 def extract_new_rows(sheet_files: DataFrame, log: RunLog) -> DataStreamWriter:
-    """Append to `new_rows` each record that no earlier fetch of the tenant held, whatever its date.
+    """Append to NEW_ROWS each record that no earlier fetch of the tenant held, whatever its date.
 
     Files must arrive in the order of their ids. The third copy of a row is new once a single file holds
     three, and a deleted row that returns is not. Broken files go to `quarantine`.
@@ -40,5 +42,5 @@ def stream_sheet_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     log = Workspace.fresh(spark, "stream").log("sheet_new_rows")
     for sheet_files in replay(Tables(spark, folder), "sheet_files", "file_id"):
         drain(extract_new_rows(sheet_files, log))
-    rows = log.read_all("new_rows")
+    rows = NEW_ROWS.as_of(log.latest())
     return rows.select("file_id", "record_no", "tenant_id", "occurrence", "date_text", "asin", "cogs")

@@ -6,7 +6,7 @@ import importlib.util
 import pytest
 
 from costloom.queries import all_queries
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, entry, settings
 
 QUERIES = all_queries()
 
@@ -53,3 +53,9 @@ def test_on_the_sample_tables(spark, small_folder, name):
 def test_with_split_groups_and_without_broadcasts_or_ansi_mode(spark, messy_folder, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.ansi.enabled": "false"}):
         assert_matches_sql(QUERIES[name](spark, messy_folder), messy_folder, STATEMENTS[name])
+
+
+def test_a_title_shared_by_more_products_than_fit_one_shard(spark, make_tables):
+    entries = [entry(number, f"P{number}", title="a b c" if number else "a b c d") for number in range(700)]
+    pairs = QUERIES["similar_titles"](spark, make_tables(cost_catalogue=entries).folder).where("asin_a < asin_b")
+    assert pairs.count() == pairs.distinct().count() == 700 * 699 // 2

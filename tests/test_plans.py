@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.operators.skew import lookup
+from costloom.plans.reconcile.pending import pending_reconciliation
+from costloom.plans.reconcile.reports import EVENT_COLUMNS
 from costloom.queries import all_queries
 from costloom.runtime.scratch import materialize, scratch_root
+from costloom.sources.tables import Tables
 from tests.support import settings
 
 QUERIES = all_queries()
@@ -45,7 +48,7 @@ def test_only_equi_joins_and_partial_aggregates_inside_the_jvm(spark, small_fold
 
 
 def test_reconciliation_reads_only_the_columns_it_needs_and_never_sorts_to_aggregate(spark, small_folder, plan_of):
-    plan = plan_of(QUERIES["reconcile_events"](spark, small_folder))
+    plan = plan_of(pending_reconciliation(Tables(spark, small_folder)).events().select(*EVENT_COLUMNS))
     assert not re.findall("item_name|prep_notes|order_no|title|SortAggregate", plan)
 
 

@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from costloom.runtime.concurrency import together
+from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run
+from costloom.runtime.scratch import materialize
 from costloom.streaming import costs, fill, prep, sheets
 from costloom.streaming.arrivals import arrivals
-from costloom.streaming.batches import KeyedTable, checkpoint_of, drain
+from costloom.streaming.batches import checkpoint_of, committed_batches, drain
 from tests.support import (
     ARROW_SCHEMAS,
     NOON,
@@ -139,13 +142,25 @@ def test_a_checkpoint_that_does_not_belong_to_the_commits_is_refused(deliver, lo
     assert not local(checkpoint_of(log)).exists()
 
 
-def test_every_version_of_a_keyed_table_is_readable_across_snapshots(spark, log):
-    table, expected, state = KeyedTable("values", ["key"], snapshot_every=3), [], {}
+def test_every_version_of_a_layered_table_is_readable_across_snapshots(spark, log):
+    table, expected, state = LayeredTable("values", ["key"], snapshot_every=3), [], {}
     for changes in ({1: "a", 2: "b"}, {2: "c"}, {2: None, 3: "d"}, {1: "e"}, {3: "f"}):
         run = log.begin()
-        table.upsert(spark.createDataFrame(changes.items(), "key int, value string"), run)
+        table.add(spark.createDataFrame(changes.items(), "key int, value string"), run)
         run.commit()
         state |= changes
         expected.append(sorted(state.items()))
     assert [rows_of(table.as_of(run)) for run in log.history()] == expected
     assert not any(log.get(1).folder.rpartition("/")[2] in path for path in table.as_of(log.latest()).inputFiles())
+
+
+def test_a_batch_is_planned_adaptively_and_frees_its_intermediate_tables(spark, deliver, log):
+    seen = {}
+
+    def apply(batch, _):
+        [table] = together(spark, lambda: materialize(batch))
+        seen.update(files=table.inputFiles(), adaptive=batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    drain(committed_batches(deliver("purchases", purchase(1)), log, apply))
+    assert seen["adaptive"] == "true"
+    assert [local(path).exists() for path in seen["files"]] == [False]
