@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from costloom.functions.aggregates import first_known, where_known
 from costloom.functions.cells import present
-from costloom.operators.skew import lookup
+from costloom.operators.skew import LargeGroups, large_among, lookup, salted_lookup
 from costloom.operators.skus import assign_skus
+from costloom.runtime.concurrency import together
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
 from costloom.sources.tables import PRODUCT
@@ -49,6 +50,7 @@ def reconcile(purchases: DataFrame, catalogue: DataFrame) -> Reconciliation:
     texts = [name for name in BATCH_TEXTS if name in purchases.columns]
     batch = purchases.where("NOT is_restock").select(*PRODUCT, "purchase_id", "cost", *texts)
     bought = batch.groupBy(*PRODUCT).agg(
+        F.count("*").alias("purchases"),
         F.min("purchase_id").alias("first_id"),
         F.min_by("cost", "purchase_id").alias("first_cost"),
         F.min(where_known("cost", "purchase_id")).alias("costed_id"),
@@ -72,13 +74,18 @@ class Reconciliation:
     batch: DataFrame
     catalogue: DataFrame
     products: DataFrame
+    best_sellers: LargeGroups | None = None
 
     def with_skus(self) -> Reconciliation:
         """Compute the products once and give each its `sku`: that of its first entry, or a new one."""
         products = materialize(self.products)
         known = products.where("head_id IS NOT NULL").withColumn("sku", F.col("head_sku"))
-        added = assign_skus(products.where("head_id IS NULL"), self.catalogue)
-        return replace(self, products=known.unionByName(added))
+        added, best_sellers = together(
+            products.sparkSession,
+            lambda: assign_skus(products.where("head_id IS NULL"), self.catalogue),
+            lambda: large_among(products, PRODUCT, "purchases"),
+        )
+        return replace(self, products=known.unionByName(added), best_sellers=best_sellers)
 
     def new_products(self) -> DataFrame:
         return self.products.where("head_id IS NULL")
@@ -97,7 +104,10 @@ class Reconciliation:
             .when(old_cost == F.col("cost"), NOOP)
             .otherwise(POTENTIAL)
         )
-        matched = lookup(self.batch, self.products, PRODUCT)
+        if self.best_sellers:
+            matched = salted_lookup(self.batch, self.products, PRODUCT, self.best_sellers.contains, "purchase_id")
+        else:
+            matched = lookup(self.batch, self.products, PRODUCT)
         return matched.withColumns({"kind": kind, "old_cost": old_cost, "new_cost": F.col("cost")})
 
     def costs_after(self) -> DataFrame:

@@ -31,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has `tenant_id`, a globally unique `set_id` and `words`, a non-empty array without repeats.
     No tenant has the same set twice, and the threshold lies strictly between 0 and 1.
     """
-    ranked = materialize(_rarest_first(sets).repartition(task_count(sets.sparkSession), "set_id"))
+    ranked = materialize(_rarest_first(sets))
     # Different sets that reach the threshold share at least t / (1 - t) words.
     width = min(_SIGNATURE_WORDS, math.ceil(threshold / (1 - threshold)))
     short = _signatures(ranked.where(F.col("size") <= int(_LONG_SET / threshold)), width, threshold)
@@ -59,7 +59,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     repeated = words.groupBy("tenant_id", "word").count().where("count > 1")
     ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     counted = lookup(words, repeated, ["tenant_id", "word"], "inner")
-    return counted.groupBy("tenant_id", "set_id", "size").agg(ordered.alias("words"))
+    by_set = counted.repartition(task_count(sets.sparkSession), "set_id")
+    return by_set.groupBy("tenant_id", "set_id", "size").agg(ordered.alias("words"))
 
 
 def _signatures(ranked: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -22,6 +22,8 @@ MAX_LARGE_GROUPS = 10_000
 BLOCK = "_block"
 BLOCK_ROWS = 500_000
 
+SALTS = 64
+
 
 def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
@@ -49,20 +51,36 @@ class LargeGroups:
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> LargeGroups | None:
-    """Count the groups now, so that operators pay for splitting only where a group exceeds `limit`.
+    """Count the groups now, so that operators pay for splitting only where a group exceeds `limit`."""
+    return large_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows", limit)
+
+
+def large_among(groups: DataFrame, keys: Sequence[str], size: str, limit: int | None = None) -> LargeGroups | None:
+    """`large_groups` for groups that are counted already, in the column `size`.
 
     Groups are named by hash. Should a small group share the hash of a large one, it is merely split too.
     """
-    limit = limit or group_limit(rows.sparkSession)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(group)).count().where(F.col("count") > limit)
-    largest = dict(sizes.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS))
+    large = groups.where(F.col(size) > (limit or group_limit(groups.sparkSession))).selectExpr(group, size)
+    largest = dict(large.orderBy(F.desc(size)).take(MAX_LARGE_GROUPS))
     if not largest:
         return None
     hashes = ", ".join(f"{value}L" for value in largest)
     return LargeGroups(F.expr(f"{group} IN ({hashes})"), sum(largest.values()))
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Column, row_id: str) -> DataFrame:
+    """A left `lookup` that deals the rows of `hot` keys out to several tasks, each with a copy of their match.
+
+    Adaptive execution splits by bytes, and only from hundreds of megabytes on. This is for joins that
+    are followed by so much work per row that a smaller partition already holds the stage up.
+    """
+    salts = F.when(hot, SALTS).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"]).drop("_salt")
+
+
 def split_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -70,6 +88,7 @@ def split_large_groups(
 
     The column BLOCK never decreases along `order`. Blocks are sampled ranges, so they are even
     whatever the values are, and they are written down so that every reader sees the same cuts.
+    `rows` is read up to four times, so it should be a stored table or cheap to derive from one.
     """
     large = large_groups(rows, keys)
     if large is None:

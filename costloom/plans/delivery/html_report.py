@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions import money
 from costloom.functions.markup import enclosed, escaped
-from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL
+from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL
 from costloom.operators.running import in_pages
 from costloom.plans.reconcile.pending import pending_for_events
 from costloom.plans.reconcile.reports import report_lines
@@ -58,21 +58,23 @@ def _line(section: Column | int, step: int, html: Column | str) -> Column:
     return F.struct(F.lit(section).alias("section"), F.lit(step).alias("step"), F.lit(html).alias("html"))
 
 
+def _table_row() -> Column:
+    cells = {kind: F.concat(*map(_table_cell, titles)) for kind, (_, titles) in _SECTIONS.items()}
+    return enclosed("<tr>", _by_kind(cells), "</tr>")
+
+
 def _document_lines(events: DataFrame, tenants: DataFrame) -> DataFrame:
-    """The lines of all documents, ordered by `section`, `step` and `purchase_id`."""
+    """The reported events and the fixed `html` around them, ordered by `section`, `step` and `purchase_id`."""
     section = _by_kind({kind: number for number, kind in enumerate(_SECTIONS, 1)})
-    row, opening = {}, {}
-    for kind, (heading, titles) in _SECTIONS.items():
-        row[kind] = enclosed("<tr>", F.concat(*map(_table_cell, titles)), "</tr>")
-        opening[kind] = f"<h2>{heading}</h2><table><tr><th>{'</th><th>'.join(titles.values())}</th></tr>"
-    rows = events.where(section.isNotNull()).select("tenant_id", "kind", "purchase_id", _by_kind(row).alias("html"))
-    rows = materialize(rows)
+    opening = {
+        kind: f"<h2>{heading}</h2><table><tr><th>{'</th><th>'.join(titles.values())}</th></tr>"
+        for kind, (heading, titles) in _SECTIONS.items()
+    }
+    rows = events.where(F.col("kind") != NOOP).withColumns({"section": section, "step": F.lit(_ROW)})
     table = F.array(_line(section, _OPENING, _by_kind(opening)), _line(section, _CLOSING, "</table>"))
     page = F.array(_line(0, _OPENING, _HEAD), _line(len(_SECTIONS) + 1, _CLOSING, _FOOT))
     frames = rows.select("tenant_id", "kind").distinct().select("tenant_id", F.inline(table))
-    frames = frames.unionByName(tenants.select("tenant_id", F.inline(page)))
-    body = rows.withColumns({"section": section, "step": F.lit(_ROW)}).drop("kind")
-    return body.unionByName(frames, allowMissingColumns=True)
+    return rows.unionByName(frames.unionByName(tenants.select("tenant_id", F.inline(page))), allowMissingColumns=True)
 
 
 def write_html_reports(
@@ -83,9 +85,9 @@ def write_html_reports(
     A section without rows is left out. Most documents are one part; a long one is the concatenation
     of its parts, so that no task has to hold it.
     """
-    lines = _document_lines(events, tenants)
-    pages = in_pages(lines, ["tenant_id"], ["section", "step", "purchase_id"], "html", lines_per_part)
-    parts = pages.select("tenant_id", F.col("page_no").alias("part_no"), F.array_join("html", "\n").alias("html"))
+    lines, html = _document_lines(events, tenants), F.coalesce("html", _table_row())
+    pages = in_pages(lines, ["tenant_id"], ["section", "step", "purchase_id"], html, lines_per_part)
+    parts = pages.select("tenant_id", F.col("page_no").alias("part_no"), F.array_join("page", "\n").alias("html"))
     parts = run.write("parts", parts)
     write_tenant_text(parts, run.path("html"), "part_no", "html", extension="html", limit=10)
     return parts
@@ -94,7 +96,8 @@ def write_html_reports(
 def cost_report_html(spark: SparkSession, folder: str) -> DataFrame:
     """Render the next reconciliation for each tenant with a sheet: completed, suggested and new."""
     tables = Tables(spark, folder)
-    events = report_lines(pending_for_events(tables, "item_name").with_skus())
+    lines = report_lines(pending_for_events(tables, "item_name").with_skus())
+    events = materialize(lines.where(F.col("kind") != NOOP))
     run = Workspace.fresh(spark, "html-report").log("html_report").begin()
     parts = write_html_reports(run, events, served_by(tables.read("tenants"), RECONCILE))
     run.commit()

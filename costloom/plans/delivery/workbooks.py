@@ -14,8 +14,9 @@ from costloom.functions import markup
 from costloom.operators.running import in_pages
 from costloom.plans.listing.rows import listing_rows
 from costloom.plans.reconcile.pending import pending_reconciliation
-from costloom.runtime.concurrency import task_count
+from costloom.runtime.concurrency import task_count, together
 from costloom.runtime.runs import Run, Workspace
+from costloom.runtime.scratch import materialize
 from costloom.sinks.direct import writing_binary_files
 from costloom.sources.catalogue_files import CATALOGUE_HEADERS, OPTIONAL_HEADERS
 from costloom.sources.registry import RECONCILE, served_by
@@ -46,27 +47,27 @@ def _blank_template(tables: Tables, layout: Layout, workbook: bytes | None) -> b
     return xlsx.new_workbook(fetched)
 
 
-def _filled(rows: DataFrame, tenants: DataFrame, kind: str, blank: bytes, tab: str, size: int) -> DataFrame:
-    """One copy of `blank` per tenant and volume, with the rows' `xml` appended in the order of `place`."""
-    pages = tenants.select("tenant_id").join(in_pages(rows, ["tenant_id"], ["place"], "xml", size), "tenant_id", "left")
+def _filled(pages: DataFrame, tenants: DataFrame, kind: str, blank: bytes, tab: str) -> DataFrame:
+    """One copy of `blank` per page of rows, with those appended, and an empty one for tenants without any."""
+    pages = tenants.select("tenant_id").join(pages, "tenant_id", "left")
     volume = F.coalesce("page_no", F.lit(1))
     extension = "xlsm" if xlsx.has_macros(blank) else "xlsx"
-    volumes = pages.repartition(task_count(rows.sparkSession), "tenant_id", "page_no").select(
+    volumes = pages.repartition(task_count(pages.sparkSession), "tenant_id", "page_no").select(
         "tenant_id",
         F.lit(kind).alias("workbook"),
         volume.alias("volume"),
-        F.zeroifnull(F.array_size("xml")).alias("row_count"),
+        F.zeroifnull(F.array_size("page")).alias("row_count"),
         F.format_string(f"tenant_id=%d/{kind}-%04d.{extension}", "tenant_id", volume).alias("path"),
-        "xml",
+        "page",
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, page in enumerate(batch["xml"]):
+            for index, page in enumerate(batch["page"]):
                 content = xlsx.append_rows(blank, tab, page.as_py() or [])
-                yield batch.slice(index, 1).drop_columns("xml").append_column("content", pa.array([content]))
+                yield batch.slice(index, 1).drop_columns("page").append_column("content", pa.array([content]))
 
-    return volumes.mapInArrow(pack, volumes.drop("xml").schema.add("content", "binary"))
+    return volumes.mapInArrow(pack, volumes.drop("page").schema.add("content", "binary"))
 
 
 def write_workbooks(
@@ -86,17 +87,18 @@ def write_workbooks(
         raise InputError(f"the listing template is larger than {MAX_TEMPLATE_BYTES} bytes")
     tenants, layout = served_by(tables.read("tenants"), RECONCILE), layout_for_run(tables)
     listing = markup.sheet_row({col_no: markup.text_cell(name) for col_no, name in layout.values.items()})
-    listed = listings.select("tenant_id", F.col("purchase_id").alias("place"), listing.alias("xml"))
-    blank_listings = _blank_template(tables, layout, template)
-
     values = (markup.number_cell(name) if name == "cost" else markup.text_cell(name) for name in _CATALOGUE_COLUMNS)
     entry = markup.sheet_row(dict(enumerate(values, 1)))
-    entries = catalogue.select("tenant_id", F.struct("added_in", "entry_id").alias("place"), entry.alias("xml"))
     headers = enumerate(_CATALOGUE_COLUMNS.values(), 1)
     blank_catalogue = xlsx.new_workbook((_CATALOGUE_TAB, 1, *header) for header in headers)
-
-    workbooks = _filled(entries, tenants, "catalogue", blank_catalogue, _CATALOGUE_TAB, rows_per_volume).unionByName(
-        _filled(listed, tenants, "listings", blank_listings, TEMPLATE_TAB, rows_per_volume)
+    blank_listings, listed, entries = together(
+        tables.spark,
+        lambda: _blank_template(tables, layout, template),
+        lambda: in_pages(listings, ["tenant_id"], ["purchase_id"], listing, rows_per_volume),
+        lambda: in_pages(catalogue, ["tenant_id"], ["added_in", "entry_id"], entry, rows_per_volume),
+    )
+    workbooks = _filled(entries, tenants, "catalogue", blank_catalogue, _CATALOGUE_TAB).unionByName(
+        _filled(listed, tenants, "listings", blank_listings, TEMPLATE_TAB)
     )
     folder = run.path("workbooks")
     written = writing_binary_files(workbooks.withColumn("size_bytes", F.length("content")), folder)
@@ -108,6 +110,6 @@ def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     merged = pending_reconciliation(tables).with_skus()
     run = Workspace.fresh(spark, "workbooks").log("workbooks").begin()
-    written = write_workbooks(run, tables, merged.catalogue_after(), listing_rows(merged.new_products()))
+    written = write_workbooks(run, tables, materialize(merged.catalogue_after()), listing_rows(merged.new_products()))
     run.commit()
     return written

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from costloom.functions.aggregates import latest_purchase
 from costloom.functions.money import per_unit
-from costloom.operators.reconciliation import entry_origin, reconcile
+from costloom.operators.reconciliation import BATCH_TEXTS, entry_origin, reconcile
 from costloom.operators.running import SUM, with_running
 from costloom.operators.skew import lookup
 from costloom.plans.listing.rows import listing_rows, quarantined_rows
@@ -43,7 +43,7 @@ def merge_into_catalogue(purchases: DataFrame, tables: Tables, log: RunLog) -> D
 
     def merge(batch: DataFrame, run: Run) -> None:
         before = CATALOGUE.as_of(run.previous) if run.previous else typed.catalogue(tables)
-        merged = reconcile(batch, before).with_skus()
+        merged = reconcile(materialize(batch), before).with_skus()
         together(
             tables.spark,
             lambda: CATALOGUE.add(merged.catalogue_after(run.number, changed_only=run.number > 1), run),
@@ -52,7 +52,7 @@ def merge_into_catalogue(purchases: DataFrame, tables: Tables, log: RunLog) -> D
             lambda: run.write("quarantine", quarantined_rows(merged.new_products())),
         )
 
-    used = ("purchase_id", *PRODUCT, "cost", "item_name", "sale_price", "is_restock")
+    used = ("purchase_id", *PRODUCT, "cost", "is_restock", *BATCH_TEXTS)
     return committed_batches(_waiting(purchases, tables, log).select(*used), log, merge)
 
 

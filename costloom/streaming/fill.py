@@ -79,7 +79,7 @@ def fill_as_of_upload(offers: DataFrame, purchases: DataFrame) -> DataFrame:
     timeline = entered.unionByName(asked, allowMissingColumns=True).groupBy(*moment).agg(
         F.min("bought").alias("bought"), F.bool_or("asked").alias("asked")
     )
-    carried = with_running(timeline, "first", MIN, F.col("bought"), PRODUCT, ["uploaded_at"])
+    carried = with_running(materialize(timeline), "first", MIN, F.col("bought"), PRODUCT, ["uploaded_at"])
     answers = carried.where("asked").select(*moment, F.col("first.cost").alias("purchase_cost"))
     return apply_fill(lookup(offers, answers, moment))
 

@@ -51,7 +51,7 @@ def test_large_groups_beyond_those_that_are_split_stay_whole(spark, monkeypatch)
     assert (ordinary.count(), large.count()) == (20, 30)
     assert large.select(skew.BLOCK).distinct().count() > 1
     pages = [(False, 1, tuple(range(20))), (True, 1, tuple(range(20, 45))), (True, 2, tuple(range(45, 50)))]
-    assert rows_of(in_pages(rows, ["key"], ["id"], "id", 25)) == pages
+    assert rows_of(in_pages(rows, ["key"], ["id"], F.col("id"), 25)) == pages
 
 
 def test_lower_medians(spark):
@@ -62,6 +62,7 @@ def test_lower_medians(spark):
     assert rows_of(lower_medians(frame, ["key"], "v")) == expected
 
 
+@pytest.mark.usefixtures("either_way")
 def test_reconciliation_equals_the_merge_row_by_row(make_tables):
     chance = random.Random(5)
 
