@@ -45,6 +45,11 @@ def column(cell: Cell) -> Column:
     return F.col(cell) if isinstance(cell, str) else cell
 
 
+def by_name(name: str) -> Column:
+    """A column whose name a tenant chose, and which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def once(value: Column) -> Column:
     """`value`, for a column that is both filtered on and used.
 

@@ -25,7 +25,7 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     large = large_groups(edges, ["tenant_id"])
     small = edges if large is None else edges.where(~large.contains)
     united = small.groupBy("tenant_id").applyInArrow(_unite, edges.schema)
-    return united if large is None else united.unionByName(_contract_stars(edges.where(large.contains)))
+    return united if large is None else united.unionByName(_merge_into_stars(edges.where(large.contains)))
 
 
 def _unite(edges: pa.Table) -> pa.Table:
@@ -46,7 +46,7 @@ def _unite(edges: pa.Table) -> pa.Table:
     return pa.table([[tenant] * len(nodes), nodes, [root(node) for node in nodes]], schema=edges.schema)
 
 
-def _contract_stars(edges: DataFrame) -> DataFrame:
+def _merge_into_stars(edges: DataFrame) -> DataFrame:
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges

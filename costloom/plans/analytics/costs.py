@@ -15,6 +15,9 @@ from costloom.sources.tables import PRODUCT, Tables
 
 COST_INDEX_SWEEPS = 10
 
+# Sweeps within one plan share their shuffles of the large table, but a deep plan is slow to optimise.
+_SWEEPS_PER_PLAN = 5
+
 
 def rolling_average_cost(spark: SparkSession, folder: str, window_days: int = 90) -> DataFrame:
     """Give each product's unit-weighted cost over the days up to each day on which it was bought.
@@ -68,8 +71,10 @@ def tenant_cost_index(spark: SparkSession, folder: str, sweeps: int = COST_INDEX
     shared = levels.groupBy("asin").count().where("count > 1")
     levels = materialize(lookup(levels, shared, ["asin"], "left_semi"))
     tenants = levels.groupBy("tenant_id").agg(F.lit(0.0).alias("effect"), F.count("*").alias("levels"))
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
         products = _effects(levels, "asin", tenants, "tenant_id")
-        tenants = materialize(_effects(levels, "tenant_id", products, "asin"))
+        tenants = _effects(levels, "tenant_id", products, "asin")
+        if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
+            tenants = materialize(tenants)
     centred = F.col("effect") - tenants.agg(F.avg("effect")).scalar()
     return tenants.select("tenant_id", F.col("levels").alias("products"), F.exp(centred).alias("cost_index"))

@@ -18,8 +18,9 @@ from costloom.sources.tables import Tables
 def stage_uploaded_catalogues(tables: Tables, workspace: Workspace) -> Run:
     """Write a catalogue version in which each tenant's latest valid upload replaces all its entries.
 
-    `applied` and `rejected` list the uploads. Those seen by an earlier run are passed over, so that
-    running again changes nothing and never undoes a reconciliation made in between.
+    The standard columns are taken over, and `applied` and `rejected` list the uploads. Those seen by an
+    earlier run are passed over, so that running again changes nothing and never undoes a reconciliation
+    made in between.
     """
     tables.validate("uploads", "cost_catalogue")
     run = begin_version(workspace, "upload")

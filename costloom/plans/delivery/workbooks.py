@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from costloom import xlsx
 from costloom.errors import InputError
 from costloom.functions import markup
+from costloom.functions.cells import by_name
+from costloom.operators.reconciliation import reconcile
 from costloom.operators.running import in_pages
 from costloom.plans.listing.rows import listing_rows
-from costloom.plans.reconcile.pending import pending_reconciliation
 from costloom.runtime.concurrency import task_count, together
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sinks.direct import writing_binary_files
+from costloom.sources import typed
 from costloom.sources.catalogue_files import CATALOGUE_HEADERS, OPTIONAL_HEADERS
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import Tables
 from costloom.sources.template import PLAIN_LAYOUT, TEMPLATE_TAB, Layout, layout_for_run
+from costloom.sources.watermarks import waiting_purchases
 
 # Well under a spreadsheet's million rows. A tenant with more gets further volumes.
 ROWS_PER_VOLUME = 50_000
@@ -31,7 +34,6 @@ MAX_TEMPLATE_CELLS = 200_000
 MAX_TEMPLATE_BYTES = 20 * 2**20
 
 _CATALOGUE_TAB = "Catalogue"
-_CATALOGUE_COLUMNS = {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS}
 
 
 def _blank_template(tables: Tables, layout: Layout, workbook: bytes | None) -> bytes:
@@ -70,6 +72,29 @@ def _filled(pages: DataFrame, tenants: DataFrame, kind: str, blank: bytes, tab:
     return volumes.mapInArrow(pack, volumes.drop("page").schema.add("content", "binary"))
 
 
+def _listing_workbooks(
+    listings: DataFrame, tenants: DataFrame, tables: Tables, template: bytes | None, size: int
+) -> DataFrame:
+    layout = layout_for_run(tables)
+    row = markup.sheet_row({col_no: markup.text_cell(name) for col_no, name in layout.values.items()})
+    pages = in_pages(listings, ["tenant_id"], ["purchase_id"], row, size)
+    return _filled(pages, tenants, "listings", _blank_template(tables, layout, template), TEMPLATE_TAB)
+
+
+def _catalogue_workbooks(catalogue: DataFrame, tenants: DataFrame, size: int) -> DataFrame:
+    """The standard columns under their usual headers, then any others under their own names."""
+    order = ["added_in", "entry_id"]
+    headers = {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS}
+    headers |= {name: name for name in catalogue.columns if name not in {*headers, *order, "tenant_id"}}
+    values = (
+        markup.number_cell(name) if name == "cost" else markup.text_cell(by_name(name).cast("string"))
+        for name in headers
+    )
+    pages = in_pages(catalogue, ["tenant_id"], order, markup.sheet_row(dict(enumerate(values, 1))), size)
+    blank = xlsx.new_workbook((_CATALOGUE_TAB, 1, *header) for header in enumerate(headers.values(), 1))
+    return _filled(pages, tenants, "catalogue", blank, _CATALOGUE_TAB)
+
+
 def write_workbooks(
     run: Run,
     tables: Tables,
@@ -85,21 +110,13 @@ def write_workbooks(
     """
     if template and len(template) > MAX_TEMPLATE_BYTES:
         raise InputError(f"the listing template is larger than {MAX_TEMPLATE_BYTES} bytes")
-    tenants, layout = served_by(tables.read("tenants"), RECONCILE), layout_for_run(tables)
-    listing = markup.sheet_row({col_no: markup.text_cell(name) for col_no, name in layout.values.items()})
-    values = (markup.number_cell(name) if name == "cost" else markup.text_cell(name) for name in _CATALOGUE_COLUMNS)
-    entry = markup.sheet_row(dict(enumerate(values, 1)))
-    headers = enumerate(_CATALOGUE_COLUMNS.values(), 1)
-    blank_catalogue = xlsx.new_workbook((_CATALOGUE_TAB, 1, *header) for header in headers)
-    blank_listings, listed, entries = together(
+    tenants = served_by(tables.read("tenants"), RECONCILE)
+    catalogues, templates = together(
         tables.spark,
-        lambda: _blank_template(tables, layout, template),
-        lambda: in_pages(listings, ["tenant_id"], ["purchase_id"], listing, rows_per_volume),
-        lambda: in_pages(catalogue, ["tenant_id"], ["added_in", "entry_id"], entry, rows_per_volume),
-    )
-    workbooks = _filled(entries, tenants, "catalogue", blank_catalogue, _CATALOGUE_TAB).unionByName(
-        _filled(listed, tenants, "listings", blank_listings, TEMPLATE_TAB)
+        lambda: _catalogue_workbooks(catalogue, tenants, rows_per_volume),
+        lambda: _listing_workbooks(listings, tenants, tables, template, rows_per_volume),
     )
+    workbooks = catalogues.unionByName(templates)
     folder = run.path("workbooks")
     written = writing_binary_files(workbooks.withColumn("size_bytes", F.length("content")), folder)
     return run.write("files", written)
@@ -108,7 +125,7 @@ def write_workbooks(
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each tenant's reconciled catalogue and filled listing template as workbooks; list the files."""
     tables = Tables(spark, folder)
-    merged = pending_reconciliation(tables).with_skus()
+    merged = reconcile(waiting_purchases(tables, RECONCILE), typed.whole_catalogue(tables)).with_skus()
     run = Workspace.fresh(spark, "workbooks").log("workbooks").begin()
     written = write_workbooks(run, tables, materialize(merged.catalogue_after()), listing_rows(merged.new_products()))
     run.commit()

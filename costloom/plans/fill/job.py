@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import InputError
@@ -25,21 +25,17 @@ FILL = "fill"
 FILL_INPUTS = ("repricer_offers", "purchases")
 
 
-def _by_name(name: str) -> Column:
-    """A column whose name a tenant chose, and which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def read_export(tables: Tables) -> tuple[DataFrame, list[str]]:
     """The typed offers with every column they are stored with, and the names of those columns."""
     stored = tables.as_stored("repricer_offers")
-    text = {name: cells.present(_by_name(name)) for name, kind in stored.dtypes if kind == "string"}
+    text = {name: cells.present(cells.by_name(name)) for name, kind in stored.dtypes if kind == "string"}
     return typed.type_offers(stored.withColumns(text)), stored.columns
 
 
 def write_exports(offers: DataFrame, columns: Sequence[str], path: str) -> None:
     """Write each tenant's offers as CSV with the export's own columns, in its own order."""
-    write_tenant_csv(offers, path, ["offer_id"], [(name, _by_name(name)) for name in columns if name != "tenant_id"])
+    own = [(name, cells.by_name(name)) for name in columns if name != "tenant_id"]
+    write_tenant_csv(offers, path, ["offer_id"], own)
 
 
 def stage_fill(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:

@@ -2,7 +2,7 @@
 
 A run writes the whole new `catalogue`, the `reports` (a folder each for new products, completed
 updates, suggested updates and unchanged rows) and the listings. Catalogue and watermark are
-committed in one step, so a batch is never merged twice or lost.
+committed in one step, so neither can get ahead of the other.
 """
 
 from __future__ import annotations

@@ -33,6 +33,4 @@ def begin_version(workspace: Workspace, change: str, label: str | None = None) -
 
 def catalogue_before(tables: Tables, run: Run) -> DataFrame:
     """The typed catalogue that `run` starts from, with all its columns; the input table for the first."""
-    if run.previous:
-        return run.previous.read(CATALOGUE)
-    return typed.type_catalogue(tables.as_stored("cost_catalogue"))
+    return run.previous.read(CATALOGUE) if run.previous else typed.whole_catalogue(tables)

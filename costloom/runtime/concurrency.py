@@ -20,4 +20,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more than its bytes suggest, which Spark must not coalesce."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.cells import by_name
 from costloom.runtime.runs import Run
 
 
@@ -52,6 +53,7 @@ class LayeredTable:
             return reduce(DataFrame.unionByName, layers, snapshot)
         numbered = (rows.withColumn("_layer", F.lit(place)) for place, rows in enumerate(layers))
         stacked = reduce(DataFrame.unionByName, numbered)
-        values = (F.max_by(name, "_layer").alias(name) for name in snapshot.columns if name not in self.keys)
+        columns = {name: by_name(name) for name in snapshot.columns}
+        values = (F.max_by(value, "_layer").alias(name) for name, value in columns.items() if name not in self.keys)
         untouched = snapshot.join(stacked, list(self.keys), "left_anti")
-        return untouched.unionByName(stacked.groupBy(*self.keys).agg(*values)).select(snapshot.columns)
+        return untouched.unionByName(stacked.groupBy(*self.keys).agg(*values)).select(*columns.values())

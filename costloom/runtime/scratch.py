@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.runtime import files
+from costloom.session import is_local
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -20,7 +21,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="costloom-"))
         shared = context.getCheckpointDir()

@@ -7,28 +7,32 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # No result depends on these settings. They let Spark split the partition of a hot join key even
-# where that costs a further shuffle, and keep planning cheap for plans with many expressions.
+# where that costs a further shuffle, keep well-compressed text spread over the cores, and keep
+# planning cheap for plans with many expressions.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, spark-submit or Spark's defaults decide."""
+    """Start or reuse a session. Without `master`, spark-submit or Spark's defaults decide.
+
+    On a single machine, shuffles get one partition per core unless they are configured.
+    """
     builder = SparkSession.builder.appName("costloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one machine and small tables."""
-    small = {
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session(f"local[{cores}]", {**small, **(settings or {})})
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -95,6 +95,11 @@ def catalogue(tables: Tables) -> DataFrame:
     return type_catalogue(tables.read("cost_catalogue"))
 
 
+def whole_catalogue(tables: Tables) -> DataFrame:
+    """The catalogue with any further columns it is stored with, for jobs that publish it again."""
+    return type_catalogue(tables.as_stored("cost_catalogue"))
+
+
 def offers(tables: Tables) -> DataFrame:
     return type_offers(tables.read("repricer_offers"))
 

@@ -42,7 +42,7 @@ def merge_into_catalogue(purchases: DataFrame, tables: Tables, log: RunLog) -> D
     """
 
     def merge(batch: DataFrame, run: Run) -> None:
-        before = CATALOGUE.as_of(run.previous) if run.previous else typed.catalogue(tables)
+        before = CATALOGUE.as_of(run.previous) if run.previous else typed.whole_catalogue(tables)
         merged = reconcile(materialize(batch), before).with_skus()
         together(
             tables.spark,
@@ -64,7 +64,7 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return CATALOGUE.as_of(log.latest()).select(*entry_origin(), *PRODUCT, "sku", "cost")
 
 
-def _judge_costs(fresh: DataFrame, established: DataFrame) -> DataFrame:
+def _number_alerts(fresh: DataFrame, established: DataFrame) -> DataFrame:
     """Add `old_cost`, and an `alert_no` for those that differ from it, to costs not seen before."""
     state = established.unionByName(fresh, allowMissingColumns=True).groupBy(*PRODUCT).agg(
         F.coalesce(F.max("old_cost"), F.min_by("new_cost", "purchase_id")).alias("old_cost"),
@@ -95,7 +95,7 @@ def raise_cost_alerts(purchases: DataFrame, tables: Tables, log: RunLog) -> Data
         if run.previous:
             established = established.unionByName(COSTS_SEEN.as_of(run.previous).select(established.columns))
         fresh = materialize(COSTS_SEEN.unseen(costs, [*PRODUCT, "new_cost"], run))
-        COSTS_SEEN.add(_judge_costs(fresh, established), run)
+        COSTS_SEEN.add(_number_alerts(fresh, established), run)
 
     costed = typed.identified(_waiting(purchases, tables, log)).where("cost IS NOT NULL")
     return committed_batches(costed.selectExpr("purchase_id", *PRODUCT, "cost AS new_cost"), log, alert)

@@ -6,6 +6,7 @@ import zipfile
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from costloom import xlsx
 from costloom.plans.delivery.html_report import cost_report_html, write_html_reports
@@ -63,7 +64,7 @@ def test_a_long_report_is_the_concatenation_of_its_parts(make_tables, workspace)
 def test_workbooks_hold_the_listing_cells_and_the_catalogue(spark, messy_folder, workspace):
     tables, run = Tables(spark, messy_folder), workspace.log("workbooks").begin()
     merged = pending_reconciliation(tables).with_skus()
-    catalogue = merged.catalogue_after()
+    catalogue = merged.catalogue_after().withColumn("my.shelf", F.lit(3))
     write_workbooks(run, tables, catalogue, listing_rows(merged.new_products()), rows_per_volume=40)
     folder = local(run.path("workbooks/tenant_id=1"))
 
@@ -76,6 +77,7 @@ def test_workbooks_hold_the_listing_cells_and_the_catalogue(spark, messy_folder,
     costs = [float(text) for volume in volumes for _, _, row_no, col_no, text in volume if col_no == 5 and row_no > 1]
     stored = rows_of(catalogue.where("tenant_id = 1 AND cost IS NOT NULL"), "added_in", "entry_id", "cost")
     assert len(volumes) > 1
+    assert {(1, "Catalogue", 1, 9, "my.shelf"), (1, "Catalogue", 2, 9, "3")} < set(volumes[0])
     assert costs == [cost for _, _, cost in stored]
 
 
