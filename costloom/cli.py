@@ -26,7 +26,7 @@ from costloom.plans.fill.job import stage_fill
 from costloom.plans.options import JobOptions
 from costloom.plans.prep.from_files import stage_prep_from_files
 from costloom.plans.prep.job import stage_prep
-from costloom.plans.quality.purchases import stage_deduplication, stage_typed_purchases
+from costloom.plans.quality.purchases import stage_deduplication, stage_monthly_purchases, stage_typed_purchases
 from costloom.plans.reconcile.from_files import stage_reconcile_from_files
 from costloom.plans.reconcile.job import stage_reconcile
 from costloom.plans.sheets.ingest import stage_ingest
@@ -53,6 +53,7 @@ _STAGES: dict[str, Callable[[Tables, Workspace, JobOptions], Run]] = {
     "accept-suggestions": lambda tables, workspace, _: stage_accepted_suggestions(tables, workspace),
     "ingest-sheets": lambda tables, workspace, _: stage_ingest(tables, workspace),
     "type-purchases": lambda tables, workspace, _: stage_typed_purchases(tables, workspace),
+    "partition-purchases": lambda tables, workspace, _: stage_monthly_purchases(tables, workspace),
     "deduplicate": lambda tables, workspace, _: stage_deduplication(tables, workspace),
 }
 

@@ -15,30 +15,38 @@ from pyspark.sql import functions as F
 from costloom.functions.cells import Cell, column
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
-_SKIPPED = r"(?:\A\ufeff)?+(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)"
-_RECORD = rf"\G{_SKIPPED}({_CELL}(?:,{_CELL})*+)"
-_OPEN_RECORD = rf'\A(?:{_CELL},)*+"{_INSIDE_QUOTES}\z'
+_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+_ORDER_MARK = r"(?:\A\ufeff)?+"
+_RECORD = rf"\G{_ORDER_MARK}(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_CELL}(?:,{_CELL})*+)"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
 
 
-def split_records(body: Cell) -> Column:
-    """The text of each record, without a byte-order mark and blank lines. Empty for a null body."""
-    return F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(_RECORD), 1)
+def first_record(body: Cell) -> Column:
+    """The text of the header record, without a byte-order mark. Null if there is none."""
+    return F.nullif(F.regexp_extract(body, _RECORD, 1), F.lit(""))
 
 
-def has_open_quote(record: Cell) -> Column:
-    """Whether a record ends inside a quoted cell, which only the last record of a file can."""
-    return column(record).rlike(_OPEN_RECORD)
+def later_records(body: Cell) -> Column:
+    """The text of each record after the first, without blank lines, in a file whose quotes all close."""
+    return F.slice(F.regexp_extract_all(body, F.lit(_RECORD), 1), 2, F.octet_length(body))
 
 
-def split_cells(record: Cell) -> Column:
-    """The cells of a record, with their quoting undone."""
-    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
-    return F.transform(cells, _unquoted)
+def has_open_quote(body: Cell) -> Column:
+    return column(body).rlike(rf'\A{_ORDER_MARK}(?:{_CELL}[,\r\n])*+"{_INSIDE_QUOTES}\z')
 
 
-def _unquoted(cell: Column) -> Column:
+def fits_width(body: Cell, width: Column) -> Column:
+    """Whether all quotes close and no record has more than `width` cells. Nothing is copied to tell."""
+    record = f"{_CELL}(?:,{_CELL}){{0,%1$d}}+"
+    return F.rlike(body, F.format_string(rf"\A{_ORDER_MARK}{record}(?:[\r\n]{record})*+\z", width - 1))
+
+
+def written_cells(record: Cell) -> Column:
+    """The cells of a record as they are written, quotes and all."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
+
+
+def unquoted(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)
     return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)

@@ -27,7 +27,7 @@ def stage_uploaded_catalogues(tables: Tables, workspace: Workspace) -> Run:
     unseen = catalogue_uploads(tables.read("uploads"))
     if LAST_UPLOAD in run.facts:
         unseen = unseen.where(F.col("upload_id") > run.facts[LAST_UPLOAD])
-    uploads = materialize(csv_files.parse_uploads(unseen).drop("body"))
+    uploads = materialize(csv_files.parse_uploads(unseen))
     valid, invalid = uploads.where(csv_files.is_sound()), uploads.where(~csv_files.is_sound())
 
     def replace() -> None:

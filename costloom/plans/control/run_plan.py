@@ -9,7 +9,7 @@ from costloom.functions.dates import date_literal
 from costloom.sources import typed
 from costloom.sources.registry import read_users_file, skip_reason
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import batch_bounds, stored_watermarks
+from costloom.sources.watermarks import batch_bounds, recent_months, stored_watermarks
 
 
 def tenant_run_plan(spark: SparkSession, folder: str, users_file: str | None = None) -> DataFrame:
@@ -20,7 +20,8 @@ def tenant_run_plan(spark: SparkSession, folder: str, users_file: str | None = N
     tables = Tables(spark, folder)
     tenants = read_users_file(spark, users_file) if users_file else tables.read("tenants")
     watermarks = stored_watermarks(tables)
-    batches = typed.purchases(tables).groupBy("tenant_id").agg(
+    purchases = typed.type_purchases(recent_months(tables.read("purchases"), min(watermarks.values())))
+    batches = purchases.groupBy("tenant_id").agg(
         *(F.struct(*batch_bounds(since)).alias(job) for job, since in watermarks.items())
     )
     plans = []

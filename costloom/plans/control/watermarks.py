@@ -80,9 +80,9 @@ def watermark_scope_replay(spark: SparkSession, folder: str) -> DataFrame:
     start = F.greatest(F.max("highest").over(earlier), date_literal(DEFAULT_WATERMARK))
     starts = scopes.agg(F.max("day").alias("highest")).select("tenant_id", "week", start.alias("own"))
     shared = starts.where("tenant_id IS NULL").select("week", F.col("own").alias("shared"))
-    judged = days.join(starts, ["tenant_id", "week"]).join(shared, "week")
+    compared = days.join(starts, ["tenant_id", "week"]).join(shared, "week")
     lost = {
         f"lost_{scope}": total(F.when(F.col("day") < F.col(scope), F.col("count"))) for scope in ("shared", "own")
     }
     served = served_by(tenants, RECONCILE).select("tenant_id")
-    return per_tenant(served, (judged, {"dated": total("count"), **lost}))
+    return per_tenant(served, (compared, {"dated": total("count"), **lost}))

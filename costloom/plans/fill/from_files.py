@@ -25,7 +25,7 @@ _RESULT = ("upload_id", "record_no", "tenant_id", "asin", "cost", "filled")
 
 def parse_exports(uploads: DataFrame) -> DataFrame:
     """The uploads that are repricer exports, parsed and checked."""
-    return csv_files.parse_uploads(uploads.where(F.col("kind") == csv_files.OFFERS)).drop("body")
+    return csv_files.parse_uploads(uploads.where(F.col("kind") == csv_files.OFFERS))
 
 
 def uploaded_offers(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def _overlaid(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
 
 def _latest_sheets(tables: Tables, mappings: DataFrame) -> DataFrame:
     latest = csv_files.latest_per_tenant(tables.read("sheet_files"), "file_id")
-    sheets = csv_files.parse(csv_files.with_column_mapping(latest, mappings)).drop("body")
+    sheets = csv_files.parse(csv_files.with_column_mapping(latest, mappings))
     return sheets.withColumns({f"{name}_header": csv_files.resolved_header(name) for name in _CHOSEN})
 
 
@@ -62,22 +62,20 @@ def _sheet_purchases(sheets: DataFrame) -> DataFrame:
         F.col("record_no").alias("purchase_id"),
         cells.key("asin").alias("asin"),
         cells.amount("cogs").alias("cost"),
-        "cogs",
+        cells.is_unreadable_amount("cogs").alias("unreadable"),
     )
 
 
-def _judged(exports: DataFrame, sheets: DataFrame, strict: bool) -> DataFrame:
+def _with_refusals(exports: DataFrame, sheets: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Exports with the `reason` for which they are refused, null for those to fill."""
-    cost_column = csv_text.column_of("headers", F.col("cogs_header"))
     problem = (
         F.when(~csv_files.is_sound(), "broken_sheet")
         .when(F.col("asin_header").isNull(), "no_code_column")
         .when(F.col("cogs_header").isNull(), "no_cost_column")
+        .when(F.col("count").isNotNull(), "unreadable_cost")
     )
-    if strict:
-        costs = F.transform("records", lambda record: csv_text.cell_at(record, cost_column))
-        problem = problem.when(F.exists(costs, cells.is_unreadable_amount), "unreadable_cost")
-    verdicts = sheets.select("tenant_id", "file_id", problem.alias("sheet_problem"))
+    checked = sheets.join(unreadable.groupBy("tenant_id").count(), "tenant_id", "left")
+    verdicts = checked.select("tenant_id", "file_id", problem.alias("sheet_problem"))
     reason = (
         F.when(~csv_files.is_sound(), F.col("status"))
         .when(F.col("file_id").isNull(), "no_sheet")
@@ -103,11 +101,12 @@ def stage_fill_from_files(tables: Tables, workspace: Workspace, options: JobOpti
     )
     resolved = sheets.where(csv_files.is_sound()).dropna(subset=["asin_header", "cogs_header"])
     choices = resolved.selectExpr("tenant_id", "struct(asin_header AS asin, cogs_header AS cogs) AS column_mapping")
-    judged = materialize(_judged(exports, sheets, options.strict))
-    accepted, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+    purchases = materialize(_sheet_purchases(resolved))
+    checked = materialize(_with_refusals(exports, sheets, purchases.where(F.col("unreadable") & options.strict)))
+    accepted, refused = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
 
     def deliver() -> None:
-        filled = fill_costs(uploaded_offers(accepted), _sheet_purchases(resolved))
+        filled = fill_costs(uploaded_offers(accepted), purchases)
         offers = run.write("offers", filled.select(*_RESULT, "headers", "cells"))
         write_filled_uploads(accepted, offers, run.path("exports"))
 

@@ -84,7 +84,7 @@ def stage_prep_from_files(tables: Tables, workspace: Workspace, options: JobOpti
     since, sheets = together(
         tables.spark,
         lambda: starting_watermark(tables, PREP, run),
-        lambda: materialize(csv_files.parse(of_served_tenants(latest, tenants, PREP)).drop("body")),
+        lambda: materialize(csv_files.parse(of_served_tenants(latest, tenants, PREP))),
     )
     rows = run.write("rows", rows_from_files(sheets, since))
 

@@ -22,7 +22,7 @@ from costloom.sinks.text_files import write_tenant_text
 from costloom.sources import typed
 from costloom.sources.registry import PREP, skip_reason
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import MARK_FIELD, batch_bounds, starting_watermark, waiting_purchases
+from costloom.sources.watermarks import MARK_FIELD, batch_bounds, recent_months, starting_watermark, waiting_purchases
 
 logger = logging.getLogger(__name__)
 
@@ -59,7 +59,8 @@ def stage_prep(tables: Tables, workspace: Workspace, options: JobOptions) -> Run
 def _tenant_outcomes(tables: Tables, since: dt.date) -> DataFrame:
     """Per registry record: why it was skipped, or whether it gets a sheet or an empty notice."""
     undated = F.count_if(F.col("day").isNull()).alias("undated")
-    counts = typed.purchases(tables).groupBy("tenant_id").agg(undated, *batch_bounds(since))
+    purchases = typed.type_purchases(recent_months(tables.read("purchases"), since))
+    counts = purchases.groupBy("tenant_id").agg(undated, *batch_bounds(since))
     outcome = F.coalesce(skip_reason(PREP), F.when(F.col("waiting") > 0, DELIVERED).otherwise(NOTHING_NEW))
     delivered = outcome == DELIVERED
     return tables.read("tenants").join(counts, "tenant_id", "left").select(

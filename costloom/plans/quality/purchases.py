@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costloom.functions import cells
-from costloom.functions.dates import READABLE_STYLES, date_style, utc_date
+from costloom.functions.dates import READABLE_STYLES, date_style, day, utc_date
 from costloom.operators.ranking import lower_medians
 from costloom.operators.running import with_position
 from costloom.operators.skew import lookup
@@ -14,7 +14,7 @@ from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
-from costloom.sources.tables import PRODUCT, PURCHASE_CELLS, Tables
+from costloom.sources.tables import MONTH, PRODUCT, PURCHASE_CELLS, Tables
 
 OUTLIER_FACTOR = 4
 OUTLIER_MIN_OBSERVATIONS = 5
@@ -48,22 +48,31 @@ def stage_typed_purchases(tables: Tables, workspace: Workspace) -> Run:
         "is_restock",
         F.datediff(utc_date("entered_at"), "day").alias("days_late"),
         "faults",
-        F.trunc("day", "month").alias("purchase_month"),
+        F.trunc("day", "month").alias(MONTH),
     )
     faulty = rows.where("faults != ''").withColumn("asin", F.col("asin_text"))
     run = workspace.log("typed_purchases").begin()
     together(
         tables.spark,
-        lambda: run.write("purchases", clean.hint("rebalance", "purchase_month"), ["purchase_month"]),
+        lambda: run.write("purchases", clean.hint("rebalance", MONTH), [MONTH]),
         lambda: run.write("review", faulty.select("purchase_id", "tenant_id", "faults", *PURCHASE_CELLS)),
     )
     return run
 
 
+def stage_monthly_purchases(tables: Tables, workspace: Workspace) -> Run:
+    """Write `purchases` as typed in, partitioned by month: an input of which jobs read only recent months."""
+    tables.validate("purchases")
+    run = workspace.log("monthly_purchases").begin()
+    rows = tables.read("purchases").withColumn(MONTH, F.trunc(day("date_text"), "month"))
+    run.write("purchases", rows.hint("rebalance", MONTH), [MONTH])
+    return run
+
+
 def purchases_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the all-text purchases as a typed table and return it, each row with its `faults`."""
     run = stage_typed_purchases(Tables(spark, folder), Workspace.fresh(spark, "typed-purchases"))
-    return run.commit().read("purchases").drop("purchase_month")
+    return run.commit().read("purchases").drop(MONTH)
 
 
 def sheet_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,5 +151,5 @@ def cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
     typical = lower_medians(costs, ["asin"], "cost").where(F.col("observations") >= OUTLIER_MIN_OBSERVATIONS)
     cost, median = F.col("cost"), F.col("median")
     side = F.when(cost > median * OUTLIER_FACTOR, "high").when(cost * OUTLIER_FACTOR < median, "low")
-    judged = lookup(costs, typical, ["asin"], "inner").where(side.isNotNull())
-    return judged.select(*costs.columns, median.alias("typical_cost"), "observations", side.alias("side"))
+    flagged = lookup(costs, typical, ["asin"], "inner").where(side.isNotNull())
+    return flagged.select(*costs.columns, median.alias("typical_cost"), "observations", side.alias("side"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions import csv_text
 from costloom.functions.dates import date_literal
-from costloom.operators.reconciliation import Reconciliation, reconcile
+from costloom.operators.reconciliation import Reconciliation, reconcile, stored_batch
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
@@ -66,14 +66,19 @@ def stage_reconcile_from_files(tables: Tables, workspace: Workspace) -> Run:
     since, sheets, catalogues = together(
         tables.spark,
         lambda: stored_watermark(tables, RECONCILE),
-        lambda: materialize(csv_files.parse(latest_sheets).drop("body")),
-        lambda: materialize(csv_files.parse_uploads(latest_uploads).drop("body")),
+        lambda: materialize(csv_files.parse(latest_sheets)),
+        lambda: materialize(csv_files.parse_uploads(latest_uploads)),
     )
     run = workspace.log("reconcile_from_files").begin(started_from=since.isoformat())
     verdicts = run.write("tenants", _verdicts(tables.read("tenants"), sheets, catalogues))
     ready = verdicts.where("reason IS NULL")
     sheets, catalogues = (files.join(ready, "tenant_id", "left_semi") for files in (sheets, catalogues))
-    merged = reconcile(_waiting_records(sheets, since), uploaded_entries(catalogues)).with_skus()
+    batch, entries = together(
+        tables.spark,
+        lambda: stored_batch(_waiting_records(sheets, since), "item_name"),
+        lambda: materialize(uploaded_entries(catalogues)),
+    )
+    merged = reconcile(batch, entries).with_skus()
     events = merged.events().selectExpr(
         "tenant_id", "purchase_id AS record_no", "asin", "kind", "old_cost", "new_cost", "sku"
     )

@@ -13,13 +13,13 @@ from costloom.sources.tables import PURCHASE_HEADERS, Tables
 def sheet_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every fetched sheet whether it can be read, its shape, and which headers it lacks."""
     sheets = csv_files.parse_sheets(Tables(spark, folder).read("sheet_files"))
-    width = F.size("headers")
-    is_long = F.transform("records", lambda record: F.size(record) > width)
+    counts = F.transform(csv_text.later_records("body"), lambda record: F.size(csv_text.written_cells(record)))
+    sheets, width = sheets.withColumn("widths", cells.once(counts)), F.size("headers")
     shape = {
         "header_cells": width,
-        "records": F.size("records").cast("bigint"),
-        "short_records": F.size(F.filter("records", lambda record: F.size(record) < width)).cast("bigint"),
-        "first_long_record": F.nullifzero(F.array_position(is_long, True)),
+        "records": F.size("widths").cast("bigint"),
+        "short_records": F.size(F.filter("widths", lambda count: count < width)).cast("bigint"),
+        "first_long_record": F.nullifzero(F.array_position(F.transform("widths", lambda count: count > width), True)),
         "absent_headers": csv_text.absent_headers("headers", list(PURCHASE_HEADERS.values())),
     }
     has_shape = F.col("status").isin(csv_files.SOUND, "long_record")
@@ -53,8 +53,10 @@ def upload_check(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every upload against the headers its job needs, and count its rows without a cost."""
     uploads = csv_files.parse_uploads(Tables(spark, folder).read("uploads"))
     cost_header = F.when(F.col("kind") == csv_files.OFFERS, "cost").otherwise("Cost")
-    located = uploads.withColumn("cost_column", csv_text.column_of("headers", cost_header))
-    costless = F.filter("records", lambda record: cells.number(csv_text.cell_at(record, "cost_column")).isNull())
+    located = uploads.withColumn("cost_column", cells.once(csv_text.column_of("headers", cost_header)))
+    located = located.withColumn("records", cells.once(csv_text.later_records("body")))
+    costs = F.transform("records", lambda record: csv_text.cell_at(csv_text.written_cells(record), "cost_column"))
+    costless = F.filter(costs, lambda cell: cells.number(csv_text.unquoted(cell)).isNull())
     return located.select(
         "upload_id",
         "tenant_id",

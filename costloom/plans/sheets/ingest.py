@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from costloom.runtime.concurrency import together
 from costloom.runtime.layers import LayeredTable
@@ -18,9 +17,8 @@ FILES = LayeredTable("files")
 
 
 def parse_unseen(sheet_files: DataFrame, run: Run) -> DataFrame:
-    """The parsed files that no earlier run of the job has recorded. Only broken ones keep their body."""
-    parsed = csv_files.parse_sheets(FILES.unseen(sheet_files, ["file_id"], run))
-    return materialize(parsed.withColumn("body", F.when(~csv_files.is_sound(), F.col("body"))))
+    """The parsed files that no earlier run of the job has recorded."""
+    return materialize(csv_files.parse_sheets(FILES.unseen(sheet_files, ["file_id"], run)))
 
 
 def record_files(sheets: DataFrame, run: Run) -> None:

@@ -1,7 +1,7 @@
 """Tables of whole CSV files, split into headers and numbered records.
 
-Files are the unit of parallelism: each is parsed by the task that holds its row, and is judged as a
-whole, so one bad file never touches another.
+A file is accepted or rejected as a whole by the task that holds its row, so one bad file never touches
+another. That task also finds where its records end. The rest of the work on a large file is shared.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from costloom.sources.tables import PURCHASE_HEADERS
 
 SOUND = "ok"
 
+LARGE_FILE_BYTES = 2**20
+CHUNK_RECORDS = 5_000
+
 OFFERS = "offers"
 CATALOGUE = "catalogue"
 
@@ -30,25 +33,20 @@ def latest_per_tenant(files: DataFrame, id_column: str) -> DataFrame:
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Add `headers`, `records` (arrays of cells) and `status` to rows with a CSV `body`.
+    """Add `headers`, `status` and `size_bytes` to rows with a CSV `body`.
 
     The status is 'no_header', 'open_quote', 'long_record' or, for a sound file, 'ok'.
     """
-    lines = F.col("_lines")
-    split = F.struct(
-        csv_text.split_cells(F.get(lines, 0)).alias("headers"),
-        F.transform(F.slice(lines, 2, F.size(lines)), csv_text.split_cells).alias("records"),
-        csv_text.has_open_quote(F.try_element_at(lines, F.lit(-1))).alias("_open"),
-    )
+    headers = F.transform(csv_text.written_cells(csv_text.first_record("body")), csv_text.unquoted)
+    has_headers = F.col("headers").isNotNull()
     status = (
-        F.when(F.col("headers").isNull(), "no_header")
-        .when(F.col("_open"), "open_quote")
-        .when(F.exists("records", lambda record: F.size(record) > F.size("headers")), "long_record")
-        .otherwise(SOUND)
+        F.when(csv_text.fits_width("body", F.coalesce(F.array_size("headers"), F.lit(1))) & has_headers, SOUND)
+        .when(csv_text.has_open_quote("body"), "open_quote")
+        .when(has_headers, "long_record")
+        .otherwise("no_header")
     )
-    # Filters cannot be pushed through a generator, so a body is split once however often it is tested.
-    parsed = files.withColumn("_lines", csv_text.split_records("body")).select("*", F.inline(F.array(split)))
-    return parsed.withColumn("status", status).drop("_lines", "_open")
+    sized = files.withColumn("size_bytes", F.octet_length("body"))
+    return sized.withColumn("headers", cells.once(headers)).withColumn("status", cells.once(status))
 
 
 def parse_sheets(sheet_files: DataFrame) -> DataFrame:
@@ -84,20 +82,38 @@ def is_sound() -> Column:
     return F.col("status") == SOUND
 
 
-def records(parsed: DataFrame, keep: Sequence[str], wanted: Mapping[str, Column | str]) -> DataFrame:
-    """One row per record: `keep`, `record_no` from 1, all its `cells`, and the `wanted` ones by name.
+def _in_chunks(files: DataFrame) -> DataFrame:
+    """Each file's record texts as `_lines`, with the number of records `_before` them.
+
+    An ordinary file stays where it is. A large one is cut into chunks that are dealt out to all tasks.
+    """
+    split = files.withColumn("_lines", cells.once(csv_text.later_records("body"))).drop("body")
+    is_large = F.col("size_bytes") > LARGE_FILE_BYTES
+    chunks = (
+        split.where(is_large)
+        .withColumn("_before", F.explode(F.sequence(F.lit(0), F.size("_lines"), F.lit(CHUNK_RECORDS))))
+        .withColumn("_lines", F.slice("_lines", F.col("_before") + 1, CHUNK_RECORDS))
+        .repartition(F.get("_lines", 0), "_before")
+    )
+    return split.where(~is_large).withColumn("_before", F.lit(0)).unionByName(chunks)
+
+
+def records(sound: DataFrame, keep: Sequence[str], wanted: Mapping[str, Column | str]) -> DataFrame:
+    """One row per record of parsed, sound files: `keep`, `record_no` from 1, all `cells`, and the `wanted`.
 
     `wanted` maps column names to headers, fixed or chosen per file. Such a column is null where the
     cell is missing or the file lacks the header. Headers are looked up once per file.
     """
-    places = [csv_text.column_of("headers", header).alias(f"_{name}") for name, header in wanted.items()]
-    located = parsed.select(*keep, "records", *places)
-    return located.select("*", F.posexplode("records").alias("_index", "cells")).select(
+    places = [csv_text.column_of("headers", header).alias(name) for name, header in wanted.items()]
+    chunks = _in_chunks(sound.select(*keep, "body", "size_bytes", *places))
+    lines = chunks.select("*", F.posexplode("_lines").alias("_index", "_line"))
+    split = lines.withColumn("cells", cells.once(csv_text.written_cells("_line"))).select(
         *keep,
-        (F.col("_index").cast("bigint") + 1).alias("record_no"),
-        "cells",
-        *(cells.present(csv_text.cell_at("cells", f"_{name}")).alias(name) for name in wanted),
+        (F.col("_before").cast("bigint") + F.col("_index") + 1).alias("record_no"),
+        F.transform("cells", csv_text.unquoted).alias("cells"),
+        *(csv_text.unquoted(csv_text.cell_at("cells", name)).alias(name) for name in wanted),
     )
+    return split.withColumns({name: cells.present(name) for name in wanted})
 
 
 def purchase_records(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -29,6 +29,9 @@ PURCHASE_HEADERS = {
 }
 PURCHASE_CELLS = tuple(PURCHASE_HEADERS)
 
+# An optional partition column of the purchases: the first date of the month of each row's day.
+MONTH = "purchase_month"
+
 # Products are matched within a tenant.
 PRODUCT = ("tenant_id", "asin")
 

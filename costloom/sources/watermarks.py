@@ -16,7 +16,7 @@ from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run
 from costloom.sources import typed
 from costloom.sources.registry import PREP, RECONCILE, of_served_tenants
-from costloom.sources.tables import Tables
+from costloom.sources.tables import MONTH, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -91,13 +91,24 @@ def clock_date(clock: dt.datetime, zone: str = PREP_ZONE) -> dt.date:
     return clock.astimezone(ZoneInfo(zone)).date()
 
 
+def recent_months(purchases: DataFrame, since: dt.date) -> DataFrame:
+    """Raw purchases without the months before `since`, if the table is partitioned by MONTH.
+
+    No filter on a typed-in date can reach the scan, so only this layout spares a run the whole history.
+    """
+    if MONTH not in purchases.columns:
+        return purchases
+    return purchases.where(F.col(MONTH).isNull() | (F.col(MONTH) >= date_literal(since.replace(day=1))))
+
+
 def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None, having: Sequence[str] = ()) -> DataFrame:
     """Typed purchases of the tenants that `job` serves, dated on or after `since` or its watermark.
 
     The watermark's own day is included, since more rows may have been typed in after that run.
     """
     since = since or stored_watermark(tables, job)
-    dated = typed.purchases(tables, having=["day", *(name for name in having if name != "day")])
+    rows = recent_months(tables.read("purchases"), since)
+    dated = typed.type_purchases(rows, having=["day", *(name for name in having if name != "day")])
     return of_served_tenants(dated.where(F.col("day") >= date_literal(since)), tables.read("tenants"), job)
 
 

@@ -92,7 +92,7 @@ def _answers(exports: DataFrame, offers: DataFrame) -> DataFrame:
     }
     counted = offers.groupBy("upload_id").agg(*(count.alias(name) for name, count in counts.items()))
     done = csv_files.is_sound()
-    return exports.drop("records").join(counted, "upload_id", "left").select(
+    return exports.join(counted, "upload_id", "left").select(
         "upload_id",
         "tenant_id",
         F.when(done, "done").otherwise(F.col("status")).alias("status"),

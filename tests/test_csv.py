@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from costloom.runtime import files
 from costloom.sinks.text_files import write_own_layout, write_tenant_csv, write_tenant_text
 from costloom.sources import csv_files
-from tests.support import csv_parts, parts
+from tests.support import csv_parts, parts, rows_of
 
 
 def read_by_character(body):
-    """The status of a file and, unless a quote stays open, its records."""
+    """The status of a file and, if it is sound, its records."""
     records, record, line, state = [], [""], "", "start"
     for character in (body or "").removeprefix("\N{BYTE ORDER MARK}") + "\n":
         line += character
@@ -35,13 +35,18 @@ def read_by_character(body):
         return "open_quote", None
     if not records:
         return "no_header", None
-    return "long_record" if max(map(len, records)) > len(records[0]) else "ok", records
+    width = len(records[0])
+    return ("long_record", None) if max(map(len, records)) > width else ("ok", records)
 
 
 def parse(spark, bodies):
-    parsed = csv_files.parse(spark.createDataFrame(pa.table({"body": bodies}))).toArrow().to_pylist()
-    readable = ("ok", "long_record")
-    return [(f["status"], [f["headers"], *f["records"]] if f["status"] in readable else None) for f in parsed]
+    parsed = csv_files.parse(spark.createDataFrame(pa.table({"id": range(len(bodies)), "body": bodies})))
+    found = {row.id: (row.status, [row.headers] if row.status == "ok" else None) for row in parsed.collect()}
+    for file_id, record_no, cells in rows_of(csv_files.records(parsed.where(csv_files.is_sound()), ["id"], {})):
+        records = found[file_id][1]
+        assert record_no == len(records)
+        records.append(list(cells))
+    return [found[file_id] for file_id in range(len(bodies))]
 
 
 def test_scrambled_files(spark):
@@ -56,6 +61,12 @@ def test_very_long_cells_records_and_gaps(spark):
     assert parse(spark, bodies) == list(map(read_by_character, bodies))
 
 
+def test_a_large_file_is_cut_into_chunks_between_its_records(spark):
+    body = "n,text\n" + "".join(f'{number},"{"x" * 100}\n"\n' for number in range(2 * csv_files.CHUNK_RECORDS + 1))
+    assert len(body) > csv_files.LARGE_FILE_BYTES
+    assert parse(spark, [body]) == [read_by_character(body)]
+
+
 @pytest.fixture(params=["mounted disk", "cluster storage"])
 def target(request, tmp_path, monkeypatch):
     """An output folder, once for each of the two ways in which files get written."""

@@ -136,9 +136,9 @@ def test_titles_recover_the_codes_that_purchases_state(spark, medium_folder):
         """SELECT min(purchase_id), product, item_name <> title FROM bought JOIN heads h USING (tenant_id, product)
         WHERE h.identified AND title IS NOT NULL GROUP BY tenant_id, product, item_name, title""",
     )
-    judged = [(matched[number] == asin, retyped) for number, asin, retyped in cases if number in matched]
-    assert statistics.mean(right for right, _ in judged) > 0.95
-    assert statistics.mean(right for right, retyped in judged if retyped) > 0.9
+    outcomes = [(matched[number] == asin, retyped) for number, asin, retyped in cases if number in matched]
+    assert statistics.mean(right for right, _ in outcomes) > 0.95
+    assert statistics.mean(right for right, retyped in outcomes if retyped) > 0.9
 
 
 def test_title_matching_on_odd_names(spark, make_tables):

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.operators.skew import lookup
+from costloom.plans.quality.purchases import stage_monthly_purchases
 from costloom.plans.reconcile.pending import pending_reconciliation
 from costloom.plans.reconcile.reports import EVENT_COLUMNS
 from costloom.queries import all_queries
 from costloom.runtime.scratch import materialize, scratch_root
 from costloom.sources.tables import Tables
-from tests.support import settings
+from costloom.sources.watermarks import waiting_purchases
+from tests.support import local, mark, purchase, rows_of, settings, tenant
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -52,10 +54,24 @@ def test_reconciliation_reads_only_the_columns_it_needs_and_never_sorts_to_aggre
     assert not re.findall("item_name|prep_notes|order_no|title|SortAggregate", plan)
 
 
-@pytest.mark.parametrize(("name", "cell"), [("rolling_average_cost", "date_text"), ("sheet_column_resolution", "body")])
-def test_a_filtered_cell_is_parsed_once(spark, small_folder, plan_of, name, cell):
-    plan = plan_of(QUERIES[name](spark, small_folder))
-    assert len(re.findall(rf"regexp_extract_all\((?:coalesce\()?(?:first\()?{cell}", plan)) == 1
+@pytest.mark.parametrize(
+    ("name", "parser"),
+    [("rolling_average_cost", "regexp_extract_all(date_text"), ("sheet_column_resolution", "regexp_extract(body")],
+)
+def test_a_cell_that_is_filtered_on_is_parsed_by_one_operator_only(spark, small_folder, plan_of, name, parser):
+    plan = plan_of(QUERIES[name](spark, small_folder), "simple")
+    assert sum(parser in operator for operator in plan.splitlines()) == 1
+
+
+def test_a_history_partitioned_by_month_is_read_only_from_the_watermark_on(make_tables, workspace):
+    days = ["12/31/2024", "1/9/2025", "1/10/2025", "2/1/2025", "soon"]
+    purchases = [purchase(number, date_text=day) for number, day in enumerate(days)]
+    tables = make_tables(tenants=[tenant()], purchases=purchases, job_watermarks=[mark(1, "prep", "2025-01-10")])
+    monthly = stage_monthly_purchases(tables, workspace).path("purchases")
+    for part in local(monthly).glob("purchase_month=2024-12-01/part-*"):
+        part.write_bytes(b"damaged on purpose, so that reading this month would fail")
+    waiting = waiting_purchases(tables.using(purchases=monthly), "prep")
+    assert rows_of(waiting, "purchase_id") == [(2,), (3,)]
 
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, small_folder, plan_of):
