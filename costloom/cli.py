@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 import sys
+import zoneinfo
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -101,6 +102,12 @@ def _moment(text: str) -> dt.datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=dt.UTC)
 
 
+def _zone(name: str) -> str:
+    if name not in zoneinfo.available_timezones():
+        raise argparse.ArgumentTypeError(f"unknown time zone {name}")
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     add = places.add_argument
@@ -122,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=["nightly", "backfill", *_STAGES])
     add("--jobs", nargs="+", choices=[*JOBS, DELIVER], default=[*JOBS, DELIVER], help="the steps of a nightly run")
     add("--clock", type=_moment, help="the time of the run in ISO form; by default now")
-    add("--zone", default=PREP_ZONE, help="the time zone of the prep centre")
+    add("--zone", type=_zone, default=PREP_ZONE, help="the time zone of the prep centre")
     add("--strict", action="store_true", help="refuse unreadable costs, prices and templates")
     add("--identified-only", action="store_true", help="never match rows that lack a product code")
     add("--tenant-watermarks", action="store_true", help="keep a reconcile watermark per tenant")

@@ -1,13 +1,15 @@
 """The reconcile job.
 
-A run writes the whole new `catalogue`, the `reports` (a folder each for new products, completed
-updates, suggested updates and unchanged rows) and the listings. Catalogue and watermark are
-committed in one step, so neither can get ahead of the other.
+A run writes the whole new `catalogue` (in the order of `added_in` and `entry_id`, new entries come after
+stored ones), the `reports` (a folder each for new products, completed updates, suggested updates and
+unchanged rows) and the listings. The watermark moves to the highest day seen, restocks included. It is
+committed in one step with the catalogue, so neither can get ahead of the other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ from costloom.sources.tables import PRODUCT, Tables
 from costloom.sources.template import layout_for_run
 from costloom.sources.watermarks import MARK_FIELD, starting_watermark, waiting_purchases
 
+logger = logging.getLogger(__name__)
+
 RECONCILE_INPUTS = ("purchases", "tenants", "cost_catalogue")
 
 REPORT_OF_KIND = {
@@ -63,6 +67,8 @@ def stage_reconcile(tables: Tables, workspace: Workspace, options: JobOptions) -
         require_readable_prices(planned.new_products())
     advance = _advance_tenant_marks if options.tenant_watermarks else _advance_shared_mark
     merged, _ = together(tables.spark, planned.with_skus, lambda: advance(run, waiting, since))
+    if run.facts[MARK_FIELD] > options.today.isoformat():
+        logger.warning("a purchase dated %s moves the shared watermark into the future", run.facts[MARK_FIELD])
     writes = [
         lambda: run.write(CATALOGUE, merged.catalogue_after(run.number)),
         lambda: _write_reports(run, merged),

@@ -1,4 +1,4 @@
-"""A recovery drill for the reconcile job."""
+"""Two reconcile runs on a growing sheet: a recovery drill, and the effect of per-tenant watermarks."""
 
 from __future__ import annotations
 
@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.plans.drills import as_seen_at, committed_rows, stop_and_restart
 from costloom.plans.options import JobOptions
 from costloom.plans.reconcile.job import stage_reconcile
-from costloom.runtime.runs import Workspace
+from costloom.runtime.runs import RunLog, Workspace
 from costloom.sources.tables import Tables
 
 FIRST_CLOCK = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
 
+def _committed_events(log: RunLog) -> DataFrame:
+    return committed_rows(log, "reports").select(
+        "run_no", "purchase_id", "tenant_id", "started_from", "asin", "kind", "old_cost", "new_cost"
+    )
+
+
 def reconcile_restart(spark: SparkSession, folder: str, first: dt.datetime = FIRST_CLOCK) -> DataFrame:
     """Reconcile twice on a growing sheet, stopping the second run once after it wrote its catalogue.
 
@@ -25,6 +31,16 @@ def reconcile_restart(spark: SparkSession, folder: str, first: dt.datetime = FIR
     options = JobOptions(listings=False)
     stage_reconcile(as_seen_at(tables, first), workspace, options).commit()
     restarted = stop_and_restart(lambda: stage_reconcile(tables, workspace, options))
-    return committed_rows(restarted.log, "reports").select(
-        "run_no", "purchase_id", "tenant_id", "started_from", "asin", "kind", "old_cost", "new_cost"
-    )
+    return _committed_events(restarted.log)
+
+
+def reconcile_tenant_watermarks(spark: SparkSession, folder: str, first: dt.datetime = FIRST_CLOCK) -> DataFrame:
+    """Reconcile twice on a growing sheet with a watermark per tenant, and return the events of both runs.
+
+    The second run starts each tenant at its own highest day of the first, so that a date mistyped by
+    one tenant hides no other's purchases.
+    """
+    tables, workspace = Tables(spark, folder), Workspace.fresh(spark, "tenant-watermarks")
+    options = JobOptions(listings=False, tenant_watermarks=True)
+    stage_reconcile(as_seen_at(tables, first), workspace, options).commit()
+    return _committed_events(stage_reconcile(tables, workspace, options).commit().log).drop("started_from")

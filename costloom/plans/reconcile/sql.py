@@ -57,19 +57,31 @@ RECONCILE_FROM_FILES = statement(f"""
             AND NOT is_restock AND dated >= {watermark("reconcile")})
     SELECT tenant_id, purchase_id AS record_no, {_EVENT} FROM ({events("waiting", "first_entries")})""")
 
-RECONCILE_RESTART = statement(f"""
-    WITH seen AS (SELECT * FROM for_reconcile WHERE entered_utc < TIMESTAMP '2025-03-01'),
-    moved AS (SELECT coalesce(max(dated), {watermark("reconcile")}) AS mark FROM seen),
-    first_rows AS (SELECT * FROM seen WHERE NOT is_restock),
-    second_rows AS (SELECT * FROM batch WHERE dated >= (SELECT mark FROM moved)),
-    between_runs AS (
-        SELECT tenant_id, product, 0 AS entry_id, NULL AS sku, coalesce(h.cost, b.cost) AS cost
-        FROM heads h FULL JOIN (
-            SELECT tenant_id, product, arg_min(cost, purchase_id) FILTER (cost IS NOT NULL) AS cost
-            FROM first_rows GROUP BY ALL
-        ) b USING (tenant_id, product))
-    SELECT 1 AS run_no, purchase_id, tenant_id, {watermark("reconcile")} AS started_from, {_EVENT}
-    FROM ({events("first_rows", "heads")})
-    UNION ALL
-    SELECT 2, purchase_id, tenant_id, (SELECT mark FROM moved), {_EVENT}
-    FROM ({events("second_rows", "between_runs")})""")
+
+def _two_runs(shares_mark: str) -> str:
+    """The events of two runs, where a row `s` of the first moves the watermark of `b` if `shares_mark`."""
+    return f"""
+        WITH seen AS (SELECT * FROM for_reconcile WHERE entered_utc < TIMESTAMP '2025-03-01'),
+        first_rows AS (SELECT *, {watermark("reconcile")} AS started_from FROM seen WHERE NOT is_restock),
+        second_rows AS (
+            SELECT * FROM (
+                SELECT *, coalesce((SELECT max(dated) FROM seen s WHERE {shares_mark}), {watermark("reconcile")})
+                    AS started_from
+                FROM batch b)
+            WHERE dated >= started_from
+        ), between_runs AS (
+            SELECT tenant_id, product, 0 AS entry_id, NULL AS sku, coalesce(h.cost, b.cost) AS cost
+            FROM heads h FULL JOIN (
+                SELECT tenant_id, product, arg_min(cost, purchase_id) FILTER (cost IS NOT NULL) AS cost
+                FROM first_rows GROUP BY ALL
+            ) b USING (tenant_id, product))
+        SELECT 1 AS run_no, purchase_id, tenant_id, started_from, {_EVENT} FROM ({events("first_rows", "heads")})
+        UNION ALL
+        SELECT 2, purchase_id, tenant_id, started_from, {_EVENT} FROM ({events("second_rows", "between_runs")})"""
+
+
+RECONCILE_RESTART = statement(_two_runs("true"))
+
+RECONCILE_TENANT_WATERMARKS = statement(
+    f"SELECT * EXCLUDE (started_from) FROM ({_two_runs('s.tenant_id = b.tenant_id')})"
+)

@@ -6,31 +6,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings. They let Spark split the partition of a hot join key even
-# where that costs a further shuffle, keep well-compressed text spread over the cores, and keep
-# planning cheap for plans with many expressions.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# The web page stays off, and recording a call site for every expression slows planning down.
+_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# No result depends on these. They let Spark split the partition of a hot join key even where that
+# costs a further shuffle, and keep well-compressed text spread over the cores.
+_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, spark-submit or Spark's defaults decide.
+    """Start or reuse a session, and fill in the SQL settings that nobody has chosen.
 
-    On a single machine, shuffles get one partition per core unless they are configured.
+    Without `master`, spark-submit or Spark's defaults decide where it runs.
     """
-    builder = SparkSession.builder.appName("costloom").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("costloom").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    defaults = dict(_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

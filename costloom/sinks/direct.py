@@ -6,13 +6,14 @@ name, so a lost executor leaves neither half a file nor a second copy. The run's
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +23,10 @@ from pyspark.sql import DataFrame
 
 from costloom.runtime import files
 
+logger = logging.getLogger(__name__)
+
+_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
+
 
 def _arrow_uri(rows: DataFrame, folder: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", quote(files.qualified(rows.sparkSession, folder), safe=":/@"))
@@ -38,8 +43,14 @@ def _store(system: fs.FileSystem, path: str, chunks: Iterable[bytes | pa.Buffer]
 
 
 def writing_binary_files(rows: DataFrame, folder: str) -> DataFrame:
-    """`rows` without `content`. Computing them stores each content under `folder` at the row's `path`."""
+    """`rows` without `content`. Computing them stores each content under `folder` at the row's `path`.
+
+    On storage that Arrow cannot reach no files are made, and the rows keep their content instead.
+    """
     uri = _arrow_uri(rows, folder)
+    if urlsplit(uri).scheme not in _ARROW_SCHEMES:
+        logger.warning("tasks cannot write files to %s; their content stays in the table", folder)
+        return rows
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)

@@ -27,7 +27,7 @@ UPLOAD_HEADERS = {OFFERS: ("asin", "cost"), CATALOGUE: ("ASIN", "SKU", "Cost")}
 
 
 def latest_per_tenant(files: DataFrame, id_column: str) -> DataFrame:
-    """Each tenant's newest file, once. The ids are settled first, so older bodies are never sorted."""
+    """Each tenant's newest file, once. The choice is made on ids alone, so no task gets a tenant's bodies."""
     newest = files.groupBy("tenant_id").agg(F.max(id_column).alias(id_column))
     return files.join(newest, id_column, "left_semi").dropDuplicates([id_column])
 
