@@ -79,21 +79,16 @@ class Reconciliation:
     def with_skus(self) -> Reconciliation:
         """Compute the products once and give each its `sku`: that of its first entry, or a new one."""
         products = materialize(self.products)
-        known = products.where("head_id IS NOT NULL").withColumn("sku", F.col("head_sku"))
-        added, best_sellers = together(
+        with_skus, best_sellers = together(
             products.sparkSession,
-            lambda: assign_skus(products.where("head_id IS NULL"), self.catalogue),
+            lambda: assign_skus(products.withColumnRenamed("head_sku", "sku"), self.catalogue),
             lambda: large_among(products, PRODUCT, "purchases"),
         )
-        return replace(self, products=known.unionByName(added), best_sellers=best_sellers)
+        return replace(self, products=with_skus, best_sellers=best_sellers)
 
     def new_products(self) -> DataFrame:
         return self.products.where("head_id IS NULL")
 
-    def completed_products(self) -> DataFrame:
-        """Products whose first entry lacks a cost, so that all their entries take `batch_cost`."""
-        return self.products.where("head_id IS NOT NULL AND head_cost IS NULL")
-
     def events(self) -> DataFrame:
         """Every purchase of the batch with its `kind`, `old_cost` and `new_cost`."""
         costed_earlier = F.col("costed_id") < F.col("purchase_id")
@@ -116,12 +111,18 @@ class Reconciliation:
         both = typed.heads(self.catalogue).join(bought, list(PRODUCT), "full")
         return both.select(*PRODUCT, F.coalesce("head_cost", "batch_cost").alias("cost"))
 
-    def stored_entries(self, changed_only: bool = False) -> DataFrame:
-        """The entries that were there before, with their costs after the batch."""
-        completed = self.completed_products().select(*PRODUCT, F.struct("batch_cost").alias("_update"))
-        entries = lookup(self.catalogue, completed, PRODUCT, "inner" if changed_only else "left")
+    def _completions(self) -> DataFrame:
+        """Products whose first entry lacks a cost, so that all their entries take that of the batch."""
+        completed = self.products.where("head_id IS NOT NULL AND head_cost IS NULL")
+        return completed.select(*PRODUCT, F.struct("batch_cost").alias("_update"))
+
+    def _updated(self, completions: DataFrame, how: str) -> DataFrame:
         cost = F.when(F.col("_update").isNull(), F.col("cost")).otherwise(F.col("_update.batch_cost"))
-        return entries.withColumn("cost", cost).drop("_update")
+        return lookup(self.catalogue, completions, PRODUCT, how).withColumn("cost", cost).drop("_update")
+
+    def stored_entries(self) -> DataFrame:
+        """The entries that were there before, with their costs after the batch."""
+        return self._updated(self._completions(), "left")
 
     def added_entries(self, run_number: int) -> DataFrame:
         """An entry for each new product, under the id of its first purchase. Needs `with_skus`."""
@@ -136,6 +137,10 @@ class Reconciliation:
         )
 
     def catalogue_after(self, run_number: int = 1, changed_only: bool = False) -> DataFrame:
-        """Stored and added entries. Columns unknown to the job are kept, and null on added entries."""
-        stored = self.stored_entries(changed_only)
+        """Stored and added entries. Columns unknown to the job are kept, and null on added entries.
+
+        The completions are written down first. They are usually few, and once Spark knows that, it
+        applies them without shuffling the catalogue.
+        """
+        stored = self._updated(materialize(self._completions()), "inner" if changed_only else "left")
         return stored.unionByName(self.added_entries(run_number), allowMissingColumns=True)

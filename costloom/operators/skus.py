@@ -25,30 +25,29 @@ def proposed_sku(attempt: Column) -> Column:
 
 
 def assign_skus(products: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add a `sku` to new `products` that differs, within the tenant, from `taken` and from each other.
+    """Give `products` with a null `sku` one that differs, within the tenant, from `taken` and each other.
 
     Of two products that propose the same SKU, the one bought first (`first_id`) keeps it and the other
     proposes again. The outcome is that of handing SKUs out in sheet order, so it doesn't depend on
     how purchases are cut into runs. Nearly always the first check finds no clash.
     """
-    reserved = taken.select("tenant_id", "sku", F.lit(None).cast("bigint").alias("first_id"))
+    reserved = taken.select("tenant_id", F.col("sku").alias("_sku"), F.lit(None).cast("bigint").alias("first_id"))
     products = products.withColumn("_attempt", F.lit(0))
     while True:
-        proposals = products.withColumn("sku", proposed_sku(F.col("_attempt")))
-        clashes = _clashes(proposals.select(reserved.columns).unionByName(reserved))
+        proposals = products.withColumn("_sku", F.when(F.col("sku").isNull(), proposed_sku(F.col("_attempt"))))
+        clashes = _clashes(proposals.where("sku IS NULL").select(reserved.columns).unionByName(reserved))
         if clashes.isEmpty():
-            return proposals.drop("_attempt")
+            return proposals.withColumn("sku", F.coalesce("sku", "_sku")).drop("_attempt", "_sku")
         loses = F.col("_claims").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("_winner"))
-        retried = proposals.join(clashes, ["tenant_id", "sku"], "left").withColumn(
-            "_attempt", F.col("_attempt") + loses.cast("int")
-        )
-        products = materialize(retried.select(products.columns))
+        contested = proposals.where("sku IS NULL").join(clashes, ["tenant_id", "_sku"], "left")
+        retried = contested.withColumn("_attempt", F.col("_attempt") + loses.cast("int")).select(products.columns)
+        products = products.where("sku IS NOT NULL").unionByName(materialize(retried))
 
 
 def _clashes(uses: DataFrame) -> DataFrame:
     """Proposed SKUs with more than one use. There is no winner if the catalogue already has the SKU."""
     claims, everything = F.count("first_id"), F.count("*")
-    counted = uses.groupBy("tenant_id", "sku").agg(
+    counted = uses.groupBy("tenant_id", "_sku").agg(
         claims.alias("_claims"),
         everything.alias("_uses"),
         F.when(claims == everything, F.min("first_id")).alias("_winner"),

@@ -16,7 +16,7 @@ from costloom.runtime.runs import Workspace
 from costloom.sources import typed
 from costloom.sources.registry import PREP, RECONCILE, served_by
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import clock_date, stored_watermarks, waiting_purchases
+from costloom.sources.watermarks import clock_date, purchases_since, stored_watermarks, waiting_purchases
 
 OUTBOX = "outbox"
 
@@ -51,10 +51,11 @@ def queue_messages(tables: Tables, workspace: Workspace, clock: dt.datetime) ->
     log, label = workspace.log(OUTBOX), str(clock_date(clock))
     run = log.find(label)
     if run is None:
-        waiting = {job: waiting_purchases(tables, job, since) for job, since in stored_watermarks(tables).items()}
-        events = reconcile(stored_batch(waiting[RECONCILE]), typed.catalogue(tables)).events()
+        since = stored_watermarks(tables)
+        batch = stored_batch(waiting_purchases(tables, RECONCILE, since[RECONCILE]))
+        events = reconcile(batch, typed.catalogue(tables)).events()
         run = log.begin(label=label)
-        run.write(OUTBOX, owed_messages(tables.read("tenants"), waiting[PREP], events))
+        run.write(OUTBOX, owed_messages(tables.read("tenants"), purchases_since(tables, since[PREP]), events))
         run.commit()
     return run.read(OUTBOX)
 

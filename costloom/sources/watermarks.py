@@ -101,15 +101,17 @@ def recent_months(purchases: DataFrame, since: dt.date) -> DataFrame:
     return purchases.where(F.col(MONTH).isNull() | (F.col(MONTH) >= date_literal(since.replace(day=1))))
 
 
-def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None, having: Sequence[str] = ()) -> DataFrame:
-    """Typed purchases of the tenants that `job` serves, dated on or after `since` or its watermark.
-
-    The watermark's own day is included, since more rows may have been typed in after that run.
-    """
-    since = since or stored_watermark(tables, job)
+def purchases_since(tables: Tables, since: dt.date, having: Sequence[str] = ()) -> DataFrame:
+    """Typed purchases dated on or after `since`. That day counts, as rows may have been added since."""
     rows = recent_months(tables.read("purchases"), since)
     dated = typed.type_purchases(rows, having=["day", *(name for name in having if name != "day")])
-    return of_served_tenants(dated.where(F.col("day") >= date_literal(since)), tables.read("tenants"), job)
+    return dated.where(F.col("day") >= date_literal(since))
+
+
+def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None, having: Sequence[str] = ()) -> DataFrame:
+    """The purchases of the tenants that `job` serves, from `since` or else from its stored watermark."""
+    dated = purchases_since(tables, since or stored_watermark(tables, job), having)
+    return of_served_tenants(dated, tables.read("tenants"), job)
 
 
 def batch_bounds(since: dt.date) -> list[Column]:

@@ -92,13 +92,16 @@ def test_reconciliation_equals_the_merge_row_by_row(make_tables):
     assert rows_of(merged.catalogue_after(), "entry_id", "cost") == after
 
 
-def _new_products(spark, numbers):
-    return spark.createDataFrame([(1, f"P{n}", n) for n in numbers], "tenant_id long, asin string, first_id long")
+def _products(spark, numbers):
+    rows = [(1, f"P{number}", number, None) for number in numbers] + [(1, "KNOWN", -1, "ITS-OWN")]
+    return spark.createDataFrame(rows, "tenant_id long, asin string, first_id long, sku string")
 
 
 def _assigned(spark, numbers, taken=()):
     reserved = spark.createDataFrame(taken, "tenant_id long, sku string")
-    return dict(rows_of(skus.assign_skus(_new_products(spark, numbers), reserved), "first_id", "sku"))
+    assigned = dict(rows_of(skus.assign_skus(_products(spark, numbers), reserved), "first_id", "sku"))
+    assert assigned.pop(-1) == "ITS-OWN"
+    return assigned
 
 
 def test_a_sku_that_the_tenant_already_uses_is_not_handed_out(spark):
@@ -111,7 +114,7 @@ def test_a_sku_that_the_tenant_already_uses_is_not_handed_out(spark):
 def test_clashing_skus_are_settled_alike_however_the_products_are_cut_into_runs(spark, monkeypatch):
     full_sku = skus.proposed_sku
     monkeypatch.setattr(skus, "proposed_sku", lambda attempt: F.substring(full_sku(attempt), 1, 1))
-    assert _new_products(spark, range(10)).select(skus.proposed_sku(F.lit(0))).distinct().count() < 10
+    assert _products(spark, range(10)).where("sku IS NULL").select(skus.proposed_sku(F.lit(0))).distinct().count() < 10
     at_once = _assigned(spark, range(10))
     assert len(set(at_once.values())) == 10
     early = _assigned(spark, range(5))
