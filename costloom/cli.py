@@ -85,7 +85,7 @@ _STREAMS: dict[str, Callable[[_Feeds], DataStreamWriter]] = {
     "cost-alerts": lambda on: costs.raise_cost_alerts(on.purchases, on.tables, on.log),
     "latest-cost": lambda on: costs.track_latest_costs(on.purchases, on.log),
     "cost-fill": lambda on: fill.keep_offers_filled(on.arriving("repricer_offers"), on.purchases, on.log),
-    "upload-fill": lambda on: fill.answer_uploads(on.arriving("uploads"), on.tables, on.log),
+    "upload-fill": lambda on: fill.answer_uploads(on.arriving("uploads"), fill.possible_firsts(on.tables), on.log),
     "new-rows": lambda on: sheets.extract_new_rows(on.arriving("sheet_files"), on.log),
 }
 

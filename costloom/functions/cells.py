@@ -79,6 +79,12 @@ def trimmed(cell: Cell) -> Column:
     return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
+def is_padded(cell: Cell) -> Column:
+    """Whether trimming would change a non-empty cell."""
+    spaces = F.lit(WHITE_SPACE)
+    return spaces.contains(F.substring(cell, 1, 1)) | spaces.contains(F.substring(cell, -1, 1))
+
+
 def trimmed_match(cell: Cell, pattern: str) -> Column:
     """The trimmed cell if all of it matches `pattern`, else null, in one pass over the text."""
     return F.get(F.regexp_extract_all(cell, F.lit(rf"\A{_PADDING}({pattern}){_PADDING}\z"), 1), 0)

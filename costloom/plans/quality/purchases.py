@@ -10,7 +10,6 @@ from costloom.functions.dates import READABLE_STYLES, date_style, day, utc_date
 from costloom.operators.ranking import lower_medians
 from costloom.operators.running import with_position
 from costloom.operators.skew import lookup
-from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
@@ -34,9 +33,13 @@ def _faults() -> Column:
 
 
 def stage_typed_purchases(tables: Tables, workspace: Workspace) -> Run:
-    """Write `purchases`, typed and partitioned by month, and `review`, the faulty rows as they were typed."""
+    """Write `purchases`, typed and partitioned by month, and `review`, the faulty rows as they were typed.
+
+    Faulty rows keep their cells in `typed_in`, so that the review table needs no second parse.
+    """
     tables.validate("purchases")
-    rows = typed.purchases(tables).withColumn("faults", cells.once(_faults()))
+    raw = tables.read("purchases").withColumn("typed_in", F.struct(*PURCHASE_CELLS))
+    rows = typed.type_purchases(raw).withColumn("faults", _faults())
     clean = rows.select(
         "purchase_id",
         "tenant_id",
@@ -48,15 +51,12 @@ def stage_typed_purchases(tables: Tables, workspace: Workspace) -> Run:
         "is_restock",
         F.datediff(utc_date("entered_at"), "day").alias("days_late"),
         "faults",
+        F.when(F.col("faults") != "", F.col("typed_in")).alias("typed_in"),
         F.trunc("day", "month").alias(MONTH),
     )
-    faulty = rows.where("faults != ''").withColumn("asin", F.col("asin_text"))
     run = workspace.log("typed_purchases").begin()
-    together(
-        tables.spark,
-        lambda: run.write("purchases", clean.hint("rebalance", MONTH), [MONTH]),
-        lambda: run.write("review", faulty.select("purchase_id", "tenant_id", "faults", *PURCHASE_CELLS)),
-    )
+    landed = run.write("purchases", clean.hint("rebalance", MONTH), [MONTH])
+    run.write("review", landed.where("faults != ''").select("purchase_id", "tenant_id", "faults", "typed_in.*"))
     return run
 
 
@@ -72,7 +72,7 @@ def stage_monthly_purchases(tables: Tables, workspace: Workspace) -> Run:
 def purchases_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Land the all-text purchases as a typed table and return it, each row with its `faults`."""
     run = stage_typed_purchases(Tables(spark, folder), Workspace.fresh(spark, "typed-purchases"))
-    return run.commit().read("purchases").drop(MONTH)
+    return run.commit().read("purchases").drop("typed_in", MONTH)
 
 
 def sheet_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def sheet_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("cells"),
             (F.count("*") - F.count(cell)).alias("missing"),
-            F.count_if(cell != cells.trimmed(cell)).alias("padded"),
+            F.count_if(cells.is_padded(cell)).alias("padded"),
             F.count_if(cell.isNotNull() & unreadable.get(name, F.lit(False))).alias("unreadable"),
             F.max(F.length(cell)).alias("longest"),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from costloom.functions import cells
 from costloom.operators.running import MIN, with_running
 from costloom.operators.skew import lookup
 from costloom.plans.fill.from_files import parse_exports, uploaded_offers, write_filled_uploads
@@ -65,6 +66,17 @@ def stream_cost_fill(spark: SparkSession, folder: str) -> DataFrame:
     return FILLED_OFFERS.as_of(log.latest())
 
 
+def possible_firsts(tables: Tables) -> DataFrame:
+    """Write down the purchases that can have been their product's first at some time, about one each.
+
+    Whatever was entered after the row with the lowest id never was.
+    """
+    purchases = typed.purchases(tables).select(*PRODUCT, "purchase_id", "entered_at", "cogs")
+    settled = purchases.groupBy(*PRODUCT).agg(F.min_by("entered_at", "purchase_id").alias("settled_at"))
+    early = lookup(purchases, settled, PRODUCT, "inner").where("entered_at <= settled_at")
+    return materialize(early.select(*PRODUCT, "purchase_id", "entered_at", cells.amount("cogs").alias("cost")))
+
+
 def fill_as_of_upload(offers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Fill each offer from its product's first purchase among those entered by its `uploaded_at`.
 
@@ -100,15 +112,18 @@ def _answers(exports: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def answer_uploads(uploads: DataFrame, tables: Tables, log: RunLog) -> DataStreamWriter:
-    """Write `exports` and add to ANSWERS for each export not answered before. A bad one is just reported."""
+def answer_uploads(uploads: DataFrame, purchases: DataFrame, log: RunLog) -> DataStreamWriter:
+    """Write `exports` and add to ANSWERS for each export not answered before. A bad one is just reported.
+
+    Every batch reads the typed `purchases`, so pass no more of them than `possible_firsts`.
+    """
 
     def answer(batch: DataFrame, run: Run) -> None:
         exports = materialize(parse_exports(ANSWERS.unseen(batch, ["upload_id"], run)))
         offers = uploaded_offers(exports, keep=["uploaded_at"])
-        filled = materialize(fill_as_of_upload(offers, typed.purchases(tables)))
+        filled = materialize(fill_as_of_upload(offers, purchases))
         together(
-            tables.spark,
+            log.spark,
             lambda: write_filled_uploads(exports.where(csv_files.is_sound()), filled, run.path("exports")),
             lambda: ANSWERS.add(_answers(exports, filled), run),
         )
@@ -119,6 +134,7 @@ def answer_uploads(uploads: DataFrame, tables: Tables, log: RunLog) -> DataStrea
 def stream_upload_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each uploaded export as it arrives with a filled file; return the counts per upload."""
     tables, log = Tables(spark, folder), Workspace.fresh(spark, "stream").log("upload_fill")
+    purchases = possible_firsts(tables)
     for uploads in replay(tables, "uploads", "uploaded_at"):
-        drain(answer_uploads(uploads, tables, log))
+        drain(answer_uploads(uploads, purchases, log))
     return ANSWERS.as_of(log.latest())

@@ -107,9 +107,9 @@ def test_a_late_first_purchase_without_cost_undoes_a_fill(deliver, log):
 def test_an_upload_delivered_twice_is_answered_once(make_tables, deliver, log):
     later = NOON + dt.timedelta(microseconds=1)
     tables = make_tables(purchases=[purchase(2, cogs="3"), purchase(1, cogs="9", entered_at=later)])
-    export = upload(1, "offers", "cost,asin\n,A\n,B")
-    drain(fill.answer_uploads(deliver("uploads", export), tables, log))
-    drain(fill.answer_uploads(deliver("uploads", export, upload(2, "offers", '"')), tables, log))
+    firsts, export = fill.possible_firsts(tables), upload(1, "offers", "cost,asin\n,A\n,B")
+    drain(fill.answer_uploads(deliver("uploads", export), firsts, log))
+    drain(fill.answer_uploads(deliver("uploads", export, upload(2, "offers", '"')), firsts, log))
     assert rows_of(log.read_all("answers")) == [(1, 1, "done", 2, 1, 1), (2, 1, "broken", None, None, None)]
     assert [parts(run.path("exports/upload_id=1")) for run in log.history()] == [["cost,asin\n3.0,A\n,B\n"], []]
 
