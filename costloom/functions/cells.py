@@ -51,7 +51,7 @@ def by_name(name: str) -> Column:
 
 
 def once(value: Column) -> Column:
-    """`value`, for a column that is both filtered on and used.
+    """`value`, computed in an operator of its own, for a column that is both filtered on and used.
 
     Catalyst copies a projected expression into every filter on it, and so would parse each cell twice.
     It cannot do that with the output of a generator.

@@ -46,6 +46,11 @@ def written_cells(record: Cell) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
 
 
+def split_cells(record: Cell) -> Column:
+    """The cells of a record, with their quoting undone."""
+    return F.transform(written_cells(record), unquoted)
+
+
 def unquoted(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(cell, _QUOTED_CELL, 2)

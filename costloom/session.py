@@ -10,13 +10,22 @@ from pyspark.sql import SparkSession
 _START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 # No result depends on these. They let Spark split the partition of a hot join key even where that
-# costs a further shuffle, and keep well-compressed text spread over the cores.
+# costs a further shuffle, keep well-compressed text spread over the cores, and avoid generated
+# methods too long for the JVM to compile.
 _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Streaming state grows with the number of products, so a cluster keeps it off the heap.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, and fill in the SQL settings that nobody has chosen.
@@ -25,10 +34,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("costloom").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
+    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (_DEFAULTS | (one_machine if is_local(spark) else _CLUSTER_DEFAULTS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

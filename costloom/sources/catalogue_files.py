@@ -28,5 +28,5 @@ def catalogue_uploads(uploads: DataFrame) -> DataFrame:
 def uploaded_entries(catalogues: DataFrame) -> DataFrame:
     """The records of parsed catalogue files as typed entries, numbered per file, with all their `cells`."""
     records = csv_files.records(catalogues, ["tenant_id"], {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS})
-    entries = records.withColumnRenamed("record_no", "entry_id").withColumn("cost", cells.number("cost"))
-    return typed.type_catalogue(entries)
+    entries = records.withColumnRenamed("record_no", "entry_id")
+    return typed.type_catalogue(entries.withColumn("cost", cells.number("cost")))

@@ -37,7 +37,7 @@ def parse(files: DataFrame) -> DataFrame:
 
     The status is 'no_header', 'open_quote', 'long_record' or, for a sound file, 'ok'.
     """
-    headers = F.transform(csv_text.written_cells(csv_text.first_record("body")), csv_text.unquoted)
+    headers = csv_text.split_cells(csv_text.first_record("body"))
     has_headers = F.col("headers").isNotNull()
     status = (
         F.when(csv_text.fits_width("body", F.coalesce(F.array_size("headers"), F.lit(1))) & has_headers, SOUND)
@@ -107,13 +107,12 @@ def records(sound: DataFrame, keep: Sequence[str], wanted: Mapping[str, Column |
     places = [csv_text.column_of("headers", header).alias(name) for name, header in wanted.items()]
     chunks = _in_chunks(sound.select(*keep, "body", "size_bytes", *places))
     lines = chunks.select("*", F.posexplode("_lines").alias("_index", "_line"))
-    split = lines.withColumn("cells", cells.once(csv_text.written_cells("_line"))).select(
+    return lines.withColumn("cells", cells.once(csv_text.split_cells("_line"))).select(
         *keep,
         (F.col("_before").cast("bigint") + F.col("_index") + 1).alias("record_no"),
-        F.transform("cells", csv_text.unquoted).alias("cells"),
-        *(csv_text.unquoted(csv_text.cell_at("cells", name)).alias(name) for name in wanted),
+        "cells",
+        *(cells.present(csv_text.cell_at("cells", name)).alias(name) for name in wanted),
     )
-    return split.withColumns({name: cells.present(name) for name in wanted})
 
 
 def purchase_records(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
