@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from collections.abc import Callable, Mapping
+from typing import Any, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
@@ -31,12 +30,12 @@ def whole_text(name: str = "text") -> Column:
 def text_function(function: Callable[[pa.Array], pa.Array], kind: str, size: int = CHUNK_BYTES) -> Callable:
     """A column function that gives `function` about `size` bytes of whole texts at a time."""
 
-    def over_chunks(batches):
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for chunk in chunks(texts, size):
                 yield function(texts[chunk])
 
-    return F.arrow_udf(over_chunks, kind, ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(over_chunks, kind)
 
 
 def map_texts(
@@ -102,6 +101,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The documents' own columns and then the results. A result replaces the column of its name."""
-    own = {name: F.col(ROW)[name] for name in rows.schema[ROW].dataType.names}
-    columns = {name.lower() if name.lower() in results else name: value for name, value in own.items()} | results
-    return rows.select(*(value.alias(name) for name, value in columns.items()))
+    names = rows.schema[ROW].dataType.names
+    own = {name.lower() if name.lower() in results else name: F.col(ROW)[name] for name in names}
+    columns = own | {name: F.col("results")[name] for name in results}
+    computed = rows.select(ROW, F.struct(*(value.alias(name) for name, value in results.items())).alias("results"))
+    return computed.select(*(value.alias(name) for name, value in columns.items()))

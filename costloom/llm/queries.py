@@ -2,44 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.llm.decontamination import find_leaks
 from costloom.llm.exact_dedup import deduplicate
+from costloom.llm.jaccard_join import near_duplicate_groups
+from costloom.llm.language_id import train_languages
 from costloom.llm.licenses import scan_licenses
 from costloom.llm.line_dedup import remove_boilerplate
 from costloom.llm.mixing import schedule_sources
 from costloom.llm.span_dedup import remove_repeated_spans
+from costloom.llm.tables import read_documents, read_test_items, read_toxicity_examples
+from costloom.llm.token_counts import TABLE, fitting_length, token_count, with_prefix_tokens
+from costloom.llm.toxicity import THRESHOLD, train_toxicity
 from costloom.operators.skew import lookup
-from costloom.sources.tables import Tables
+
+CONTEXT_TOKENS = 4096
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays, how many there are, and the text's digest."""
-    index, groups = deduplicate(_documents(spark, folder))
+    index, groups = deduplicate(read_documents(spark, folder))
     digests = index.texts().select("key", "slot", F.sha2("text", 256).alias("text_sha256"))
     return lookup(groups, digests, ["key", "slot"], "inner").drop("key", "slot")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages that came earlier in the corpus, and where they were."""
-    return remove_repeated_spans(_documents(spark, folder))
+    return remove_repeated_spans(_texts(spark, folder))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's tokens, whether they exceed the context, and how many of its characters fit into that."""
+    tokens = token_count(F.col(TABLE))
+    return with_prefix_tokens(_texts(spark, folder)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        tokens.alias("n_tokens"),
+        (tokens > CONTEXT_TOKENS).alias("over_limit"),
+        fitting_length(F.col(TABLE), CONTEXT_TOKENS).cast("bigint").alias("fitting_chars"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document leaks items of the `benchmark` table, and which."""
+    return find_leaks(_texts(spark, folder), read_test_items(spark, folder)).drop("text")
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: those linked by sharing nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_documents(spark, folder), width=3, threshold=Fraction(9, 10))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a held-out quarter."""
+    held_out = _held_out(4, 2)
+    model = train_toxicity(read_toxicity_examples(spark, folder).where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return model.score(_texts(spark, folder)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "toxic_log_likelihood", "ordinary_log_likelihood"
+    )
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by models that have not seen a held-out fifth."""
+    held_out = _held_out(5, 0)
+    model = train_languages(read_documents(spark, folder).where(~held_out))
+    return model.identify(_texts(spark, folder)).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document declares, and the sentences that show it."""
-    return scan_licenses(_documents(spark, folder)).drop("text")
+    return scan_licenses(_texts(spark, folder)).drop("text")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that ten or more sources carry."""
-    return remove_boilerplate(_documents(spark, folder, "source"))
+    return remove_boilerplate(_texts(spark, folder, "source"))
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """The places of each document in a mixture that weighs sources by the square root of their size."""
-    return schedule_sources(_documents(spark, folder, "source")).drop("text")
+    return schedule_sources(_texts(spark, folder, "source")).drop("text")
+
+
+def _texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
+    return read_documents(spark, folder).select("doc_id", "text", *more)
 
 
-def _documents(spark: SparkSession, folder: str, *more: str) -> DataFrame:
-    return Tables(spark, folder).as_stored("documents").select("doc_id", "text", *more)
+def _held_out(parts: int, part: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
