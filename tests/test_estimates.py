@@ -2,7 +2,9 @@
 
 import datetime as dt
 import math
+import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +143,46 @@ def test_titles_recover_the_codes_that_purchases_state(spark, medium_folder):
     assert statistics.mean(right for right, retyped in outcomes if retyped) > 0.9
 
 
+def test_another_tenants_words_hide_no_title(spark, make_tables):
+    common = "a b c d e f g h"
+    tables = make_tables(
+        cost_catalogue=[entry(1, title=f"{common} odd"), entry(2, title="rare", tenant_id=2)]
+        + [entry(number, f"P{number}", title=f"{common} {number}", tenant_id=3) for number in range(3, 9)],
+        purchases=[purchase(1, item_name=f"{common} rare"), purchase(2, item_name="odd", tenant_id=2)],
+    )
+    assert rows_of(asin_match_by_title(spark, tables.folder), "purchase_id", "matched_asin") == [(1, "A"), (2, None)]
+
+
+@pytest.mark.parametrize("min_score", [0.35, 0.6])
+def test_title_matching_equals_scoring_every_pair(spark, make_tables, min_score):
+    chance = random.Random(9)
+
+    def text():
+        size = chance.choice([1, 2, 3, 5, 8, 8, 12, 45])
+        return chance.randrange(4), " ".join({f"w{int(chance.expovariate(1 / 40))}": 0 for _ in range(size)})
+
+    titles, names = [text() for _ in range(300)], [text() for _ in range(400)]
+    names += [(tenant_id, f"{title} w1") for tenant_id, title in titles[:60] if "w1" not in title.split()]
+    uses = Counter(word for spelled in {spelled for _, spelled in titles + names} for word in spelled.split())
+    weights = {word: round(math.log1p(uses.total() / count) * 1000) for word, count in uses.items()}
+
+    def score(name, title):
+        sets = set(name.split()), set(title.split())
+        shared, shorter, longer = sorted(sum(map(weights.get, words)) for words in (sets[0] & sets[1], *sets))
+        return round(shared * (0.8 / shorter + 0.2 / longer), 6)
+
+    expected = []
+    for tenant_id, name in names:
+        best, place = max((score(name, title), -n) for n, (owner, title) in enumerate(titles) if owner == tenant_id)
+        expected.append((f"P{-place}", pytest.approx(best, abs=2e-6)) if best >= min_score else (None, 0))
+    tables = make_tables(
+        cost_catalogue=[entry(n, f"P{n}", tenant_id=owner, title=title) for n, (owner, title) in enumerate(titles)],
+        purchases=[purchase(n, tenant_id=owner, item_name=name) for n, (owner, name) in enumerate(names)],
+    )
+    found = rows_of(asin_match_by_title(spark, tables.folder, min_score), "purchase_id", "matched_asin", "score")
+    assert [row[1:] for row in found] == expected
+
+
 def test_title_matching_on_odd_names(spark, make_tables):
     titles = {"MUG": "Acme Steel Travel Mug, Red", "LAMP": "Lamp", "SIGN": "!!!", "TENT": "tent zorbo", "BARE": None}
     names = {
