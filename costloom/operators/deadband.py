@@ -1,10 +1,13 @@
 """Following a cost, but moving only when it is off by more than a tolerance.
 
 Whether a purchase moves the standing cost depends on every move before it, so no window function can
-state this and a short Python loop does. A product too large for one task is still done in parallel,
-and exactly. After the first move inside a block, the rest of the block no longer depends on the cost
-it started with, and that first move can only be at a running minimum or maximum. So each block is
-reduced to those few possible openings, the openings are chained to find every block's starting cost,
+state this. Aggregates find each product's first and second move, which settles most products. Only the
+purchases from a second move on go through a short Python loop.
+
+A product too large for one task is still done in parallel, and exactly. After the first move inside a
+block, the rest of the block no longer depends on the cost it started with. That first move can only be
+at a running minimum or maximum, and only while one cost could have tolerated all before it. So each block
+is reduced to those few possible openings, the openings are chained to find every block's starting cost,
 and the blocks are then replayed side by side.
 """
 
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from costloom.operators.skew import BLOCK, split_large_groups
+from costloom.operators.skew import BLOCK, lookup, split_large_groups
 from costloom.runtime.scratch import materialize
 from costloom.sources.tables import PRODUCT
 
 _OUTPUT_BATCH_ROWS = 10_000
+_ROUNDING_MARGIN = 1 + 1e-9
 
 _OPENING = "purchase_id bigint, cost double, standing double, closing double, moves bigint"
 _START = f"{BLOCK} int, standing double, moves_before bigint"
@@ -38,10 +42,30 @@ def cost_moves(purchases: DataFrame, tolerance: float) -> DataFrame:
 
     `purchases` have a `cost` above zero and the product's `standing` cost at the start, possibly null.
     """
-    band, block, order = Deadband(tolerance), [*PRODUCT, BLOCK], ["purchase_id"]
-    rows = materialize(purchases.select(*PRODUCT, *order, "cost", "standing"))
+    rows = materialize(purchases.select(*PRODUCT, "purchase_id", "cost", "standing"))
+    first = materialize(_next_moves(rows, tolerance))
+    later = rows.join(first, list(PRODUCT)).where("purchase_id > move_id")
+    later = later.selectExpr(*PRODUCT, "purchase_id", "cost", "new_cost AS standing")
+    restless = lookup(later, _next_moves(later, tolerance), PRODUCT, "inner").where("purchase_id >= move_id")
+    first = first.selectExpr(*PRODUCT, "move_id AS purchase_id", "1L AS change_no", "old_cost", "new_cost")
+    return first.unionByName(_further_moves(materialize(restless.select(rows.columns)), Deadband(tolerance)))
+
+
+def _next_moves(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Per product, the first of its rows that is too far from their `standing` cost."""
+    standing = F.col("standing")
+    moving = rows.where(standing.isNull() | (F.abs(F.col("cost") - standing) > tolerance * standing))
+    return moving.groupBy(*PRODUCT).agg(
+        F.min("purchase_id").alias("move_id"),
+        F.min(standing).alias("old_cost"),
+        F.min_by("cost", "purchase_id").alias("new_cost"),
+    )
+
+
+def _further_moves(rows: DataFrame, band: Deadband) -> DataFrame:
+    block, order = [*PRODUCT, BLOCK], ["purchase_id"]
     ordinary, large = split_large_groups(rows, PRODUCT, order)
-    blocks = ordinary.withColumns({BLOCK: F.lit(0), "moves_before": F.lit(0).cast("bigint")})
+    blocks = ordinary.withColumns({BLOCK: F.lit(0), "moves_before": F.lit(1).cast("bigint")})
     if large is not None:
         openings = _scan(large, block, [*order, "cost", "standing"], band.openings, _OPENING)
         chained = [BLOCK, *order, "cost", "standing", "closing", "moves"]
@@ -79,6 +103,8 @@ class Deadband:
             if not lowest <= cost <= highest:
                 lowest, highest = min(lowest, cost), max(highest, cost)
                 yield *block[index], closing[index], count[index]
+                if highest * (1 - self.tolerance) > lowest * (1 + self.tolerance) * _ROUNDING_MARGIN:
+                    return
 
     def _successors(self, costs: Sequence[float]) -> dict[int, int]:
         """For each row, the first later row that would move its cost, if there is one."""
@@ -94,7 +120,7 @@ class Deadband:
     def starts(self, openings: Iterator[tuple]) -> Iterator[tuple]:
         """The standing cost and number of earlier moves with which each block of one product starts."""
         first = next(openings)
-        standing, moves_before = first[3], 0
+        standing, moves_before = first[3], 1
         for block, candidates in groupby(chain([first], openings), itemgetter(0)):
             yield block, standing, moves_before
             for _, _, cost, _, closing, count in candidates:

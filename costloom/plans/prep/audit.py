@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.dates import date_literal, month_number, utc_date
+from costloom.operators.skew import SALTS
 from costloom.sources import typed
 from costloom.sources.registry import PREP, of_served_tenants
 from costloom.sources.tables import Tables
@@ -24,14 +25,17 @@ def count_deliveries(purchases: DataFrame, runs: DataFrame) -> DataFrame:
     A run delivers what was entered by its commit and is dated on or after its start. That requires
     the run's stretch (start to commit) to overlap the purchase's (entry to date, if it was dated
     ahead). The two are therefore joined by month, and a pair counts in the first month they share.
-    A purchase meets the few runs around its date instead of the whole history.
+    A purchase meets the few runs around its date instead of the whole history. Months are few, so each
+    is dealt out to many tasks.
     """
     bought = _per_month(purchases, utc_date("entered_at"), F.col("day"), "purchase_from")
     ran = _per_month(runs, F.col("started_from"), utc_date("committed_at"), "run_from")
+    bought = bought.withColumn("salt", F.pmod(F.hash("purchase_id"), SALTS))
+    ran = ran.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     delivered = F.expr(
         "entered_at <= committed_at AND day >= started_from AND month = greatest(purchase_from, run_from)"
     )
-    return bought.join(ran, "month", "left").groupBy("purchase_id", "tenant_id", "day").agg(
+    return bought.join(ran, ["month", "salt"], "left").groupBy("purchase_id", "tenant_id", "day").agg(
         F.count_if(delivered).alias("deliveries"),
         F.min(F.when(delivered, F.col("mark_id"))).alias("first_mark_id"),
     )
