@@ -19,16 +19,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from costloom.errors import InputError, JobsFailed
 from costloom.plans.catalogue.backfill import backfill
 from costloom.plans.catalogue.changes import stage_accepted_suggestions
+from costloom.plans.catalogue.round_trip import stage_round_trip
 from costloom.plans.catalogue.upload import stage_uploaded_catalogues
+from costloom.plans.control.from_files import run_from_files
 from costloom.plans.control.nightly import JOBS, run_nightly
-from costloom.plans.delivery.job import DELIVER
+from costloom.plans.delivery.job import DELIVER, deliver
 from costloom.plans.fill.from_files import stage_fill_from_files
 from costloom.plans.fill.job import stage_fill
 from costloom.plans.options import JobOptions
 from costloom.plans.prep.from_files import stage_prep_from_files
 from costloom.plans.prep.job import stage_prep
 from costloom.plans.quality.purchases import stage_deduplication, stage_monthly_purchases, stage_typed_purchases
-from costloom.plans.reconcile.from_files import stage_reconcile_from_files
+from costloom.plans.reconcile.from_files import stage_files_to_listings, stage_reconcile_from_files
 from costloom.plans.reconcile.job import stage_reconcile
 from costloom.plans.sheets.ingest import stage_ingest
 from costloom.queries import all_queries
@@ -36,7 +38,7 @@ from costloom.runtime import files
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.session import build_session
 from costloom.sources import folders
-from costloom.sources.registry import read_users_file
+from costloom.sources.registry import PREP, RECONCILE, read_users_file
 from costloom.sources.tables import SCHEMAS, Tables
 from costloom.sources.watermarks import PREP_ZONE
 from costloom.streaming import costs, fill, prep, sheets
@@ -47,7 +49,9 @@ _STAGES: dict[str, Callable[[Tables, Workspace, JobOptions], Run]] = {
     "prep": stage_prep,
     "prep-from-files": stage_prep_from_files,
     "reconcile": stage_reconcile,
-    "reconcile-from-files": lambda tables, workspace, _: stage_reconcile_from_files(tables, workspace),
+    "reconcile-from-files": stage_reconcile_from_files,
+    "files-to-listings": stage_files_to_listings,
+    "round-trip": lambda tables, workspace, _: stage_round_trip(tables, workspace),
     "fill": stage_fill,
     "fill-from-files": stage_fill_from_files,
     "apply-uploads": lambda tables, workspace, _: stage_uploaded_catalogues(tables, workspace),
@@ -58,6 +62,9 @@ _STAGES: dict[str, Callable[[Tables, Workspace, JobOptions], Run]] = {
     "deduplicate": lambda tables, workspace, _: stage_deduplication(tables, workspace),
 }
 
+# The jobs whose results can be mailed to tenants, and the messages that each owes.
+_MAILED = {"prep": PREP, "prep-from-files": PREP, "reconcile": RECONCILE, "files-to-listings": RECONCILE}
+
 
 @dataclass
 class _Feeds:
@@ -115,9 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", required=True, help="folder for the outputs")
     add("--state", required=True, help="folder for commits, watermarks and checkpoints")
     add("--table", type=_table_location, action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
-    add("--users", help="the registry as a JSON file with a users list")
+    add("--users", help="the registry as a JSON file with a users list; each needs a tenant_id")
     add("--sheets", help="fetched sheets as TENANT_ID/FILE_ID.csv")
     add("--uploads", help="uploads as KIND/TENANT_ID/UPLOAD_ID.csv or .xlsx")
+    add("--workbooks", help="catalogue workbooks as TENANT_ID/WORKBOOK_ID.xlsx")
     add("--template", help="the marketplace's blank listing workbook")
 
     parser = argparse.ArgumentParser(prog="costloom", description=__doc__)
@@ -126,11 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("run", parents=[places], help="run a batch job and commit it")
     job.set_defaults(command=_run)
     add = job.add_argument
-    add("job", choices=["nightly", "backfill", *_STAGES])
+    add("job", choices=["nightly", "nightly-from-files", "backfill", *_STAGES])
     add("--jobs", nargs="+", choices=[*JOBS, DELIVER], default=[*JOBS, DELIVER], help="the steps of a nightly run")
     add("--clock", type=_moment, help="the time of the run in ISO form; by default now")
     add("--zone", type=_zone, default=PREP_ZONE, help="the time zone of the prep centre")
-    add("--strict", action="store_true", help="refuse unreadable costs, prices and templates")
+    add("--strict", action="store_true", help="refuse unreadable costs and prices")
+    add("--plain-listings", action="store_true", help="write listings without a template")
+    add("--mail", action="store_true", help=f"queue the tenants' messages after {', '.join(_MAILED)}")
+    add("--operator", help="the address for messages about failures")
     add("--identified-only", action="store_true", help="never match rows that lack a product code")
     add("--tenant-watermarks", action="store_true", help="keep a reconcile watermark per tenant")
     add("--follow-purchases", action="store_true", help="move the prep watermark to the highest day delivered")
@@ -164,6 +175,7 @@ def _locations(arguments: argparse.Namespace) -> tuple[Tables, Workspace, bytes
         ("tenants", arguments.users, read_users_file),
         ("sheet_files", arguments.sheets, folders.read_sheet_folder),
         ("uploads", arguments.uploads, folders.read_upload_folder),
+        ("catalogue_workbooks", arguments.workbooks, folders.read_workbook_folder),
         ("template_cells", template, folders.template_workbook_cells),
     ):
         if given:
@@ -180,14 +192,20 @@ def _run(arguments: argparse.Namespace) -> None:
         identified_only=arguments.identified_only,
         tenant_watermarks=arguments.tenant_watermarks,
         follow_purchases=arguments.follow_purchases,
+        plain_listings=arguments.plain_listings,
         template_workbook=template,
+        operator=arguments.operator,
     )
     if arguments.job == "nightly":
         runs = run_nightly(tables, workspace, options, arguments.jobs).values()
+    elif arguments.job == "nightly-from-files":
+        runs = run_from_files(tables, workspace, options).values()
     elif arguments.job == "backfill":
         runs = backfill(tables, workspace)
     else:
         runs = [_STAGES[arguments.job](tables, workspace, options).commit()]
+        if arguments.mail and arguments.job in _MAILED:
+            runs.append(deliver(tables, workspace, options, _MAILED[arguments.job], runs[0]))
     for run in runs:
         print(json.dumps({"folder": run.folder, **run.facts}))
 

@@ -5,5 +5,9 @@ class InputError(ValueError):
     """The input cannot be processed. Raised before a job writes any of its outputs."""
 
 
+class UnusableTemplate(InputError):
+    """There is no listing template in which new products could be placed."""
+
+
 class JobsFailed(RuntimeError):
     """Some jobs of a combined run failed. The others are committed."""

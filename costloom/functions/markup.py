@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +9,11 @@ from costloom import xlsx
 from costloom.functions.cells import Cell, column
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 
 
 def escaped(text: Cell) -> Column:
     """Text that is safe between tags. Characters that XML forbids become the replacement character."""
-    text = F.regexp_replace(text, _NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
+    text = F.regexp_replace(text, xlsx.NOT_IN_XML, "\N{REPLACEMENT CHARACTER}")
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
@@ -27,19 +24,35 @@ def enclosed(opening: str, content: Cell, closing: str) -> Column:
     return F.concat(F.lit(opening), content, F.lit(closing))
 
 
-def text_cell(text: Cell) -> Column:
-    """The type and content of a spreadsheet cell. Text stays text, so none of it runs as a formula."""
-    return enclosed(xlsx.TEXT_OPENING, escaped(text), xlsx.TEXT_CLOSING)
+def sheet_cell(col_no: Column | int, text: Cell, kind: Column | str = xlsx.TEXT) -> Column:
+    """One cell for `sheet_row`. Text stays text unless `kind` says otherwise, so none of it runs as a formula."""
+    return F.struct(F.lit(col_no).alias("col_no"), column(text).cast("string").alias("text"), F.lit(kind).alias("kind"))
+
+
+def sheet_row(cells: Column, row_no: Column) -> Column:
+    """A spreadsheet row from an array of cells in any order. Empty ones and those of column 0 are left out."""
+    number = row_no.cast("string")
 
+    def written(cell: Column) -> Column:
+        return F.concat(F.lit('<c r="'), _letters(cell.col_no), number, F.lit('" '), _content(cell), F.lit("</c>"))
 
-def number_cell(value: Cell) -> Column:
-    return enclosed('t="n"><v>', column(value).cast("string"), "</v>")
+    used = F.sort_array(F.filter(cells, lambda cell: (cell.text != "") & (cell.col_no > 0)))
+    return F.concat(enclosed('<row r="', number, '">'), F.array_join(F.transform(used, written), ""), F.lit("</row>"))
+
+
+def _content(cell: Column) -> Column:
+    text = escaped(F.regexp_replace(cell.text, xlsx.ESCAPE_START, xlsx.ESCAPED_UNDERSCORE))
+    return (
+        F.when(cell.kind == xlsx.NUMBER, enclosed('t="n"><v>', cell.text, "</v>"))
+        .when(cell.kind == xlsx.TRUTH, enclosed('t="b"><v>', F.when(cell.text == "True", "1").otherwise("0"), "</v>"))
+        .otherwise(enclosed(xlsx.TEXT_OPENING, text, xlsx.TEXT_CLOSING))
+    )
 
 
-def sheet_row(cells: Mapping[int, Column]) -> Column:
-    """A spreadsheet row from its cells by column number, for `xlsx.append_rows`. Null cells are left out."""
-    placed = (
-        enclosed(f'<c r="{xlsx.column_letters(col_no)}{xlsx.ROW_NUMBER}" ', cell, "</c>")
-        for col_no, cell in sorted(cells.items())
+def _letters(col_no: Column) -> Column:
+    """A to Z, then AA from column 27 and AAA from column 703."""
+    letters = (
+        F.when(col_no >= first, F.char(F.floor((col_no - first) / 26**place) % 26 + ord("A")))
+        for place, first in ((2, 703), (1, 27), (0, 1))
     )
-    return enclosed(f'<row r="{xlsx.ROW_NUMBER}">', F.concat_ws("", *placed), "</row>")
+    return F.concat_ws("", *letters)

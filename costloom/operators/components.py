@@ -23,9 +23,9 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("tenant_id", "node", "lower"))
     large = large_groups(edges, ["tenant_id"])
-    small = edges if large is None else edges.where(~large.contains)
+    small = edges if large is None else large.join(edges, "left_anti")
     united = small.groupBy("tenant_id").applyInArrow(_unite, edges.schema)
-    return united if large is None else united.unionByName(_merge_into_stars(edges.where(large.contains)))
+    return united if large is None else united.unionByName(_merge_into_stars(large.join(edges, "left_semi")))
 
 
 def _unite(edges: pa.Table) -> pa.Table:

@@ -5,8 +5,9 @@ entry lacks a cost takes the row's cost on all its entries (ACTUAL); a cost othe
 one is only suggested (POTENTIAL); anything else changes nothing (NOOP).
 
 A cost never changes once it is established. The whole sequence therefore follows from two facts per
-product, its first purchase and its first purchase with a cost. Both are plain aggregates, so nothing
-is sorted or looped over, and a best-seller is combined on the map side like any other product.
+product, its first purchase and its first purchase with a cost. Both are hash aggregates of ids and
+costs, so nothing is sorted or looped over, and a best-seller is combined on the map side like any other
+product. Texts are fetched afterwards, by the ids that were found.
 """
 
 from __future__ import annotations
@@ -18,9 +19,8 @@ from pyspark.sql import functions as F
 
 from costloom.functions.aggregates import first_known, where_known
 from costloom.functions.cells import present
-from costloom.operators.skew import LargeGroups, large_among, lookup, salted_lookup
+from costloom.operators.skew import large_groups, lookup, salted_lookup
 from costloom.operators.skus import assign_skus
-from costloom.runtime.concurrency import together
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
 from costloom.sources.tables import PRODUCT
@@ -55,9 +55,8 @@ def reconcile(purchases: DataFrame, catalogue: DataFrame) -> Reconciliation:
         F.min_by("cost", "purchase_id").alias("first_cost"),
         F.min(where_known("cost", "purchase_id")).alias("costed_id"),
         first_known("cost", "purchase_id").alias("batch_cost"),
-        *(present(F.min_by(name, "purchase_id")).alias(BATCH_TEXTS[name]) for name in texts),
     )
-    heads = typed.heads(catalogue).drop("head_title")
+    heads = typed.heads(catalogue).drop("head_sku", "head_title")
     return Reconciliation(batch, catalogue, bought.join(heads, list(PRODUCT), "left"))
 
 
@@ -74,20 +73,26 @@ class Reconciliation:
     batch: DataFrame
     catalogue: DataFrame
     products: DataFrame
-    best_sellers: LargeGroups | None = None
-
-    def with_skus(self) -> Reconciliation:
-        """Compute the products once and give each its `sku`: that of its first entry, or a new one."""
-        products = materialize(self.products)
-        with_skus, best_sellers = together(
-            products.sparkSession,
-            lambda: assign_skus(products.withColumnRenamed("head_sku", "sku"), self.catalogue),
-            lambda: large_among(products, PRODUCT, "purchases"),
-        )
-        return replace(self, products=with_skus, best_sellers=best_sellers)
+    stored: bool = False
+
+    def with_skus(self, taken: DataFrame | None = None) -> Reconciliation:
+        """Compute the products once and give each its `sku`: that of its first entry, or a new one.
+
+        New SKUs differ from those of the entries `taken`, by default the catalogue's.
+        """
+        skus = self.catalogue.select(*PRODUCT, F.col("entry_id").alias("head_id"), "sku")
+        products = materialize(self._with_texts(self.products).join(skus, ["head_id", *PRODUCT], "left"))
+        return replace(self, products=assign_skus(products, self.catalogue if taken is None else taken), stored=True)
+
+    def _with_texts(self, products: DataFrame) -> DataFrame:
+        texts = [present(name).alias(first) for name, first in BATCH_TEXTS.items() if name in self.batch.columns]
+        firsts = self.batch.select("tenant_id", F.col("purchase_id").alias("first_id"), *texts)
+        return products.join(firsts, ["first_id", "tenant_id"]) if texts else products
 
     def new_products(self) -> DataFrame:
-        return self.products.where("head_id IS NULL")
+        """The products without an entry, with the BATCH_TEXTS of their first purchase."""
+        new = self.products.where("head_id IS NULL")
+        return new if self.stored else self._with_texts(new)
 
     def events(self) -> DataFrame:
         """Every purchase of the batch with its `kind`, `old_cost` and `new_cost`."""
@@ -99,8 +104,9 @@ class Reconciliation:
             .when(old_cost == F.col("cost"), NOOP)
             .otherwise(POTENTIAL)
         )
-        if self.best_sellers:
-            matched = salted_lookup(self.batch, self.products, PRODUCT, self.best_sellers.contains, "purchase_id")
+        sizes = self.products.withColumnRenamed("purchases", "count")
+        if self.stored and (best_sellers := large_groups(self.batch, PRODUCT, sizes)):
+            matched = salted_lookup(self.batch, self.products, best_sellers, "purchase_id")
         else:
             matched = lookup(self.batch, self.products, PRODUCT)
         return matched.withColumns({"kind": kind, "old_cost": old_cost, "new_cost": F.col("cost")})

@@ -60,13 +60,3 @@ def with_running(
 def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `name`: each row's place among the rows of the same keys, as a bigint from 1."""
     return with_running(rows, name, SUM, F.lit(1), keys, order)
-
-
-def in_pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, size: int) -> DataFrame:
-    """Gather each group's `value`s in order into arrays (`page`) of at most `size`, with `page_no` from 1.
-
-    The value is computed only after the rows are numbered, so rendered text is never sorted.
-    """
-    numbered = with_position(rows, "_place", keys, order).withColumn("_value", value)
-    page = F.sort_array(F.collect_list(F.struct("_place", "_value")))["_value"]
-    return numbered.groupBy(*keys, F.expr(f"(_place - 1) DIV {size} + 1 AS page_no")).agg(page.alias("page"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.runtime.concurrency import task_count
@@ -15,10 +15,6 @@ from costloom.runtime.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.costloom.groupLimit"
 DEFAULT_GROUP_LIMIT = 20_000
 
-# Only the largest groups are split. Any other holds less than this share (1 in 10,000) of all rows,
-# and goes through the ordinary path whole.
-MAX_LARGE_GROUPS = 10_000
-
 BLOCK = "_block"
 BLOCK_ROWS = 500_000
 
@@ -44,55 +40,55 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The groups that are too large for one task: a test for their rows, and how many rows that is."""
+    """The groups that are too large for one task, as a table of their keys' hashes, and their `rows` in all.
 
-    contains: Column
-    rows: int
+    Should a small group share the hash of a large one, it is merely split too.
+    """
 
+    hashes: DataFrame
+    keys: Sequence[str]
+    rows: int
 
-def large_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> LargeGroups | None:
-    """Count the groups now, so that operators pay for splitting only where a group exceeds `limit`."""
-    return large_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows", limit)
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A left join adds `_large`, which is null for the rows of other groups."""
+        return rows.join(self.hashes, F.xxhash64(*self.keys) == F.col("_large"), how)
 
 
-def large_among(groups: DataFrame, keys: Sequence[str], size: str, limit: int | None = None) -> LargeGroups | None:
-    """`large_groups` for groups that are counted already, in the column `size`.
+def large_groups(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> LargeGroups | None:
+    """Find the groups above the group limit now, so that operators pay for splitting only where there are any.
 
-    Groups are named by hash. Should a small group share the hash of a large one, it is merely split too.
+    `sizes` has the `count` of each group, if that is known already.
     """
-    group = f"xxhash64({', '.join(keys)})"
-    large = groups.where(F.col(size) > (limit or group_limit(groups.sparkSession))).selectExpr(group, size)
-    largest = dict(large.orderBy(F.desc(size)).take(MAX_LARGE_GROUPS))
-    if not largest:
-        return None
-    hashes = ", ".join(f"{value}L" for value in largest)
-    return LargeGroups(F.expr(f"{group} IN ({hashes})"), sum(largest.values()))
+    counted = rows.groupBy(*keys).count() if sizes is None else sizes
+    large = counted.where(F.col("count") > group_limit(rows.sparkSession))
+    total = large.agg(F.sum("count")).first()[0]
+    return LargeGroups(materialize(large.select(F.xxhash64(*keys).alias("_large"))), keys, total) if total else None
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Column, row_id: str) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, hot: LargeGroups, row_id: str) -> DataFrame:
     """A left `lookup` that deals the rows of `hot` keys out to several tasks, each with a copy of their match.
 
     Adaptive execution splits by bytes, and only from hundreds of megabytes on. This is for joins that
     are followed by so much work per row that a smaller partition already holds the stage up.
     """
-    salts = F.when(hot, SALTS).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [*keys, "_salt"]).drop("_salt")
+    salts = F.when(F.col("_large").isNull(), 1).otherwise(SALTS)
+    dealt = hot.join(rows, "left").withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = hot.join(table, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt.drop("_large"), copied.drop("_large"), [*hot.keys, "_salt"]).drop("_salt")
 
 
 def split_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of large groups (if any) cut into consecutive blocks.
 
     The column BLOCK never decreases along `order`. Blocks are sampled ranges, so they are even
     whatever the values are, and they are written down so that every reader sees the same cuts.
-    `rows` is read up to four times, so it should be a stored table or cheap to derive from one.
+    `rows` is read several times, so it should be a stored table or cheap to derive from one.
     """
-    large = large_groups(rows, keys)
+    large = large_groups(rows, keys, sizes)
     if large is None:
         return rows, None
     blocks = max(task_count(rows.sparkSession), large.rows // BLOCK_ROWS)
-    ranges = rows.where(large.contains).repartitionByRange(blocks, *keys, *order)
-    return rows.where(~large.contains), materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    ranges = large.join(rows, "left_semi").repartitionByRange(blocks, *keys, *order)
+    return large.join(rows, "left_anti"), materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))

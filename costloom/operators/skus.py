@@ -35,7 +35,8 @@ def assign_skus(products: DataFrame, taken: DataFrame) -> DataFrame:
     products = products.withColumn("_attempt", F.lit(0))
     while True:
         proposals = products.withColumn("_sku", F.when(F.col("sku").isNull(), proposed_sku(F.col("_attempt"))))
-        clashes = _clashes(proposals.where("sku IS NULL").select(reserved.columns).unionByName(reserved))
+        claims = proposals.where("sku IS NULL").select(reserved.columns)
+        clashes = _clashes(claims.unionByName(reserved.join(claims, ["tenant_id", "_sku"], "left_semi")))
         if clashes.isEmpty():
             return proposals.withColumn("sku", F.coalesce("sku", "_sku")).drop("_attempt", "_sku")
         loses = F.col("_claims").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("_winner"))

@@ -1,56 +1,98 @@
-"""Replacing stored catalogues by uploaded ones."""
+"""Replacing stored catalogues by those that tenants send in."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.operators.running import with_position
-from costloom.plans.reconcile.versions import CATALOGUE, LAST_UPLOAD, begin_version, catalogue_before
+from costloom.plans.reconcile.versions import (
+    CATALOGUE,
+    LAST_FILES,
+    LAYOUTS,
+    begin_version,
+    carried_table,
+    carry_table,
+    catalogue_before,
+)
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
-from costloom.sources import csv_files
-from costloom.sources.catalogue_files import catalogue_uploads, uploaded_entries
+from costloom.runtime.scratch import frees_scratch, materialize
+from costloom.sources.catalogue_files import (
+    FILE,
+    KNOWN_HEADERS,
+    OWN_CELLS,
+    UPLOAD,
+    UPLOAD_ORDER,
+    WORKBOOK,
+    CatalogueFiles,
+    as_catalogue,
+    given_sources,
+    layouts,
+)
 from costloom.sources.tables import Tables
 
 
-def stage_uploaded_catalogues(tables: Tables, workspace: Workspace) -> Run:
-    """Write a catalogue version in which each tenant's latest valid upload replaces all its entries.
+@frees_scratch
+def stage_uploaded_catalogues(tables: Tables, workspace: Workspace, sources: Sequence[str] | None = None) -> Run:
+    """Write a catalogue version in which each tenant's latest valid file replaces all its entries.
 
-    The standard columns are taken over, and `applied` and `rejected` list the uploads. Those seen by an
-    earlier run are passed over, so that running again changes nothing and never undoes a reconciliation
-    made in between.
+    The tenant's own columns are kept, and `applied` and `rejected` list the files. Those seen by an earlier
+    run are passed over, so that running again changes nothing and never undoes a reconciliation made in
+    between. Files of one source are ordered by id, and those of both by when they were sent.
     """
-    tables.validate("uploads", "cost_catalogue")
+    sources = sources or given_sources(tables)
+    tables.validate("cost_catalogue")
     run = begin_version(workspace, "upload")
-    unseen = catalogue_uploads(tables.read("uploads"))
-    if LAST_UPLOAD in run.facts:
-        unseen = unseen.where(F.col("upload_id") > run.facts[LAST_UPLOAD])
-    uploads = materialize(csv_files.parse_uploads(unseen))
-    valid, invalid = uploads.where(csv_files.is_sound()), uploads.where(~csv_files.is_sound())
+    seen = {source: run.facts[fact] for source, fact in LAST_FILES.items() if fact in run.facts}
+    files = CatalogueFiles.read(tables, sources, seen)
 
     def replace() -> None:
-        applied = run.write("applied", valid.groupBy("tenant_id").agg(F.max("upload_id").alias("upload_id")))
-        entries = uploaded_entries(valid.join(applied, "upload_id", "left_semi")).drop("cells")
+        applied = run.write("applied", files.last_valid(UPLOAD_ORDER if len(sources) > 1 else FILE))
+        entries = materialize(files.entries(applied).drop("cells"))
+        own_layouts, earlier = layouts(applied, entries), carried_table(run, LAYOUTS)
+        if earlier is not None:
+            own_layouts = own_layouts.unionByName(earlier.join(applied, "tenant_id", "left_anti"))
         kept = catalogue_before(tables, run).join(applied, "tenant_id", "left_anti")
-        run.write(CATALOGUE, kept.unionByName(entries, allowMissingColumns=True))
+        together(
+            tables.spark,
+            lambda: run.write(CATALOGUE, kept.unionByName(as_catalogue(entries), allowMissingColumns=True)),
+            lambda: carry_table(run, LAYOUTS, own_layouts),
+        )
 
     def account() -> None:
-        run.write("rejected", invalid.select("upload_id", "tenant_id", "status", "absent_headers"))
-        if (highest := uploads.agg(F.max("upload_id")).first()[0]) is not None:
-            run.facts[LAST_UPLOAD] = highest
+        run.write("rejected", files.rejected())
+        highest = files.checked().groupBy("source").agg(F.max("source_id")).collect()
+        run.facts.update({LAST_FILES[source]: source_id for source, source_id in highest})
 
     together(tables.spark, replace, account)
     return run
 
 
+def _replaced_by(source: str, tables: Tables, *columns: str) -> DataFrame:
+    """The catalogue after one source's files, numbered per tenant, with the `source_id` of a replacing file."""
+    run = stage_uploaded_catalogues(tables, Workspace.fresh(tables.spark, "catalogue-upload"), [source]).commit()
+    entries = run.read(CATALOGUE).select("tenant_id", "entry_id", *columns)
+    numbered = with_position(entries, "entry_no", ["tenant_id"], ["entry_id"])
+    return numbered.join(run.read("applied").select("tenant_id", "source_id"), "tenant_id", "left")
+
+
 def catalogue_upload_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the valid catalogue uploads and return the resulting catalogue, numbered per tenant."""
-    run = stage_uploaded_catalogues(Tables(spark, folder), Workspace.fresh(spark, "catalogue-upload")).commit()
-    entries = run.read(CATALOGUE).select("tenant_id", "entry_id", "asin", "sku", "title", "cost")
-    numbered = with_position(entries, "entry_no", ["tenant_id"], ["entry_id"])
-    origin = F.when(F.col("upload_id").isNull(), "stored").otherwise("upload")
-    return numbered.join(run.read("applied"), "tenant_id", "left").select(
-        "tenant_id", "entry_no", origin.alias("origin"), "asin", "sku", "title", "cost"
+    columns, origin = ("asin", "sku", "title", "cost"), F.when(F.isnull("source_id"), "stored").otherwise("upload")
+    entries = _replaced_by(UPLOAD, Tables(spark, folder), *columns)
+    return entries.select("tenant_id", "entry_no", origin.alias("origin"), *columns)
+
+
+def catalogue_workbook_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the valid catalogue workbooks and return the resulting catalogue with the tenants' own cells."""
+    own = F.transform(OWN_CELLS, lambda cell: F.concat_ws("=", cell.header, cell.text))
+    return _replaced_by(WORKBOOK, Tables(spark, folder), *KNOWN_HEADERS, OWN_CELLS).select(
+        "tenant_id",
+        "entry_no",
+        F.col("source_id").alias("workbook_id"),
+        *KNOWN_HEADERS,
+        F.coalesce(own, F.array()).alias(OWN_CELLS),
     )

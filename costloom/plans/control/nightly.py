@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +17,11 @@ from pyspark.sql import functions as F
 from costloom.errors import InputError, JobsFailed
 from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL
 from costloom.operators.totals import per_tenant
-from costloom.plans.delivery.job import DELIVER, stage_delivery
+from costloom.plans.control.operator_mail import captured_log, report_stop
+from costloom.plans.delivery.job import DELIVER, deliver
 from costloom.plans.fill.job import FILL, FILL_INPUTS, stage_fill
 from costloom.plans.options import CLOCK, JobOptions
-from costloom.plans.prep.job import PREP_INPUTS, stage_prep
+from costloom.plans.prep.job import PREP_INPUTS, delivered_rows, stage_prep
 from costloom.plans.reconcile.job import RECONCILE_INPUTS, REPORT_OF_KIND, stage_reconcile
 from costloom.plans.reconcile.versions import CATALOGUE
 from costloom.runtime.concurrency import together
@@ -29,50 +33,99 @@ logger = logging.getLogger(__name__)
 
 NIGHTLY = "nightly"
 
-_STAGES = {PREP: stage_prep, RECONCILE: stage_reconcile, FILL: stage_fill}
-_INPUTS = {PREP: PREP_INPUTS, RECONCILE: RECONCILE_INPUTS, FILL: FILL_INPUTS, DELIVER: ("tenants",)}
-JOBS = tuple(_STAGES)
 
+class Job(NamedTuple):
+    """The name of the log that a job commits to, and how it writes a run."""
+
+    log: str
+    stage: Callable[[Tables, Workspace, JobOptions], Run]
+
+
+_JOBS = {PREP: Job(PREP, stage_prep), RECONCILE: Job(RECONCILE, stage_reconcile), FILL: Job(FILL, stage_fill)}
+_INPUTS = {PREP: PREP_INPUTS, RECONCILE: RECONCILE_INPUTS, FILL: FILL_INPUTS, DELIVER: ("tenants", "template_cells")}
+JOBS = tuple(_JOBS)
+
+
+@dataclass
+class Night:
+    """The steps of one night, which is named by the clock's date. One step's failure doesn't stop the others."""
+
+    tables: Tables
+    workspace: Workspace
+    options: JobOptions
+    _log: io.StringIO
+    runs: dict[str, Run] = field(default_factory=dict)
+    _errors: dict[str, Exception] = field(default_factory=dict)
+    _outcomes: dict[str, dict[str, object]] = field(default_factory=dict)
+
+    @classmethod
+    @contextmanager
+    def begin(cls, tables: Tables, workspace: Workspace, options: JobOptions, inputs: Iterable[str]) -> Iterator[Night]:
+        """Check the `inputs` before the block. After it, store every outcome and raise JobsFailed if need be.
+
+        Each error, that of a refused input too, is queued for the operator with the night's log.
+        """
+        with captured_log() as log:
+            night = cls(tables, workspace, replace(options, label=f"{NIGHTLY} {options.today}"), log)
+            try:
+                tables.validate(*dict.fromkeys(inputs))
+            except InputError as refusal:
+                report_stop(workspace, night.options, NIGHTLY, refusal, night.log)
+                raise
+            yield night
+        workspace.log(NIGHTLY).begin(label=night.options.label, outcomes=night._outcomes).commit()
+        for step, error in night._errors.items():
+            report_stop(workspace, night.options, step, error, night.log)
+        if night._errors:
+            failed = f"{night.options.label}: {', '.join(night._errors)} failed"
+            raise JobsFailed(failed) from next(iter(night._errors.values()))
+
+    @property
+    def log(self) -> str:
+        return self._log.getvalue()
+
+    def committed(self, job: Job) -> Run | None:
+        return self.workspace.log(job.log).find(self.options.label)
+
+    def run(self, jobs: Mapping[str, Job]) -> dict[str, Run]:
+        """Run side by side the jobs that have not committed tonight. Returns the runs of all that now have."""
+
+        def run_once(name: str, job: Job) -> None:
+            if finished := self.committed(job):
+                self._record(name, "already_done", finished)
+            else:
+                self.attempt(name, lambda: job.stage(self.tables, self.workspace, self.options).commit())
+
+        together(self.tables.spark, *(partial(run_once, *job) for job in jobs.items()))
+        return {name: self.runs[name] for name in jobs if name in self.runs}
+
+    def attempt(self, name: str, step: Callable[..., Run], *arguments: Any) -> None:
+        try:
+            self._record(name, "done", step(*arguments))
+        except Exception as error:
+            logger.exception("%s failed", name)
+            self._errors[name] = error
+            self._outcomes[name] = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
 
-def _stage_delivery(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
-    runs = [workspace.log(job).find(options.label) for job in (PREP, RECONCILE)]
-    if not all(runs):
-        raise InputError("nothing is delivered before the night's prep and reconcile jobs have committed")
-    return stage_delivery(tables, workspace, options, *runs)
+    def _record(self, name: str, status: str, run: Run) -> None:
+        logger.info("%s is %s: %s", name, status, run.folder)
+        self.runs[name], self._outcomes[name] = run, {"status": status, "run": run.number}
 
 
 def run_nightly(
     tables: Tables, workspace: Workspace, options: JobOptions, jobs: Sequence[str] = JOBS
 ) -> dict[str, Run]:
-    """Run `jobs` side by side, then 'deliver' if it is among them, and return their committed runs.
+    """Run `jobs` as one Night and return their committed runs. Running it again repeats only what failed.
 
-    A night is named by the clock's date, and running it again repeats only the jobs that have not
-    committed for it. One job's failure doesn't stop the others: every outcome is stored in the nightly
-    log, and JobsFailed is raised at the end.
+    With 'deliver' among them, the messages of the night's prep run and reconcile run are queued as well,
+    each if that job has committed.
     """
-    options = replace(options, label=f"{NIGHTLY} {options.today}")
-    tables.validate(*dict.fromkeys(name for job in jobs for name in _INPUTS[job]))
-    runs: dict[str, Run] = {}
-    errors: dict[str, Exception] = {}
-    outcomes: dict[str, dict[str, object]] = {}
-
-    def attempt(job: str, stage: Callable[[Tables, Workspace, JobOptions], Run]) -> None:
-        try:
-            finished = workspace.log(job).find(options.label)
-            runs[job] = finished or stage(tables, workspace, options).commit()
-            outcomes[job] = {"status": "already_done" if finished else "done", "run": runs[job].number}
-        except Exception as error:
-            logger.exception("the %s job failed", job)
-            errors[job] = error
-            outcomes[job] = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
-
-    together(tables.spark, *(partial(attempt, job, stage) for job, stage in _STAGES.items() if job in jobs))
-    if DELIVER in jobs:
-        attempt(DELIVER, _stage_delivery)
-    workspace.log(NIGHTLY).begin(label=options.label, outcomes=outcomes).commit()
-    if errors:
-        raise JobsFailed(f"{options.label}: {', '.join(errors)} failed") from next(iter(errors.values()))
-    return runs
+    with Night.begin(tables, workspace, options, (name for job in jobs for name in _INPUTS[job])) as night:
+        night.run({name: job for name, job in _JOBS.items() if name in jobs})
+        for name in (PREP, RECONCILE) if DELIVER in jobs else ():
+            if committed := night.committed(_JOBS[name]):
+                night.attempt(f"{DELIVER} {name}", deliver, tables, workspace, options, name, committed)
+    return night.runs
 
 
 def ledger(tenants: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
@@ -80,7 +133,7 @@ def ledger(tenants: DataFrame, runs: Mapping[str, Run]) -> DataFrame:
     rows = F.count("*")
     measured = []
     if PREP in runs:
-        measured.append((runs[PREP].read("rows"), {"prep_rows": rows}))
+        measured.append((delivered_rows(runs[PREP]), {"prep_rows": rows}))
     if RECONCILE in runs:
         read = runs[RECONCILE].read
         reports = [REPORT_OF_KIND[kind] for kind in (NEW, ACTUAL, POTENTIAL)]

@@ -18,7 +18,7 @@ def tenant_run_plan(spark: SparkSession, folder: str, users_file: str | None = N
     `users_file` names a JSON registry to use instead of the table. One scan serves both jobs.
     """
     tables = Tables(spark, folder)
-    tenants = read_users_file(spark, users_file) if users_file else tables.read("tenants")
+    tenants = read_users_file(spark, users_file, numbered=True) if users_file else tables.read("tenants")
     watermarks = stored_watermarks(tables)
     purchases = typed.type_purchases(recent_months(tables.read("purchases"), min(watermarks.values())))
     batches = purchases.groupBy("tenant_id").agg(

@@ -1,7 +1,8 @@
 """The results of the control queries in DuckDB SQL."""
 
 from costloom.plans.reconcile.sql import count_of
-from costloom.sources.sql import statement, watermark
+from costloom.plans.sheets.sql import RESOLVED_COLUMNS
+from costloom.sources.sql import amount, latest, present, records, statement, watermark
 
 
 def _plan(job: str, served: str) -> str:
@@ -48,3 +49,29 @@ NIGHTLY_RUN = statement(f"""
         {count_of("to_list", "listable")} AS listings, {count_of("to_list", "NOT listable")} AS quarantined,
         {count_of("matched_offers", "filled")} AS offers_filled
     FROM tenants t""")
+
+OPERATOR_FAILURE_MAIL = statement(f"""
+    WITH newest AS {latest("parsed_sheets", "file_id")},
+    resolved AS (
+        SELECT file_id, min(col_no) FILTER (wanted = 'cogs') AS cost_column FROM {RESOLVED_COLUMNS}
+        GROUP BY file_id HAVING count(col_no) = 2
+    ), unreadable AS (
+        SELECT file_id FROM {records("newest")} JOIN resolved USING (file_id)
+        WHERE {amount("cells[cost_column]")} IS NULL AND regexp_matches({present("cells[cost_column]")}, '[^$,]')
+    ), items AS (
+        SELECT 'prep' AS job_name, tenant_id AS item_id, tenant_id, 'ok' AS verdict FROM with_email
+        UNION ALL
+        SELECT 'reconcile', tenant_id, tenant_id, verdict FROM with_sheet
+            LEFT JOIN {latest("(FROM parsed_uploads WHERE kind = 'catalogue')", "upload_id")} USING (tenant_id)
+        UNION ALL
+        SELECT 'fill', upload_id, tenant_id, verdict FROM parsed_uploads WHERE kind = 'offers')
+    SELECT job_name, item_id, tenant_id,
+        CASE WHEN file_id IS NULL THEN 'no_sheet_file' WHEN status <> 'ok' THEN 'broken_sheet'
+            WHEN NOT CASE job_name WHEN 'prep' THEN 'Date' IN headers WHEN 'fill' THEN cost_column IS NOT NULL
+                ELSE list_has_all(headers, ['Date', 'Name', 'ASIN', 'COGS', 'Sale Price']) END THEN 'sheet_headers'
+            WHEN verdict IS NULL THEN 'no_upload' WHEN verdict = 'broken' THEN 'broken_upload'
+            WHEN verdict <> 'ok' THEN 'upload_headers'
+            WHEN job_name = 'fill' AND file_id IN (FROM unreadable) THEN 'unreadable_cost' END AS reason,
+        file_id, count(*) OVER (PARTITION BY job_name) AS failures, 'operator@mail.example' AS recipient,
+        'Script Error Notification' AS subject
+    FROM items LEFT JOIN newest USING (tenant_id) LEFT JOIN resolved USING (file_id) WHERE reason IS NOT NULL""")

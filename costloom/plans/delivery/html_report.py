@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from costloom.functions import money
 from costloom.functions.markup import enclosed, escaped
 from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL
-from costloom.operators.running import in_pages
+from costloom.operators.totals import per_tenant
+from costloom.plans.reconcile.job import REPORT_OF_KIND
 from costloom.plans.reconcile.pending import pending_for_events
 from costloom.plans.reconcile.reports import report_lines
 from costloom.runtime.runs import Run, Workspace
 from costloom.runtime.scratch import materialize
-from costloom.sinks.text_files import write_tenant_text
+from costloom.sinks.text_files import write_lines
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import Tables
 
 REPORT_TITLE = "New listings and cost changes"
 
-LINES_PER_PART = 5_000
-
 _HEAD = f"""<!DOCTYPE html>
 <html lang="en"><head><meta charset="utf-8"/><title>{REPORT_TITLE}</title><style>
 body {{ font-family: sans-serif }} table {{ border-spacing: 0 }}
@@ -70,35 +69,27 @@ def _document_lines(events: DataFrame, tenants: DataFrame) -> DataFrame:
         kind: f"<h2>{heading}</h2><table><tr><th>{'</th><th>'.join(titles.values())}</th></tr>"
         for kind, (heading, titles) in _SECTIONS.items()
     }
-    rows = events.where(F.col("kind") != NOOP).withColumns({"section": section, "step": F.lit(_ROW)})
+    reported = events.where(F.col("kind") != NOOP).join(tenants, "tenant_id", "left_semi")
+    rows = reported.withColumns({"section": section, "step": F.lit(_ROW)})
     table = F.array(_line(section, _OPENING, _by_kind(opening)), _line(section, _CLOSING, "</table>"))
     page = F.array(_line(0, _OPENING, _HEAD), _line(len(_SECTIONS) + 1, _CLOSING, _FOOT))
     frames = rows.select("tenant_id", "kind").distinct().select("tenant_id", F.inline(table))
     return rows.unionByName(frames.unionByName(tenants.select("tenant_id", F.inline(page))), allowMissingColumns=True)
 
 
-def write_html_reports(
-    run: Run, events: DataFrame, tenants: DataFrame, lines_per_part: int = LINES_PER_PART
-) -> DataFrame:
-    """Write each tenant's document to `html` and return it in parts: `tenant_id`, `part_no`, `html`.
-
-    A section without rows is left out. Most documents are one part; a long one is the concatenation
-    of its parts, so that no task has to hold it.
-    """
-    lines, html = _document_lines(events, tenants), F.coalesce("html", _table_row())
-    pages = in_pages(lines, ["tenant_id"], ["section", "step", "purchase_id"], html, lines_per_part)
-    parts = pages.select("tenant_id", F.col("page_no").alias("part_no"), F.array_join("page", "\n").alias("html"))
-    parts = run.write("parts", parts)
-    write_tenant_text(parts, run.path("html"), "part_no", "html", extension="html", limit=10)
-    return parts
+def write_html_reports(run: Run, events: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Write one whole document for each of `tenants`, without its empty sections; return the index of the files."""
+    order, html = ["section", "step", "purchase_id"], F.coalesce("html", _table_row())
+    return write_lines(run, "cost_report", "html", _document_lines(events, tenants), order, html)
 
 
 def cost_report_html(spark: SparkSession, folder: str) -> DataFrame:
-    """Render the next reconciliation for each tenant with a sheet: completed, suggested and new."""
+    """Render the next reconciliation for each tenant with a sheet; return each document's location and counts."""
     tables = Tables(spark, folder)
     lines = report_lines(pending_for_events(tables, "item_name").with_skus())
     events = materialize(lines.where(F.col("kind") != NOOP))
     run = Workspace.fresh(spark, "html-report").log("html_report").begin()
-    parts = write_html_reports(run, events, served_by(tables.read("tenants"), RECONCILE))
+    documents = write_html_reports(run, events, served_by(tables.read("tenants"), RECONCILE))
     run.commit()
-    return parts
+    counts = {REPORT_OF_KIND[kind]: F.count_if(F.col("kind") == kind) for kind in _SECTIONS}
+    return per_tenant(documents, (events, counts))

@@ -1,29 +1,127 @@
-"""Preparing what tenants receive after a prep run and a reconcile run have been committed."""
+"""Turning committed prep and reconcile runs into messages that name the files they attach."""
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from costloom.errors import UnusableTemplate
 from costloom.plans.delivery.html_report import write_html_reports
-from costloom.plans.delivery.outbox import OUTBOX, owed_messages
-from costloom.plans.delivery.workbooks import write_workbooks
-from costloom.plans.options import JobOptions
-from costloom.plans.reconcile.versions import CATALOGUE
+from costloom.plans.delivery.mail import queue_once, queued_messages
+from costloom.plans.delivery.outbox import COST_REPORT, SUBJECTS
+from costloom.plans.delivery.workbooks import write_catalogue_workbooks, write_listing_workbooks
+from costloom.plans.options import CLOCK, JobOptions
+from costloom.plans.prep.job import DELIVERED, NOTHING_NEW, stage_prep
+from costloom.plans.prep.sheet import SHEETS
+from costloom.plans.reconcile.job import stage_reconcile
+from costloom.plans.reconcile.versions import CATALOGUE, LAYOUTS, carried_table
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.sources.registry import RECONCILE, served_by
+from costloom.sinks.direct import index_of
+from costloom.sources.registry import PREP, RECONCILE, served_by
 from costloom.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 DELIVER = "deliver"
 
+# The names under which tenants know their attachments, and the media types of those.
+_ATTACHMENTS = {
+    "prep_csv": ("IF_Prep_Sheet", "text/csv"),
+    "listings": ("listingLoaderUpdated", "application/octet-stream"),
+    "catalogue": ("catalogue", "application/octet-stream"),
+}
+
+_BODIES = {
+    DELIVERED: "Attached is the prep sheet with your new purchases.",
+    NOTHING_NEW: "Your sheet has no new purchases, so there is no prep sheet today.",
+}
+
+
+def _attachment(content: str, data_rows: str) -> Column:
+    """The file of an index row. Its name ends as its location does, with any volume number and the extension."""
+    stem, media_type = _ATTACHMENTS[content]
+    return F.struct(
+        F.lit(content).alias("content"),
+        F.concat(F.lit(stem), F.regexp_extract("location", r"(-\d+)?\.\w+$", 0)).alias("file_name"),
+        F.lit(media_type).alias("media_type"),
+        "location",
+        "size_bytes",
+        F.col(data_rows).alias("data_rows"),
+    )
+
+
+def _by_message(texts: dict[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.col("message") == message, text) for message, text in texts.items()))
+
+
+def _prep_messages(prep: Run, _: Run) -> DataFrame:
+    owed = prep.read("tenants").withColumnRenamed("outcome", "message").where(F.col("message").isin(*_BODIES))
+    sheet = F.when(F.col("message") == DELIVERED, _attachment("prep_csv", "delivered"))
+    return owed.join(prep.read(index_of(SHEETS)), "tenant_id", "left").withColumns(
+        {
+            "job_name": F.lit(PREP),
+            "subject": _by_message(SUBJECTS),
+            "body_type": F.lit("text/plain"),
+            "body": _by_message(_BODIES),
+            "attachments": F.array_compact(F.array(sheet)),
+        }
+    )
+
 
-def stage_delivery(tables: Tables, workspace: Workspace, options: JobOptions, prep: Run, reconciled: Run) -> Run:
-    """Write the `outbox`, with the `html` reports and the `workbooks` that its messages carry."""
-    run = workspace.log(DELIVER).begin(label=options.label, prep_sheets=prep.path("sheets"))
-    tenants, events = tables.read("tenants"), reconciled.read("reports")
-    catalogue, listings = reconciled.read(CATALOGUE), reconciled.read("listings")
-    together(
+def _cost_reports(tables: Tables, options: JobOptions, reconciled: Run, run: Run) -> DataFrame:
+    tenants = served_by(tables.read("tenants"), PREP).select("tenant_id", F.col("email").alias("recipient"))
+    catalogue, layouts = reconciled.read(CATALOGUE), carried_table(reconciled, LAYOUTS)
+    bodies, *workbooks = together(
         tables.spark,
-        lambda: run.write(OUTBOX, owed_messages(tenants, prep.read("rows"), events)),
-        lambda: write_html_reports(run, events, served_by(tenants, RECONCILE)),
-        lambda: write_workbooks(run, tables, catalogue, listings, options.template_workbook),
+        lambda: write_html_reports(run, reconciled.read("reports"), tenants),
+        lambda: write_listing_workbooks(run, tenants, reconciled.read("listings"), tables, options),
+        lambda: write_catalogue_workbooks(run, tenants, catalogue, layouts),
+    )
+    messages = tenants.join(bodies.select("tenant_id", F.col("location").alias("body_location")), "tenant_id")
+    for content, index in zip(("listings", "catalogue"), workbooks):
+        volumes = F.sort_array(F.collect_list(F.struct("volume", _attachment(content, "row_count").alias("file"))))
+        messages = messages.join(index.groupBy("tenant_id").agg(volumes["file"].alias(content)), "tenant_id")
+    fixed = {"job_name": RECONCILE, "message": COST_REPORT, "subject": SUBJECTS[COST_REPORT], "body_type": "text/html"}
+    columns = {name: F.lit(value) for name, value in fixed.items()}
+    return messages.withColumns(columns | {"attachments": F.concat("listings", "catalogue")})
+
+
+def deliver(tables: Tables, workspace: Workspace, options: JobOptions, job: str, committed: Run) -> Run:
+    """Queue what a committed run of the prep or the reconcile job owes each tenant, once for that run.
+
+    A prep sheet or a notice goes with a short text. A cost report is an HTML document with two workbooks.
+    """
+    compose = partial(_prep_messages, committed) if job == PREP else partial(_cost_reports, tables, options, committed)
+    return queue_once(workspace, f"{committed.log.name} {committed.number}", compose)
+
+
+def mail_dispatch_job(spark: SparkSession, folder: str, clock: dt.datetime = CLOCK) -> DataFrame:
+    """Run prep and reconcile, write every attachment, queue the messages, and list what each one attaches.
+
+    With an unusable template there is no reconciliation, and so no cost report.
+    """
+    tables, workspace, options = Tables(spark, folder), Workspace.fresh(spark, DELIVER), JobOptions(clock)
+
+    def reconciled() -> Run | None:
+        try:
+            return stage_reconcile(tables, workspace, options).commit()
+        except UnusableTemplate as refusal:
+            logger.warning("%s; no cost reports are queued", refusal)
+            return None
+
+    runs = together(spark, lambda: stage_prep(tables, workspace, options).commit(), reconciled)
+    for job, run in zip((PREP, RECONCILE), runs):
+        if run:
+            deliver(tables, workspace, options, job, run)
+    return queued_messages(workspace).select("*", F.posexplode_outer("attachments").alias("place", "file")).selectExpr(
+        "tenant_id",
+        "job_name",
+        "coalesce(place + 1, 0) AS attachment_no",
+        *("message", "recipient", "file.content", "file.file_name", "file.media_type", "file.data_rows"),
+        "if(file.media_type = 'text/csv', file.size_bytes, NULL) AS csv_bytes",
     )
-    return run

@@ -1,4 +1,4 @@
-"""The messages that the next runs owe each tenant. Sending them is left to a mail service."""
+"""The messages that the next runs will owe each tenant, worked out without running the jobs or writing files."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from costloom.operators.reconciliation import ACTUAL, NEW, POTENTIAL, reconcile, stored_batch
 from costloom.operators.totals import per_tenant
 from costloom.plans.delivery.html_report import REPORT_TITLE
+from costloom.plans.delivery.mail import OUTBOX
 from costloom.plans.options import CLOCK
 from costloom.plans.prep.job import DELIVERED, NOTHING_NEW
 from costloom.runtime.runs import Workspace
@@ -18,13 +19,15 @@ from costloom.sources.registry import PREP, RECONCILE, served_by
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import clock_date, purchases_since, stored_watermarks, waiting_purchases
 
-OUTBOX = "outbox"
+COST_REPORT = "cost_report"
+
+SUBJECTS = {DELIVERED: "Your prep sheet", NOTHING_NEW: "Nothing new for the prep centre", COST_REPORT: REPORT_TITLE}
 
 _SECTIONS = (ACTUAL, POTENTIAL, NEW)
 
 
-def _message(job: str, message: str, subject: str, attachments: int, rows: Column, sections: Column) -> Column:
-    fixed = {"job_name": job, "message": message, "subject": subject, "attachments": attachments}
+def _message(job: str, message: str, attachments: int, rows: Column, sections: Column) -> Column:
+    fixed = {"job_name": job, "message": message, "subject": SUBJECTS[message], "attachments": attachments}
     fields = (F.lit(value).alias(name) for name, value in fixed.items())
     return F.struct(*fields, rows.alias("row_count"), sections.alias("sections"))
 
@@ -36,10 +39,10 @@ def owed_messages(tenants: DataFrame, prep_rows: DataFrame, events: DataFrame) -
         (prep_rows, {"waiting": F.count("*")}),
         (events, {kind: F.count_if(F.col("kind") == kind) for kind in _SECTIONS}),
     )
-    sheet = _message(PREP, DELIVERED, "Your prep sheet", 1, F.col("waiting"), F.lit(""))
-    notice = _message(PREP, NOTHING_NEW, "Nothing new for the prep centre", 0, F.col("waiting"), F.lit(""))
+    sheet = _message(PREP, DELIVERED, 1, F.col("waiting"), F.lit(""))
+    notice = _message(PREP, NOTHING_NEW, 0, F.col("waiting"), F.lit(""))
     sections = F.concat_ws(",", *(F.when(F.col(kind) > 0, kind) for kind in _SECTIONS))
-    report = _message(RECONCILE, "cost_report", REPORT_TITLE, 2, sum(map(F.col, _SECTIONS)), sections)
+    report = _message(RECONCILE, COST_REPORT, 2, sum(map(F.col, _SECTIONS)), sections)
     messages = F.array(F.when(F.col("waiting") > 0, sheet).otherwise(notice), report)
     return counts.select("tenant_id", F.col("email").alias("recipient"), F.inline(messages)).select(
         "tenant_id", "job_name", "recipient", "message", "subject", "attachments", "row_count", "sections"
@@ -51,6 +54,7 @@ def queue_messages(tables: Tables, workspace: Workspace, clock: dt.datetime) ->
     log, label = workspace.log(OUTBOX), str(clock_date(clock))
     run = log.find(label)
     if run is None:
+        tables.validate("purchases", "cost_catalogue", "tenants", "job_watermarks")
         since = stored_watermarks(tables)
         batch = stored_batch(waiting_purchases(tables, RECONCILE, since[RECONCILE]))
         events = reconcile(batch, typed.catalogue(tables)).events()

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom import xlsx
 from costloom.errors import InputError
-from costloom.functions import markup
 from costloom.functions.cells import by_name
-from costloom.operators.reconciliation import reconcile
-from costloom.operators.running import in_pages
+from costloom.functions.csv_text import column_of
+from costloom.functions.markup import sheet_cell
+from costloom.operators.reconciliation import BATCH_TEXTS, reconcile, stored_batch
 from costloom.plans.listing.rows import listing_rows
-from costloom.runtime.concurrency import task_count, together
+from costloom.plans.options import JobOptions
+from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
-from costloom.sinks.direct import writing_binary_files
+from costloom.runtime.scratch import materialize, scratch_scope
+from costloom.sinks.workbooks import write_tenant_workbooks
 from costloom.sources import typed
-from costloom.sources.catalogue_files import CATALOGUE_HEADERS, OPTIONAL_HEADERS
+from costloom.sources.catalogue_files import CATALOGUE_HEADERS, KNOWN_HEADERS, OWN_CELLS
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import Tables
-from costloom.sources.template import PLAIN_LAYOUT, TEMPLATE_TAB, Layout, layout_for_run
+from costloom.sources.template import PLAIN_LAYOUT, TEMPLATE_TAB, Layout
 from costloom.sources.watermarks import waiting_purchases
 
-# Well under a spreadsheet's million rows. A tenant with more gets further volumes.
-ROWS_PER_VOLUME = 50_000
+CATALOGUE_WORKBOOKS = "catalogue_workbooks"
+LISTING_WORKBOOKS = "listing_workbooks"
 
 # The blank template travels with every task, so its size is checked.
 MAX_TEMPLATE_CELLS = 200_000
@@ -41,6 +39,8 @@ def _blank_template(tables: Tables, layout: Layout, workbook: bytes | None) -> b
     if layout is PLAIN_LAYOUT:
         return xlsx.new_workbook((TEMPLATE_TAB, 1, *header) for header in layout.headers.items())
     if workbook:
+        if len(workbook) > MAX_TEMPLATE_BYTES:
+            raise InputError(f"the listing template is larger than {MAX_TEMPLATE_BYTES} bytes")
         return workbook
     edition = tables.read("template_cells").where(F.col("template_id") == layout.template_id)
     fetched = edition.select("tab_name", "row_no", "col_no", "cell_text").take(MAX_TEMPLATE_CELLS + 1)
@@ -49,84 +49,69 @@ def _blank_template(tables: Tables, layout: Layout, workbook: bytes | None) -> b
     return xlsx.new_workbook(fetched)
 
 
-def _filled(pages: DataFrame, tenants: DataFrame, kind: str, blank: bytes, tab: str) -> DataFrame:
-    """One copy of `blank` per page of rows, with those appended, and an empty one for tenants without any."""
-    pages = tenants.select("tenant_id").join(pages, "tenant_id", "left")
-    volume = F.coalesce("page_no", F.lit(1))
-    extension = "xlsm" if xlsx.has_macros(blank) else "xlsx"
-    volumes = pages.repartition(task_count(pages.sparkSession), "tenant_id", "page_no").select(
-        "tenant_id",
-        F.lit(kind).alias("workbook"),
-        volume.alias("volume"),
-        F.zeroifnull(F.array_size("page")).alias("row_count"),
-        F.format_string(f"tenant_id=%d/{kind}-%04d.{extension}", "tenant_id", volume).alias("path"),
-        "page",
-    )
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, page in enumerate(batch["page"]):
-                content = xlsx.append_rows(blank, tab, page.as_py() or [])
-                yield batch.slice(index, 1).drop_columns("page").append_column("content", pa.array([content]))
+def write_listing_workbooks(
+    run: Run, tenants: DataFrame, listings: DataFrame, tables: Tables, options: JobOptions
+) -> DataFrame:
+    """Fill the newest template for each of `tenants`, and return the index of the files.
 
-    return volumes.mapInArrow(pack, volumes.drop("page").schema.add("content", "binary"))
+    The marketplace's own workbook keeps its macros, styles and other tabs byte for byte.
+    """
+    layout = options.layout(tables)
+    form = xlsx.Form(_blank_template(tables, layout, options.template_workbook), TEMPLATE_TAB)
+    cells = F.array(*(sheet_cell(col_no, name) for col_no, name in layout.values.items()))
+    return write_tenant_workbooks(run, LISTING_WORKBOOKS, form, tenants, listings, ["purchase_id"], cells)
 
 
-def _listing_workbooks(
-    listings: DataFrame, tenants: DataFrame, tables: Tables, template: bytes | None, size: int
+def write_catalogue_workbooks(
+    run: Run, tenants: DataFrame, catalogue: DataFrame, layouts: DataFrame | None = None, max_rows: int = xlsx.MAX_ROWS
 ) -> DataFrame:
-    layout = layout_for_run(tables)
-    row = markup.sheet_row({col_no: markup.text_cell(name) for col_no, name in layout.values.items()})
-    pages = in_pages(listings, ["tenant_id"], ["purchase_id"], row, size)
-    return _filled(pages, tenants, "listings", _blank_template(tables, layout, template), TEMPLATE_TAB)
+    """Write the catalogue of each of `tenants`, and return the index of the files.
 
-
-def _catalogue_workbooks(catalogue: DataFrame, tenants: DataFrame, size: int) -> DataFrame:
-    """The standard columns under their usual headers, then any others under their own names."""
+    A tenant with `headers` in `layouts` gets its own columns in their places. If it has added entries, the
+    standard columns that those need follow. Any other tenant gets the standard columns and then the
+    catalogue's further ones under their own names.
+    """
     order = ["added_in", "entry_id"]
-    headers = {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS}
-    headers |= {name: name for name in catalogue.columns if name not in {*headers, *order, "tenant_id"}}
-    values = (
-        markup.number_cell(name) if name == "cost" else markup.text_cell(by_name(name).cast("string"))
-        for name in headers
-    )
-    pages = in_pages(catalogue, ["tenant_id"], order, markup.sheet_row(dict(enumerate(values, 1))), size)
-    blank = xlsx.new_workbook((_CATALOGUE_TAB, 1, *header) for header in enumerate(headers.values(), 1))
-    return _filled(pages, tenants, "catalogue", blank, _CATALOGUE_TAB)
-
-
-def write_workbooks(
-    run: Run,
-    tables: Tables,
-    catalogue: DataFrame,
-    listings: DataFrame,
-    template: bytes | None = None,
-    rows_per_volume: int = ROWS_PER_VOLUME,
-) -> DataFrame:
-    """Write both workbooks for each tenant with a sheet to `workbooks`, and return the list of files.
+    further = [name for name in catalogue.columns if name not in {*KNOWN_HEADERS, *order, "tenant_id", OWN_CELLS}]
+    headers = KNOWN_HEADERS | dict(zip(further, further))
+    tenants = materialize(_with_headers(tenants.select("tenant_id"), catalogue, layouts, list(headers.values())))
 
-    `template` is the marketplace's own workbook for the newest edition. Its macros, styles and other
-    tabs are kept byte for byte. Without it the edition is rebuilt from its cells.
-    """
-    if template and len(template) > MAX_TEMPLATE_BYTES:
-        raise InputError(f"the listing template is larger than {MAX_TEMPLATE_BYTES} bytes")
-    tenants = served_by(tables.read("tenants"), RECONCILE)
-    catalogues, templates = together(
-        tables.spark,
-        lambda: _catalogue_workbooks(catalogue, tenants, rows_per_volume),
-        lambda: _listing_workbooks(listings, tenants, tables, template, rows_per_volume),
-    )
-    workbooks = catalogues.unionByName(templates)
-    folder = run.path("workbooks")
-    written = writing_binary_files(workbooks.withColumn("size_bytes", F.length("content")), folder)
-    return run.write("files", written)
+    def value(name: str, header: str) -> Column:
+        return sheet_cell(column_of("_headers", header), by_name(name), xlsx.NUMBER if name == "cost" else xlsx.TEXT)
+
+    cells = F.array(*(value(*column) for column in headers.items()))
+    if OWN_CELLS in catalogue.columns:
+        own = F.transform(OWN_CELLS, lambda cell: sheet_cell(cell.col_no, cell.text, cell.kind))
+        cells = F.concat(cells, F.coalesce(own, F.array()))
+    first_row = F.transform("_headers", lambda header, index: sheet_cell(index + 1, header)).alias("header_cells")
+    form = xlsx.Form(xlsx.new_workbook(first_tab=_CATALOGUE_TAB), _CATALOGUE_TAB)
+    rows, tenants = catalogue.join(tenants, "tenant_id"), tenants.select("tenant_id", first_row)
+    return write_tenant_workbooks(run, CATALOGUE_WORKBOOKS, form, tenants, rows, order, cells, max_rows)
+
+
+def _with_headers(tenants: DataFrame, catalogue: DataFrame, layouts: DataFrame | None, usual: list[str]) -> DataFrame:
+    if layouts is None:
+        return tenants.withColumn("_headers", F.lit(usual))
+    grown = catalogue.where("added_in > 0").groupBy("tenant_id").count()
+    lacking = F.array_except(F.lit(list(CATALOGUE_HEADERS.values())), "headers")
+    own = F.when(F.isnull("count"), F.col("headers")).otherwise(F.concat("headers", lacking))
+    described = tenants.join(layouts, "tenant_id", "left").join(grown, "tenant_id", "left")
+    return described.select("tenant_id", F.coalesce(own, F.lit(usual)).alias("_headers"))
 
 
 def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each tenant's reconciled catalogue and filled listing template as workbooks; list the files."""
-    tables = Tables(spark, folder)
-    merged = reconcile(waiting_purchases(tables, RECONCILE), typed.whole_catalogue(tables)).with_skus()
-    run = Workspace.fresh(spark, "workbooks").log("workbooks").begin()
-    written = write_workbooks(run, tables, materialize(merged.catalogue_after()), listing_rows(merged.new_products()))
+    tables, run = Tables(spark, folder), Workspace.fresh(spark, "workbooks").log("workbooks").begin()
+    tenants = served_by(tables.read("tenants"), RECONCILE)
+    with scratch_scope(spark):
+        batch = stored_batch(waiting_purchases(tables, RECONCILE), *BATCH_TEXTS)
+        merged = reconcile(batch, typed.whole_catalogue(tables)).with_skus()
+        catalogues, listings = together(
+            spark,
+            lambda: write_catalogue_workbooks(run, tenants, materialize(merged.catalogue_after())),
+            lambda: write_listing_workbooks(run, tenants, listing_rows(merged.new_products()), tables, JobOptions()),
+        )
     run.commit()
-    return written
+    columns = "volume", "row_count", "size_bytes", "location"
+    catalogues = catalogues.selectExpr("tenant_id", "'catalogue' AS workbook", *columns)
+    return catalogues.union(listings.selectExpr("tenant_id", "'listings'", *columns))

@@ -28,10 +28,10 @@ def stop_and_restart(stage: Callable[[], Run]) -> Run:
     return restarted.commit()
 
 
-def committed_rows(log: RunLog, name: str) -> DataFrame:
-    """A table of every committed run, with `run_no` and the watermark the run `started_from`."""
+def committed_rows(log: RunLog, rows_of: Callable[[Run], DataFrame]) -> DataFrame:
+    """The rows of every committed run, with `run_no` and the watermark the run `started_from`."""
     per_run = (
-        run.read(name).withColumns(
+        rows_of(run).withColumns(
             {"run_no": F.lit(run.number), "started_from": F.lit(run.facts["started_from"]).cast("date")}
         )
         for run in log.history()

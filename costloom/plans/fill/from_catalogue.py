@@ -23,16 +23,15 @@ def offers_fill_from_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     Writes each tenant's export and returns every offer with its cost and the `source` of that.
     """
     tables = Tables(spark, folder)
-    export, columns = read_export(tables)
     bought = first_purchases(typed.purchases(tables)).select(*PRODUCT, "purchase_cost")
     catalogued = pending_reconciliation(tables).costs_after().withColumnRenamed("cost", "catalogue_cost")
-    matched = lookup(export, bought.join(catalogued, list(PRODUCT), "full"), PRODUCT)
+    matched = lookup(read_export(tables), bought.join(catalogued, list(PRODUCT), "full"), PRODUCT)
     source = F.coalesce(
         *(F.when(F.col(cost).isNotNull(), name) for name, cost in _SOURCES.items()), F.lit("none")
     )
     filled = matched.withColumns({"cost_source": source, "cost": F.coalesce(*_SOURCES.values())})
     run = Workspace.fresh(spark, "fill-from-catalogue").log("fill_from_catalogue").begin()
     offers = run.write("offers", filled)
-    write_exports(offers, columns, run.path("exports"))
+    write_exports(run, offers)
     run.commit()
     return offers.select("offer_id", *PRODUCT, "cost", F.col("cost_source").alias("source"))

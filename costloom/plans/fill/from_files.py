@@ -14,18 +14,20 @@ from costloom.plans.fill.matching import fill_costs
 from costloom.plans.options import JobOptions
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sinks.text_files import write_own_layout
 from costloom.sources import csv_files, typed
 from costloom.sources.tables import Tables
 
+FILL_FROM_FILES = "fill_from_files"
+
 _CHOSEN = ("asin", "cogs")
 _RESULT = ("upload_id", "record_no", "tenant_id", "asin", "cost", "filled")
 
 
 def parse_exports(uploads: DataFrame) -> DataFrame:
     """The uploads that are repricer exports, parsed and checked."""
-    return csv_files.parse_uploads(uploads.where(F.col("kind") == csv_files.OFFERS))
+    return csv_files.parse_uploads(csv_files.once_each(uploads.where(F.col("kind") == csv_files.OFFERS), "upload_id"))
 
 
 def uploaded_offers(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,11 +37,11 @@ def uploaded_offers(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return typed.type_offers(csv_files.records(exports.where(csv_files.is_sound()), keep, wanted))
 
 
-def write_filled_uploads(exports: DataFrame, offers: DataFrame, path: str) -> None:
+def write_filled_uploads(run: Run, exports: DataFrame, offers: DataFrame) -> None:
     """Write each export back with its own columns and order, with clean codes and filled costs."""
     changed = {"asin": F.col("asin"), "cost": F.col("cost").cast("string")}
     records = offers.withColumn("cells", csv_text.with_cells("headers", "cells", changed))
-    write_own_layout(exports, records, path, "upload_id")
+    write_own_layout(run, "exports", exports, records, "upload_id")
 
 
 def _overlaid(preferred: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -68,22 +70,18 @@ def _sheet_purchases(sheets: DataFrame) -> DataFrame:
 
 def _with_refusals(exports: DataFrame, sheets: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Exports with the `reason` for which they are refused, null for those to fill."""
-    problem = (
-        F.when(~csv_files.is_sound(), "broken_sheet")
-        .when(F.col("asin_header").isNull(), "no_code_column")
-        .when(F.col("cogs_header").isNull(), "no_cost_column")
-        .when(F.col("count").isNotNull(), "unreadable_cost")
-    )
+    problem = csv_files.sheet_problem(F.isnull("asin_header") | F.isnull("cogs_header"))
     checked = sheets.join(unreadable.groupBy("tenant_id").count(), "tenant_id", "left")
-    verdicts = checked.select("tenant_id", "file_id", problem.alias("sheet_problem"))
-    reason = (
-        F.when(~csv_files.is_sound(), F.col("status"))
-        .when(F.col("file_id").isNull(), "no_sheet")
-        .otherwise(F.col("sheet_problem"))
+    verdicts = checked.select("tenant_id", "file_id", problem.alias("problem"), F.col("count").alias("unreadable"))
+    reason = F.coalesce(
+        F.when(F.isnull("file_id"), csv_files.NO_SHEET_FILE).otherwise(F.col("problem")),
+        csv_files.upload_problem(),
+        F.when(F.col("unreadable") > 0, "unreadable_cost"),
     )
     return lookup(exports, verdicts, ["tenant_id"]).withColumn("reason", reason)
 
 
+@frees_scratch
 def stage_fill_from_files(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write `offers`, `exports` (CSV per upload), `refused` (with reasons) and `column_choices`.
 
@@ -92,7 +90,7 @@ def stage_fill_from_files(tables: Tables, workspace: Workspace, options: JobOpti
     tenant's uploads; otherwise it counts as a missing cost.
     """
     tables.validate("uploads", "sheet_files", "tenants")
-    run = workspace.log("fill_from_files").begin()
+    run = workspace.log(FILL_FROM_FILES).begin(label=options.label)
     remembered = [run.previous.read("column_choices")] if run.previous else []
     sheets, exports = together(
         tables.spark,
@@ -108,7 +106,7 @@ def stage_fill_from_files(tables: Tables, workspace: Workspace, options: JobOpti
     def deliver() -> None:
         filled = fill_costs(uploaded_offers(accepted), purchases)
         offers = run.write("offers", filled.select(*_RESULT, "headers", "cells"))
-        write_filled_uploads(accepted, offers, run.path("exports"))
+        write_filled_uploads(run, accepted, offers)
 
     together(
         tables.spark,

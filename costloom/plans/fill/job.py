@@ -6,8 +6,6 @@ A run writes `offers` (all of them, filled), `exports` (CSV per tenant), `filled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from costloom.plans.fill.matching import fill_costs
 from costloom.plans.options import JobOptions
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
+from costloom.runtime.scratch import frees_scratch
 from costloom.sinks.text_files import write_tenant_csv
 from costloom.sources import typed
 from costloom.sources.tables import PRODUCT, Tables
@@ -25,34 +24,38 @@ FILL = "fill"
 FILL_INPUTS = ("repricer_offers", "purchases")
 
 
-def read_export(tables: Tables) -> tuple[DataFrame, list[str]]:
-    """The typed offers with every column they are stored with, and the names of those columns."""
+def read_export(tables: Tables) -> DataFrame:
+    """The typed offers. All stored columns are in the struct `own`, where no working column can overwrite one."""
     stored = tables.as_stored("repricer_offers")
-    text = {name: cells.present(cells.by_name(name)) for name, kind in stored.dtypes if kind == "string"}
-    return typed.type_offers(stored.withColumns(text)), stored.columns
+    own = (
+        (cells.present(cells.by_name(name)) if kind == "string" else cells.by_name(name)).alias(name)
+        for name, kind in stored.drop("tenant_id").dtypes
+    )
+    return typed.type_offers(stored.select("offer_id", *PRODUCT, "cost", F.struct(*own).alias("own")))
 
 
-def write_exports(offers: DataFrame, columns: Sequence[str], path: str) -> None:
+def write_exports(run: Run, offers: DataFrame) -> None:
     """Write each tenant's offers as CSV with the export's own columns, in its own order."""
-    own = [(name, cells.by_name(name)) for name in columns if name != "tenant_id"]
-    write_tenant_csv(offers, path, ["offer_id"], own)
+    own = {name: F.col("own")[name] for name in offers.schema["own"].dataType.names}
+    columns = own | {"asin": F.col("asin"), "cost": F.col("cost")}
+    write_tenant_csv(run, "exports", offers, ["offer_id"], list(columns.items()))
 
 
+@frees_scratch
 def stage_fill(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write every output of a fill run. An export without `asin` or `cost` is refused."""
     tables.validate(*FILL_INPUTS)
     purchases = typed.purchases(tables)
     if options.strict and (row := purchases.where(cells.is_unreadable_amount("cogs")).first()):
         raise InputError(f"purchase {row.purchase_id} has the unreadable cost {row.cogs!r}")
-    export, columns = read_export(tables)
     run = workspace.log(FILL).begin(label=options.label)
-    filled = fill_costs(export, typed.identified(purchases) if options.identified_only else purchases)
+    filled = fill_costs(read_export(tables), typed.identified(purchases) if options.identified_only else purchases)
     offers = run.write("offers", filled.drop("purchase_cost", "ever_costed"))
     changed = offers.where("filled").select("offer_id", *PRODUCT, "cost_text", "cost", "purchase_id")
     counts = offers.groupBy("tenant_id").agg(F.count_if("filled").alias("filled"))
     together(
         tables.spark,
-        lambda: write_exports(offers, columns, run.path("exports")),
+        lambda: write_exports(run, offers),
         lambda: run.write("filled_rows", changed),
         lambda: run.write("filled_counts", counts),
     )
@@ -62,6 +65,10 @@ def stage_fill(tables: Tables, workspace: Workspace, options: JobOptions) -> Run
 def cost_fill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the fill job and return every offer with its cost, its own or that of its first purchase."""
     run = stage_fill(Tables(spark, folder), Workspace.fresh(spark, FILL), JobOptions()).commit()
-    return run.read("offers").select(
-        "offer_id", "tenant_id", "sku", "asin", "title", "cost", "min_price", "price", "filled"
+    offers = run.read("offers")
+    stored = offers.schema["own"].dataType.names
+    sku, title, min_price, price = (
+        (F.col("own")[name] if name in stored else F.lit(None).cast("string")).alias(name)
+        for name in ("sku", "title", "min_price", "price")
     )
+    return offers.select("offer_id", "tenant_id", sku, "asin", title, "cost", min_price, price, "filled")

@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costloom.plans.listing.rows import quarantined_rows, require_readable_prices, write_listings
-from costloom.plans.reconcile.pending import pending_reconciliation
+from costloom.plans.reconcile.pending import pending_with_texts
 from costloom.runtime.runs import Run, Workspace
+from costloom.runtime.scratch import frees_scratch
 from costloom.sources.tables import Tables
 from costloom.sources.template import PLAIN_LAYOUT, Layout
 
 LISTING = "listing"
 
 
+@frees_scratch
 def stage_listings(
     tables: Tables, workspace: Workspace, layout: Layout = PLAIN_LAYOUT, *, strict: bool = False
 ) -> Run:
     """Write listings and quarantine. With `strict`, an unreadable price fails the run before any write."""
-    pending = pending_reconciliation(tables)
+    tables.validate("purchases", "tenants", "cost_catalogue", "job_watermarks")
+    pending = pending_with_texts(tables)
     if strict:
         require_readable_prices(pending.new_products())
     run = workspace.log(LISTING).begin()
@@ -33,5 +36,5 @@ def listing_upload_job(spark: SparkSession, folder: str, strict: bool = False) -
 
 def listing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the new products that cannot be listed because their sale price is unreadable."""
-    rows = quarantined_rows(pending_reconciliation(Tables(spark, folder)).new_products())
+    rows = quarantined_rows(pending_with_texts(Tables(spark, folder)).new_products())
     return Workspace.fresh(spark, "listing-quarantine").publish("quarantine", rows)

@@ -64,19 +64,22 @@ def require_readable_prices(new_products: DataFrame) -> None:
         raise InputError(f"purchase {row.purchase_id} has the unreadable sale price {row.sale_price!r}")
 
 
-def write_listing_files(listings: DataFrame, layout: Layout, path: str) -> None:
+def write_listing_files(run: Run, listings: DataFrame, layout: Layout, tenants: DataFrame | None = None) -> None:
     """Write each tenant's listings in sheet order, at the layout's full width under its headers."""
     values = {place: F.col(name) for place, name in layout.values.items()}
     columns = [(layout.headers.get(place, ""), values.get(place)) for place in range(1, layout.width + 1)]
-    write_tenant_csv(listings, path, ["purchase_id"], columns)
+    write_tenant_csv(run, "listing_files", listings, ["purchase_id"], columns, tenants=tenants)
 
 
-def write_listings(run: Run, new_products: DataFrame, layout: Layout) -> None:
-    """Write the tables `listings` and `quarantine`, and `listing_files` with a fresh CSV per tenant."""
+def write_listings(run: Run, new_products: DataFrame, layout: Layout, tenants: DataFrame | None = None) -> None:
+    """Write the tables `listings` and `quarantine`, and `listing_files` with a fresh CSV per tenant.
+
+    `tenants` get a file even if they have nothing to list.
+    """
     listings = listing_rows(new_products)
     together(
         new_products.sparkSession,
-        lambda: write_listing_files(listings, layout, run.path("listing_files")),
+        lambda: write_listing_files(run, listings, layout, tenants),
         lambda: run.write("listings", listings),
         lambda: run.write("quarantine", quarantined_rows(new_products)),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom.operators.running import with_position
 from costloom.plans.listing.rows import listing_rows, write_listing_files
-from costloom.plans.reconcile.pending import pending_reconciliation
+from costloom.plans.reconcile.pending import pending_with_texts
 from costloom.runtime.runs import Workspace
 from costloom.sources.tables import Tables
 from costloom.sources.template import LISTING_HEADERS, Layout, current_layout, editions
@@ -51,8 +51,8 @@ def listing_cells(spark: SparkSession, folder: str) -> DataFrame:
     if layout is None:
         logger.warning("the newest listing template is unusable; no listings were placed")
         return spark.createDataFrame([], _CELL_SCHEMA)
-    listings = listing_rows(pending_reconciliation(tables).with_skus().new_products())
+    listings = listing_rows(pending_with_texts(tables).with_skus().new_products())
     run = Workspace.fresh(spark, "listing-cells").log("listing_files").begin(template_id=layout.template_id)
-    write_listing_files(listings, layout, run.path("listing_files"))
+    write_listing_files(run, listings, layout)
     run.commit()
     return place_listings(listings.withColumn("seller_sku", F.lit(None).cast("string")), layout)

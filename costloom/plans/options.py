@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from costloom.sources.tables import Tables
+from costloom.sources.template import PLAIN_LAYOUT, Layout, required_layout
 from costloom.sources.watermarks import PREP_ZONE, clock_date
 
 # The clock of the queries that take only a session and a folder. It is fixed to keep them repeatable.
@@ -16,12 +18,14 @@ class JobOptions:
     """What a run may be told. Each job uses the options that concern it.
 
     clock, zone: the time of the run, and the time zone in which it has its date.
-    strict: refuse an unreadable cost, sale price or template instead of setting it aside.
+    strict: refuse an unreadable cost or sale price instead of setting it aside.
     identified_only: leave out purchases without a product code instead of matching them to each other.
     follow_purchases: move the prep watermark to the highest day delivered, not to the clock's date.
     tenant_watermarks: keep a reconcile watermark per tenant, so that no tenant's dates hide another's rows.
     listings: whether reconciliation writes listings.
+    plain_listings: write listings as eleven plain columns, so that no template is needed.
     template_workbook: the marketplace's blank workbook, whose macros and styles are to be kept.
+    operator: the address for messages about failures. Without one they are queued unaddressed.
     label: a name under which the committed run can be found again.
     """
 
@@ -32,9 +36,14 @@ class JobOptions:
     follow_purchases: bool = False
     tenant_watermarks: bool = False
     listings: bool = True
+    plain_listings: bool = False
     template_workbook: bytes | None = field(default=None, repr=False)
+    operator: str | None = None
     label: str | None = None
 
     @property
     def today(self) -> dt.date:
         return clock_date(self.clock, self.zone)
+
+    def layout(self, tables: Tables) -> Layout:
+        return PLAIN_LAYOUT if self.plain_listings else required_layout(tables)

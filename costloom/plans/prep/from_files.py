@@ -8,21 +8,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.dates import date_literal
 from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.prep.job import DELIVERED, NOTHING_NEW
 from costloom.plans.prep.sheet import sheet_values, write_sheets
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sources import csv_files, typed
 from costloom.sources.registry import PREP, of_served_tenants, skip_reason
 from costloom.sources.tables import PURCHASE_HEADERS, Tables
-from costloom.sources.watermarks import MARK_FIELD, starting_watermark
+from costloom.sources.watermarks import MARK_FIELD, hold_back, starting_watermark, with_own_start
 
 logger = logging.getLogger(__name__)
 
-REJECTED = "rejected"
+PREP_FROM_FILES = "prep_from_files"
+NO_FILE, REJECTED = "no_file", "rejected"
 
 # Sheet columns whose text differs between a missing cell and an absent header:
 # the purchase cell each comes from, and its text where the header is absent.
@@ -37,14 +37,14 @@ _WITHOUT_HEADER = {
 }
 
 
-def rows_from_files(sheets: DataFrame, since: dt.date) -> DataFrame:
-    """Sheet rows for the records of parsed `sheets` that are dated on or after `since`."""
+def rows_from_files(sheets: DataFrame) -> DataFrame:
+    """Sheet rows for the records of parsed `sheets` that are dated on or after their sheet's `since`."""
     values = dict(sheet_values())
     for name, (cell, text) in _WITHOUT_HEADER.items():
         has_header = F.array_contains("headers", PURCHASE_HEADERS[cell])
         values[name] = F.when(has_header, values[name]).otherwise(text)
-    records = typed.type_purchases(csv_files.purchase_records(sheets, keep=["headers"]), having=["day"])
-    return records.where(F.col("day") >= date_literal(since)).select(
+    records = typed.type_purchases(csv_files.purchase_records(sheets, keep=["headers", "since"]), having=["day"])
+    return records.where("day >= since").select(
         "tenant_id", "record_no", "file_id", *(value.alias(name) for name, value in values.items())
     )
 
@@ -52,10 +52,11 @@ def rows_from_files(sheets: DataFrame, since: dt.date) -> DataFrame:
 def _tenant_outcomes(tenants: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
     lacks_dates = ~F.array_contains("headers", PURCHASE_HEADERS["date_text"])
     error = F.when(~csv_files.is_sound(), F.col("status")).when(lacks_dates, "no_date_header")
-    files = sheets.select("tenant_id", "file_id", error.alias("error"))
+    problem = csv_files.sheet_problem(lacks_dates)
+    files = sheets.select("tenant_id", "file_id", error.alias("error"), problem.alias("problem"))
     counts = rows.groupBy("tenant_id").agg(F.count("*").alias("delivered"))
     outcome = (
-        F.when(F.col("file_id").isNull(), "no_file")
+        F.when(F.col("file_id").isNull(), NO_FILE)
         .when(F.col("error").isNotNull(), REJECTED)
         .when(F.col("delivered").isNull(), NOTHING_NEW)
         .otherwise(DELIVERED)
@@ -65,20 +66,23 @@ def _tenant_outcomes(tenants: DataFrame, sheets: DataFrame, rows: DataFrame) ->
         F.col("email").alias("recipient"),
         "file_id",
         F.coalesce(skip_reason(PREP), outcome).alias("outcome"),
+        F.when(F.isnull("file_id"), csv_files.NO_SHEET_FILE).otherwise(F.col("problem")).alias("reason"),
         "error",
         F.coalesce("delivered", F.lit(0)).alias("delivered"),
     )
 
 
+@frees_scratch
 def stage_prep_from_files(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write `rows`, `sheets` and `tenants` like the prep job, reading `sheet_files`.
 
-    An unreadable file is rejected whole and stops no other tenant. It does hold the watermark back,
-    so that its rows still go out once the sheet is repaired.
+    An unreadable file is rejected whole and stops no other tenant. A broken one holds the watermark back.
+    A tenant without a file or without a Date column holds back only its own start. Either way the rows
+    still go out once the sheet is repaired.
     """
     today = options.today
-    tables.validate("sheet_files", "tenants")
-    run = workspace.log("prep_from_files").begin()
+    tables.validate("sheet_files", "tenants", "job_watermarks")
+    run = workspace.log(PREP_FROM_FILES).begin(label=options.label)
     tenants = tables.read("tenants")
     latest = csv_files.latest_per_tenant(tables.read("sheet_files"), "file_id")
     since, sheets = together(
@@ -86,18 +90,17 @@ def stage_prep_from_files(tables: Tables, workspace: Workspace, options: JobOpti
         lambda: starting_watermark(tables, PREP, run),
         lambda: materialize(csv_files.parse(of_served_tenants(latest, tenants, PREP))),
     )
-    rows = run.write("rows", rows_from_files(sheets, since))
+    rows = run.write("rows", rows_from_files(with_own_start(sheets, run, since)))
 
-    def count_rejected() -> int:
+    def account() -> None:
         outcomes = run.write("tenants", _tenant_outcomes(tenants, sheets, rows))
-        return outcomes.where(F.col("outcome") == REJECTED).count()
+        hold_back(outcomes.where(F.col("outcome").isin(NO_FILE, REJECTED)), run, since)
 
-    rejected, _ = together(
-        tables.spark, count_rejected, lambda: write_sheets(rows, run.path("sheets"), "record_no")
-    )
-    if rejected:
-        logger.warning("%d sheets are unreadable, so the watermark stays at %s", rejected, since)
-    run.facts[MARK_FIELD] = (since if rejected else today).isoformat()
+    count_broken = sheets.where(~csv_files.is_sound()).count
+    broken, *_ = together(tables.spark, count_broken, account, lambda: write_sheets(run, rows, "record_no"))
+    if broken:
+        logger.warning("%d sheets are broken, so the watermark stays at %s", broken, since)
+    run.facts[MARK_FIELD] = (since if broken else today).isoformat()
     return run
 
 

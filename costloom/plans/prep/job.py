@@ -1,7 +1,8 @@
 """The prep job.
 
-A run writes `rows` (which purchase went out with which text), `sheets` (CSV per tenant) and
-`tenants` (what happened to each registry record), and then commits the next watermark.
+A run writes `purchases` (those `delivered`, with the text that went out, and those `undated`), `sheets` (a
+CSV file per tenant) and `tenants` (what happened to each registry record), and then commits the next
+watermark. The history is scanned once, for the first of these.
 """
 
 from __future__ import annotations
@@ -13,38 +14,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.csv_text import fixed_line
+from costloom.functions.dates import date_literal
 from costloom.operators.running import with_position
 from costloom.plans.options import CLOCK, JobOptions
-from costloom.plans.prep.sheet import PREP_HEADERS, sheet_rows, write_sheets
+from costloom.plans.prep.sheet import PREP_HEADERS, SHEETS, sheet_rows, write_sheets
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.sinks.text_files import write_tenant_text
+from costloom.runtime.scratch import frees_scratch
+from costloom.sinks.text_files import write_lines
 from costloom.sources import typed
-from costloom.sources.registry import PREP, skip_reason
+from costloom.sources.registry import PREP, served_by, skip_reason
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import MARK_FIELD, batch_bounds, recent_months, starting_watermark, waiting_purchases
 
 logger = logging.getLogger(__name__)
 
-PREP_INPUTS = ("purchases", "tenants")
+PREP_INPUTS = ("purchases", "tenants", "job_watermarks")
 
 DELIVERED = "prep_sheet"
 NOTHING_NEW = "no_new_purchases"
 
 
+@frees_scratch
 def stage_prep(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write every output of a prep run. Nothing counts, and no watermark moves, until it is committed."""
     today = options.today
     tables.validate(*PREP_INPUTS)
     run = workspace.log(PREP).begin(label=options.label)
     since = starting_watermark(tables, PREP, run)
+    purchases = run.write("purchases", _delivered_and_undated(tables, since), partition_by=["status"])
+    outcomes = run.write("tenants", _tenant_outcomes(tables.read("tenants"), purchases, since))
 
     def deliver() -> None:
-        rows = run.write("rows", sheet_rows(waiting_purchases(tables, PREP, since)))
-        write_sheets(rows, run.path("sheets"))
+        write_sheets(run, delivered_rows(run), sizes=outcomes.withColumnRenamed("delivered", "count"))
 
     def account() -> dt.date | None:
-        outcomes = run.write("tenants", _tenant_outcomes(tables, since))
         skipped = F.count_if(~F.col("outcome").isin(DELIVERED, NOTHING_NEW))
         skipped_count, last_day = outcomes.agg(skipped, F.max("last_day")).first()
         if skipped_count:
@@ -56,14 +60,25 @@ def stage_prep(tables: Tables, workspace: Workspace, options: JobOptions) -> Run
     return run
 
 
-def _tenant_outcomes(tables: Tables, since: dt.date) -> DataFrame:
+def delivered_rows(run: Run) -> DataFrame:
+    return run.read("purchases").where("status = 'delivered'").drop("status")
+
+
+def _delivered_and_undated(tables: Tables, since: dt.date) -> DataFrame:
+    purchases = typed.type_purchases(recent_months(tables.read("purchases"), since), filtered=["day"])
+    served = served_by(tables.read("tenants"), PREP).select("tenant_id", F.lit(True).alias("served"))
+    recent = purchases.where(F.isnull("day") | (F.col("day") >= date_literal(since)))
+    rows = sheet_rows(recent.join(served, "tenant_id", "left").where("served OR day IS NULL"))
+    return rows.withColumn("status", F.when(F.isnull("order_date"), "undated").otherwise("delivered"))
+
+
+def _tenant_outcomes(tenants: DataFrame, purchases: DataFrame, since: dt.date) -> DataFrame:
     """Per registry record: why it was skipped, or whether it gets a sheet or an empty notice."""
-    undated = F.count_if(F.col("day").isNull()).alias("undated")
-    purchases = typed.type_purchases(recent_months(tables.read("purchases"), since))
-    counts = purchases.groupBy("tenant_id").agg(undated, *batch_bounds(since))
+    days = purchases.select("tenant_id", F.col("order_date").cast("date").alias("day"))
+    counts = days.groupBy("tenant_id").agg(F.count_if(F.isnull("day")).alias("undated"), *batch_bounds(since))
     outcome = F.coalesce(skip_reason(PREP), F.when(F.col("waiting") > 0, DELIVERED).otherwise(NOTHING_NEW))
     delivered = outcome == DELIVERED
-    return tables.read("tenants").join(counts, "tenant_id", "left").select(
+    return tenants.join(counts, "tenant_id", "left").select(
         "tenant_id",
         F.col("email").alias("recipient"),
         outcome.alias("outcome"),
@@ -76,7 +91,7 @@ def _tenant_outcomes(tables: Tables, since: dt.date) -> DataFrame:
 def prep_sheet_job(spark: SparkSession, folder: str, clock: dt.datetime = CLOCK) -> DataFrame:
     """Run the prep job and return the sheet rows it delivered, one per waiting purchase."""
     run = stage_prep(Tables(spark, folder), Workspace.fresh(spark, PREP), JobOptions(clock))
-    return run.commit().read("rows")
+    return delivered_rows(run.commit())
 
 
 def sheet_lines(rows: DataFrame) -> DataFrame:
@@ -94,6 +109,6 @@ def prep_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return the exact text of each tenant's next prep sheet, record by record."""
     run = Workspace.fresh(spark, "prep-text").log("prep_text").begin()
     lines = run.write("lines", sheet_lines(sheet_rows(waiting_purchases(Tables(spark, folder), PREP))))
-    write_tenant_text(lines, run.path("sheets"), "line_no", "line", "csv")
+    write_lines(run, SHEETS, "csv", lines, ["line_no"], F.col("line"))
     run.commit()
     return lines

@@ -6,22 +6,31 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.operators.running import with_position
 from costloom.plans.drills import as_seen_at, committed_rows, stop_and_restart
 from costloom.plans.options import CLOCK, JobOptions
-from costloom.plans.prep.job import stage_prep
+from costloom.plans.prep.job import delivered_rows, stage_prep
+from costloom.plans.prep.sheet import read_sheets
 from costloom.runtime.runs import Run, Workspace
 from costloom.sources.tables import Tables
 
 FIRST_CLOCK = dt.datetime(2025, 3, 1, 3, tzinfo=dt.UTC)
 
 
+def _as_written(run: Run) -> DataFrame:
+    """The records of a run's CSV files, each with the id of the purchase that has its place in the sheet."""
+    ids = delivered_rows(run).select("tenant_id", "purchase_id")
+    placed = with_position(ids, "line_no", ["tenant_id"], ["purchase_id"])
+    return read_sheets(run).join(placed, ["line_no", "tenant_id"], "left")
+
+
 def prep_restart(
     spark: SparkSession, folder: str, first: dt.datetime = FIRST_CLOCK, second: dt.datetime = CLOCK
 ) -> DataFrame:
     """Run prep twice on a growing sheet, stopping the second run once just before its commit.
 
-    Returns what the committed sheets hold, which is what two undisturbed runs deliver: the restart
-    takes the place of the stopped attempt.
+    Returns what the sheets hold when they are read back, which is what two undisturbed runs deliver: the
+    restart replaces the stopped attempt's output.
     """
     tables, workspace = Tables(spark, folder), Workspace.fresh(spark, "prep-restart")
 
@@ -30,6 +39,6 @@ def prep_restart(
 
     stage(first).commit()
     restarted = stop_and_restart(lambda: stage(second))
-    return committed_rows(restarted.log, "rows").select(
+    return committed_rows(restarted.log, _as_written).select(
         "run_no", "purchase_id", "tenant_id", "started_from", "order_date", "asin", "list_price"
     )

@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, money
+from costloom.operators.running import with_position
+from costloom.runtime.runs import Run
+from costloom.runtime.scratch import materialize
 from costloom.sinks.text_files import write_tenant_csv
 
+SHEETS = "sheets"
+
 # The prep centre's headers, in its order.
 PREP_HEADERS = {
     "order_date": "Order Date",
@@ -70,7 +75,16 @@ def sheet_rows(purchases: DataFrame) -> DataFrame:
     return purchases.select("purchase_id", "tenant_id", *values)
 
 
-def write_sheets(rows: DataFrame, path: str, order: str = "purchase_id") -> None:
-    """Write each tenant's rows in sheet order, under the prep centre's headers, every cell quoted."""
+def write_sheets(run: Run, rows: DataFrame, order: str = "purchase_id", sizes: DataFrame | None = None) -> None:
+    """Write each tenant's rows to SHEETS in sheet order, under the prep centre's headers, every cell quoted."""
     columns = [(header, F.col(name)) for name, header in PREP_HEADERS.items()]
-    write_tenant_csv(rows, path, [order], columns, quote_all=True)
+    write_tenant_csv(run, SHEETS, rows, [order], columns, quote_all=True, sizes=sizes)
+
+
+def read_sheets(run: Run) -> DataFrame:
+    """The records that a run's SHEETS hold, with `tenant_id` and `line_no`."""
+    schema = ", ".join(f"{name} string" for name in PREP_HEADERS) + ", tenant_id bigint"
+    records = run.log.spark.read.csv(run.path(SHEETS), schema, header=True, multiLine=True, escape='"', lineSep="\n")
+    # A file with line breaks in its cells is never split, so its records get rising ids.
+    read = materialize(records.fillna("").withColumn("_read", F.monotonically_increasing_id()))
+    return with_position(read, "line_no", ["tenant_id"], ["_read"]).drop("_read")

@@ -1,82 +1,106 @@
-"""Reconciling each tenant's latest fetched sheet against the catalogue file it last uploaded."""
+"""Reconciling each tenant's latest fetched sheet against the catalogue file it sent in."""
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.errors import UnusableTemplate
 from costloom.functions import csv_text
 from costloom.functions.dates import date_literal
-from costloom.operators.reconciliation import Reconciliation, reconcile, stored_batch
+from costloom.operators.reconciliation import BATCH_TEXTS, NOOP, reconcile, stored_batch
+from costloom.operators.running import with_position
+from costloom.plans.listing.rows import require_readable_prices, write_listings
+from costloom.plans.options import JobOptions
+from costloom.plans.reconcile.job import advance_shared_mark, write_reports
+from costloom.plans.reconcile.versions import CATALOGUE, LAYOUTS, carry_table
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sinks.text_files import write_own_layout
 from costloom.sources import csv_files, typed
-from costloom.sources.catalogue_files import CATALOGUE_HEADERS, catalogue_uploads, uploaded_entries
-from costloom.sources.registry import RECONCILE, skip_reason
+from costloom.sources.catalogue_files import (
+    CATALOGUE_HEADERS,
+    FILE,
+    CatalogueFiles,
+    as_catalogue,
+    catalogue_uploads,
+    layouts,
+)
+from costloom.sources.registry import RECONCILE, served_by, skip_reason
 from costloom.sources.tables import PURCHASE_HEADERS, Tables
-from costloom.sources.watermarks import stored_watermark
+from costloom.sources.watermarks import MARK_FIELD, hold_back, starting_watermark, stored_watermark, with_own_start
+
+logger = logging.getLogger(__name__)
+
+RECONCILE_FROM_FILES = "reconcile_from_files"
+FILES_TO_LISTINGS = "files_to_listings"
 
 _NEEDED_CELLS = ("date_text", "item_name", "asin", "cogs", "sale_price")
 
+_CHANGES = (
+    "tenant_id bigint, record_no bigint, kind string, asin string, sku string, item_name string, "
+    "old_cost double, new_cost double, price string, listing_row bigint, next_watermark date"
+)
+
+
+def _latest_sheets(tables: Tables) -> DataFrame:
+    return materialize(csv_files.parse(csv_files.latest_per_tenant(tables.read("sheet_files"), "file_id")))
+
 
 def _verdicts(tenants: DataFrame, sheets: DataFrame, catalogues: DataFrame) -> DataFrame:
     """Each registered tenant with the `reason` for skipping it, null if both its files will do."""
     lacking = csv_text.absent_headers("headers", [PURCHASE_HEADERS[cell] for cell in _NEEDED_CELLS]) != ""
-    sheet_problem = F.when(~csv_files.is_sound(), "sheet_broken").when(lacking, "sheet_missing_headers")
-    upload_problem = F.when(~csv_files.is_sound(), F.concat(F.lit("catalogue_"), "status"))
     reason = F.coalesce(
         skip_reason(RECONCILE),
-        F.when(F.col("file_id").isNull(), "no_sheet_file").when(F.col("upload_id").isNull(), "no_catalogue"),
-        "sheet_problem",
-        "upload_problem",
+        F.when(F.isnull("file_id"), csv_files.NO_SHEET_FILE).otherwise(F.col("sheet_problem")),
+        F.when(F.isnull("source_id"), "no_upload").otherwise(F.col("upload_problem")),
     )
-    checked_sheets = sheets.select("tenant_id", "file_id", sheet_problem.alias("sheet_problem"))
-    checked_uploads = catalogues.select("tenant_id", "upload_id", upload_problem.alias("upload_problem"))
+    checked_sheets = sheets.select("tenant_id", "file_id", csv_files.sheet_problem(lacking).alias("sheet_problem"))
+    checked_uploads = catalogues.select("tenant_id", *FILE, csv_files.upload_problem().alias("upload_problem"))
     both = tenants.join(checked_sheets, "tenant_id", "left").join(checked_uploads, "tenant_id", "left")
-    return both.select("tenant_id", "file_id", "upload_id", reason.alias("reason"))
+    return both.select("tenant_id", "file_id", *FILE, reason.alias("reason"))
 
 
-def _waiting_records(sheets: DataFrame, since: dt.date) -> DataFrame:
-    records = typed.type_purchases(csv_files.purchase_records(sheets), having=["day"])
-    return records.where(F.col("day") >= date_literal(since)).withColumnRenamed("record_no", "purchase_id")
+def _waiting_records(sheets: DataFrame) -> DataFrame:
+    """The typed records from each sheet's own `since` on."""
+    records = typed.type_purchases(csv_files.purchase_records(sheets, keep=["since"]), having=["day"])
+    return records.where("day >= since").withColumnRenamed("record_no", "purchase_id")
 
 
-def _write_catalogue_files(merged: Reconciliation, catalogues: DataFrame, path: str) -> None:
+def _write_catalogue_files(run: Run, entries: DataFrame, own_headers: DataFrame) -> None:
     """Write each catalogue with its own columns, followed by the standard ones that it lacked."""
     lacking = F.array_except(F.lit(list(CATALOGUE_HEADERS.values())), "headers")
-    headers = catalogues.select("tenant_id", F.concat("headers", lacking).alias("headers"))
+    headers = materialize(own_headers.select("tenant_id", F.concat("headers", lacking).alias("headers")))
     values = {header: F.col(name).cast("string") for name, header in CATALOGUE_HEADERS.items()}
-    records = merged.catalogue_after().join(headers, "tenant_id")
-    records = records.withColumn("cells", csv_text.with_cells("headers", "cells", values))
-    write_own_layout(headers, records, path, "tenant_id", order=["added_in", "entry_id"])
+    records = entries.join(headers, "tenant_id").withColumn("cells", csv_text.with_cells("headers", "cells", values))
+    write_own_layout(run, "catalogues", headers, records, "tenant_id", order=["added_in", "entry_id"])
 
 
-def stage_reconcile_from_files(tables: Tables, workspace: Workspace) -> Run:
+@frees_scratch
+def stage_reconcile_from_files(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write `events`, `tenants` (with the reason for each skip) and `catalogues` (CSV per tenant).
 
-    The uploaded catalogue stays the tenant's own record, so the watermark is read but not moved.
+    This is the preview of `stage_files_to_listings`: it takes each tenant's very latest upload, lists
+    nothing, and reads the watermark without moving it.
     """
-    tables.validate("sheet_files", "uploads", "tenants")
-    latest_sheets = csv_files.latest_per_tenant(tables.read("sheet_files"), "file_id")
-    latest_uploads = csv_files.latest_per_tenant(catalogue_uploads(tables.read("uploads")), "upload_id")
-    since, sheets, catalogues = together(
+    tables.validate("sheet_files", "uploads", "tenants", "job_watermarks")
+    sent = catalogue_uploads(tables.read("uploads"))
+    since, sheets, uploads = together(
         tables.spark,
         lambda: stored_watermark(tables, RECONCILE),
-        lambda: materialize(csv_files.parse(latest_sheets)),
-        lambda: materialize(csv_files.parse_uploads(latest_uploads)),
+        lambda: _latest_sheets(tables),
+        lambda: CatalogueFiles(materialize(csv_files.parse_uploads(csv_files.latest_per_tenant(sent, "upload_id")))),
     )
-    run = workspace.log("reconcile_from_files").begin(started_from=since.isoformat())
-    verdicts = run.write("tenants", _verdicts(tables.read("tenants"), sheets, catalogues))
-    ready = verdicts.where("reason IS NULL")
-    sheets, catalogues = (files.join(ready, "tenant_id", "left_semi") for files in (sheets, catalogues))
+    run = workspace.log(RECONCILE_FROM_FILES).begin(label=options.label, started_from=since.isoformat())
+    ready = run.write("tenants", _verdicts(tables.read("tenants"), sheets, uploads.checked())).where("reason IS NULL")
+    sheets, catalogues = (files.join(ready, "tenant_id", "left_semi") for files in (sheets, uploads.checked()))
     batch, entries = together(
         tables.spark,
-        lambda: stored_batch(_waiting_records(sheets, since), "item_name"),
-        lambda: materialize(uploaded_entries(catalogues)),
+        lambda: stored_batch(_waiting_records(sheets.withColumn("since", date_literal(since))), "item_name"),
+        lambda: materialize(uploads.entries(catalogues)),
     )
     merged = reconcile(batch, entries).with_skus()
     events = merged.events().selectExpr(
@@ -85,12 +109,77 @@ def stage_reconcile_from_files(tables: Tables, workspace: Workspace) -> Run:
     together(
         tables.spark,
         lambda: run.write("events", events),
-        lambda: _write_catalogue_files(merged, catalogues, run.path("catalogues")),
+        lambda: _write_catalogue_files(run, merged.catalogue_after(), catalogues),
     )
     return run
 
 
 def reconcile_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile fetched sheets against uploaded catalogues and return the kind of each waiting record."""
-    run = stage_reconcile_from_files(Tables(spark, folder), Workspace.fresh(spark, "reconcile-from-files"))
+    run = stage_reconcile_from_files(Tables(spark, folder), Workspace.fresh(spark, RECONCILE_FROM_FILES), JobOptions())
     return run.commit().read("events").drop("sku")
+
+
+@frees_scratch
+def stage_files_to_listings(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
+    """Write all that a reconcile run writes, from each tenant's latest sheet and last valid catalogue file.
+
+    `catalogues` has each new catalogue as a CSV file with the tenant's own columns, `tenants` the reason for
+    each skip, and `rejected` the catalogue files of no use. The watermark moves for all, but a skipped
+    tenant keeps its start, so that its waiting rows are taken once its files will do.
+    """
+    tables.validate("sheet_files", "tenants", "job_watermarks", "template_cells")
+    layout, tenants = options.layout(tables), tables.read("tenants")
+    run = workspace.log(FILES_TO_LISTINGS).begin(label=options.label, template_rows=layout.last_row)
+    since, sheets, files = together(
+        tables.spark,
+        lambda: starting_watermark(tables, RECONCILE, run),
+        lambda: _latest_sheets(tables),
+        lambda: CatalogueFiles.read(tables),
+    )
+    ready = run.write("tenants", _verdicts(tenants, sheets, files.last_valid())).where("reason IS NULL")
+    sheets = with_own_start(sheets.join(ready, "tenant_id", "left_semi"), run, since)
+    chosen = files.valid().join(ready, FILE, "left_semi")
+    waiting, entries = together(
+        tables.spark,
+        lambda: stored_batch(_waiting_records(sheets), "day", *BATCH_TEXTS),
+        lambda: materialize(files.entries(chosen)),
+    )
+    merged = reconcile(typed.identified(waiting) if options.identified_only else waiting, entries).with_skus()
+    if options.strict:
+        require_readable_prices(merged.new_products())
+    after = merged.catalogue_after(run.number)
+    together(
+        tables.spark,
+        lambda: run.write(CATALOGUE, as_catalogue(after)),
+        lambda: _write_catalogue_files(run, after, carry_table(run, LAYOUTS, layouts(chosen, entries))),
+        lambda: write_reports(run, merged),
+        lambda: write_listings(run, merged.new_products(), layout, ready),
+        lambda: run.write("rejected", files.rejected()),
+        lambda: hold_back(served_by(tenants, RECONCILE).join(ready, "tenant_id", "left_anti"), run, since),
+        lambda: advance_shared_mark(run, waiting, since),
+    )
+    return run
+
+
+def files_to_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Go from the tenants' own files to catalogues, listings and reports; return the records that matter.
+
+    A new product that can be listed has its `price` and its row in the tenant's filled template. With an
+    unusable template nothing is written or returned.
+    """
+    try:
+        run = stage_files_to_listings(Tables(spark, folder), Workspace.fresh(spark, FILES_TO_LISTINGS), JobOptions())
+    except UnusableTemplate as refusal:
+        logger.warning("%s; nothing was reconciled", refusal)
+        return spark.createDataFrame([], _CHANGES)
+    listings = run.commit().read("listings").select("tenant_id", "purchase_id", "price")
+    placed = with_position(listings, "place", ["tenant_id"], ["purchase_id"])
+    changes = run.read("reports").where(F.col("kind") != NOOP).join(placed, ["purchase_id", "tenant_id"], "left")
+    return changes.select(
+        "tenant_id",
+        F.col("purchase_id").alias("record_no"),
+        *("kind", "asin", "sku", "item_name", "old_cost", "new_cost", "price"),
+        (F.col("place") + run.facts["template_rows"]).alias("listing_row"),
+        F.lit(run.facts[MARK_FIELD]).cast("date").alias("next_watermark"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import InputError
+from costloom.functions.dates import date_literal
 from costloom.operators.reconciliation import (
     ACTUAL,
     BATCH_TEXTS,
@@ -29,18 +30,25 @@ from costloom.operators.reconciliation import (
 from costloom.plans.listing.rows import require_readable_prices, write_listings
 from costloom.plans.options import JobOptions
 from costloom.plans.reconcile.reports import report_lines
-from costloom.plans.reconcile.versions import CATALOGUE, TENANT_MARKS_RUN, begin_version, catalogue_before
+from costloom.plans.reconcile.versions import (
+    CATALOGUE,
+    TENANT_MARKS,
+    begin_version,
+    carried_table,
+    carry_table,
+    catalogue_before,
+)
 from costloom.runtime.concurrency import together
 from costloom.runtime.runs import Run, Workspace
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import PRODUCT, Tables
-from costloom.sources.template import layout_for_run
-from costloom.sources.watermarks import MARK_FIELD, starting_watermark, waiting_purchases
+from costloom.sources.watermarks import MARK_FIELD, purchases_from_own_start, starting_watermark, waiting_purchases
 
 logger = logging.getLogger(__name__)
 
-RECONCILE_INPUTS = ("purchases", "tenants", "cost_catalogue")
+RECONCILE_INPUTS = ("purchases", "tenants", "cost_catalogue", "job_watermarks", "template_cells")
 
 REPORT_OF_KIND = {
     NEW: "new_products",
@@ -50,6 +58,7 @@ REPORT_OF_KIND = {
 }
 
 
+@frees_scratch
 def stage_reconcile(tables: Tables, workspace: Workspace, options: JobOptions) -> Run:
     """Write every output of a reconcile run. Nothing counts until the run is committed."""
     tables.validate(*RECONCILE_INPUTS)
@@ -59,19 +68,19 @@ def stage_reconcile(tables: Tables, workspace: Workspace, options: JobOptions) -
         lambda: _require_a_sheet(tables),
         lambda: starting_watermark(tables, RECONCILE, run),
         lambda: catalogue_before(tables, run),
-        lambda: layout_for_run(tables, options.strict) if options.listings else None,
+        lambda: options.layout(tables) if options.listings else None,
     )
-    waiting = stored_batch(_past_own_mark(waiting_purchases(tables, RECONCILE, since), run), "day", *BATCH_TEXTS)
+    waiting = stored_batch(_waiting(tables, since, run), "day", *BATCH_TEXTS)
     planned = reconcile(typed.identified(waiting) if options.identified_only else waiting, catalogue)
     if options.strict:
         require_readable_prices(planned.new_products())
-    advance = _advance_tenant_marks if options.tenant_watermarks else _advance_shared_mark
+    advance = _advance_tenant_marks if options.tenant_watermarks else advance_shared_mark
     merged, _ = together(tables.spark, planned.with_skus, lambda: advance(run, waiting, since))
     if run.facts[MARK_FIELD] > options.today.isoformat():
         logger.warning("a purchase dated %s moves the shared watermark into the future", run.facts[MARK_FIELD])
     writes = [
         lambda: run.write(CATALOGUE, merged.catalogue_after(run.number)),
-        lambda: _write_reports(run, merged),
+        lambda: write_reports(run, merged),
     ]
     if layout:
         run.facts["template_id"] = layout.template_id
@@ -85,35 +94,33 @@ def _require_a_sheet(tables: Tables) -> None:
         raise InputError("no tenant has a sheet")
 
 
-def _write_reports(run: Run, merged: Reconciliation) -> None:
+def write_reports(run: Run, merged: Reconciliation) -> None:
     report = F.coalesce(*(F.when(F.col("kind") == kind, name) for kind, name in REPORT_OF_KIND.items()))
     run.write("reports", report_lines(merged).withColumn("report", report), partition_by=["report"])
 
 
-def _tenant_marks(run: Run) -> DataFrame | None:
-    holder = run.previous.facts.get(TENANT_MARKS_RUN) if run.previous else None
-    return run.log.get(holder).read("tenant_marks") if holder else None
-
-
-def _past_own_mark(waiting: DataFrame, run: Run) -> DataFrame:
-    marks = _tenant_marks(run)
+def _waiting(tables: Tables, since: dt.date, run: Run) -> DataFrame:
+    """The purchases from the shared watermark on, or from the tenant's own if that is later."""
+    marks = carried_table(run, TENANT_MARKS)
     if marks is None:
-        return waiting
-    return waiting.join(marks, "tenant_id", "left").where("mark IS NULL OR day >= mark").drop("mark")
+        return waiting_purchases(tables, RECONCILE, since)
+    marked = served_by(tables.read("tenants"), RECONCILE).join(marks, "tenant_id", "left")
+    starts = marked.select("tenant_id", F.greatest("mark", date_literal(since)).alias("since"))
+    return purchases_from_own_start(tables, materialize(starts))
 
 
-def _advance_shared_mark(run: Run, waiting: DataFrame, since: dt.date) -> None:
+def advance_shared_mark(run: Run, waiting: DataFrame, since: dt.date) -> None:
     highest_day = waiting.agg(F.max("day")).first()[0]
     run.facts[MARK_FIELD] = (highest_day or since).isoformat()
 
 
 def _advance_tenant_marks(run: Run, waiting: DataFrame, since: dt.date) -> None:
     """Move each tenant's own mark. The shared one stays, as the start for tenants that have none."""
-    marks, earlier = waiting.select("tenant_id", F.col("day").alias("mark")), _tenant_marks(run)
+    marks, earlier = waiting.select("tenant_id", F.col("day").alias("mark")), carried_table(run, TENANT_MARKS)
     if earlier is not None:
         marks = marks.unionByName(earlier)
-    run.write("tenant_marks", marks.groupBy("tenant_id").agg(F.max("mark").alias("mark")))
-    run.facts.update({MARK_FIELD: since.isoformat(), TENANT_MARKS_RUN: run.number})
+    carry_table(run, TENANT_MARKS, marks.groupBy("tenant_id").agg(F.max("mark").alias("mark")))
+    run.facts[MARK_FIELD] = since.isoformat()
 
 
 def reconcile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from costloom.operators.reconciliation import Reconciliation, reconcile, stored_batch
+from costloom.operators.reconciliation import BATCH_TEXTS, Reconciliation, reconcile, stored_batch
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import Tables
@@ -15,5 +15,10 @@ def pending_reconciliation(tables: Tables) -> Reconciliation:
 
 
 def pending_for_events(tables: Tables, *texts: str) -> Reconciliation:
-    """The same over a stored batch with the given cells, for callers that go on to its events."""
+    """The same over a stored batch with the given cells, for callers that go on to its events or texts."""
     return reconcile(stored_batch(waiting_purchases(tables, RECONCILE), *texts), typed.catalogue(tables))
+
+
+def pending_with_texts(tables: Tables) -> Reconciliation:
+    """The same with all that listings need of a purchase."""
+    return pending_for_events(tables, *BATCH_TEXTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions import cells, money
 from costloom.operators.reconciliation import ACTUAL, NEW, NOOP, POTENTIAL, Reconciliation, reconcile, stored_batch
 from costloom.operators.totals import per_tenant
-from costloom.plans.reconcile.pending import pending_for_events, pending_reconciliation
+from costloom.plans.reconcile.pending import pending_for_events
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE, served_by
 from costloom.sources.tables import PRODUCT, Tables
@@ -53,7 +53,7 @@ def completed_cost_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_products(spark: SparkSession, folder: str) -> DataFrame:
     """Report the products that a run adds, as first bought, each with a SKU that collides with none."""
-    return pending_reconciliation(Tables(spark, folder)).with_skus().new_products().select(
+    return pending_for_events(Tables(spark, folder), "item_name").with_skus().new_products().select(
         *PRODUCT,
         F.col("first_id").alias("purchase_id"),
         "sku",

@@ -16,7 +16,7 @@ FIRST_CLOCK = dt.datetime(2025, 3, 1, tzinfo=dt.UTC)
 
 
 def _committed_events(log: RunLog) -> DataFrame:
-    return committed_rows(log, "reports").select(
+    return committed_rows(log, lambda run: run.read("reports")).select(
         "run_no", "purchase_id", "tenant_id", "started_from", "asin", "kind", "old_cost", "new_cost"
     )
 

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame
 
 from costloom.runtime.runs import Run, Workspace
 from costloom.sources import typed
+from costloom.sources.catalogue_files import SOURCE_TABLES
 from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import MARK_FIELD
 
 CATALOGUE = "catalogue"
 
-# Progress that is stored with a version, besides the shared watermark: the number of the run that
-# holds the per-tenant watermarks, and the highest catalogue upload looked at so far.
-TENANT_MARKS_RUN = "tenant_marks_run"
-LAST_UPLOAD = "last_upload_id"
-_PROGRESS = (MARK_FIELD, TENANT_MARKS_RUN, LAST_UPLOAD)
+# Tables that hold for later versions too, until one writes them anew: the per-tenant watermarks, and the
+# headers of each tenant's own catalogue file.
+TENANT_MARKS = "tenant_marks"
+LAYOUTS = "layouts"
+
+# The highest catalogue file of each source that has been looked at so far.
+LAST_FILES = {source: f"last_{source}_id" for source in SOURCE_TABLES}
+
+_PROGRESS = (MARK_FIELD, f"{TENANT_MARKS}_run", f"{LAYOUTS}_run", *LAST_FILES.values())
 
 
 def begin_version(workspace: Workspace, change: str, label: str | None = None) -> Run:
@@ -34,3 +39,15 @@ def begin_version(workspace: Workspace, change: str, label: str | None = None) -
 def catalogue_before(tables: Tables, run: Run) -> DataFrame:
     """The typed catalogue that `run` starts from, with all its columns; the input table for the first."""
     return run.previous.read(CATALOGUE) if run.previous else typed.whole_catalogue(tables)
+
+
+def carry_table(run: Run, name: str, rows: DataFrame) -> DataFrame:
+    written = run.write(name, rows)
+    run.facts[f"{name}_run"] = run.number
+    return written
+
+
+def carried_table(run: Run, name: str) -> DataFrame | None:
+    """What was last given to `carry_table`, by this run or an earlier one."""
+    number = run.facts.get(f"{name}_run")
+    return (run if number == run.number else run.log.get(number)).read(name) if number else None

@@ -1,4 +1,7 @@
-"""Whether files can be read, and whether they have what the jobs need."""
+"""Whether files can be read, and whether they have what the jobs need.
+
+Files are checked where they are read. A repeated delivery is dropped from the small result.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from costloom.sources.tables import PURCHASE_HEADERS, Tables
 
 def sheet_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every fetched sheet whether it can be read, its shape, and which headers it lacks."""
-    sheets = csv_files.parse_sheets(Tables(spark, folder).read("sheet_files"))
+    sheets = csv_files.parse(Tables(spark, folder).read("sheet_files"))
     counts = F.transform(csv_text.later_records("body"), lambda record: F.size(csv_text.written_cells(record)))
     sheets, width = sheets.withColumn("widths", cells.once(counts)), F.size("headers")
     shape = {
@@ -25,7 +28,7 @@ def sheet_file_check(spark: SparkSession, folder: str) -> DataFrame:
     has_shape = F.col("status").isin(csv_files.SOUND, "long_record")
     return sheets.select(
         "file_id", "tenant_id", "status", *(F.when(has_shape, value).alias(name) for name, value in shape.items())
-    )
+    ).distinct()
 
 
 def _resolution(wanted: str) -> Column:
@@ -44,9 +47,9 @@ def _resolution(wanted: str) -> Column:
 def sheet_column_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Find the product-code and cost columns of every sound sheet, and flag outdated stored choices."""
     tables = Tables(spark, folder)
-    sound = csv_files.parse_sheets(tables.read("sheet_files")).where(csv_files.is_sound())
-    sheets = csv_files.with_column_mapping(sound, tables.read("tenants"))
-    return sheets.select("file_id", F.inline(F.array(_resolution("asin"), _resolution("cogs"))))
+    sound = csv_files.parse(tables.read("sheet_files")).where(csv_files.is_sound())
+    sheets = csv_files.with_column_mapping(sound.select("file_id", "tenant_id", "headers"), tables.read("tenants"))
+    return sheets.select("file_id", F.inline(F.array(_resolution("asin"), _resolution("cogs")))).distinct()
 
 
 def upload_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,4 +68,4 @@ def upload_check(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("status") == "missing_headers", F.col("absent_headers")).alias("absent_headers"),
         F.when(csv_files.is_sound(), F.size("records")).cast("bigint").alias("records"),
         F.when(csv_files.is_sound(), F.size(costless)).cast("bigint").alias("costless"),
-    )
+    ).distinct()

@@ -27,7 +27,7 @@ def sheet_fetch_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     An edit shows as one removal and one addition, whatever its date. Moving rows shows nothing.
     """
-    parsed = csv_files.parse_sheets(Tables(spark, folder).read("sheet_files"))
+    parsed = csv_files.parse(csv_files.once_each(Tables(spark, folder).read("sheet_files"), "file_id"))
     sheets = materialize(parsed.where(csv_files.is_sound()))
     fetches = with_running(
         sheets.select("tenant_id", "file_id"),

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from costloom.runtime.concurrency import together
 from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sources import csv_files
 from costloom.sources.tables import PURCHASE_CELLS, Tables
 
 INGEST = "sheet_ingest"
 
-FILES = LayeredTable("files")
+FILES = LayeredTable("files", by_tenant=True)
 
 
 def parse_unseen(sheet_files: DataFrame, run: Run) -> DataFrame:
     """The parsed files that no earlier run of the job has recorded."""
-    return materialize(csv_files.parse_sheets(FILES.unseen(sheet_files, ["file_id"], run)))
+    if run.previous:
+        unseen = FILES.unseen(materialize(sheet_files.select("file_id", "tenant_id")), ["file_id"], run)
+        sheet_files = sheet_files.join(materialize(unseen), "file_id", "left_semi")
+    return materialize(csv_files.parse(csv_files.once_each(sheet_files, "file_id")))
 
 
 def record_files(sheets: DataFrame, run: Run) -> None:
@@ -28,6 +31,7 @@ def record_files(sheets: DataFrame, run: Run) -> None:
     run.write("quarantine", sheets.where(~csv_files.is_sound()).select(*described, "body"))
 
 
+@frees_scratch
 def stage_ingest(tables: Tables, workspace: Workspace) -> Run:
     """Append the `records` of new sound files and quarantine new broken ones. Known files add nothing."""
     tables.validate("sheet_files")

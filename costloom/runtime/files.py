@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +18,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether the path is on a disk of this machine or, on a cluster, one that all machines mount."""
-    return qualified(spark, path).startswith("file:")
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really is, behind any mount table."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a small folder, none if it is absent."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -66,22 +71,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under `parent`, which is removed when the application ends."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder under a new, random name. Nothing but such a folder is ever removed, and only by its maker."""
 
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = qualified(spark, f"{parent}/{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
 
-@contextmanager
-def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`, which is removed at the end of the block."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)

@@ -6,12 +6,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.cells import by_name
 from costloom.runtime.runs import Run
 
+BUCKET = "tenant_bucket"
+BUCKETS = 1024
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("tenant_id"), BUCKETS)
+
+
+@dataclass(frozen=True)
+class Wanted:
+    """What a batch needs of a table: the `buckets` of its tenants and, of those, the rows that match `keys`."""
+
+    buckets: Sequence[int]
+    keys: DataFrame | None = None
+
+    @classmethod
+    def by(cls, batch: DataFrame, on: Sequence[str]) -> Wanted:
+        """For a stored batch. Spark then knows its size, and while it is small no state is shuffled to meet it."""
+        return cls([bucket for (bucket,) in batch.select(_bucket()).distinct().collect()], batch.select(*on))
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        if BUCKET in rows.columns:
+            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, self.buckets)) or 'NULL'})")
+        if self.keys is None:
+            return rows
+        return rows.join(self.keys, self.keys.columns, "left_semi").select(*map(by_name, rows.columns))
+
 
 @dataclass(frozen=True)
 class LayeredTable:
@@ -19,28 +46,46 @@ class LayeredTable:
 
     With `keys`, a later row replaces the one with the same keys; without, rows are only appended. The
     first run's rows are the first snapshot, and a new one every `snapshot_every` runs keeps reads short.
+    A table `by_tenant` is stored in the order of BUCKET, so that Parquet skips what a batch doesn't want.
     """
 
     name: str
     keys: Sequence[str] = ()
     snapshot_every: int = 20
+    by_tenant: bool = False
 
     def add(self, rows: DataFrame, run: Run) -> DataFrame:
         """Write the rows of a run, which hold no key twice, and return them as written."""
-        written = run.write(self.name, rows)
+        written = self._write(run, self.name, rows)
         if run.previous and self._snapshot_number(run) == run.number:
-            run.write(self._snapshot_name(run.number), self._overlay(self.as_of(run.previous), [written]))
+            self._write(run, self._snapshot_name(run.number), self._overlay(self.as_of(run.previous), [written]))
         return written
 
-    def as_of(self, run: Run) -> DataFrame:
-        """The whole table as `run` leaves it."""
+    def as_of(self, run: Run, wanted: Wanted | None = None) -> DataFrame:
+        """The table as `run` leaves it. Each layer is cut to what is `wanted` before they are combined."""
+        snapshot, *layers = self._layers(run, wanted)
+        return self._overlay(snapshot, layers)
+
+    def every_version(self, run: Run, buckets: Sequence[int]) -> DataFrame:
+        """The rows in some buckets, replaced ones too. For values that never change, this spares the overlay."""
+        return reduce(DataFrame.unionByName, self._layers(run, Wanted(buckets)))
+
+    def unseen(self, rows: DataFrame, on: Sequence[str], run: Run) -> DataFrame:
+        """Those of the stored `rows` that match nothing which the runs before `run` have added."""
+        if not run.previous:
+            return rows
+        return rows.join(self.as_of(run.previous, Wanted.by(rows, on)), list(on), "left_anti")
+
+    def _layers(self, run: Run, wanted: Wanted | None) -> list[DataFrame]:
         start = self._snapshot_number(run)
         first, *later = *map(run.log.get, range(start, run.number)), run
-        return self._overlay(first.read(self._snapshot_name(start)), [each.read(self.name) for each in later])
+        stored = [first.read(self._snapshot_name(start)), *(each.read(self.name) for each in later)]
+        return [(wanted.of(rows) if wanted else rows).drop(BUCKET) for rows in stored]
 
-    def unseen(self, rows: DataFrame, on: Sequence[str], run: Run) -> DataFrame:
-        """Those of `rows` that match nothing which the runs before `run` have added."""
-        return rows.join(self.as_of(run.previous), list(on), "left_anti") if run.previous else rows
+    def _write(self, run: Run, name: str, rows: DataFrame) -> DataFrame:
+        if self.by_tenant:
+            rows = rows.withColumn(BUCKET, _bucket()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+        return run.write(name, rows).drop(BUCKET)
 
     def _snapshot_number(self, run: Run) -> int:
         return run.number - (run.number - 1) % self.snapshot_every

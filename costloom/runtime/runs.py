@@ -2,7 +2,7 @@
 
 A run writes into a folder of its own. It counts only once a small JSON file in the state location
 points at that folder, and the same file holds the job's watermark. Outputs and progress therefore
-change together, a stopped run leaves nothing that is taken as current, and nothing is overwritten.
+change together, and nothing is overwritten. A commit also clears away the stopped attempts at its run.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructType
 from costloom.runtime import files
 from costloom.runtime.scratch import scratch_root
 
+# The folders of the attempts that this process has begun and not committed, by the folder of their run.
+_attempts: dict[str, list[files.OwnFolder]] = {}
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -36,7 +40,7 @@ class Workspace:
         return cls(spark, f"{root}/output", f"{root}/state")
 
     def log(self, job: str) -> RunLog:
-        return RunLog(self.spark, f"{self.output}/{job}", f"{self.state}/{job}")
+        return RunLog(self.spark, job, f"{self.output}/{job}", f"{self.state}/{job}")
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Commit the next version of a single table and return it as written."""
@@ -83,21 +87,39 @@ class Run:
     def commit(self) -> Run:
         """Make this run current. Raises FileExistsError if another attempt got there first."""
         record = {**self.facts, "folder": self.folder, "schemas": self.schemas}
+        if label := self.facts.get("label"):
+            files.make_folder(self.log.spark, f"{self.log.label_path(label)}/{self.number}")
         files.publish_text(self.log.spark, self.log.commit_path(self.number), json.dumps(record, indent=2))
+        self._replace_stopped_attempts()
         return self
 
+    def _replace_stopped_attempts(self) -> None:
+        """Remove those of this process. Those of others are kept, under a name that Spark's readers pass over."""
+        spark, (parent, _, own) = self.log.spark, self.folder.rpartition("/")
+        for attempt in _attempts.pop(parent, ()):
+            if attempt.path != self.folder:
+                attempt.remove()
+        for name in files.names_in(spark, parent):
+            if name != own and not name.startswith("_"):
+                files.move(spark, f"{parent}/{name}", f"{parent}/_stopped-{name}")
+
 
 @dataclass(frozen=True)
 class RunLog:
     """The committed runs of one job, numbered from 1 without gaps."""
 
     spark: SparkSession
+    name: str
     output: str
     state: str
 
     def commit_path(self, number: int) -> str:
         return f"{self.state}/commits/{number:08d}.json"
 
+    def label_path(self, label: str) -> str:
+        """A folder with an entry for each run number that may have been committed with this label."""
+        return f"{self.state}/labels/{quote(label, safe='')}"
+
     def has(self, number: int) -> bool:
         return files.exists(self.spark, self.commit_path(number))
 
@@ -113,8 +135,9 @@ class RunLog:
 
     def begin(self, **facts: Any) -> Run:
         number = self.count() + 1
-        folder = files.qualified(self.spark, f"{self.output}/{number:08d}-{uuid.uuid4().hex[:12]}")
-        return Run(self, number, folder, facts=facts)
+        folder = files.OwnFolder(self.spark, f"{self.output}/{number:08d}")
+        _attempts.setdefault(folder.path.rpartition("/")[0], []).append(folder)
+        return Run(self, number, folder.path, facts=facts)
 
     def get(self, number: int) -> Run | None:
         """The committed run with this number; None for 0, the state before the first run."""
@@ -131,7 +154,8 @@ class RunLog:
 
     def find(self, label: str) -> Run | None:
         """The newest committed run that was begun with this label."""
-        runs = map(self.get, range(self.count(), 0, -1))
+        numbers = sorted(map(int, files.names_in(self.spark, self.label_path(label))), reverse=True)
+        runs = map(self.get, filter(self.has, numbers))
         return next((run for run in runs if run.facts.get("label") == label), None)
 
     def read_all(self, name: str) -> DataFrame | None:

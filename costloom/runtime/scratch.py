@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,19 +32,33 @@ def scratch_root(spark: SparkSession) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables made inside the block at its end, as a job that never stops must."""
-    with files.short_lived_folder(spark, scratch_root(spark)) as folder:
-        token = _scope.set(folder)
-        try:
-            yield
-        finally:
-            _scope.reset(token)
+    folder = files.OwnFolder(spark, scratch_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Run a job, whose first argument has the session and whose results are all stored, in a scope of its own."""
+
+    @wraps(job)
+    def scoped(*arguments: P.args, **keywords: P.kwargs) -> R:
+        with scratch_scope(arguments[0].spark):
+            return job(*arguments, **keywords)
+
+    return scoped
 
 
 def temporary_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the enclosing scope or, outside any, the application."""
     if scope := _scope.get():
         return f"{scope}/{uuid.uuid4().hex}"
-    return files.make_temporary_folder(spark, scratch_root(spark))
+    folder = files.OwnFolder(spark, scratch_root(spark))
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,85 +1,74 @@
-"""Files that tasks write themselves, through Arrow's file systems.
+"""Whole, named files that tasks write themselves, through Arrow's file systems.
 
-A file gets its name only when it is complete, and a retried task writes the same bytes under the same
-name, so a lost executor leaves neither half a file nor a second copy. The run's commit does the rest.
+Spark's writers choose their own file names and cannot write a workbook, while a message has to name
+the very file that it attaches. A file gets its name only when it is complete, and a retried task writes
+the same bytes under the same name, so a lost executor leaves neither half a file nor a second copy.
 """
 
 from __future__ import annotations
 
-import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from costloom.runtime import files
 
-logger = logging.getLogger(__name__)
-
-_ARROW_SCHEMES = ("file", "hdfs", "s3", "gs", "abfs", "abfss")
-
-
-def _arrow_uri(rows: DataFrame, folder: str) -> str:
-    return re.sub(r"^s3[an]:", "s3:", quote(files.qualified(rows.sparkSession, folder), safe=":/@"))
-
-
-def _store(system: fs.FileSystem, path: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
-    parent = posixpath.dirname(path)
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(parent)
-    with system.open_output_stream(draft, compression=None) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
-    system.move(draft, path)
-
-
-def writing_binary_files(rows: DataFrame, folder: str) -> DataFrame:
-    """`rows` without `content`. Computing them stores each content under `folder` at the row's `path`.
-
-    On storage that Arrow cannot reach no files are made, and the rows keep their content instead.
-    """
-    uri = _arrow_uri(rows, folder)
-    if urlsplit(uri).scheme not in _ARROW_SCHEMES:
-        logger.warning("tasks cannot write files to %s; their content stays in the table", folder)
-        return rows
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                _store(system, f"{root}/{path}", [content.as_buffer()])
-            yield batch.drop_columns("content")
-
-    return rows.mapInArrow(write, rows.drop("content").schema)
-
-
-def _text_by_key(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Buffer]]:
-    """Each run of equal keys in a batch with its texts joined, without a Python step per row."""
-    keys, texts = batch.columns
-    runs = pc.run_end_encode(keys)
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts), pa.scalar("", texts.type))
-    return zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
-
-
-def write_partitioned_text(rows: DataFrame, folder: str, extension: str, header: str = "") -> None:
-    """Write (key, text) rows, sorted by key within each partition, in the folders `partitionBy` would make."""
-    uri, key_column = _arrow_uri(rows, folder), rows.columns[0]
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(uri)
-        name = f"part-{TaskContext.get().partitionId():05d}.{extension}"
-        for key, texts in groupby(chain.from_iterable(map(_text_by_key, batches)), itemgetter(0)):
-            _store(system, f"{root}/{key_column}={key}/{name}", chain([header.encode()], map(itemgetter(1), texts)))
-        return iter(())
-
-    files.make_folder(rows.sparkSession, folder)
-    rows.mapInArrow(write, rows.schema).write.format("noop").mode("append").save()
+# Object stores show a file only once it is complete. The others need a rename for that.
+_OBJECT_STORES = ("s3", "gs", "abfs", "abfss")
+_SCHEMES = ("file", "hdfs", *_OBJECT_STORES)
+
+
+@dataclass(frozen=True)
+class Target:
+    """A `folder` as Spark names it, and the `uri` under which tasks reach it."""
+
+    folder: str
+    uri: str
+
+    @classmethod
+    def create(cls, spark: SparkSession, folder: str) -> Target:
+        """Make the folder if need be. Raises OSError for storage that tasks cannot write to."""
+        files.make_folder(spark, folder)
+        uri = re.sub(r"^s3[an]:", "s3:", quote(files.resolved(spark, folder), safe=":/@"))
+        if urlsplit(uri).scheme not in _SCHEMES:
+            raise OSError(f"tasks cannot write files to {folder}; use one of {', '.join(_SCHEMES)}")
+        return cls(folder, uri)
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        system, root = fs.FileSystem.from_uri(self.uri)
+        if system.get_file_info(root).type != fs.FileType.Directory:
+            raise OSError(f"{self.folder} is not shared with this executor")
+        return system, root
+
+    def store(self, name: str, chunks: Iterable[bytes | pa.Buffer]) -> tuple[str, int]:
+        """Write one file from a task, and return its location and size."""
+        system, root = self._opened
+        path = f"{root}/{name}"
+        parent = posixpath.dirname(path)
+        draft = path if urlsplit(self.uri).scheme in _OBJECT_STORES else f"{parent}/.{uuid.uuid4().hex}.draft"
+        system.create_dir(parent)
+        with system.open_output_stream(draft, compression=None) as stream:
+            size = sum(map(stream.write, chunks))
+        if draft != path:
+            system.move(draft, path)
+        return f"{self.folder}/{name}", size
+
+    def load(self, location: str) -> bytes:
+        """Read a stored file from a task."""
+        system, root = self._opened
+        with system.open_input_file(root + location.removeprefix(self.folder)) as stream:
+            return stream.read()
+
+
+def index_of(name: str) -> str:
+    """The table of a run that lists the files in its folder `name`."""
+    return f"{name}_index"

@@ -1,98 +1,117 @@
-"""Ordered CSV and text files, one folder per tenant or upload.
+"""Ordered CSV and text files: exactly one per tenant or upload, at any size.
 
-A folder normally holds exactly one file. A group too large for one task is spread over several
-consecutive files instead, whose names sort in the order of their rows.
-
-HDFS and object stores are written by Spark's own writers. On a mounted disk Hadoop starts a process
-for every file it creates, which for thousands of small files takes far longer than the job, so there
-the tasks write the same bytes directly.
+An ordinary group is sorted and rendered by the task that writes its file. A large one is cut into
+blocks that many tasks sort and render into pages, and the writing task only appends those pages. The
+bytes are the same either way. Every writer stores and returns an index of its files: the key, the
+`location` and `size_bytes`.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched, chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.csv_text import csv_line, fixed_line
-from costloom.operators.skew import LargeGroups, large_groups
-from costloom.runtime import files
+from costloom.operators.skew import BLOCK, split_large_groups
 from costloom.runtime.concurrency import task_count
-from costloom.sinks.direct import write_partitioned_text
-
-# Plain CSV: quotes are doubled, and padding and backslashes are left as they were typed.
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-
-def _arranged(rows: DataFrame, key: str, order: Sequence[str], large: LargeGroups | None) -> DataFrame:
-    tasks = task_count(rows.sparkSession)
-    if large is None:
-        spread = rows.repartition(tasks, key)
-    else:
-        spread = rows.repartitionByRange(tasks, key, *(F.when(large.contains, F.col(name)) for name in order))
-    return spread.sortWithinPartitions(key, *order)
+from costloom.runtime.runs import Run
+from costloom.sinks.direct import Target, index_of
 
+PAGE_LINES = 2_000
 
-def _ended(line: Column | str) -> Column:
-    return F.concat(line, F.lit("\n")).alias("text")
+_INDEX_BATCH_ROWS = 1_000
 
 
-def _write_lines(arranged: DataFrame, key: str, line: str, path: str, extension: str) -> None:
-    if files.is_mounted(arranged.sparkSession, path):
-        write_partitioned_text(arranged.select(key, _ended(line)), path, extension)
-    else:
-        arranged.select(key, line).write.partitionBy(key).text(path, lineSep="\n")
+def write_lines(
+    run: Run,
+    name: str,
+    extension: str,
+    rows: DataFrame,
+    order: Sequence[str],
+    line: Column,
+    key: str = "tenant_id",
+    header: str = "",
+    openings: DataFrame | None = None,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Write `name/KEY=VALUE/name.extension` in UTF-8, with a `line` and LF for each of the value's rows.
+
+    Every file starts with `header`. `openings` has a key and a further text to start with, and such a key
+    gets a file even without rows. `sizes` has the `count` of rows per key, if that is known already.
+    """
+    ended = F.concat(line, F.lit("\n"))
+    ordinary, blocks = split_large_groups(rows, [key], order, sizes)
+    pieces = [ordinary.withColumns({"_text": F.lit(None).cast("string"), "_page": F.lit(0).cast("bigint")})]
+    if blocks is not None:
+        pieces.append(_pages(blocks, key, order, ended))
+    if openings is not None:
+        pieces.append(openings.toDF(key, "_text").withColumn("_page", F.lit(-1)))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), pieces)
+    arranged = stacked.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key, "_page", *order)
+    target = Target.create(rows.sparkSession, run.path(name))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def store(value: object, texts: Iterator[tuple]) -> tuple:
+            chunks = chain([header.encode()], map(itemgetter(1), texts))
+            return value, *target.store(f"{key}={value}/{name}.{extension}", chunks)
+
+        by_key = groupby(chain.from_iterable(map(_text_by_key, batches)), itemgetter(0))
+        for written in batched((store(*group) for group in by_key), _INDEX_BATCH_ROWS):
+            yield pa.record_batch(list(zip(*written)), [key, "location", "size_bytes"])
+
+    index = f"{key} {dict(rows.dtypes)[key]}, location string, size_bytes bigint"
+    texts = arranged.select(key, F.coalesce("_text", ended).alias("text"))
+    return run.write(index_of(name), texts.mapInArrow(write, index))
+
+
+def _pages(blocks: DataFrame, key: str, order: Sequence[str], text: Column) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(key, BLOCK).orderBy(*order))
+    lines = blocks.withColumn("_place", place).select(key, BLOCK, "_place", text.alias("_text"))
+    page = F.expr(f"shiftleft(bigint({BLOCK}), 32) + _place DIV {PAGE_LINES}").alias("_page")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("_place", "_text")))["_text"], "")
+    return lines.groupBy(key, BLOCK, page).agg(joined.alias("_text")).drop(BLOCK)
+
+
+def _text_by_key(batch: pa.RecordBatch) -> Iterator[tuple[object, pa.Buffer]]:
+    """Each run of equal keys in a batch with its texts joined, without a Python step per row."""
+    keys, texts = batch.columns
+    runs = pc.run_end_encode(keys)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], texts), pa.scalar("", texts.type))
+    return zip(runs.values.to_pylist(), (text.as_buffer() for text in joined))
 
 
 def write_tenant_csv(
+    run: Run,
+    name: str,
     rows: DataFrame,
-    path: str,
     order: Sequence[str],
     columns: Sequence[tuple[str, Column | None]],
     quote_all: bool = False,
-) -> None:
-    """Write each tenant's rows as the given headers and values (None for blank). Every file starts with the headers."""
-    arranged = _arranged(rows, "tenant_id", order, large_groups(rows, ["tenant_id"]))
-    if files.is_mounted(rows.sparkSession, path):
-        headers, values = zip(*columns)
-        first_line, quoting = io.StringIO(), csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
-        csv.writer(first_line, lineterminator="\n", quoting=quoting).writerow(headers)
-        lines = arranged.select("tenant_id", _ended(fixed_line(values, quote_all)))
-        write_partitioned_text(lines, path, "csv", first_line.getvalue())
-    else:
-        named = ((F.lit("") if value is None else value).alias(header) for header, value in columns)
-        writer = arranged.select("tenant_id", *named).write
-        writer.partitionBy("tenant_id").options(**_CSV_OPTIONS, quoteAll=quote_all).csv(path)
-
-
-def write_tenant_text(
-    rows: DataFrame, path: str, order: str, line: str, extension: str, limit: int | None = None
-) -> None:
-    """Write each tenant's lines as UTF-8, ending each with LF. Over `limit` lines may be split."""
-    arranged = _arranged(rows, "tenant_id", [order], large_groups(rows, ["tenant_id"], limit))
-    _write_lines(arranged, "tenant_id", line, path, extension)
+    tenants: DataFrame | None = None,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Write each tenant's rows as the given headers and values (None for blank). `tenants` get a file in any case."""
+    headers, values = zip(*columns)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n", quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerow(headers)
+    openings = None if tenants is None else tenants.select("tenant_id", F.lit(""))
+    line = fixed_line(values, quote_all)
+    return write_lines(run, name, "csv", rows, order, line, header=header.getvalue(), openings=openings, sizes=sizes)
 
 
 def write_own_layout(
-    headers: DataFrame, records: DataFrame, path: str, key: str, order: Sequence[str] = ("record_no",)
-) -> None:
-    """Write one CSV file per value of `key`, each with its own columns.
-
-    `headers` has an array `headers` per file and `records` an array `cells` per record. The records
-    come from single input files, so no group is larger than what a task has already held.
-    """
-    first = headers.select(key, csv_line("headers").alias("line"))
-    rest = records.select(key, *order, csv_line("cells").alias("line"))
-    # The header line has nulls for its order, and nulls sort first.
-    arranged = _arranged(first.unionByName(rest, allowMissingColumns=True), key, order, large=None)
-    _write_lines(arranged, key, "line", path, "csv")
+    run: Run, name: str, headers: DataFrame, records: DataFrame, key: str, order: Sequence[str] = ("record_no",)
+) -> DataFrame:
+    """Write CSV files that each have their own columns: an array `headers` per file and `cells` per record."""
+    openings = headers.select(key, F.concat(csv_line("headers"), F.lit("\n")))
+    rows = records.select(key, *order, "cells")
+    return write_lines(run, name, "csv", rows, order, csv_line("cells"), key, openings=openings)

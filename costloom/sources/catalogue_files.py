@@ -1,12 +1,22 @@
-"""Cost catalogues that tenants upload as files."""
+"""Cost catalogues that tenants send in, as CSV uploads or as workbooks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions import cells
+from costloom import xlsx
+from costloom.functions import cells, csv_text
+from costloom.operators.ranking import top_per_group
+from costloom.runtime.concurrency import task_count, together
+from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files, typed
+from costloom.sources.tables import Tables
+from costloom.sources.workbook_files import first_tab_rows
 
 # The columns of a catalogue entry, with the header each has in a file.
 CATALOGUE_HEADERS = {
@@ -18,15 +28,143 @@ CATALOGUE_HEADERS = {
     "vat_category": "VAT_CATEGORY",
     "hide": "Hide",
 }
-OPTIONAL_HEADERS = {"marketplace": "Marketplace"}
+KNOWN_HEADERS = {**CATALOGUE_HEADERS, "marketplace": "Marketplace"}
+
+# An entry's cells in any other columns: `col_no`, `header`, `text` and `kind` of those that are not missing.
+OWN_CELLS = "own_cells"
+
+UPLOAD, WORKBOOK = "upload", "workbook"
+SOURCE_TABLES = {UPLOAD: "uploads", WORKBOOK: "catalogue_workbooks"}
+
+FILE = ["source", "source_id"]
+
+# At the same moment an upload counts as earlier than a workbook.
+UPLOAD_ORDER = ["uploaded_at", *FILE]
 
 
 def catalogue_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("kind") == csv_files.CATALOGUE)
 
 
-def uploaded_entries(catalogues: DataFrame) -> DataFrame:
-    """The records of parsed catalogue files as typed entries, numbered per file, with all their `cells`."""
-    records = csv_files.records(catalogues, ["tenant_id"], {**CATALOGUE_HEADERS, **OPTIONAL_HEADERS})
-    entries = records.withColumnRenamed("record_no", "entry_id")
-    return typed.type_catalogue(entries.withColumn("cost", cells.number("cost")))
+def given_sources(tables: Tables) -> list[str]:
+    """Uploads, and workbooks if the input has a table of them."""
+    return [UPLOAD, WORKBOOK] if tables.has(SOURCE_TABLES[WORKBOOK]) else [UPLOAD]
+
+
+@dataclass(frozen=True)
+class CatalogueFiles:
+    """Catalogue files that have been read once: parsed uploads, and the rows of workbooks."""
+
+    uploads: DataFrame | None = None
+    workbook_rows: DataFrame | None = None
+
+    @classmethod
+    def read(
+        cls, tables: Tables, sources: Sequence[str] | None = None, seen: Mapping[str, int] | None = None
+    ) -> CatalogueFiles:
+        """Check the tables of `sources`, by default the given ones, and then each file above the id `seen`, once."""
+        sources = sources or given_sources(tables)
+        tables.validate(*(SOURCE_TABLES[source] for source in sources))
+
+        def unseen(source: str, files: DataFrame) -> DataFrame:
+            later = F.col(f"{source}_id") > seen[source] if source in (seen or ()) else F.lit(True)
+            return csv_files.once_each(files.where(later), f"{source}_id")
+
+        def uploads() -> DataFrame:
+            return materialize(csv_files.parse_uploads(unseen(UPLOAD, catalogue_uploads(tables.read("uploads")))))
+
+        def workbooks() -> DataFrame:
+            files = tables.read("catalogue_workbooks").select("workbook_id", "tenant_id", "uploaded_at", "content")
+            # Unpacking a workbook costs far more than moving it, so they are dealt out to all cores.
+            return materialize(first_tab_rows(unseen(WORKBOOK, files).repartition(task_count(tables.spark))))
+
+        readers = {UPLOAD: uploads, WORKBOOK: workbooks}
+        read = dict(zip(sources, together(tables.spark, *map(readers.get, sources))))
+        return cls(read.get(UPLOAD), read.get(WORKBOOK))
+
+    def checked(self) -> DataFrame:
+        """One row per file with its trimmed `headers` and `status`: 'broken', 'missing_headers' or 'ok'."""
+        parsed = {UPLOAD: self.uploads}
+        if self.workbook_rows is not None:
+            rows = self.workbook_rows.where("record_no = 0").withColumn("headers", F.transform("cells", cells.trimmed))
+            absent = csv_text.absent_headers("headers", csv_files.UPLOAD_HEADERS[csv_files.CATALOGUE])
+            status = F.when(F.isnull("headers"), "broken").when(absent != "", "missing_headers")
+            parsed[WORKBOOK] = rows.withColumns({"absent_headers": absent, "status": status.otherwise(csv_files.SOUND)})
+        columns = "tenant_id", "uploaded_at", "status", "absent_headers", "headers"
+        described = (
+            files.selectExpr(f"'{source}' AS source", f"{source}_id AS source_id", *columns)
+            for source, files in parsed.items()
+            if files is not None
+        )
+        return reduce(DataFrame.unionByName, described)
+
+    def valid(self) -> DataFrame:
+        return self.checked().where(csv_files.is_sound()).drop("absent_headers")
+
+    def rejected(self) -> DataFrame:
+        return self.checked().where(~csv_files.is_sound()).select(*FILE, "tenant_id", "status", "absent_headers")
+
+    def last_valid(self, order: Sequence[str] = tuple(UPLOAD_ORDER)) -> DataFrame:
+        """Each tenant's own catalogue."""
+        return top_per_group(self.valid(), ["tenant_id"], list(map(F.desc, order)), 1).drop("place")
+
+    def entries(self, chosen: DataFrame) -> DataFrame:
+        """The records of the `chosen` valid files as typed entries, numbered per file, with their OWN_CELLS.
+
+        They also have their FILE, all their `cells`, and the `width` up to the last of those that is not empty.
+        """
+        records = reduce(DataFrame.unionByName, self._records(chosen))
+        known = {name: csv_text.cell_at("cells", F.col("places")[place]) for place, name in enumerate(KNOWN_HEADERS)}
+        known["cost"] = cells.number(known["cost"])
+        entries = records.select(
+            *FILE,
+            "tenant_id",
+            F.col("record_no").alias("entry_id"),
+            *(value.alias(name) for name, value in known.items()),
+            _own_cells().alias(OWN_CELLS),
+            "cells",
+            _width("cells").alias("width"),
+        )
+        return typed.type_catalogue(entries)
+
+    def _records(self, chosen: DataFrame) -> list[DataFrame]:
+        places = F.array(*(csv_text.column_of("headers", header) for header in KNOWN_HEADERS.values())).alias("places")
+        keep, found = [*FILE, "tenant_id", "headers", "places"], []
+
+        def beside(rows: DataFrame, source: str) -> DataFrame:
+            files = chosen.where(F.col("source") == source).select(*FILE, "headers", places)
+            return rows.drop("headers").withColumnRenamed(f"{source}_id", "source_id").join(files, "source_id")
+
+        if self.uploads is not None:
+            found.append(csv_files.records(beside(self.uploads, UPLOAD), keep, {}).withColumn("kinds", F.lit("")))
+        if self.workbook_rows is not None:
+            rows = beside(self.workbook_rows.where("record_no > 0"), WORKBOOK)
+            found.append(rows.select(*keep, "record_no", "cells", "kinds"))
+        return found
+
+
+def as_catalogue(entries: DataFrame) -> DataFrame:
+    """The `entries` of files with only the columns that a published catalogue keeps."""
+    return entries.drop(*FILE, "cells", "width")
+
+
+def layouts(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """The `headers` of each tenant's one file, as far as its last column with a header or a cell."""
+    widths = entries.groupBy("tenant_id").agg(F.max("width").alias("width"))
+    columns = F.sequence(F.lit(1), F.greatest("width", _width("headers")))
+    headers = F.transform(columns, lambda col_no: F.coalesce(csv_text.cell_at("headers", col_no), F.lit("")))
+    return files.join(widths, "tenant_id", "left").select("tenant_id", headers.alias("headers"))
+
+
+def _width(texts: str) -> Column:
+    return F.array_max(F.transform(texts, lambda text, index: F.when(text != "", index + 1)))
+
+
+def _own_cells() -> Column:
+    def described(text: Column, index: Column) -> Column:
+        kind = F.coalesce(F.nullif(F.substring("kinds", index + 1, F.lit(1)), F.lit("")), F.lit(xlsx.TEXT))
+        header = F.coalesce(F.get("headers", index), F.lit(""))
+        cell = F.struct((index + 1).alias("col_no"), header.alias("header"), text.alias("text"), kind.alias("kind"))
+        return F.when(~F.array_contains("places", index + 1) & cells.present(text).isNotNull(), cell)
+
+    return F.array_compact(F.transform("cells", described))

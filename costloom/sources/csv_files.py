@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, csv_text
+from costloom.runtime.scratch import materialize
 from costloom.sources.tables import PURCHASE_HEADERS
 
 SOUND = "ok"
+NO_SHEET_FILE = "no_sheet_file"
 
 LARGE_FILE_BYTES = 2**20
 CHUNK_RECORDS = 5_000
@@ -26,10 +28,17 @@ CATALOGUE = "catalogue"
 UPLOAD_HEADERS = {OFFERS: ("asin", "cost"), CATALOGUE: ("ASIN", "SKU", "Cost")}
 
 
+def once_each(files: DataFrame, id_column: str) -> DataFrame:
+    """Each file once. Repeated deliveries are found by their ids alone, and only their bodies are shuffled."""
+    repeated = materialize(files.groupBy(id_column).count().where("count > 1").select(id_column))
+    copies = files.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return files.join(repeated, id_column, "left_anti").unionByName(copies)
+
+
 def latest_per_tenant(files: DataFrame, id_column: str) -> DataFrame:
     """Each tenant's newest file, once. The choice is made on ids alone, so no task gets a tenant's bodies."""
-    newest = files.groupBy("tenant_id").agg(F.max(id_column).alias(id_column))
-    return files.join(newest, id_column, "left_semi").dropDuplicates([id_column])
+    newest = materialize(files.groupBy("tenant_id").agg(F.max(id_column).alias(id_column)).select(id_column))
+    return once_each(files.join(newest, id_column, "left_semi"), id_column)
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -49,13 +58,8 @@ def parse(files: DataFrame) -> DataFrame:
     return sized.withColumn("headers", cells.once(headers)).withColumn("status", cells.once(status))
 
 
-def parse_sheets(sheet_files: DataFrame) -> DataFrame:
-    """`parse` for fetched sheets, counting a repeated delivery once."""
-    return parse(sheet_files.dropDuplicates(["file_id"]))
-
-
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """`parse` for uploads, counting a repeated delivery once and checking the headers of each kind.
+    """`parse` for uploads, checking the headers of each kind.
 
     The status is 'unknown_kind', 'broken', 'missing_headers' (see `absent_headers`) or 'ok'. The
     headers of a catalogue are trimmed; those of an export must be exact.
@@ -74,7 +78,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("absent_headers") != "", "missing_headers")
         .otherwise(SOUND)
     )
-    parsed = parse(uploads.dropDuplicates(["upload_id"])).withColumn("headers", headers)
+    parsed = parse(uploads).withColumn("headers", headers)
     return parsed.withColumn("absent_headers", absent).withColumn("status", status)
 
 
@@ -82,6 +86,16 @@ def is_sound() -> Column:
     return F.col("status") == SOUND
 
 
+def sheet_problem(lacks_headers: Column) -> Column:
+    """Why a job refuses a parsed sheet, null if it doesn't."""
+    return F.when(~is_sound(), "broken_sheet").when(lacks_headers, "sheet_headers")
+
+
+def upload_problem() -> Column:
+    """Why a job refuses a parsed upload, null if it doesn't."""
+    return F.when(F.col("status") == "broken", "broken_upload").when(~is_sound(), "upload_headers")
+
+
 def _in_chunks(files: DataFrame) -> DataFrame:
     """Each file's record texts as `_lines`, with the number of records `_before` them.
 

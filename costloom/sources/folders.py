@@ -4,10 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-import zipfile
-from itertools import groupby
-from operator import itemgetter
-from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +11,9 @@ from pyspark.sql import functions as F
 
 from costloom import xlsx
 from costloom.sources.tables import SCHEMAS
+from costloom.sources.workbook_files import first_tab
 
-_SHEET_PATH = r"/([0-9]+)/([0-9]+)\.csv\z"
+_TENANT_PATH = r"/([0-9]+)/([0-9]+)\.(?:csv|xlsx)\z"
 _UPLOAD_PATH = r"/([^/]+)/([0-9]+)/([0-9]+)\.(?:csv|xlsx)\z"
 
 
@@ -36,23 +33,30 @@ def _as_text() -> Column:
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The table `sheet_files` from files named `folder/TENANT_ID/FILE_ID.csv`."""
     return _whole_files(spark, folder, "csv").select(
-        _from_path(_SHEET_PATH, 2).cast("bigint").alias("file_id"),
-        _from_path(_SHEET_PATH, 1).cast("bigint").alias("tenant_id"),
+        _from_path(_TENANT_PATH, 2).cast("bigint").alias("file_id"),
+        _from_path(_TENANT_PATH, 1).cast("bigint").alias("tenant_id"),
         F.col("modificationTime").alias("fetched_at"),
         _as_text().alias("body"),
     )
 
 
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The table `catalogue_workbooks` from files named `folder/TENANT_ID/WORKBOOK_ID.xlsx`."""
+    return _whole_files(spark, folder, "xlsx").select(
+        _from_path(_TENANT_PATH, 2).cast("bigint").alias("workbook_id"),
+        _from_path(_TENANT_PATH, 1).cast("bigint").alias("tenant_id"),
+        F.col("modificationTime").alias("uploaded_at"),
+        "content",
+    )
+
+
 def _first_tab_as_csv(workbook: bytes) -> str | None:
     """None for a damaged workbook, which the jobs then report as a broken upload."""
-    try:
-        cells = [cell[2:] for cell in xlsx.read_cells(workbook) if cell[0] == 1]
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError):
+    *records, headers = (cells for _, cells, _ in first_tab(workbook))
+    if headers is None:
         return None
-    columns = range(1, max((col_no for _, col_no, _ in cells), default=0) + 1)
-    text = io.StringIO()
-    rows = ({col_no: value for _, col_no, value in row} for _, row in groupby(cells, itemgetter(0)))
-    csv.DictWriter(text, columns).writerows(rows)
+    text, padding = io.StringIO(), [""] * (max(map(len, records), default=0) - len(headers))
+    csv.writer(text).writerows([headers + padding, *records])
     return text.getvalue()
 
 

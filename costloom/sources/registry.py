@@ -11,16 +11,19 @@ PREP = "prep"
 RECONCILE = "reconcile"
 
 
-def read_users_file(spark: SparkSession, path: str) -> DataFrame:
-    """The registry from a JSON file like {"users": [{"sheet": ..., "email": ...}]}.
+def read_users_file(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """The registry from a JSON file like {"users": [{"tenant_id": ..., "sheet": ..., "email": ...}]}.
 
-    A user without a `tenant_id` gets their place in the list, from 1.
+    With `numbered`, a user without a `tenant_id` gets their place in the list, from 1. That will do for a
+    report. Jobs refuse such a user, since removing one user would hand each later one's files to the next.
     """
     users = spark.read.json(
         path, schema=f"users array<struct<{SCHEMAS['tenants']}>>", multiLine=True, mode="FAILFAST"
     )
     listed = users.select(F.posexplode("users").alias("place", "user")).select("place", "user.*")
-    return listed.withColumn("tenant_id", F.coalesce("tenant_id", F.col("place") + 1)).drop("place")
+    if numbered:
+        listed = listed.withColumn("tenant_id", F.coalesce("tenant_id", F.col("place") + 1))
+    return listed.drop("place")
 
 
 def _lacks(name: str) -> Column:

@@ -46,15 +46,21 @@ SCHEMAS = {
     "cost string, min_price string, price string",
     "sheet_files": "file_id bigint, tenant_id bigint, fetched_at timestamp, body string",
     "uploads": "upload_id bigint, tenant_id bigint, uploaded_at timestamp, kind string, body string",
+    "catalogue_workbooks": "workbook_id bigint, tenant_id bigint, uploaded_at timestamp, file_name string, "
+    "content binary",
     "template_cells": "template_id bigint, tab_name string, row_no int, col_no int, cell_text string",
     "job_watermarks": "mark_id bigint, job_name string, committed_at timestamp, body string",
 }
 
+# Tables that the input may lack. If they are there, they must be right.
+OPTIONAL_TABLES = {"catalogue_workbooks", "job_watermarks", "template_cells"}
+
 # Columns that a table may lack. They read as null.
 OPTIONAL_COLUMNS = {
     "tenants": {"shop_name", "column_mapping"},
     "cost_catalogue": {"title", "labels", "vat_category", "hide", "marketplace"},
     "repricer_offers": {"sku", "title", "min_price", "price"},
+    "catalogue_workbooks": {"file_name"},
 }
 
 
@@ -88,12 +94,14 @@ class Tables:
         return self.spark.read.parquet(source) if isinstance(source, str) else source
 
     def validate(self, *names: str) -> None:
-        """Raise InputError, naming every absent table and every absent or mistyped column."""
+        """Raise InputError, naming every absent table, every absent or mistyped column, and clashing tenants."""
         found = together(self.spark, *(partial(self._problems, name) for name in names))
         if problems := [problem for table in found for problem in table]:
             raise InputError("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
+        if name in OPTIONAL_TABLES and name not in self.sources and not self.has(name):
+            return []
         try:
             stored = dict(self.as_stored(name).dtypes)
         except AnalysisException as error:
@@ -105,4 +113,11 @@ class Tables:
                 problems.append(f"{name} lacks the column {wanted.name}")
             elif stored.get(wanted.name, expected) != expected:
                 problems.append(f"{name}.{wanted.name} is {stored[wanted.name]}, not {expected}")
-        return problems
+        return problems or (self._registry_problems() if name == "tenants" else [])
+
+    def _registry_problems(self) -> list[str]:
+        """With an id that is absent or used twice, one tenant's files could go to another."""
+        clash = self.read("tenants").groupBy("tenant_id").count().where("count > 1 OR tenant_id IS NULL").first()
+        if clash is None:
+            return []
+        return ["a tenant lacks its id" if clash.tenant_id is None else f"two tenants have the id {clash.tenant_id}"]

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.errors import InputError
+from costloom.errors import UnusableTemplate
 from costloom.sources.tables import Tables
 
-logger = logging.getLogger(__name__)
-
 TEMPLATE_TAB = "Template"
 HEADER_ROW = 4
 
@@ -45,7 +42,7 @@ class Layout:
     values: Mapping[int, str]
 
 
-# For runs without a template: the eleven values side by side.
+# For runs that are told to do without a template: the eleven values side by side.
 PLAIN_LAYOUT = Layout(
     template_id=None,
     width=len(LISTING_HEADERS) + len(FIXED_COLUMNS),
@@ -80,13 +77,9 @@ def current_layout(cells: DataFrame) -> Layout | None:
     return Layout(edition.template_id, edition.width, edition.last_row, dict(edition.header_row), values)
 
 
-def layout_for_run(tables: Tables, strict: bool = False) -> Layout:
-    """The current layout, or the plain one if there is no usable template. `strict` refuses an unusable one."""
-    if not tables.has("template_cells"):
-        return PLAIN_LAYOUT
-    if layout := current_layout(tables.read("template_cells")):
-        return layout
-    if strict:
-        raise InputError("the newest listing template is unusable")
-    logger.warning("the newest listing template is unusable; listings are written in the plain layout")
-    return PLAIN_LAYOUT
+def required_layout(tables: Tables) -> Layout:
+    """The current layout. Without one a run must not start, as its new products would never be listed."""
+    layout = current_layout(tables.read("template_cells")) if tables.has("template_cells") else None
+    if layout is None:
+        raise UnusableTemplate("the newest listing template is unusable or absent")
+    return layout

@@ -37,16 +37,19 @@ def _purchase_columns() -> dict[str, Column]:
     }
 
 
-def type_purchases(rows: DataFrame, having: Sequence[str] = ()) -> DataFrame:
+def type_purchases(rows: DataFrame, having: Sequence[str] = (), filtered: Sequence[str] = ()) -> DataFrame:
     """Add `day`, `cost`, `units`, `sale_amount` and `is_restock`. The raw code moves to `asin_text`.
 
     Only rows with a usable value in each column of `having` are kept: an identified `asin`, a `day`,
-    `units`, a `cost` or `sale_amount` above zero.
+    `units`, a `cost` or `sale_amount` above zero. `filtered` names any others that the caller will filter
+    on, so that their cells too are parsed only once.
     """
     pending = dict(_purchase_columns())
     rows = rows.withColumnRenamed("asin", "asin_text")
     for name in having:
         rows = rows.withColumn(name, cells.once(pending.pop(name))).where(_usable(name))
+    for name in filtered:
+        rows = rows.withColumn(name, cells.once(pending.pop(name)))
     return rows.withColumns(pending)
 
 

@@ -114,6 +114,33 @@ def waiting_purchases(tables: Tables, job: str, since: dt.date | None = None, ha
     return of_served_tenants(dated, tables.read("tenants"), job)
 
 
+def purchases_from_own_start(tables: Tables, starts: DataFrame) -> DataFrame:
+    """The typed purchases of the tenants in `starts` that are dated on or after their own `since`.
+
+    Months before the earliest start are not read, and those before a tenant's own are not parsed.
+    """
+    rows, starts = tables.read("purchases"), starts.select("tenant_id", "since")
+    if MONTH in rows.columns:
+        rows = recent_months(rows, starts.agg(F.min("since")).first()[0] or DEFAULT_WATERMARK)
+        rows = rows.join(starts, "tenant_id").where(F.isnull(MONTH) | (F.col(MONTH) >= F.trunc("since", "month")))
+    else:
+        rows = rows.join(starts, "tenant_id")
+    return typed.type_purchases(rows, having=["day"]).where("day >= since").drop("since")
+
+
+def with_own_start(rows: DataFrame, run: Run, since: dt.date) -> DataFrame:
+    """Add `since`: the shared watermark or, for a tenant that the last run held back, its earlier start."""
+    if not run.previous:
+        return rows.withColumn("since", date_literal(since))
+    held = rows.join(run.previous.read("held_back"), "tenant_id", "left")
+    return held.withColumn("since", F.least("since", date_literal(since)))
+
+
+def hold_back(skipped: DataFrame, run: Run, since: dt.date) -> None:
+    """Keep the waiting rows of the `skipped` tenants due, wherever the shared watermark moves."""
+    run.write("held_back", with_own_start(skipped.select("tenant_id"), run, since))
+
+
 def batch_bounds(since: dt.date) -> list[Column]:
     """Aggregates over typed purchases: how many are `waiting`, and their `first_day` and `last_day`."""
     day = F.when(F.col("day") >= date_literal(since), F.col("day"))

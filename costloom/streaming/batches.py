@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from costloom.runtime import files
 from costloom.runtime.runs import Run, RunLog
 from costloom.runtime.scratch import scratch_scope
+from costloom.sources.registry import served_by
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import stored_watermark
+from costloom.sources.watermarks import MARK_FIELD, stored_watermark, waiting_purchases
 
 
 def committed_batches(stream: DataFrame, log: RunLog, apply: Callable[[DataFrame, Run], object]) -> DataStreamWriter:
@@ -42,12 +44,21 @@ def checkpoint_of(log: RunLog) -> str:
     return f"{log.state}/checkpoint"
 
 
-def fixed_watermark(tables: Tables, job: str, log: RunLog) -> dt.date:
-    """The job's watermark as it was when the stream first started, however it has moved since."""
-    path = f"{log.state}/started_from.txt"
+def waiting_as_at_start(purchases: DataFrame, tables: Tables, job: str, log: RunLog) -> DataFrame:
+    """The arriving purchases that wait for `job`, by the registry and watermark of the stream's first start.
+
+    Both are stored then, so no later change to them can make a restart consume a row without delivering it.
+    """
+    path = f"{log.state}/start.json"
     if not files.exists(log.spark, path):
-        files.publish_text(log.spark, path, stored_watermark(tables, job).isoformat())
-    return dt.date.fromisoformat(files.read_bytes(log.spark, path).decode())
+        tables.validate("tenants", "job_watermarks")
+        registry = files.OwnFolder(log.spark, f"{log.state}/tenants").path
+        served_by(tables.read("tenants"), job).write.parquet(registry)
+        start = {"tenants": registry, MARK_FIELD: stored_watermark(tables, job).isoformat()}
+        files.publish_text(log.spark, path, json.dumps(start))
+    start = json.loads(files.read_bytes(log.spark, path))
+    fixed = tables.using(purchases=purchases, tenants=start["tenants"])
+    return waiting_purchases(fixed, job, dt.date.fromisoformat(start[MARK_FIELD]))
 
 
 def drain(*writers: DataStreamWriter) -> None:

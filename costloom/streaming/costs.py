@@ -14,36 +14,39 @@ from costloom.operators.skew import lookup
 from costloom.plans.listing.rows import listing_rows, quarantined_rows
 from costloom.plans.reconcile.reports import report_lines
 from costloom.runtime.concurrency import together
-from costloom.runtime.layers import LayeredTable
+from costloom.runtime.layers import LayeredTable, Wanted
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import typed
 from costloom.sources.registry import RECONCILE
 from costloom.sources.tables import PRODUCT, Tables
-from costloom.sources.watermarks import waiting_purchases
 from costloom.streaming.arrivals import replay
-from costloom.streaming.batches import committed_batches, drain, fixed_watermark
+from costloom.streaming.batches import committed_batches, drain, waiting_as_at_start
 
-CATALOGUE = LayeredTable("catalogue", ("entry_id", "added_in"))
-COSTS_SEEN = LayeredTable("costs")
+CATALOGUE = LayeredTable("catalogue", ("entry_id", "added_in", "tenant_id"), by_tenant=True)
+COSTS_SEEN = LayeredTable("costs", by_tenant=True)
 LATEST_COSTS = LayeredTable("latest_costs", PRODUCT)
 
 
 def _waiting(purchases: DataFrame, tables: Tables, log: RunLog) -> DataFrame:
-    since = fixed_watermark(tables, RECONCILE, log)
-    return waiting_purchases(tables.using(purchases=purchases), RECONCILE, since).where("NOT is_restock")
+    return waiting_as_at_start(purchases, tables, RECONCILE, log).where("NOT is_restock")
 
 
 def merge_into_catalogue(purchases: DataFrame, tables: Tables, log: RunLog) -> DataStreamWriter:
     """Commit a version of CATALOGUE per batch, with the batch's `events`, `listings` and `quarantine`.
 
     Purchases must arrive in sheet order. The catalogue is all the state there is, and after the first
-    batch only the entries that change are written.
+    batch only the entries of the batch's products are merged, and only those that change are written.
     """
 
     def merge(batch: DataFrame, run: Run) -> None:
-        before = CATALOGUE.as_of(run.previous) if run.previous else typed.whole_catalogue(tables)
-        merged = reconcile(materialize(batch), before).with_skus()
+        batch = materialize(batch)
+        if run.previous:
+            wanted = Wanted.by(batch, PRODUCT)
+            before = materialize(CATALOGUE.as_of(run.previous, wanted))
+            merged = reconcile(batch, before).with_skus(CATALOGUE.every_version(run.previous, wanted.buckets))
+        else:
+            merged = reconcile(batch, typed.whole_catalogue(tables)).with_skus()
         together(
             tables.spark,
             lambda: CATALOGUE.add(merged.catalogue_after(run.number, changed_only=run.number > 1), run),
@@ -85,17 +88,21 @@ def raise_cost_alerts(purchases: DataFrame, tables: Tables, log: RunLog) -> Data
     """Append to COSTS_SEEN each cost that a product is first bought at. Those with an `alert_no` are alerts.
 
     Purchases must arrive in sheet order. That table is also the memory of what was suggested, one row
-    per cost, so a product's history is never gathered in a single state value.
+    per cost, so a product's history is never gathered in a single state value. It starts with the
+    catalogue's own costs, so a later batch reads nothing but the rows of its products.
     """
 
     def alert(batch: DataFrame, run: Run) -> None:
-        costs = batch.groupBy(*PRODUCT, "new_cost").agg(F.min("purchase_id").alias("purchase_id"))
-        heads = typed.heads(typed.catalogue(tables))
-        established = heads.selectExpr(*PRODUCT, "head_cost AS old_cost", "0L AS alert_no")
+        costs = materialize(batch.groupBy(*PRODUCT, "new_cost").agg(F.min("purchase_id").alias("purchase_id")))
         if run.previous:
-            established = established.unionByName(COSTS_SEEN.as_of(run.previous).select(established.columns))
-        fresh = materialize(COSTS_SEEN.unseen(costs, [*PRODUCT, "new_cost"], run))
-        COSTS_SEEN.add(_number_alerts(fresh, established), run)
+            seen = materialize(COSTS_SEEN.as_of(run.previous, Wanted.by(costs, PRODUCT)))
+        else:
+            heads = typed.heads(typed.catalogue(tables)).where("head_cost IS NOT NULL")
+            own = "bigint(NULL) AS alert_no", "head_cost AS old_cost", "head_cost AS new_cost"
+            seen = materialize(heads.selectExpr(*PRODUCT, *own))
+        fresh = costs.join(seen, [*PRODUCT, "new_cost"], "left_anti")
+        numbered = _number_alerts(fresh, seen.select(*PRODUCT, "old_cost", "alert_no"))
+        COSTS_SEEN.add(numbered if run.previous else numbered.unionByName(seen, allowMissingColumns=True), run)
 
     costed = typed.identified(_waiting(purchases, tables, log)).where("cost IS NOT NULL")
     return committed_batches(costed.selectExpr("purchase_id", *PRODUCT, "cost AS new_cost"), log, alert)

@@ -12,7 +12,7 @@ from costloom.operators.skew import lookup
 from costloom.plans.fill.from_files import parse_exports, uploaded_offers, write_filled_uploads
 from costloom.plans.fill.matching import apply_fill, first_purchases
 from costloom.runtime.concurrency import together
-from costloom.runtime.layers import LayeredTable
+from costloom.runtime.layers import LayeredTable, Wanted
 from costloom.runtime.runs import Run, RunLog, Workspace
 from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files, typed
@@ -20,28 +20,32 @@ from costloom.sources.tables import PRODUCT, Tables
 from costloom.streaming.arrivals import replay
 from costloom.streaming.batches import committed_batches, drain
 
-FIRST_PURCHASES = LayeredTable("first_purchases", PRODUCT)
-FILLED_OFFERS = LayeredTable("offers", ("offer_id",))
+FIRST_PURCHASES = LayeredTable("first_purchases", PRODUCT, by_tenant=True)
+FILLED_OFFERS = LayeredTable("offers", ("offer_id", "tenant_id"), by_tenant=True)
 ANSWERS = LayeredTable("answers")
 
 
 def _fill_batch(batch: DataFrame, run: Run) -> None:
+    batch = materialize(batch)
     firsts = first_purchases(batch.where("purchase_id IS NOT NULL")).drop("ever_costed")
     offers = batch.where("offer_id IS NOT NULL").select("offer_id", *PRODUCT)
     if run.previous:
-        known = FIRST_PURCHASES.as_of(run.previous).selectExpr(*PRODUCT, "purchase_id AS known_id")
-        earlier = firsts.join(known, list(PRODUCT), "left").where("known_id IS NULL OR purchase_id < known_id")
-        changed = FIRST_PURCHASES.add(earlier.drop("known_id"), run)
-        outdated = FILLED_OFFERS.as_of(run.previous).join(changed, list(PRODUCT), "left_semi")
+        wanted = Wanted.by(batch, PRODUCT)
+        known = materialize(FIRST_PURCHASES.as_of(run.previous, wanted))
+        compared = firsts.join(known.selectExpr(*PRODUCT, "purchase_id AS known_id"), list(PRODUCT), "left")
+        earlier = compared.where("known_id IS NULL OR purchase_id < known_id").drop("known_id")
+        changed = FIRST_PURCHASES.add(earlier, run)
+        outdated = FILLED_OFFERS.as_of(run.previous, Wanted(wanted.buckets, changed.select(*PRODUCT)))
         offers = offers.unionByName(outdated.select(offers.columns))
+        firsts = known.join(changed, list(PRODUCT), "left_anti").unionByName(changed)
     else:
-        FIRST_PURCHASES.add(firsts, run)
+        firsts = FIRST_PURCHASES.add(firsts, run)
     status = (
         F.when(F.col("purchase_id").isNull(), "waiting")
         .when(F.col("purchase_cost").isNull(), "first_costless")
         .otherwise("filled")
     )
-    filled = offers.join(FIRST_PURCHASES.as_of(run), list(PRODUCT), "left").select(
+    filled = offers.join(firsts, list(PRODUCT), "left").select(
         "offer_id", *PRODUCT, "purchase_id", F.col("purchase_cost").alias("cost"), status.alias("status")
     )
     FILLED_OFFERS.add(filled, run)
@@ -50,7 +54,8 @@ def _fill_batch(batch: DataFrame, run: Run) -> None:
 def keep_offers_filled(offers: DataFrame, purchases: DataFrame, log: RunLog) -> DataStreamWriter:
     """Keep FILLED_OFFERS current while both inputs arrive in any order.
 
-    A batch rewrites only its own offers and those whose product has got an earlier first purchase.
+    A batch meets only the state of its own products. It rewrites its own offers, and those whose product
+    has got an earlier first purchase.
     """
     costless = typed.type_offers(offers).where("cost IS NULL").select("offer_id", *PRODUCT)
     bought = typed.type_purchases(purchases).select("purchase_id", *PRODUCT, "cost")
@@ -119,12 +124,12 @@ def answer_uploads(uploads: DataFrame, purchases: DataFrame, log: RunLog) -> Dat
     """
 
     def answer(batch: DataFrame, run: Run) -> None:
-        exports = materialize(parse_exports(ANSWERS.unseen(batch, ["upload_id"], run)))
+        exports = materialize(parse_exports(ANSWERS.unseen(materialize(batch), ["upload_id"], run)))
         offers = uploaded_offers(exports, keep=["uploaded_at"])
         filled = materialize(fill_as_of_upload(offers, purchases))
         together(
             log.spark,
-            lambda: write_filled_uploads(exports.where(csv_files.is_sound()), filled, run.path("exports")),
+            lambda: write_filled_uploads(run, exports.where(csv_files.is_sound()), filled),
             lambda: ANSWERS.add(_answers(exports, filled), run),
         )
 

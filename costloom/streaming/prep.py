@@ -11,20 +11,20 @@ from costloom.functions.dates import utc_date
 from costloom.plans.prep.sheet import sheet_rows, write_sheets
 from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
+from costloom.session import MERGE_SESSIONS_EARLY, settings
 from costloom.sources import typed
 from costloom.sources.registry import PREP
 from costloom.sources.tables import Tables
-from costloom.sources.watermarks import waiting_purchases
 from costloom.streaming.arrivals import replay
-from costloom.streaming.batches import checkpoint_of, committed_batches, drain, fixed_watermark
+from costloom.streaming.batches import checkpoint_of, committed_batches, drain, waiting_as_at_start
 
 LATE_AFTER_DAYS = 7
 SESSION_GAP = "30 minutes"
 
 DAILY_TOTALS = LayeredTable("totals", ("tenant_id", "purchase_day"))
 
-# Merges each task's rows into sessions before the shuffle, so a busy tenant sends few rows through it.
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+# What Spark calls the aggregates of a sitting in its state.
+_SESSION_STATE = {"tenant_id": "tenant_id", "min": "started_at", "max": "ended_at", "count": "lines", "sum": "units"}
 
 
 def deliver_prep_rows(purchases: DataFrame, tables: Tables, log: RunLog) -> DataStreamWriter:
@@ -32,10 +32,10 @@ def deliver_prep_rows(purchases: DataFrame, tables: Tables, log: RunLog) -> Data
 
     The checkpoint, not a moving date, marks what was delivered, so back-dated rows go out too.
     """
-    waiting = waiting_purchases(tables.using(purchases=purchases), PREP, fixed_watermark(tables, PREP, log))
+    waiting = waiting_as_at_start(purchases, tables, PREP, log)
 
     def deliver(batch: DataFrame, run: Run) -> None:
-        write_sheets(run.write("rows", batch), run.path("sheets"))
+        write_sheets(run, run.write("rows", batch))
 
     return committed_batches(sheet_rows(waiting), log, deliver)
 
@@ -87,9 +87,9 @@ def stream_daily_inbound(spark: SparkSession, folder: str) -> DataFrame:
 def close_entry_sessions(purchases: DataFrame, log: RunLog, disorder: str = "1 second") -> DataStreamWriter:
     """Append each sitting to `sessions` once, when entries from after its gap have been seen.
 
-    Batches must arrive in the order of `entered_at`, give or take `disorder`.
+    Batches must arrive in the order of `entered_at`, give or take `disorder`. Start it with
+    MERGE_SESSIONS_EARLY set, as sessions from `build_session` have it.
     """
-    purchases.sparkSession.conf.set(_MERGE_SESSIONS_EARLY, True)
     entries = typed.type_purchases(purchases).withWatermark("entered_at", disorder)
     sessions = entries.groupBy("tenant_id", F.session_window("entered_at", SESSION_GAP)).agg(
         F.min("entered_at").alias("started_at"),
@@ -102,18 +102,16 @@ def close_entry_sessions(purchases: DataFrame, log: RunLog, disorder: str = "1 s
 
 def open_entry_sessions(log: RunLog) -> DataFrame:
     """The sittings that may still go on, read from the stream's state."""
-    return log.spark.read.format("statestore").load(checkpoint_of(log)).selectExpr(
-        "value.tenant_id",
-        "value.min AS started_at",
-        "value.max AS ended_at",
-        "value.count AS lines",
-        "coalesce(value.sum, 0) AS units",
-    )
+    state = log.spark.read.format("statestore").load(checkpoint_of(log)).select("value.*")
+    if state.drop("session_window").columns != list(_SESSION_STATE):
+        raise RuntimeError(f"this version of Spark keeps sittings in an unknown form: {state.columns}")
+    return state.select(*_SESSION_STATE).toDF(*_SESSION_STATE.values()).fillna(0, "units")
 
 
 def stream_entry_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Cut each tenant's entries into sittings at gaps of over 30 minutes; return closed and open ones."""
     log = Workspace.fresh(spark, "stream").log("entry_sessions")
-    for purchases in replay(Tables(spark, folder), "purchases", "entered_at"):
-        drain(close_entry_sessions(purchases, log))
+    with settings(spark, MERGE_SESSIONS_EARLY):
+        for purchases in replay(Tables(spark, folder), "purchases", "entered_at"):
+            drain(close_entry_sessions(purchases, log))
     return log.read_all("sessions").unionByName(open_entry_sessions(log))

@@ -11,11 +11,12 @@ from costloom.plans.sheets.ingest import parse_unseen, record_files
 from costloom.runtime.concurrency import together
 from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run, RunLog, Workspace
+from costloom.runtime.scratch import materialize
 from costloom.sources.tables import PURCHASE_CELLS, Tables
 from costloom.streaming.arrivals import replay
 from costloom.streaming.batches import committed_batches, drain
 
-NEW_ROWS = LayeredTable("new_rows")
+NEW_ROWS = LayeredTable("new_rows", by_tenant=True)
 
 _ROW = ["fingerprint", "tenant_id", "occurrence"]
 
@@ -24,7 +25,7 @@ def _append_new_rows(batch: DataFrame, run: Run) -> None:
     sheets = parse_unseen(batch, run)
     earliest = F.min_by(F.struct("file_id", "record_no", *PURCHASE_CELLS), "file_id")
     rows = identifiable_records(sheets).groupBy(_ROW).agg(earliest.alias("record")).select(*_ROW, "record.*")
-    new_rows = NEW_ROWS.unseen(rows, _ROW, run)
+    new_rows = NEW_ROWS.unseen(materialize(rows), _ROW, run)
     together(run.log.spark, lambda: NEW_ROWS.add(new_rows, run), lambda: record_files(sheets, run))
 
 

@@ -6,22 +6,34 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import reduce
-from itertools import groupby
+from decimal import Decimal
+from functools import cached_property, reduce
+from itertools import chain, groupby
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
-# Stands for a row's number until the row is placed. Escaped text cannot contain it.
-ROW_NUMBER = "&row;"
+MAX_ROWS = 1_048_576
+
+# The kinds of value that a cell can hold.
+TEXT, NUMBER, TRUTH = "s", "n", "b"
 
 TEXT_OPENING, TEXT_CLOSING = 't="inlineStr"><is><t xml:space="preserve">', "</t></is>"
 
+# Characters that XML forbids, and an underscore that a reader would take for the start of an escape.
+NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+ESCAPE_START, ESCAPED_UNDERSCORE = "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_"
+
+# What reading a damaged workbook, or another kind of file, can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_ESCAPE = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
 def column_letters(col_no: int) -> str:
@@ -33,12 +45,16 @@ def _column_number(address: str) -> int:
     return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, filter(str.isalpha, address), 0)
 
 
-def _zipped(parts: Mapping[str, str | bytes]) -> bytes:
-    """Entries carry no time stamp, so a retried task produces the same bytes."""
+def _zipped(parts: Mapping[str, Iterable[str | bytes]]) -> bytes:
+    """Only the compressed bytes are held. Entries carry no time stamp, so a retried task produces the same."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+        for name, pieces in parts.items():
+            entry = zipfile.ZipInfo(name)
+            entry.compress_type = zipfile.ZIP_DEFLATED
+            with archive.open(entry, "w") as part:
+                for piece in pieces:
+                    part.write(piece.encode() if isinstance(piece, str) else piece)
     return buffer.getvalue()
 
 
@@ -50,20 +66,25 @@ def _links(kind: str, targets: Iterable[str]) -> str:
     return f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
 
 
+def _escaped(text: str) -> str:
+    allowed = re.sub(NOT_IN_XML, "\N{REPLACEMENT CHARACTER}", text)
+    return escape(re.sub(ESCAPE_START, ESCAPED_UNDERSCORE, allowed), {"\r": "&#13;"})
+
+
 def _rows_by_tab(cells: Iterable[tuple[str, int, int, str]]) -> dict[str, str]:
     rows = defaultdict(list)
     for (tab, row_no), row in groupby(sorted(cells), lambda cell: cell[:2]):
         written = "".join(
-            f'<c r="{column_letters(col_no)}{row_no}" {TEXT_OPENING}{escape(text)}{TEXT_CLOSING}</c>'
+            f'<c r="{column_letters(col_no)}{row_no}" {TEXT_OPENING}{_escaped(text)}{TEXT_CLOSING}</c>'
             for _, _, col_no, text in row
         )
         rows[tab].append(f'<row r="{row_no}">{written}</row>')
     return {tab: "".join(lines) for tab, lines in rows.items()}
 
 
-def new_workbook(cells: Iterable[tuple[str, int, int, str]]) -> bytes:
+def new_workbook(cells: Iterable[tuple[str, int, int, str]] = (), first_tab: str | None = None) -> bytes:
     """A workbook from the tab name, row, column and text of each cell."""
-    tabs = _rows_by_tab(cells)
+    tabs = ({first_tab: ""} if first_tab else {}) | _rows_by_tab(cells)
     sheets = {
         f"xl/worksheets/sheet{number}.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
         for number, rows in enumerate(tabs.values(), 1)
@@ -71,64 +92,116 @@ def new_workbook(cells: Iterable[tuple[str, int, int, str]]) -> bytes:
     kinds = {"xl/workbook.xml": "sheet.main", **dict.fromkeys(sheets, "worksheet")}
     types = "".join(f'<Override PartName="/{part}" ContentType="{_CONTENT}.{kinds[part]}+xml"/>' for part in kinds)
     names = "".join(
-        f'<sheet name={quoteattr(tab)} sheetId="{number}" r:id="rId{number}"/>' for number, tab in enumerate(tabs, 1)
+        f'<sheet name={quoteattr(re.sub(NOT_IN_XML, "_", tab))} sheetId="{number}" r:id="rId{number}"/>'
+        for number, tab in enumerate(tabs, 1)
     )
-    return _zipped(
-        {
-            "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types"><Default Extension="rels" '
-            f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{types}</Types>',
-            "_rels/.rels": _links("officeDocument", ["xl/workbook.xml"]),
-            "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>',
-            "xl/_rels/workbook.xml.rels": _links("worksheet", sheets),
-            **sheets,
+    parts = {
+        "[Content_Types].xml": f'<Types xmlns="{_SCHEMAS}/package/2006/content-types"><Default Extension="rels" '
+        f'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>{types}</Types>',
+        "_rels/.rels": _links("officeDocument", ["xl/workbook.xml"]),
+        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": _links("worksheet", sheets),
+        **sheets,
+    }
+    return _zipped({name: [text] for name, text in parts.items()})
+
+
+class Workbook:
+    """An opened workbook. A part is read only when it is needed, and a tab row by row."""
+
+    def __init__(self, content: bytes) -> None:
+        self.archive = zipfile.ZipFile(io.BytesIO(content))
+        self._main = self._related("").get("officeDocument", "xl/workbook.xml")
+        self._parts = self._related(self._main)
+
+    def _related(self, part: str) -> dict[str, str]:
+        """The parts that a part links to, by the id of the link and by its kind."""
+        folder, name = posixpath.split(part)
+        links = posixpath.join(folder, "_rels", f"{name}.rels")
+        if links not in self.archive.namelist():
+            return {}
+        return {
+            key: posixpath.normpath(posixpath.join(f"/{folder}", link.get("Target", "")))[1:]
+            for link in self._elements(links, "Relationship")
+            for key in (link.get("Id"), posixpath.basename(link.get("Type", "")))
         }
-    )
-
-
-def _unzipped(workbook: bytes) -> dict[str, bytes]:
-    with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
-        return {name: archive.read(name) for name in archive.namelist()}
 
-
-def _tab_parts(parts: Mapping[str, bytes]) -> dict[str, str]:
-    """The name of the part that holds each tab, in the order of the tabs."""
-    links = ElementTree.fromstring(parts["xl/_rels/workbook.xml.rels"])
-    targets = {link.get("Id"): posixpath.join("/xl", link.get("Target"))[1:] for link in links}
-    sheets = ElementTree.fromstring(parts["xl/workbook.xml"]).iterfind(".//{*}sheet")
-    return {sheet.get("name"): targets[sheet.get(f"{{{_LINKS}}}id")] for sheet in sheets}
-
-
-def has_macros(workbook: bytes) -> bool:
-    return "xl/vbaProject.bin" in _unzipped(workbook)
-
-
-def append_rows(workbook: bytes, tab: str, rows: Iterable[str]) -> bytes:
-    """Add rows below the last row of one tab. Every other part, macros included, stays as it is."""
-    parts = _unzipped(workbook)
-    part = _tab_parts(parts)[tab]
-    sheet = re.sub(r"<sheetData\s*/>", "<sheetData></sheetData>", parts[part].decode())
-    head, tail = re.sub(r"<dimension\b[^>]*/>", "", sheet).split("</sheetData>")
-    last_row = max(map(int, re.findall(r'<row\b[^>]*?\br="(\d+)"', head)), default=0)
-    added = "".join(row.replace(ROW_NUMBER, str(number)) for number, row in enumerate(rows, last_row + 1))
-    return _zipped({**parts, part: f"{head}{added}</sheetData>{tail}"})
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        with self.archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                element.tag = element.tag.rpartition("}")[2]
+                if element.tag == name:
+                    yield element
+                    element.clear()
+
+    @cached_property
+    def tabs(self) -> list[tuple[str, str]]:
+        """The name of each tab and of the part that holds it, in the workbook's order."""
+        return [
+            (sheet.get("name"), self._parts.get(link, ""))
+            for sheet in self._elements(self._main, "sheet")
+            for attribute, link in sheet.items()
+            if attribute.endswith("}id")
+        ]
+
+    @cached_property
+    def _shared_texts(self) -> list[str]:
+        return list(map(_text, self._elements(self._parts.get("sharedStrings", "xl/sharedStrings.xml"), "si")))
+
+    def rows(self, part: str) -> Iterator[tuple[int, dict[int, tuple[str, str]]]]:
+        """The number of each row with content, and the text and kind of its non-empty cells by column."""
+        row_no = 0
+        for row in self._elements(part, "row"):
+            row_no, col_no, cells = int(row.get("r", row_no + 1)), 0, {}
+            for cell in row.iter("c"):
+                col_no = _column_number(cell.get("r", "")) or col_no + 1
+                if (value := self._value(cell))[0]:
+                    cells[col_no] = value
+            if cells:
+                yield row_no, cells
+
+    def _value(self, cell: ElementTree.Element) -> tuple[str, str]:
+        """A formula counts as its stored result, and a number as its shortest plain decimal."""
+        stored = cell.findtext("v", "")
+        match cell.get("t", "n"):
+            case "inlineStr":
+                return "".join(map(_text, cell.iter("is"))), TEXT
+            case "s" if stored:
+                return self._shared_texts[int(stored)], TEXT
+            case "n" if stored:
+                return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f"), NUMBER
+            case "b" if stored:
+                return str(stored.strip() in ("1", "true")), TRUTH
+            case "e" if stored:
+                return "#N/A", TEXT
+        return stored, TEXT
 
 
 def _text(element: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in element.iterfind(path))
+    """A string with all its runs, but not the phonetic hints."""
+    text = "".join(run.text or "" if run.tag == "t" else run.findtext("t", "") for run in element if run.tag != "rPh")
+    return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
 
 
-def read_cells(workbook: bytes) -> Iterator[tuple[int, str, int, int, str]]:
+def read_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
     """Tab number, tab name, row, column and text of every non-empty cell."""
-    parts = _unzipped(workbook)
-    shared = [_text(item) for item in ElementTree.fromstring(parts.get("xl/sharedStrings.xml", "<sst/>"))]
-    for tab_no, (tab, part) in enumerate(_tab_parts(parts).items(), 1):
-        row_no = 0
-        for row in ElementTree.fromstring(parts[part]).iterfind("{*}sheetData/{*}row"):
-            row_no, col_no = int(row.get("r", row_no + 1)), 0
-            for cell in row.iterfind("{*}c"):
-                col_no = _column_number(cell.get("r", "")) or col_no + 1
-                text = "".join(map(_text, cell.iterfind("{*}is"))) or cell.findtext("{*}v")
-                if text and cell.get("t") == "s":
-                    text = shared[int(text)]
-                if text:
-                    yield tab_no, tab, row_no, col_no, text
+    workbook = Workbook(content)
+    for tab_no, (tab, part) in enumerate(workbook.tabs, 1):
+        for row_no, cells in workbook.rows(part):
+            yield from ((tab_no, tab, row_no, col_no, text) for col_no, (text, _) in cells.items())
+
+
+class Form:
+    """A workbook that takes rows below the `last_row` of one tab. Every other part, macros too, stays as it is."""
+
+    def __init__(self, content: bytes, tab: str) -> None:
+        workbook = Workbook(content)
+        self._parts = {name: [workbook.archive.read(name)] for name in workbook.archive.namelist()}
+        self._part = dict(workbook.tabs)[tab]
+        sheet = re.sub(r"<sheetData\s*/>", "<sheetData></sheetData>", self._parts[self._part][0].decode())
+        self._head, self._tail = re.split("(?=</sheetData>)", re.sub(r"<dimension\b[^>]*/>", "", sheet))
+        self.last_row = max(map(int, re.findall(r'<row\b[^>]*?\br="(\d+)"', self._head)), default=0)
+        self.extension = "xlsm" if "xl/vbaProject.bin" in self._parts else "xlsx"
+
+    def filled(self, rows: Iterable[str]) -> bytes:
+        return _zipped(self._parts | {self._part: chain([self._head], rows, [self._tail])})

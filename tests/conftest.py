@@ -4,10 +4,10 @@ import pytest
 
 from costloom.operators.skew import GROUP_LIMIT_SETTING
 from costloom.runtime.runs import Workspace
-from costloom.session import build_session
+from costloom.session import build_session, settings
 from costloom.sources.tables import Tables
 from tests.messy import messy_rows
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +44,7 @@ def messy_folder(tmp_path_factory):
 
 @pytest.fixture
 def make_tables(spark, tmp_path_factory):
-    """Input tables from lists of partial rows. Tables that are not named are empty."""
+    """Input tables from lists of partial rows. Tables that are not named are empty, but for a usable template."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("input"), **rows))
 
 

@@ -3,7 +3,6 @@
 import csv
 import datetime as dt
 import json
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from costloom import xlsx
 from costloom.sources.tables import PURCHASE_CELLS
+from costloom.sources.template import LISTING_HEADERS
+from costloom.sources.workbook_files import first_tab
 
 NOON = dt.datetime(2025, 1, 10, 12, tzinfo=dt.UTC)
 
@@ -33,12 +35,14 @@ ARROW_SCHEMAS = {
     "repricer_offers": _schema("offer_id tenant_id", "sku asin title cost min_price price"),
     "sheet_files": _schema("file_id tenant_id", "body", fetched_at=_MOMENT),
     "uploads": _schema("upload_id tenant_id", "kind body", uploaded_at=_MOMENT),
+    "catalogue_workbooks": _schema("workbook_id tenant_id", "file_name", uploaded_at=_MOMENT, content=pa.binary()),
     "template_cells": _schema("template_id", "tab_name cell_text", row_no=pa.int32(), col_no=pa.int32()),
     "job_watermarks": _schema("mark_id", "job_name body", committed_at=_MOMENT),
 }
 
 
 def write_tables(folder, **rows):
+    rows.setdefault("template_cells", USABLE_TEMPLATE)
     for name, schema in ARROW_SCHEMAS.items():
         pq.write_table(pa.Table.from_pylist(rows.get(name, []), schema), f"{folder}/{name}.parquet")
     return str(folder)
@@ -71,6 +75,14 @@ def upload(upload_id, kind, body, tenant_id=1, uploaded_at=NOON):
     return {"upload_id": upload_id, "tenant_id": tenant_id, "uploaded_at": uploaded_at, "kind": kind, "body": body}
 
 
+def workbook(workbook_id, content, tenant_id=1, uploaded_at=NOON):
+    """`content` is the file itself, or its rows of text cells."""
+    if isinstance(content, list):
+        cells = (("Tab", row_no, *cell) for row_no, row in enumerate(content, 1) for cell in enumerate(row, 1))
+        content = xlsx.new_workbook(cells)
+    return {"workbook_id": workbook_id, "tenant_id": tenant_id, "uploaded_at": uploaded_at, "content": content}
+
+
 def mark(mark_id, job_name, date, committed_at=NOON):
     body = json.dumps({"last_processed_date": date})
     return {"mark_id": mark_id, "job_name": job_name, "committed_at": committed_at, "body": body}
@@ -81,19 +93,8 @@ def template(template_id, headers, tab_name="Template", row_no=4):
     return [{**place, "col_no": col_no, "cell_text": text} for col_no, text in headers.items()]
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+# An edition with the nine named columns from the second on, and wide enough for the numbered ones.
+USABLE_TEMPLATE = template(1, {**dict(enumerate(LISTING_HEADERS.values(), 2)), 60: "Last"})
 
 
 def _comparable(value):
@@ -115,8 +116,8 @@ def rows_of(frame, *columns):
 def run_sql(folder, statement):
     """The column names and sorted rows of a DuckDB statement over the tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in ARROW_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], _ordered(result.fetchall())
 
@@ -135,7 +136,13 @@ def local(path):
 
 def parts(folder):
     """The text of each file in a folder, in the order of their names."""
-    return [part.read_bytes().decode() for part in sorted(local(folder).glob("part-*"))]
+    return [part.read_bytes().decode() for part in sorted(local(folder).glob("*"))]
+
+
+def workbook_rows(location):
+    """The rows of a written workbook's first tab, as lists of texts."""
+    *records, headers = (cells for _, cells, _ in first_tab(local(location).read_bytes()))
+    return [headers, *records]
 
 
 def csv_parts(folder):

@@ -9,7 +9,7 @@ from costloom import xlsx
 from costloom.cli import main
 from costloom.queries import all_queries
 from costloom.sources.template import LISTING_HEADERS
-from tests.support import csv_parts, local, offer, parts, purchase, rows_of, tenant
+from tests.support import csv_parts, local, offer, purchase, rows_of, tenant, workbook, workbook_rows
 
 
 @pytest.fixture
@@ -34,13 +34,13 @@ def test_a_nightly_run_ends_with_messages_reports_and_workbooks(spark, make_tabl
     headers = {**dict(enumerate(LISTING_HEADERS.values(), 1)), 58: "Last"}
     blank = put(tmp_path / "blank.xlsx", xlsx.new_workbook(("Template", 4, *header) for header in headers.items()))
     tables = make_tables(tenants=[tenant()], purchases=[purchase(1)], repricer_offers=[offer(1)])
-    *jobs, delivery = command(tables, "run", "nightly", "--clock", "2025-07-02T02:00", "--template", blank)
+    *jobs, sheets, reports = command(tables, "run", "nightly", "--clock", "2025-07-02T02:00", "--template", blank)
     assert {job.get("last_processed_date") for job in jobs} == {"2025-07-01", "2025-01-10", None}
-    folder = delivery["folder"]
-    messages = rows_of(spark.read.parquet(f"{folder}/outbox"), "message", "row_count", "sections")
-    assert messages == [("cost_report", 1, "NEW"), ("prep_sheet", 1, "")]
-    assert "<td>item A</td>" in parts(f"{folder}/html/tenant_id=1")[0]
-    listings = local(f"{folder}/workbooks/tenant_id=1/listings-0001.xlsx").read_bytes()
+    sheet, report = (spark.read.parquet(f"{run['folder']}/outbox").first() for run in (sheets, reports))
+    assert (sheet.message, report.message) == ("prep_sheet", "cost_report")
+    assert [file.data_rows for file in sheet.attachments + report.attachments] == [1, 1, 1]
+    assert "<td>item A</td>" in local(report.body_location).read_text()
+    listings = local(report.attachments[0].location).read_bytes()
     assert (1, "Template", 5, 9, "11.50") in xlsx.read_cells(listings)
 
 
@@ -51,13 +51,29 @@ def test_reconciling_a_folder_of_sheets_against_uploaded_workbooks(spark, make_t
     cells += [("Tab", 2, 1, "007"), ("Tab", 2, 3, "é,1")]
     put(tmp_path / "uploads/catalogue/1/1.xlsx", xlsx.new_workbook(cells))
     put(tmp_path / "uploads/catalogue/2/2.xlsx", b"damaged on purpose")
-    users = put(tmp_path / "users.json", b'{"users": [{"sheet": "a"}, {"sheet": "b"}]}')
+    users = put(tmp_path / "users.json", b'{"users": [{"tenant_id": 1, "sheet": "a"}, {"tenant_id": 2, "sheet": "b"}]}')
     sources = ["--sheets", tmp_path / "sheets", "--uploads", tmp_path / "uploads", "--users", users]
     [run] = command(make_tables(), "run", "reconcile-from-files", *sources)
     [[_, row]] = csv_parts(f"{run['folder']}/catalogues/tenant_id=1")
     assert row[:3] == ["007", "2.0", "é,1"]
     reasons = rows_of(spark.read.parquet(f"{run['folder']}/tenants"), "tenant_id", "reason")
-    assert reasons == [(1, None), (2, "catalogue_broken")]
+    assert reasons == [(1, None), (2, "broken_upload")]
+
+
+def test_from_a_sheet_and_a_workbook_to_a_message_with_listings_and_catalogue(spark, make_tables, command, tmp_path):
+    put(tmp_path / "sheets/1/1.csv", b"Date,Name,ASIN,COGS,Sale Price\n1/5/2025,Mug,A,$2,9\n1/5/2025,Lamp,N,3,20")
+    put(tmp_path / "books/1/1.xlsx", workbook(1, [["Shelf", "ASIN", "SKU", "Cost"], ["top", "A", "S1"]])["content"])
+    sources = ["--sheets", tmp_path / "sheets", "--workbooks", tmp_path / "books"]
+    _, mail = command(make_tables(tenants=[tenant()]), "run", "files-to-listings", "--mail", *sources)
+    message = spark.read.parquet(f"{mail['folder']}/outbox").first()
+    listings, catalogue = (workbook_rows(file.location) for file in message.attachments)
+    sku = listings[4][5]
+    assert catalogue == [
+        ["Shelf", "ASIN", "SKU", "Cost", "Title", "Labels", "VAT_CATEGORY", "Hide"],
+        ["top", "A", "S1", "2"],
+        ["", "N", sku, "3", "Lamp", "#FBA", "A_GEN_STANDARD", "NO"],
+    ]
+    assert listings[4][9] == "23.00" and f"<td>{sku}</td>" in local(message.body_location).read_text()
 
 
 def test_a_stream_stops_when_its_inbox_is_done(make_tables, command, tmp_path):

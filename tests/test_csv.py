@@ -6,10 +6,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from costloom.operators.skew import GROUP_LIMIT_SETTING
 from costloom.runtime import files
-from costloom.sinks.text_files import write_own_layout, write_tenant_csv, write_tenant_text
+from costloom.runtime.runs import Workspace
+from costloom.session import settings
+from costloom.sinks.direct import Target
+from costloom.sinks.text_files import write_own_layout, write_tenant_csv
 from costloom.sources import csv_files
-from tests.support import csv_parts, parts, rows_of
+from tests.support import parts, rows_of
 
 
 def read_by_character(body):
@@ -67,12 +71,9 @@ def test_a_large_file_is_cut_into_chunks_between_its_records(spark):
     assert parse(spark, [body]) == [read_by_character(body)]
 
 
-@pytest.fixture(params=["mounted disk", "cluster storage"])
-def target(request, tmp_path, monkeypatch):
-    """An output folder, once for each of the two ways in which files get written."""
-    if request.param == "cluster storage":
-        monkeypatch.setattr(files, "is_mounted", lambda spark, path: False)
-    return str(tmp_path / "files")
+@pytest.fixture
+def run(workspace):
+    return workspace.log("files").begin()
 
 
 @pytest.mark.parametrize(
@@ -82,31 +83,44 @@ def target(request, tmp_path, monkeypatch):
         (False, '"a,b","a,b",\n x\\ ,,1.5\n"say ""é""\n",,\n'),
     ],
 )
-def test_exact_bytes_of_a_csv_file(spark, target, quote_all, expected):
+def test_exact_bytes_of_a_csv_file(spark, run, quote_all, expected):
     rows = spark.createDataFrame(
         [(1, 2, 'say "é"\n', None, None), (1, 1, " x\\ ", "", 1.5)],
         "tenant_id long, id long, a string, b string, c double",
     )
-    write_tenant_csv(rows, target, ["id"], [("a,b", F.col("a")), ("a,b", F.col("b")), ("", F.col("c"))], quote_all)
-    assert parts(f"{target}/tenant_id=1") == [expected]
+    write_tenant_csv(run, "csv", rows, ["id"], [("a,b", F.col("a")), ("a,b", F.col("b")), ("", F.col("c"))], quote_all)
+    assert parts(run.path("csv/tenant_id=1")) == [expected]
 
 
-@pytest.mark.usefixtures("tiny_groups")
-def test_only_a_large_tenant_is_spread_over_files_and_those_are_in_order(spark, target):
-    rows = spark.range(203).selectExpr("if(id < 200, 1, 2) AS tenant_id", "-id AS id", "string(id) AS text")
-    write_tenant_csv(rows, f"{target}/csv", ["id"], [("Text", F.col("text"))])
-    large = csv_parts(f"{target}/csv/tenant_id=1")
-    assert len(large) > 1
-    assert {part[0][0] for part in large} == {"Text"}
-    assert [int(row[0]) for part in large for row in part[1:]] == list(range(199, -1, -1))
-    assert csv_parts(f"{target}/csv/tenant_id=2") == [[["Text"], ["202"], ["201"], ["200"]]]
+@pytest.mark.parametrize(("limit", "partitions"), [(2, 3), (20_000, 8), (20_000, 17), (100_000, 8)])
+def test_a_tenant_of_any_size_gets_one_file_with_the_same_bytes(spark, run, limit, partitions):
+    rows = spark.range(60_003).selectExpr("if(id < 60000, 1L, 2L) AS tenant_id", "-id AS id", "string(id) AS text")
+    tenants = spark.range(1, 4).toDF("tenant_id")
+    with settings(spark, {GROUP_LIMIT_SETTING: str(limit), "spark.sql.shuffle.partitions": str(partitions)}):
+        index = write_tenant_csv(run, "csv", rows, ["id"], [("Text", F.col("text"))], tenants=tenants)
+    numbers = range(59_999, -1, -1), range(60_002, 59_999, -1), ()
+    texts = ["Text\n" + "".join(f"{number}\n" for number in own) for own in numbers]
+    assert [parts(run.path(f"csv/tenant_id={number}")) for number in (1, 2, 3)] == [[text] for text in texts]
+    assert rows_of(index) == [(n, run.path(f"csv/tenant_id={n}/csv.csv"), len(text)) for n, text in enumerate(texts, 1)]
 
-    write_tenant_text(rows, f"{target}/text", "id", "text", "txt")
-    assert "".join(parts(f"{target}/text/tenant_id=1")) == "".join(f"{n}\n" for n in range(199, -1, -1))
 
+def test_files_are_written_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./out", tmp_path.as_uri())
+    run = Workspace(spark, "viewfs://tests/out/files", "viewfs://tests/out/state").log("job").begin()
+    write_tenant_csv(run, "csv", spark.range(1).toDF("tenant_id"), [], [("Id", F.col("tenant_id"))])
+    assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["Id\n0\n"]
 
-def test_files_with_their_own_layout_survive_a_round_trip(spark, target):
+
+def test_storage_that_tasks_cannot_write_to_fails(spark, tmp_path, monkeypatch):
+    with pytest.raises(OSError, match="not shared"):
+        Target("elsewhere", (tmp_path / "absent").as_uri()).store("file", [b""])
+    monkeypatch.setattr(files, "resolved", lambda spark, path: "wasbs://box/folder")
+    with pytest.raises(OSError, match="cannot write files"):
+        Target.create(spark, str(tmp_path))
+
+
+def test_files_with_their_own_layout_survive_a_round_trip(spark, run):
     bodies = ['a,"b\nc",a\n"1,""2""", x ,\n3,4,5\n', "only,headers\n"]
     parsed = csv_files.parse(spark.createDataFrame(enumerate(bodies), "upload_id long, body string"))
-    write_own_layout(parsed, csv_files.records(parsed, ["upload_id"], {}), target, "upload_id")
-    assert [parts(f"{target}/upload_id={number}") for number in range(2)] == [[body] for body in bodies]
+    write_own_layout(run, "csv", parsed, csv_files.records(parsed, ["upload_id"], {}), "upload_id")
+    assert [parts(run.path(f"csv/upload_id={number}")) for number in range(2)] == [[body] for body in bodies]

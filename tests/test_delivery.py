@@ -1,30 +1,46 @@
-"""Documents and workbooks are read back and compared with the tables they show."""
+"""Documents, workbooks and messages are read back and compared with the tables they show."""
 
 import datetime as dt
-import io
-import zipfile
 from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
 from costloom import xlsx
-from costloom.plans.delivery.html_report import cost_report_html, write_html_reports
+from costloom.plans.catalogue.upload import stage_uploaded_catalogues
+from costloom.plans.control.from_files import run_from_files
+from costloom.plans.control.nightly import JOBS, run_nightly
+from costloom.plans.delivery.html_report import cost_report_html
+from costloom.plans.delivery.job import DELIVER, mail_dispatch_job
+from costloom.plans.delivery.mail import queued_messages
 from costloom.plans.delivery.outbox import queue_messages
-from costloom.plans.delivery.workbooks import workbook_export, write_workbooks
+from costloom.plans.delivery.workbooks import workbook_export, write_catalogue_workbooks, write_listing_workbooks
 from costloom.plans.listing.rows import listing_rows
 from costloom.plans.listing.sql import LISTING_CELLS
-from costloom.plans.options import CLOCK
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.reconcile.pending import pending_reconciliation
-from costloom.plans.reconcile.reports import report_lines
 from costloom.sources.sql import present, statement
 from costloom.sources.tables import Tables
-from tests.support import entry, local, parts, purchase, rows_of, run_sql, tenant
-
-
-def tables_in(document):
+from tests.support import (
+    USABLE_TEMPLATE,
+    csv_parts,
+    entry,
+    local,
+    offer,
+    purchase,
+    rows_of,
+    run_sql,
+    sheet_file,
+    template,
+    tenant,
+    upload,
+    workbook_rows,
+)
+
+
+def tables_in(location):
     """The rows of each table in a report, by heading."""
-    body = ElementTree.fromstring(document).find("body")
+    body = ElementTree.parse(local(location)).find("body")
     return {
         heading.text: [[cell.text or "" for cell in row] for row in table[1:]]
         for heading, table in zip(body.findall("h2"), body.findall("table"), strict=True)
@@ -39,20 +55,20 @@ def test_each_tenant_with_a_sheet_gets_one_document_with_all_its_events(spark, m
     for _, tenant_id, kind, *cells in run_sql(messy_folder, statement(f"{query} WHERE kind <> 'NOOP'"))[1]:
         expected[tenant_id].setdefault(headings[kind], []).append(cells)
     found = {
-        tenant_id: {heading: [row[:3] for row in rows] for heading, rows in tables_in(document).items()}
-        for tenant_id, _, document in rows_of(cost_report_html(spark, messy_folder))
+        tenant_id: {heading: [row[:3] for row in rows] for heading, rows in tables_in(location).items()}
+        for tenant_id, location in rows_of(cost_report_html(spark, messy_folder), "tenant_id", "location")
     }
     assert found == expected
 
 
 @pytest.mark.usefixtures("tiny_groups")
-def test_a_long_report_is_the_concatenation_of_its_parts(make_tables, workspace):
+def test_a_report_that_many_tasks_render_is_one_document(spark, make_tables):
     rows = [purchase(1, cogs="6.25", item_name="<script>"), purchase(2, cogs=None)]
     rows += [purchase(number, f"N{number}") for number in range(3, 40)]
     tables = make_tables(tenants=[tenant()], purchases=rows, cost_catalogue=[entry(1, cost=5.0)])
-    run, events = workspace.log("report").begin(), report_lines(pending_reconciliation(tables).with_skus())
-    assert write_html_reports(run, events, tables.read("tenants"), lines_per_part=2).count() > 20
-    sections = tables_in("".join(parts(run.path("html/tenant_id=1"))))
+    [report] = cost_report_html(spark, tables.folder).collect()
+    assert (report.completed_updates, report.suggested_updates, report.new_products) == (0, 2, 37)
+    sections = tables_in(report.location)
     assert list(sections) == ["Suggested updates", "New products"]
     assert sections["Suggested updates"] == [
         ["A", "SKU-1", "<script>", "$5.00", "$6.25", "+1.25"],
@@ -63,54 +79,73 @@ def test_a_long_report_is_the_concatenation_of_its_parts(make_tables, workspace)
 
 def test_workbooks_hold_the_listing_cells_and_the_catalogue(spark, messy_folder, workspace):
     tables, run = Tables(spark, messy_folder), workspace.log("workbooks").begin()
-    merged = pending_reconciliation(tables).with_skus()
-    catalogue = merged.catalogue_after().withColumn("my.shelf", F.lit(3))
-    write_workbooks(run, tables, catalogue, listing_rows(merged.new_products()), rows_per_volume=40)
-    folder = local(run.path("workbooks/tenant_id=1"))
-
-    cells = {cell[1:4]: cell[4] for cell in xlsx.read_cells((folder / "listings-0001.xlsx").read_bytes())}
+    merged, first = pending_reconciliation(tables).with_skus(), tables.read("tenants").where("tenant_id = 1")
+    listings = write_listing_workbooks(run, first, listing_rows(merged.new_products()), tables, JobOptions()).first()
+    cells = {cell[1:4]: cell[4] for cell in xlsx.read_cells(local(listings.location).read_bytes())}
     placed = [row for row in run_sql(messy_folder, LISTING_CELLS)[1] if row[0] == 1 and row[4]]
     assert {("Template", row_no, col_no): text for _, row_no, col_no, _, text in placed}.items() < cells.items()
     assert cells["Help", 9, 70] == "Read me"
 
-    volumes = [list(xlsx.read_cells(path.read_bytes())) for path in sorted(folder.glob("catalogue-*"))]
-    costs = [float(text) for volume in volumes for _, _, row_no, col_no, text in volume if col_no == 5 and row_no > 1]
-    stored = rows_of(catalogue.where("tenant_id = 1 AND cost IS NOT NULL"), "added_in", "entry_id", "cost")
-    assert len(volumes) > 1
-    assert {(1, "Catalogue", 1, 9, "my.shelf"), (1, "Catalogue", 2, 9, "3")} < set(volumes[0])
-    assert costs == [cost for _, _, cost in stored]
-
-
-def test_a_tenant_without_rows_still_gets_both_workbooks(spark, make_tables):
-    files = workbook_export(spark, make_tables(tenants=[tenant(1), tenant(2, sheet=None)]).folder)
-    expected = [(f"tenant_id=1/{kind}-0001.xlsx", 0) for kind in ("catalogue", "listings")]
-    assert rows_of(files, "path", "row_count") == expected
-
-
-def unzipped(workbook):
-    with zipfile.ZipFile(io.BytesIO(workbook)) as archive:
-        return {name: archive.read(name) for name in archive.namelist()}
-
-
-def test_appending_rows_keeps_macros_shared_text_and_other_tabs():
-    # Laid out as spreadsheet programs do it. The macro bytes are made up for the test.
-    edited = "xl/worksheets/sheet2.xml"
-    original = unzipped(xlsx.new_workbook([("Help", 1, 1, "a < b"), ("Template", 1, 1, "")])) | {
-        "xl/vbaProject.bin": b"\x00not a real macro\xff",
-        "xl/sharedStrings.xml": b"<sst><si><r><t>Seller </t></r><r><t>SKU</t></r></si></sst>",
-        edited: b'<worksheet><dimension ref="A1:AB5"/><sheetData><row r="4"><c r="AB4" t="s"><v>0</v></c></row>'
-        b'<row spans="1:2" r="5"/></sheetData><dataValidations/></worksheet>',
-    }
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as archive:
-        for name, content in original.items():
-            archive.writestr(name, content)
-    row = f'<row r="{xlsx.ROW_NUMBER}"><c r="B{xlsx.ROW_NUMBER}"><v>7</v></c></row>'
-    filled = xlsx.append_rows(buffer.getvalue(), "Template", [row])
-    assert xlsx.has_macros(filled)
-    assert {**unzipped(filled), edited: None} == {**original, edited: None}
-    cells = [(1, "Help", 1, 1, "a < b"), (2, "Template", 4, 28, "Seller SKU"), (2, "Template", 6, 2, "7")]
-    assert list(xlsx.read_cells(filled)) == cells
+    catalogue = merged.catalogue_after().withColumn("my.shelf", F.lit(3))
+    index = write_catalogue_workbooks(run, first, catalogue, max_rows=40)
+    volumes = [workbook_rows(location) for _, location in rows_of(index, "volume", "location")]
+    stored = rows_of(catalogue.where("tenant_id = 1"), "added_in", "entry_id", "cost")
+    assert len(volumes) > 1 and len(volumes[0]) == 40
+    assert {(volume[0][8], volume[1][8]) for volume in volumes} == {("my.shelf", "3")}
+    assert [float(row[4]) if row[4] else None for rows in volumes for row in rows[1:]] == [row[2] for row in stored]
+
+
+def test_a_tenant_without_rows_gets_both_workbooks_even_from_a_template_that_xml_forbids(spark, make_tables):
+    cells = USABLE_TEMPLATE + template(1, {1: "a\x0bb\r_x0041_"}, row_no=1)
+    tables = make_tables(tenants=[tenant(1), tenant(2, sheet=None)], template_cells=cells)
+    catalogue, listings = rows_of(workbook_export(spark, tables.folder), "workbook", "row_count", "location")
+    assert (catalogue[:2], listings[:2]) == (("catalogue", 0), ("listings", 0))
+    assert workbook_rows(listings[2])[0] == ["a\N{REPLACEMENT CHARACTER}b\r_x0041_"]
+
+
+def test_a_large_tenant_gets_one_whole_file_of_each_kind_and_its_messages_once(make_tables, workspace):
+    codes = [f"P{number}" for number in range(25_000)]
+    tables = make_tables(
+        tenants=[tenant()],
+        purchases=[purchase(*row) for row in enumerate(codes)],
+        repricer_offers=[offer(*row) for row in enumerate(codes)],
+        uploads=[upload(1, "catalogue", "ASIN,Shelf,SKU,Cost\nOLD,top,S,1")],
+    )
+    stage_uploaded_catalogues(tables, workspace).commit()
+    runs, _ = (run_nightly(tables, workspace, JobOptions(CLOCK), [*JOBS, DELIVER]) for _ in range(2))
+    sheet, report = queued_messages(workspace).orderBy("job_name").collect()
+
+    [prep_rows] = csv_parts(sheet.attachments[0].location.rpartition("/")[0])
+    [exported] = csv_parts(runs["fill"].path("exports/tenant_id=1"))
+    [listed] = csv_parts(runs["reconcile"].path("listing_files/tenant_id=1"))
+    listings, catalogue = (workbook_rows(file.location) for file in report.attachments)
+    reported = tables_in(report.body_location)["New products"]
+    records = prep_rows[1:], exported[1:], listed[1:], listings[4:], catalogue[2:], reported
+    assert all([row[place] for row in rows] == codes for rows, place in zip(records, (7, 2, 1, 1, 0, 0)))
+    assert [row[:4] for row in catalogue[:2]] == [["ASIN", "Shelf", "SKU", "Cost"], ["OLD", "top", "S", "1"]]
+    attached = sheet.attachments + report.attachments
+    assert all(local(file.location).stat().st_size == file.size_bytes for file in attached)
+
+
+def test_no_cost_report_is_queued_without_a_usable_template(spark, make_tables):
+    attached = mail_dispatch_job(spark, make_tables(tenants=[tenant()], template_cells=[]).folder)
+    assert rows_of(attached) == [(1, "prep", 0, "no_new_purchases", "shop1@mail.example", *[None] * 5)]
+
+
+def test_the_operator_gets_one_message_per_job_with_failures_once(make_tables, workspace):
+    sheets = [sheet_file(1, "Date,Name,ASIN,COGS,Sale Price\n1/5/2025,Mug,A,2,9"), sheet_file(2, 'Date\n"cut', 2)]
+    tables = make_tables(tenants=[tenant(1), tenant(2), tenant(3, email="")], sheet_files=sheets)
+    # The address is made up for the test.
+    runs, _ = (run_from_files(tables, workspace, JobOptions(CLOCK, operator="ops@mail.example")) for _ in range(2))
+    prep, reconcile = queued_messages(workspace).orderBy("job_name").collect()
+    assert (prep.recipient, prep.errors) == ("ops@mail.example", "broken_sheet: 1")
+    assert "1 sheets are broken" in prep.run_log
+    assert local(reconcile.body_location).read_text().splitlines()[2:] == [
+        "1: no_upload (tenant 1, sheet file 1)",
+        "2: broken_sheet (tenant 2, sheet file 2)",
+        "3: no_sheet_file (tenant 3, sheet file null)",
+    ]
+    assert rows_of(runs["prep"].read("rows"), "tenant_id") == [(1,)]
 
 
 def test_repeating_a_run_queues_no_message_twice(make_tables, workspace):

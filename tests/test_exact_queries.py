@@ -6,7 +6,8 @@ import importlib.util
 import pytest
 
 from costloom.queries import all_queries
-from tests.support import assert_matches_sql, entry, settings
+from costloom.session import settings
+from tests.support import assert_matches_sql, entry
 
 QUERIES = all_queries()
 
@@ -19,14 +20,18 @@ def _statement(query):
 STATEMENTS = {name: statement for name, query in QUERIES.items() if (statement := _statement(query))}
 
 
-def test_only_estimates_and_documents_lack_a_statement():
+def test_only_estimates_documents_and_readers_of_workbooks_lack_a_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_cost_gap_quantiles",
         "approx_distinct_products",
         "approx_most_bought_products",
         "asin_match_by_title",
+        "catalogue_lost_updates",
+        "catalogue_round_trip",
+        "catalogue_workbook_import",
         "cost_estimate",
         "cost_report_html",
+        "files_to_listings_job",
         "inbound_forecast",
         "restock_prediction",
         "sale_price_range",

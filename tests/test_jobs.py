@@ -12,6 +12,7 @@ from costloom.plans.catalogue.changes import stage_accepted_suggestions
 from costloom.plans.catalogue.upload import stage_uploaded_catalogues
 from costloom.plans.control.nightly import run_nightly
 from costloom.plans.control.run_plan import tenant_run_plan
+from costloom.plans.delivery.mail import queued_messages
 from costloom.plans.fill.from_files import stage_fill_from_files
 from costloom.plans.fill.job import stage_fill
 from costloom.plans.listing.job import stage_listings
@@ -25,7 +26,7 @@ from costloom.plans.quality.purchases import stage_deduplication, stage_typed_pu
 from costloom.plans.reconcile.from_files import stage_reconcile_from_files
 from costloom.plans.reconcile.job import stage_reconcile
 from costloom.plans.sheets.ingest import stage_ingest
-from costloom.sources.template import LISTING_HEADERS
+from costloom.sources.registry import read_users_file
 from tests.support import (
     csv_parts,
     entry,
@@ -57,6 +58,16 @@ class TestRuns:
             second.commit()
         assert [run.facts for run in workspace.log("job").history()] == [{"by": "first"}]
 
+    def test_a_commit_replaces_the_stopped_attempts_at_its_run(self, spark, workspace):
+        stopped, restarted = workspace.log("job").begin(), workspace.log("job").begin()
+        for number, run in enumerate((stopped, restarted)):
+            run.write("rows", spark.range(number, number + 1))
+        attempts = local(restarted.folder).parent
+        spark.range(9, 10).write.parquet(str(attempts / "of-a-crashed-process" / "rows"))
+        restarted.commit()
+        assert set(attempts.iterdir()) == {local(restarted.folder), attempts / "_stopped-of-a-crashed-process"}
+        assert rows_of(spark.read.parquet(str(attempts), recursiveFileLookup=True)) == [(1,)]
+
     def test_runs_are_counted_and_found_by_label(self, workspace):
         log = workspace.log("job")
         assert [log.begin(label=str(number % 4)).commit().number for number in range(11)] == list(range(1, 12))
@@ -92,7 +103,7 @@ class TestPrep:
         assert stored_mark(run) == "2025-07-01"
 
     def test_a_failed_write_moves_nothing(self, make_tables, workspace, monkeypatch):
-        def fail(*_):
+        def fail(*_, **__):
             raise OSError("disk full")
 
         tables = make_tables(tenants=[tenant()], purchases=[purchase(1)])
@@ -118,6 +129,23 @@ class TestPrep:
         repaired = make_tables(tenants=tenants, sheet_files=[*sheets, sheet_file(4, "Date\n1/6/2025", 2)])
         assert stored_mark(stage_prep_from_files(repaired, workspace, USUAL).commit()) == "2025-07-01"
 
+    def test_a_sheet_without_dates_holds_back_only_its_own_tenant(self, make_tables, workspace):
+        tenants, sheets = [tenant(1), tenant(2)], [sheet_file(1, "Date\n1/5/2025"), sheet_file(2, "Day\n1/6/2025", 2)]
+        first = stage_prep_from_files(make_tables(tenants=tenants, sheet_files=sheets), workspace, USUAL).commit()
+        repaired = make_tables(tenants=tenants, sheet_files=[*sheets, sheet_file(3, "Date\n1/6/2025", 2)])
+        later = [stage_prep_from_files(repaired, workspace, USUAL).commit() for _ in range(2)]
+        assert [rows_of(run.read("rows"), "tenant_id") for run in (first, *later)] == [[(1,)], [(2,)], []]
+
+    @pytest.mark.parametrize(("users", "refusal"), [([{}], "lacks its id"), ([{"tenant_id": 4}] * 2, "have the id 4")])
+    def test_nothing_is_delivered_to_tenants_without_an_id_of_their_own(
+        self, spark, make_tables, workspace, tmp_path, users, refusal
+    ):
+        (tmp_path / "users.json").write_text(json.dumps({"users": users}))
+        tables = make_tables().using(tenants=read_users_file(spark, str(tmp_path / "users.json")))
+        with pytest.raises(InputError, match=refusal):
+            stage_prep(tables, workspace, USUAL)
+        assert not local(workspace.output).exists()
+
     def test_the_registry_may_be_a_json_file(self, spark, make_tables, tmp_path):
         users = tmp_path / "users.json"
         listed = [{"sheet": "s", "email": "e"}, {"sheet": "s"}, {"tenant_id": 9}]
@@ -141,6 +169,15 @@ class TestFill:
         assert rows_of(run.read("filled_rows"), "offer_id", "purchase_id") == [(2, 1)]
         assert rows_of(run.read("filled_counts")) == [(1, 1)]
 
+    def test_columns_of_any_name_survive(self, spark, make_tables, workspace):
+        names = ["filled", "cost_text", "purchase_id", "purchase_cost", "own", "_hash", "_text", "_page"]
+        export = spark.range(1, 2).selectExpr("id AS offer_id", "id AS tenant_id", "'A' AS asin", "'' AS cost")
+        export = export.withColumns({name: F.lit(f"my {name}") for name in names})
+        run = stage_fill(make_tables(purchases=[purchase(1)]).using(repricer_offers=export), workspace, USUAL)
+        assert csv_parts(run.path("exports/tenant_id=1")) == [
+            [["offer_id", "asin", "cost", *names], ["1", "A", "5.0", *(f"my {name}" for name in names)]]
+        ]
+
     def test_refusals_come_before_any_write(self, make_tables, workspace):
         tables = make_tables(purchases=[purchase(1, cogs="see receipt")], repricer_offers=[offer(1)])
         with pytest.raises(InputError, match="lacks the column cost"):
@@ -161,7 +198,7 @@ class TestFill:
         run = stage_fill_from_files(tables, workspace, STRICT).commit()
         assert [folder.name for folder in local(run.path("exports")).iterdir()] == ["upload_id=1"]
         assert parts(run.path("exports/upload_id=1")) == ['note,cost,asin\n"a,b",2.0,007\nshort,,nan\n']
-        reasons = [(2, "unreadable_cost"), (3, "no_cost_column"), (4, "no_sheet"), (5, "missing_headers")]
+        reasons = [(2, "unreadable_cost"), (3, "sheet_headers"), (4, "no_sheet_file"), (5, "upload_headers")]
         assert rows_of(run.read("refused"), "upload_id", "reason") == reasons
 
         later = stage_fill_from_files(make_tables(sheet_files=sheets[:1], uploads=uploads[:1]), workspace, STRICT)
@@ -182,7 +219,6 @@ class TestReconcile:
                 purchase(5, "R", sale_price="Replen", date_text="2/1/2025"),
             ],
             cost_catalogue=[entry(9, cost=1.0)],
-            template_cells=template(1, {**dict(enumerate(LISTING_HEADERS.values(), 2)), 60: "Last"}),
         )
         tables = tables.using(cost_catalogue=tables.read("cost_catalogue").withColumn("shelf", F.lit("top")))
         run = stage_reconcile(tables, workspace, USUAL).commit()
@@ -200,13 +236,16 @@ class TestReconcile:
     def test_refusals_come_before_any_write(self, spark, make_tables, workspace):
         with pytest.raises(InputError, match="no tenant has a sheet"):
             stage_reconcile(make_tables(tenants=[tenant(sheet="")]), workspace, USUAL)
-        tables = make_tables(tenants=[tenant()], purchases=[purchase(1, sale_price="ask"), purchase(2, "B")])
+        rows = [purchase(1, sale_price="ask"), purchase(2, "B")]
+        tables = make_tables(tenants=[tenant()], purchases=rows, template_cells=template(1, {1: "Seller SKU"}))
         with pytest.raises(InputError, match="template is unusable"):
-            stage_reconcile(tables, workspace, STRICT)
+            stage_reconcile(tables, workspace, USUAL)
         with pytest.raises(InputError, match="'ask'"):
             stage_listings(tables, workspace, strict=True)
         assert not local(workspace.output).exists()
         assert listing_cells(spark, tables.folder).isEmpty()
+        run = stage_reconcile(tables, workspace, JobOptions(plain_listings=True))
+        assert [len(row) for row in csv_parts(run.path("listing_files/tenant_id=1"))[0]] == [11, 11]
 
     @pytest.mark.parametrize(("own_marks", "expected"), [(False, [1]), (True, [1, 2, 3])])
     def test_a_shared_watermark_hides_a_slower_tenants_rows(self, make_tables, workspace, own_marks, expected):
@@ -224,13 +263,13 @@ class TestReconcile:
             sheet_files=[sheet_file(1, sheet), sheet_file(2, "Date", 2), sheet_file(3, sheet, 3)],
             uploads=[upload(number, "catalogue", "Shelf, Cost ,ASIN,SKU\ntop,, A ,S1", number) for number in (1, 2)],
         )
-        run = stage_reconcile_from_files(tables, workspace)
+        run = stage_reconcile_from_files(tables, workspace, USUAL)
         [(sku,)] = rows_of(run.read("events").where("kind = 'NEW'"), "sku")
         assert parts(run.path("catalogues/tenant_id=1")) == [
             "Shelf,Cost,ASIN,SKU,Title,Labels,VAT_CATEGORY,Hide\n"
             f"top,2.0,A,S1,,,,\n,3.0,N,{sku},Lamp,#FBA,A_GEN_STANDARD,NO\n"
         ]
-        reasons = [(1, None), (2, "sheet_missing_headers"), (3, "no_catalogue"), (4, "no_sheet_file")]
+        reasons = [(1, None), (2, "sheet_headers"), (3, "no_upload"), (4, "no_sheet_file")]
         assert rows_of(run.read("tenants"), "tenant_id", "reason") == reasons
 
 
@@ -246,7 +285,7 @@ class TestCatalogueVersions:
         runs = [stage(tables, workspace).commit() for stage in stages]
         versions = [rows_of(run.read("catalogue"), "tenant_id", "asin", "cost") for run in runs]
         assert versions == [[(1, "U", cost), (2, "A", 2.0)] for cost in (3.0, 8.0, 8.0)]
-        assert rows_of(runs[0].read("rejected")) == [(2, 2, "missing_headers", "SKU|Cost")]
+        assert rows_of(runs[0].read("rejected")) == [("upload", 2, 2, "missing_headers", "SKU|Cost")]
 
     def test_a_backfill_resumes_after_the_last_finished_quarter(self, make_tables, workspace):
         march, april = dt.datetime(2025, 3, 31, 23, 59, tzinfo=dt.UTC), dt.datetime(2025, 4, 1, tzinfo=dt.UTC)
@@ -287,10 +326,18 @@ class TestNightly:
         statuses = {job: outcome["status"] for job, outcome in restarted.items()}
         assert statuses == {"prep": "already_done", "fill": "already_done", "reconcile": "done"}
         assert (stored_mark(runs["prep"]), stored_mark(runs["reconcile"])) == ("2025-07-01", "2025-01-10")
+        [message] = queued_messages(workspace).collect()
+        assert (message.job_name, message.errors) == ("reconcile", "InputError: no tenant has a sheet")
+        assert "prep is done" in message.run_log and "Traceback" in message.body
 
     def test_one_bad_schema_stops_all_jobs_before_any_write(self, make_tables, workspace):
         tables = make_tables(tenants=[tenant()])
         mistyped = tables.read("cost_catalogue").withColumn("cost", F.lit("1"))
         with pytest.raises(InputError, match="cost_catalogue.cost is string.*repricer_offers cannot be read"):
             run_nightly(tables.using(cost_catalogue=mistyped, repricer_offers=workspace.state), workspace, USUAL)
-        assert not local(workspace.output).exists()
+        for table, column in (("job_watermarks", "job_name"), ("template_cells", "tab_name")):
+            renamed = {table: tables.read(table).withColumnRenamed(column, "name")}
+            with pytest.raises(InputError, match=f"{table} lacks the column {column}"):
+                run_nightly(tables.using(**renamed), workspace, USUAL)
+        assert {path.name for root in (workspace.output, workspace.state) for path in local(root).iterdir()} == {"mail"}
+        assert rows_of(queued_messages(workspace), "message") == [("job_stopped",)]

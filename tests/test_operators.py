@@ -10,12 +10,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.operators import skew, skus
+from costloom.operators import deadband, skew, skus
 from costloom.operators.components import lowest_connected
 from costloom.operators.deadband import cost_moves
 from costloom.operators.ranking import lower_medians
 from costloom.operators.reconciliation import reconcile
-from costloom.operators.running import MAX, SUM, in_pages, with_running
+from costloom.operators.running import MAX, SUM, with_running
 from costloom.operators.similarity import similar_sets
 from costloom.sources import typed
 from tests.support import entry, purchase, rows_of
@@ -44,14 +44,11 @@ def test_running_aggregates(spark):
 
 
 @pytest.mark.usefixtures("tiny_groups")
-def test_large_groups_beyond_those_that_are_split_stay_whole(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LARGE_GROUPS", 1)
-    rows = spark.range(50).selectExpr("id >= 20 AS key", "id")
+def test_every_large_group_is_split_however_many_there_are(spark):
+    rows = spark.range(72_003).selectExpr("id DIV 6 AS key", "id")
     ordinary, large = skew.split_large_groups(rows, ["key"], ["id"])
-    assert (ordinary.count(), large.count()) == (20, 30)
+    assert (ordinary.count(), large.count()) == (3, 72_000)
     assert large.select(skew.BLOCK).distinct().count() > 1
-    pages = [(False, 1, tuple(range(20))), (True, 1, tuple(range(20, 45))), (True, 2, tuple(range(45, 50)))]
-    assert rows_of(in_pages(rows, ["key"], ["id"], F.col("id"), 25)) == pages
 
 
 def test_lower_medians(spark):
@@ -144,6 +141,26 @@ def test_cost_moves(spark):
     assert rows_of(cost_moves(frame, 0.1), "purchase_id", "change_no", "old_cost", "new_cost") == expected
 
 
+def test_only_purchases_from_a_second_move_on_reach_python(spark, monkeypatch):
+    series = {"still": [10.0, 10.5], "once": [10.0, 20.0, 21.0], "twice": [20.0, 21.0, 30.0, 31.0]}
+    rows = [(1, asin, place, cost, 10.0) for asin, costs in series.items() for place, cost in enumerate(costs)]
+    further_moves, looped = deadband._further_moves, []
+
+    def watched(rest, band):
+        looped.extend(rows_of(rest, "asin", "cost"))
+        return further_moves(rest, band)
+
+    monkeypatch.setattr(deadband, "_further_moves", watched)
+    frame = spark.createDataFrame(rows, "tenant_id long, asin string, purchase_id long, cost double, standing double")
+    assert cost_moves(frame, 0.1).count() == 3
+    assert looped == [("twice", 30.0), ("twice", 31.0)]
+
+
+def test_a_block_of_steadily_rising_costs_has_few_openings():
+    block = ((number, 100.0 + number, None) for number in range(50_000))
+    assert len(list(deadband.Deadband(0.1).openings(block))) == 24
+
+
 @pytest.mark.usefixtures("either_way")
 def test_connected_components(spark):
     names = [f"N{number:02d}" for number in range(40)]

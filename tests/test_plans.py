@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.operators.skew import lookup
+from costloom.plans.options import CLOCK, JobOptions
 from costloom.plans.quality.purchases import stage_monthly_purchases
+from costloom.plans.reconcile.job import stage_reconcile
 from costloom.plans.reconcile.pending import pending_reconciliation
 from costloom.plans.reconcile.reports import EVENT_COLUMNS
 from costloom.queries import all_queries
 from costloom.runtime.scratch import materialize, scratch_root
+from costloom.session import settings
 from costloom.sources.tables import Tables
 from costloom.sources.watermarks import waiting_purchases
-from tests.support import local, mark, purchase, rows_of, settings, tenant
+from tests.support import local, mark, purchase, rows_of, tenant
 
 QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -29,6 +32,24 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def plans_run_by(spark):
+    """The physical plans of all that an action makes Spark execute."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+
+    def recorded(action):
+        spark.range(1).collect()
+        last = executions()[-1].executionId()
+        action()
+        return [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+    return recorded
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -54,6 +75,24 @@ def test_reconciliation_reads_only_the_columns_it_needs_and_never_sorts_to_aggre
     assert not re.findall("item_name|prep_notes|order_no|title|SortAggregate", plan)
 
 
+def test_the_reconcile_job_never_sorts_products_to_aggregate_them(spark, small_folder, plans_run_by):
+    plans = [plan for plan in plans_run_by(lambda: QUERIES["reconcile_job"](spark, small_folder)) if "asin" in plan]
+    assert any("HashAggregate" in plan for plan in plans) and not any("SortAggregate" in plan for plan in plans)
+
+
+def test_the_prep_job_scans_the_purchases_once(spark, small_folder, plans_run_by):
+    plans = plans_run_by(lambda: QUERIES["prep_sheet_job"](spark, small_folder).collect())
+    scans = [set(re.findall(r"Output .*\n.*\nLocation: .*/purchases\.parquet", plan)) for plan in plans]
+    assert sum(map(len, scans)) == 1
+
+
+@pytest.mark.parametrize("name", ["sheet_file_check", "sheet_column_resolution", "upload_check"])
+def test_no_file_is_shuffled_to_be_checked(spark, small_folder, plan_of, name):
+    with settings(spark, NO_BROADCASTS):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(QUERIES[name](spark, small_folder)))
+    assert shuffled and "body" not in "".join(shuffled)
+
+
 @pytest.mark.parametrize(
     ("name", "parser"),
     [("rolling_average_cost", "regexp_extract_all(date_text"), ("sheet_column_resolution", "regexp_extract(body")],
@@ -74,6 +113,19 @@ def test_a_history_partitioned_by_month_is_read_only_from_the_watermark_on(make_
     assert rows_of(waiting, "purchase_id") == [(2,), (3,)]
 
 
+def test_old_months_drop_out_as_the_tenants_own_watermarks_advance(make_tables, workspace):
+    days = {1: ["11/5/2024", "2/1/2025"], 2: ["11/6/2024", "1/9/2025"]}
+    rows = [purchase(10 * n + place, tenant_id=n, date_text=day) for n in days for place, day in enumerate(days[n])]
+    tables = make_tables(tenants=[tenant(1), tenant(2)], purchases=rows)
+    monthly = stage_monthly_purchases(tables, workspace).path("purchases")
+    tables, options = tables.using(purchases=monthly), JobOptions(CLOCK, tenant_watermarks=True, listings=False)
+    stage_reconcile(tables, workspace, options).commit()
+    tables = tables.using(purchases=tables.read("purchases"))
+    for part in local(monthly).glob("purchase_month=2024-11-01/part-*"):
+        part.write_bytes(b"damaged on purpose, so that reading this month would fail")
+    assert rows_of(stage_reconcile(tables, workspace, options).read("reports"), "purchase_id") == [(11,), (21,)]
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, small_folder, plan_of):
     plan = plan_of(QUERIES["top_products_by_margin"](spark, small_folder), "simple")
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from costloom.plans.catalogue.upload import stage_uploaded_catalogues
 from costloom.runtime.concurrency import together
 from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run
@@ -19,6 +20,7 @@ from tests.support import (
     ARROW_SCHEMAS,
     NOON,
     csv_parts,
+    entry,
     local,
     mark,
     offer,
@@ -41,8 +43,8 @@ def deliver(spark, tmp_path):
     """Puts rows, if any, into a table's inbox as one more file, and returns the stream of that inbox."""
     numbers = itertools.count()
 
-    def arrive(table, *rows):
-        inbox = tmp_path / "inbox" / table
+    def arrive(table, *rows, inbox="inbox"):
+        inbox = tmp_path / inbox / table
         inbox.mkdir(parents=True, exist_ok=True)
         if rows:
             pq.write_table(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]), inbox / f"{next(numbers)}.parquet")
@@ -65,10 +67,10 @@ def crash_at_commit(monkeypatch, writer, committed):
         drain(writer)
 
 
-def test_back_dated_rows_go_out_once_and_an_idle_restart_writes_nothing(make_tables, deliver, log):
+def test_rows_go_out_once_by_the_first_starts_watermark_and_registry(make_tables, deliver, log):
     tables = make_tables(tenants=[tenant()], job_watermarks=[mark(1, "prep", "2025-01-01")])
     drain(prep.deliver_prep_rows(deliver("purchases", purchase(1, date_text="3/1/2025")), tables, log))
-    moved_on = make_tables(tenants=[tenant()], job_watermarks=[mark(2, "prep", "2025-03-01")])
+    moved_on = make_tables(tenants=[tenant(email="")], job_watermarks=[mark(2, "prep", "2025-03-01")])
     drain(prep.deliver_prep_rows(deliver("purchases", purchase(2, date_text="1/1/2025")), moved_on, log))
     written = set(local(log.output).rglob("*"))
     drain(prep.deliver_prep_rows(deliver("purchases"), moved_on, log))
@@ -96,6 +98,50 @@ def test_a_replayed_merge_changes_nothing_and_later_batches_write_only_changes(m
     assert rows_of(log.read_all("events"), "purchase_id", "kind") == [(1, "NEW"), (2, "NEW"), (3, "ACTUAL")]
 
 
+def test_tenants_whose_uploads_number_entries_alike_keep_them_all(make_tables, workspace, deliver, log):
+    uploads = [upload(number, "catalogue", f"ASIN,SKU,Cost,Shelf\nA,S{number},,top", number) for number in (1, 2)]
+    tables = make_tables(tenants=[tenant(1), tenant(2)], uploads=uploads)
+    tables = tables.using(cost_catalogue=stage_uploaded_catalogues(tables, workspace).commit().path("catalogue"))
+    drain(costs.merge_into_catalogue(deliver("purchases", purchase(1, "B")), tables, log))
+    deregistered = tables.using(tenants=make_tables().read("tenants"))
+    drain(costs.merge_into_catalogue(deliver("purchases", purchase(2, "A", "4")), deregistered, log))
+    found = rows_of(costs.CATALOGUE.as_of(log.latest()), "tenant_id", "asin", "cost", "own_cells.text")
+    assert found == [(1, "A", 4.0, ("top",)), (1, "B", 5.0, None), (2, "A", None, ("top",))]
+
+
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far, as its listener has added it up."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("job", ["reconcile", "alerts", "fill", "new rows"])
+def test_a_small_batch_shuffles_no_more_against_a_hundred_times_the_state(spark, make_tables, workspace, deliver, job):
+    def start(tables, log, numbers):
+        def arriving(table, rows):
+            return deliver(table, *rows, inbox=log.name)
+
+        if job == "new rows":
+            body = "ASIN\n" + "\n".join(f"P{number}" for number in numbers)
+            return sheets.extract_new_rows(arriving("sheet_files", [sheet_file(numbers[-1], body)]), log)
+        bought = arriving("purchases", [purchase(numbers[0] + n, f"P{n}", str(numbers[0])) for n in numbers])
+        if job == "fill":
+            offers = arriving("repricer_offers", [offer(numbers[0] + n, f"P{n}") for n in numbers])
+            return fill.keep_offers_filled(offers, bought, log)
+        return (costs.raise_cost_alerts if job == "alerts" else costs.merge_into_catalogue)(bought, tables, log)
+
+    def second_batch(size):
+        tables = make_tables(tenants=[tenant()], cost_catalogue=[entry(n, f"P{n}", 1.0) for n in range(size)])
+        log = workspace.log(f"state of {size}")
+        drain(start(tables, log, range(size)))
+        before = shuffled_bytes(spark)
+        drain(start(tables, log, range(size - 5, size + 5)))
+        return shuffled_bytes(spark) - before
+
+    assert 0 < second_batch(20_000) <= 1.5 * second_batch(200)
+
+
 def test_a_late_first_purchase_without_cost_undoes_a_fill(deliver, log):
     drain(fill.keep_offers_filled(deliver("repricer_offers", offer(1)), deliver("purchases"), log))
     for row in (purchase(5, cogs="3"), purchase(2, cogs=None)):
