@@ -57,7 +57,8 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(documents, table):
 
 
 def test_single_texts_are_split(table):
-    items = table([(1, "Why? Or how? Like so."), (2, "a b c\nd e f"), (3, "What?"), (4, None)], "item_id int, text string")
+    rows = [(1, "Why? Or how? Like so."), (2, "a b c\nd e f"), (3, "What?"), (4, None)]
+    items = table(rows, "item_id int, text string")
     expected = [(1, "Why? Or how?", "Like so."), (2, "a b c d", "e f"), (3, "What?", ""), (4, "", "")]
     assert in_any_order(split_items(items)) == expected
 
