@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from costloom.llm.arrays import bounds, mix, ranges, surrounded, utf8
+from costloom.llm.arrays import bounds, changes, mix, ranges, surrounded, utf8
 
 # How UTF-8 starts the punctuation beyond ASCII (Latin-1 signs, general punctuation, CJK punctuation),
 # and how many bytes such a character has.
@@ -32,6 +33,14 @@ class Words:
     edges: np.ndarray
     hashes: np.ndarray
 
+    def distinct(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's number among the distinct words, and those."""
+        numbers = pd.factorize(self.hashes)[0]
+        first = np.flatnonzero(changes(np.maximum.accumulate(numbers)))
+        sizes = self.ends[first] - self.starts[first]
+        buffers = map(pa.py_buffer, (bounds(sizes), self.data[ranges(self.starts[first], sizes)]))
+        return numbers, pa.LargeStringArray.from_buffers(len(first), *buffers)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, exactly as they are written."""
