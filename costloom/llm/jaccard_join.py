@@ -27,7 +27,7 @@ from costloom.llm.frames import ROW, map_texts, packed, side_table, whole_text
 from costloom.llm.parity_sketch import FOLDED_WORDS, ShingleSets
 from costloom.operators.components import lowest_connected
 from costloom.operators.skew import lookup
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import materialize, scratch_scope, temporary_folder
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
@@ -59,6 +59,19 @@ def near_duplicate_groups(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
+    result = f"{temporary_folder(docs.sparkSession)}/groups"
+    with scratch_scope(docs.sparkSession):
+        _grouped(texts, width, threshold, small_bucket).write.parquet(result)
+    return docs.sparkSession.read.parquet(result)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
+    """Of each of the `near_duplicate_groups` the rows with the lowest id, with exactly their own columns."""
+    others = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id").select("doc_id")
+    return packed(docs, F.col("doc_id")).join(side_table(others), "doc_id", "left_anti").select(f"{ROW}.*")
+
+
+def _grouped(texts: DataFrame, width: int, threshold: Fraction, small_bucket: int) -> DataFrame:
     sketches = materialize(map_texts(texts, partial(_sketch, width=width, threshold=threshold), _SKETCHES))
     nodes = sketches.where("id IS NOT NULL AND size > 0")
     copies = _copies(nodes)
@@ -78,12 +91,6 @@ def near_duplicate_groups(
     return grouped.selectExpr("id AS doc_id", "bigint(size) AS n_shingles", "coalesce(group, id) AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
-    """Of each of the `near_duplicate_groups` the rows with the lowest id, with exactly their own columns."""
-    others = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return packed(docs, F.col("doc_id")).join(side_table(others), "doc_id", "left_anti").select(f"{ROW}.*")
-
-
 def _sketch(batch: pa.RecordBatch, width: int, threshold: Fraction) -> dict:
     sets = ShingleSets.of(batch["text"], width)
     (high, low), signatures = sets.digests(), lists(*sets.signatures(threshold))
