@@ -84,7 +84,8 @@ def _value_bytes(kind: DataType) -> int:
 
 def identity() -> list[Column]:
     """`doc_id` and `version`, a hash of the text, which tells apart rows that share an id or lack one."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version")]
+    version = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.hash("text"))
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), version.alias("version")]
 
 
 def packed(docs: DataFrame, *working: Column) -> DataFrame:

@@ -25,7 +25,7 @@ from costloom.runtime.scratch import materialize
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
-_SPANS = "span bigint, doc_id bigint, version int, start int, stop int, again boolean"
+_SPANS = "span bigint, doc_id bigint, version bigint, start int, stop int, again boolean"
 
 
 @dataclass(frozen=True)
