@@ -47,6 +47,7 @@ def _open_quarters(tables: Tables, log: RunLog) -> list[dt.date]:
 
 def backfill(tables: Tables, workspace: Workspace, max_quarters: int | None = None) -> list[Run]:
     """Replay the quarters that are still open, or the first `max_quarters` of them, and return their runs."""
+    tables.validate("purchases", "tenants")
     log, history, runs = workspace.log(BACKFILL), _history(tables), []
     earliest = [F.min(name).alias(name) for name in ("created", "costed")]
     for start in _open_quarters(tables, log)[:max_quarters]:

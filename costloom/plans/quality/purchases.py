@@ -11,7 +11,7 @@ from costloom.operators.ranking import lower_medians
 from costloom.operators.running import with_position
 from costloom.operators.skew import lookup
 from costloom.runtime.runs import Run, Workspace
-from costloom.runtime.scratch import materialize
+from costloom.runtime.scratch import frees_scratch, materialize
 from costloom.sources import typed
 from costloom.sources.tables import MONTH, PRODUCT, PURCHASE_CELLS, Tables
 
@@ -129,6 +129,7 @@ def find_copies(purchases: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def stage_deduplication(tables: Tables, workspace: Workspace) -> Run:
     """Write `copies`, and `purchases` without them."""
     tables.validate("purchases")
