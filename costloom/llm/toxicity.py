@@ -1,10 +1,13 @@
 """Scoring toxicity with two Kneser-Ney models, one of toxic texts and one of ordinary ones.
 
-Both stand on a model of the counts that the classes share. A class uses its own counts only for the
-n-grams in which the classes clearly differ, and backs off to the shared model for every rare or common
-expression besides. Otherwise the sampling noise of a few toxic examples would drown the few words that
-matter. The difference of the two log-likelihoods per character is turned into a probability by a
-logistic curve. That curve, and how much evidence is "clear", are fitted on held-out folds.
+Both back off to counts that the classes share. A class uses its own counts only for the n-grams in which
+the classes clearly differ, and the shared model for every rare or common expression besides. Otherwise
+the sampling noise of a few toxic examples would drown the few words that matter. Spark estimates all of
+this from every example. The shared model is the same factor in both likelihoods, so only what each class
+changes in it has to travel to the texts.
+
+The difference of the two log-likelihoods per character is turned into a probability by a logistic curve.
+That curve, and how much evidence is "clear", are fitted on held-out folds.
 """
 
 from __future__ import annotations
@@ -14,30 +17,34 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.llm.frames import ROW, packed, text_function, unpacked, whole_text
+from costloom.llm.frames import ROW, packed, side_table, text_function, unpacked, whole_text
 from costloom.llm.kneser_ney import (
     FOLDS,
-    MAX_COUNTS,
     NGRAM_CHUNK_BYTES,
     HashArray,
-    KneserNey,
-    NgramCounts,
     Ngrams,
     Occurrences,
+    backoff_probabilities,
+    discounted,
     held_out_values,
     in_folds,
-    interpolate,
+    partial_counts,
 )
+from costloom.runtime.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
-# Long enough to know most word stems. Counting an n-gram twice at most keeps repeated lines from deciding.
+# Long enough to know most word stems. Counting a word twice at most keeps repeated lines from deciding.
 NGRAMS = Ngrams(order=8, max_repeats=2)
 
+# The most n-grams, those with the strongest evidence, in which the two models may differ.
+MAX_DISTINCTIVE = 100_000
+
 # An n-gram sets the classes apart if its rates differ by this factor and their G statistic reaches the
 # best of these levels.
 _MIN_RATE_RATIO = 7.0
@@ -49,7 +56,10 @@ _EXTRA_LENGTH = 50
 # Differences per character count in proportion up to about this size, and by their logarithm beyond.
 _SMALL_DIFFERENCE = 0.005
 
-_LIKELIHOODS = "length bigint, ordinary double, toxic double"
+_CLASSES = ("ordinary", "toxic")
+
+# Estimates are made without each fold in turn, and then without this one, which has no examples.
+_NO_FOLD = FOLDS
 
 
 @dataclass(frozen=True)
@@ -63,13 +73,21 @@ class ClassModel:
     own: HashArray
     backoffs: HashArray
 
-    def gains(self, grams: np.ndarray) -> np.ndarray:
-        return self.own.get(grams, self.backoffs.get(NGRAMS.contexts(grams), 0.0))
+    @classmethod
+    def of(cls, distinctive: pd.DataFrame, name: str) -> ClassModel:
+        grams = distinctive["gram"].to_numpy().view(np.uint64)
+        own, shared = distinctive[name].to_numpy(), distinctive["shared"].to_numpy()
+        contexts, context = np.unique(NGRAMS.contexts(grams), return_inverse=True)
+        left, shared_left = (np.maximum(1 - np.bincount(context, taken), 1e-6) for taken in (own, shared))
+        return cls(HashArray(grams, np.log(own / shared)), HashArray(contexts, np.log(left / shared_left)))
+
+    def log_likelihoods(self, found: Occurrences) -> np.ndarray:
+        gains = self.own.get(found.distinct, self.backoffs.get(NGRAMS.contexts(found.distinct), 0.0))
+        return found.totals(gains) / (found.lengths + _EXTRA_LENGTH)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    shared: KneserNey
     ordinary: ClassModel
     toxic: ClassModel
     intercept: float
@@ -78,12 +96,12 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with its whole text's `score`, the probability that it is toxic.
 
-        Also adds `toxic_log_likelihood` and `ordinary_log_likelihood`, per character. A text without
-        letters, null and empty ones too, has 0 for all three. No other column is read, so repeated rows
-        get the same score each. An empty table gives an empty one.
+        Also adds `toxic_log_likelihood` and `ordinary_log_likelihood`, per character and above that of the
+        shared model. A text without letters, null and empty ones too, has 0 for all three. No other column
+        is read, so repeated rows get the same score each. An empty table gives an empty one.
         """
-        likelihoods = text_function(self._likelihoods, _LIKELIHOODS, NGRAM_CHUNK_BYTES)
-        rows = packed(docs, likelihoods(whole_text()).alias("found")).select(ROW, "found.*")
+        measured = text_function(self._measure, "length bigint, ordinary double, toxic double", NGRAM_CHUNK_BYTES)
+        rows = packed(docs, measured(whole_text()).alias("found")).select(ROW, "found.*")
         toxic, ordinary = F.col("toxic"), F.col("ordinary")
         logit = self.intercept + self.slope * _compressed(toxic - ordinary)
         score = F.when(F.col("length") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
@@ -93,68 +111,75 @@ class ToxicityModel:
         """The rows that score below `threshold`, with exactly their own columns."""
         return self.score(packed(docs, F.col("text"))).where(F.col("score") < threshold).select(f"{ROW}.*")
 
-    def _likelihoods(self, texts: pa.Array) -> pa.Array:
+    def _measure(self, texts: pa.Array) -> pa.Array:
         found = NGRAMS.of(texts)
-        shared = self.shared.log_probabilities(found.distinct)
-        means = (_per_character(found, shared + model.gains(found.distinct)) for model in (self.ordinary, self.toxic))
-        return pa.StructArray.from_arrays([found.lengths, *means], ["length", "ordinary", "toxic"])
+        columns = [found.lengths, self.ordinary.log_likelihoods(found), self.toxic.log_likelihoods(found)]
+        return pa.StructArray.from_arrays(columns, ["length", *_CLASSES])
 
 
-def train_toxicity(examples: DataFrame, max_counts: int = MAX_COUNTS) -> ToxicityModel:
-    """Learn from the `text` and `toxic` (0 or 1) of all examples. `max_counts` bounds the model's size.
+def train_toxicity(examples: DataFrame, max_distinctive: int = MAX_DISTINCTIVE) -> ToxicityModel:
+    """Learn from the `text` and `toxic` (0 or 1) of all examples. `max_distinctive` bounds the model's size.
 
     Rows with any other label, or a null one, are ignored. Without toxic examples every text scores low.
     """
     label = F.col("toxic").cast("int")
     rows = in_folds(examples, F.when(label.isin(0, 1), label))
-    counts = NgramCounts(rows, NGRAMS, max_counts)
-    scorers = [partial(_differences, _estimate(counts, _EVIDENCE_LEVELS, fold)[1]) for fold in range(FOLDS)]
+    with scratch_scope(examples.sparkSession):
+        estimates = _distinctive(rows, max_distinctive).toArrow().to_pandas().sort_values("gram")
+
+    def models(without: int, level: float) -> list[ClassModel]:
+        chosen = estimates[(estimates["without"] == without) & (estimates["evidence"] >= level)]
+        return [ClassModel.of(chosen, name) for name in _CLASSES]
+
+    scorers = [partial(_differences, [models(fold, level) for level in _EVIDENCE_LEVELS]) for fold in range(FOLDS)]
     held_out = held_out_values(rows, NGRAMS, scorers).select("class", F.posexplode("values").alias("level", "value"))
     seen = held_out.groupBy("level", F.round(_compressed(F.col("value")), 2), "class").count()
     seen = np.array(sorted(seen.collect()), float).reshape(-1, 4)
-    curves = [_fit_curve(*seen[seen[:, 0] == level, 1:].T) for level in range(len(_EVIDENCE_LEVELS))]
-    best = min(range(len(curves)), key=lambda level: curves[level][0])
-    shared, [models] = _estimate(counts, [_EVIDENCE_LEVELS[best]])
-    return ToxicityModel(shared, *models, *curves[best][1:])
-
-
-def _estimate(
-    counts: NgramCounts, levels: Sequence[float], without_fold: int = -1
-) -> tuple[KneserNey, list[list[ClassModel]]]:
-    """The shared model and, for each level of evidence, the ordinary and the toxic one."""
-    by_class = np.array([counts.of_class(number, without_fold) for number in (0, 1)])
-    grams, by_class = counts.grams[by_class.any(axis=0)], by_class[:, by_class.any(axis=0)]
-    shared, contexts = KneserNey(NGRAMS, grams, by_class.sum(axis=0)), NGRAMS.contexts(grams)
-    usual, lower = (np.exp(shared.log_probabilities(keys)) for keys in (grams, NGRAMS.shortened(grams)))
-    estimates = [interpolate(contexts, own, lower)[0] for own in by_class]
-
-    def model(own: np.ndarray, chosen: np.ndarray) -> ClassModel:
-        keys, context = np.unique(contexts[chosen], return_inverse=True)
-        left, usually_left = (np.maximum(1 - np.bincount(context, p[chosen]), 1e-6) for p in (own, usual))
-        gains = np.log(own[chosen] / usual[chosen])
-        return ClassModel(HashArray(grams[chosen], gains), HashArray(keys, np.log(left / usually_left)))
-
-    evidence = _evidence(by_class)
-    return shared, [[model(own, evidence >= level) for own in estimates] for level in levels]
-
-
-def _evidence(by_class: np.ndarray) -> np.ndarray:
-    """The G statistic against each n-gram having one rate in both classes, or 0 if the rates are near."""
-    sizes = by_class.sum(axis=1, keepdims=True) + 1
-    shares = sizes / sizes.sum()
-    statistic = 2 * (by_class * np.log(np.maximum(by_class, 1) / (shares * by_class.sum(axis=0)))).sum(axis=0)
-    rates = by_class / shares + 0.5
-    return statistic * (rates.max(axis=0) >= _MIN_RATE_RATIO * rates.min(axis=0))
-
-
-def _per_character(found: Occurrences, values: np.ndarray) -> np.ndarray:
-    return found.totals(values) / (found.lengths + _EXTRA_LENGTH)
+    curves = {level: _fit_curve(*seen[seen[:, 0] == place, 1:].T) for place, level in enumerate(_EVIDENCE_LEVELS)}
+    best = min(curves, key=lambda level: curves[level][0])
+    return ToxicityModel(*models(_NO_FOLD, best), *curves[best][1:])
+
+
+def _distinctive(examples: DataFrame, limit: int) -> DataFrame:
+    """`without` each fold, the n-grams with enough `evidence` and their probability under the three models."""
+    cells = [f"cell_{cell}" for cell in range(len(_CLASSES) * FOLDS)]
+    sums = (F.sum(F.expr(f"if(cell = {cell}, count, 0)")).alias(name) for cell, name in enumerate(cells))
+    counts = materialize(partial_counts(examples, NGRAMS).groupBy("gram").agg(*sums))
+    sizes = [size or 0 for size in counts.agg(*map(F.sum, cells)).first()]
+
+    def counted(without: int) -> Column:
+        kept = [[number * FOLDS + fold for fold in range(FOLDS) if fold != without] for number in range(len(_CLASSES))]
+        own = [sum(F.col(cells[cell]) for cell in of_class) for of_class in kept]
+        evidence = _evidence(own, [sum(sizes[cell] for cell in of_class) + 1 for of_class in kept])
+        named = (count.alias(name) for count, name in zip(own, _CLASSES))
+        return F.struct(F.lit(without).alias("without"), evidence.alias("evidence"), *named)
+
+    context = F.shiftrightunsigned("gram", NGRAMS.bits).alias("context")
+    counts = counts.select("gram", context, F.array(*map(counted, range(FOLDS + 1))).alias("variants"))
+    weighed = counts.select("gram", "context", F.array_max("variants.evidence").alias("evidence"))
+    enough = F.col("evidence") >= min(_EVIDENCE_LEVELS)
+    chosen = side_table(weighed.where(enough).orderBy(F.desc("evidence"), "gram").limit(limit))
+    rivals = counts.join(chosen, "context", "left_semi").select("gram", "context", F.inline("variants"))
+
+    by_model = {name: F.col(name) for name in _CLASSES} | {"shared": sum(map(F.col, _CLASSES))}
+    same_context = Window.partitionBy("without", "context")
+    parts = (discounted(count, same_context).alias(name) for name, count in by_model.items())
+    rows = rivals.select("without", "gram", "evidence", *parts).where(enough)
+    rows = rows.join(backoff_probabilities(counts, chosen, NGRAMS), "gram")
+    return rows.withColumns({name: F.col(name).own + F.col(name).backoff * F.col("lower") for name in by_model})
+
+
+def _evidence(counts: Sequence[Column], sizes: Sequence[int]) -> Column:
+    """The G statistic against an n-gram having one rate in classes of these sizes, or 0 if its rates are near."""
+    shares = [size / sum(sizes) for size in sizes]
+    total, rates = F.greatest(sum(counts), F.lit(1)), [count / share + 0.5 for count, share in zip(counts, shares)]
+    terms = (count * F.log(F.greatest(count, F.lit(1)) / (total * share)) for count, share in zip(counts, shares))
+    return F.when(F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates), 2 * sum(terms)).otherwise(0.0)
 
 
 def _differences(pairs: Sequence[Sequence[ClassModel]], found: Occurrences) -> np.ndarray:
-    """Toxic minus ordinary log-likelihood under each pair of models. The shared model cancels out."""
-    gaps = (toxic.gains(found.distinct) - ordinary.gains(found.distinct) for ordinary, toxic in pairs)
-    return np.column_stack([_per_character(found, gap) for gap in gaps])
+    differences = [toxic.log_likelihoods(found) - ordinary.log_likelihoods(found) for ordinary, toxic in pairs]
+    return np.column_stack(differences)
 
 
 def _compressed(difference: Column) -> Column:
