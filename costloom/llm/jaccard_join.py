@@ -56,6 +56,7 @@ def near_duplicate_groups(
     are one document with the links of all. A row without an id has no links and a null component. Other
     columns are ignored, and an empty table gives an empty one.
     """
+    threshold = Fraction(str(threshold))
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
