@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions.cells import by_name
 from costloom.runtime.runs import Run
+from costloom.runtime.scratch import materialize
 
 BUCKET = "tenant_bucket"
 BUCKETS = 1024
@@ -74,7 +75,8 @@ class LayeredTable:
         """Those of the stored `rows` that match nothing which the runs before `run` have added."""
         if not run.previous:
             return rows
-        return rows.join(self.as_of(run.previous, Wanted.by(rows, on)), list(on), "left_anti")
+        seen = materialize(self.as_of(run.previous, Wanted.by(rows, on)).select(*on))
+        return rows.join(seen, list(on), "left_anti")
 
     def _layers(self, run: Run, wanted: Wanted | None) -> list[DataFrame]:
         start = self._snapshot_number(run)

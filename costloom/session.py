@@ -7,12 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# The web page stays off, and recording a call site for every expression slows planning down.
-_START_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+# The web page stays off, and recording a call site for every expression slows planning down. Jobs repeat
+# the same steps, so compiled code is kept, and is shared with the sessions that streams run in.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 # Merges each task's rows into sessions before the shuffle, so a busy tenant sends few rows through it.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+# Executors hold each batch for Python several times over outside their heap, so batches are kept small.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # No result depends on these. They let Spark split the partition of a hot join key even where that
 # costs a further shuffle, keep well-compressed text spread over the cores, and avoid generated
 # methods too long for the JVM to compile.
@@ -22,6 +31,7 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     **MERGE_SESSIONS_EARLY,
+    **SMALL_ARROW_BATCHES,
 }
 
 # Streaming state grows with the number of products, so a cluster keeps it off the heap.
@@ -40,10 +50,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("costloom").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (_DEFAULTS | (one_machine if is_local(spark) else _CLUSTER_DEFAULTS)).items():
+    fill_in(spark, _DEFAULTS | (one_machine if is_local(spark) else _CLUSTER_DEFAULTS))
+    return spark
+
+
+def fill_in(spark: SparkSession, values: Mapping[str, str]) -> None:
+    """Set those of the session's settings that nobody has chosen."""
+    for name, value in values.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 @contextmanager

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -53,6 +54,29 @@ def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "out put"), str(tmp_path / "state"))
 
 
+@pytest.fixture
+def events_of(spark, tmp_path_factory):
+    """Spark's event log for just the time of one action."""
+
+    def logged(action):
+        context, folder, jvm = spark._jsc.sc(), tmp_path_factory.mktemp("events"), spark._jvm
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        location = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), location, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        return list(map(json.loads, (folder / "log").read_bytes().splitlines()))
+
+    return logged
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Makes every group of more than five rows count as too large for one task."""

@@ -33,21 +33,11 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def plans_run_by(spark):
+def plans_run_by(events_of):
     """The physical plans of all that an action makes Spark execute."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
-
-    def recorded(action):
-        spark.range(1).collect()
-        last = executions()[-1].executionId()
-        action()
-        return [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
-
-    return recorded
+    return lambda action: [
+        event["physicalPlanDescription"] for event in events_of(action) if event["Event"].endswith("SQLExecutionStart")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -82,8 +72,7 @@ def test_the_reconcile_job_never_sorts_products_to_aggregate_them(spark, small_f
 
 def test_the_prep_job_scans_the_purchases_once(spark, small_folder, plans_run_by):
     plans = plans_run_by(lambda: QUERIES["prep_sheet_job"](spark, small_folder).collect())
-    scans = [set(re.findall(r"Output .*\n.*\nLocation: .*/purchases\.parquet", plan)) for plan in plans]
-    assert sum(map(len, scans)) == 1
+    assert len(re.findall(r"Location: .*/purchases\.parquet", "".join(plans))) == 1
 
 
 @pytest.mark.parametrize("name", ["sheet_file_check", "sheet_column_resolution", "upload_check"])

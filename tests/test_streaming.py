@@ -13,6 +13,7 @@ from costloom.runtime.concurrency import together
 from costloom.runtime.layers import LayeredTable
 from costloom.runtime.runs import Run
 from costloom.runtime.scratch import materialize
+from costloom.session import settings
 from costloom.streaming import costs, fill, prep, sheets
 from costloom.streaming.arrivals import arrivals
 from costloom.streaming.batches import checkpoint_of, committed_batches, drain
@@ -109,15 +110,10 @@ def test_tenants_whose_uploads_number_entries_alike_keep_them_all(make_tables, w
     assert found == [(1, "A", 4.0, ("top",)), (1, "B", 5.0, None), (2, "A", None, ("top",))]
 
 
-def shuffled_bytes(spark):
-    """All that the session's tasks have written to shuffles so far, as its listener has added it up."""
-    context = spark._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
 @pytest.mark.parametrize("job", ["reconcile", "alerts", "fill", "new rows"])
-def test_a_small_batch_shuffles_no_more_against_a_hundred_times_the_state(spark, make_tables, workspace, deliver, job):
+def test_a_small_batch_shuffles_no_more_against_a_hundredfold_state(
+    spark, events_of, make_tables, workspace, deliver, job
+):
     def start(tables, log, numbers):
         def arriving(table, rows):
             return deliver(table, *rows, inbox=log.name)
@@ -135,11 +131,13 @@ def test_a_small_batch_shuffles_no_more_against_a_hundred_times_the_state(spark,
         tables = make_tables(tenants=[tenant()], cost_catalogue=[entry(n, f"P{n}", 1.0) for n in range(size)])
         log = workspace.log(f"state of {size}")
         drain(start(tables, log, range(size)))
-        before = shuffled_bytes(spark)
-        drain(start(tables, log, range(size - 5, size + 5)))
-        return shuffled_bytes(spark) - before
+        events = events_of(lambda: drain(start(tables, log, range(size - 5, size + 5))))
+        tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
-    assert 0 < second_batch(20_000) <= 1.5 * second_batch(200)
+    # Only the batch is small enough to be broadcast, as it would be in production.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        assert 0 < second_batch(20_000) <= 1.5 * second_batch(200)
 
 
 def test_a_late_first_purchase_without_cost_undoes_a_fill(deliver, log):
