@@ -26,7 +26,7 @@ from costloom.llm.frames import arrow_schema, packed, unpacked
 
 BLOCK_ROWS = 8
 
-# These bound the two tables that are broadcast: one row per source, and one per slot of a period.
+# These bound what is broadcast: one row per source, and one number per slot of a period.
 MAX_SOURCES = 50_000
 MAX_PERIOD = 100_000
 
@@ -35,7 +35,7 @@ _RANGE_ROWS = 256
 _MAX_RANGES = 1 << 20
 
 _SOURCES = "name string, number int, share bigint, supply bigint, demand bigint, ranges int"
-_TURNS = "number int, turn bigint, period_slot bigint"
+_TURNS = "number int, turns array<int>"
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
@@ -110,14 +110,14 @@ def schedule_sources(
     for number, ((name, count), slots) in enumerate(zip(supply.items(), pfair_period(shares))):
         demand = _demand(slots, period, total_rows, block_rows)
         sources.append((name, number, len(slots), count, demand, min(count // _RANGE_ROWS + 1, _MAX_RANGES)))
-        turns.extend((number, turn, slot) for turn, slot in enumerate(slots))
+        turns.append((number, slots))
     ranked = _ranked(rows.join(_constant(docs, sources, _SOURCES), F.col("source").eqNullSafe(F.col("name"))))
 
     epochs = F.expr("CASE WHEN rank < demand THEN sequence(0L, (demand - 1 - rank) DIV supply) END")
     drawn = ranked.withColumn("epoch", F.explode_outer(epochs)).withColumn("draw", F.expr("epoch * supply + rank"))
-    blocks = drawn.withColumn("block", F.expr(f"draw DIV {block_rows}")).withColumn("turn", F.expr("block % share"))
-    placed = blocks.join(_constant(docs, turns, _TURNS), ["number", "turn"], "left")
-    slot = F.expr(f"block DIV share * {period} + period_slot")
+    blocks = drawn.withColumn("block", F.expr(f"draw DIV {block_rows}"))
+    placed = blocks.join(_constant(docs, turns, _TURNS), "number")
+    slot = F.expr(f"block DIV share * {period} + turns[int(block % share)]")
     return unpacked(
         placed,
         selected=F.col("epoch").isNotNull(),
@@ -152,7 +152,7 @@ def _demand(slots: Sequence[int], period: int, total_rows: int, block_rows: int)
 
 def _constant(docs: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:
     columns = arrow_schema(schema)
-    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    table = pa.table([[row[place] for row in rows] for place in range(len(columns))], schema=columns)
     return F.broadcast(docs.sparkSession.createDataFrame(table))
 
 
