@@ -149,17 +149,16 @@ def _distinctive(examples: DataFrame, limit: int) -> DataFrame:
 
     def counted(without: int) -> Column:
         kept = [[number * FOLDS + fold for fold in range(FOLDS) if fold != without] for number in range(len(_CLASSES))]
-        own = [sum(F.col(cells[cell]) for cell in of_class) for of_class in kept]
-        evidence = _evidence(own, [sum(sizes[cell] for cell in of_class) + 1 for of_class in kept])
-        named = (count.alias(name) for count, name in zip(own, _CLASSES))
-        return F.struct(F.lit(without).alias("without"), evidence.alias("evidence"), *named)
+        own = (sum(F.col(cells[cell]) for cell in of_class).alias(name) for of_class, name in zip(kept, _CLASSES))
+        ordinary, toxic = (sum(sizes[cell] for cell in of_class) + 1 for of_class in kept)
+        return F.struct(F.lit(without).alias("without"), F.lit(toxic / (ordinary + toxic)).alias("toxic_share"), *own)
 
     context = F.shiftrightunsigned("gram", NGRAMS.bits).alias("context")
-    counts = counts.select("gram", context, F.array(*map(counted, range(FOLDS + 1))).alias("variants"))
-    weighed = counts.select("gram", "context", F.array_max("variants.evidence").alias("evidence"))
-    enough = F.col("evidence") >= min(_EVIDENCE_LEVELS)
-    chosen = side_table(weighed.where(enough).orderBy(F.desc("evidence"), "gram").limit(limit))
-    rivals = counts.join(chosen, "context", "left_semi").select("gram", "context", F.inline("variants"))
+    variants = counts.select("gram", context, F.inline(F.array(*map(counted, range(FOLDS + 1)))))
+    variants, enough = variants.withColumn("evidence", _evidence()), F.col("evidence") >= min(_EVIDENCE_LEVELS)
+    strongest = variants.where(enough).groupBy("gram", "context").agg(F.max("evidence").alias("evidence"))
+    chosen = side_table(strongest.orderBy(F.desc("evidence"), "gram").limit(limit))
+    rivals = variants.join(chosen, "context", "left_semi")
 
     by_model = {name: F.col(name) for name in _CLASSES} | {"shared": sum(map(F.col, _CLASSES))}
     same_context = Window.partitionBy("without", "context")
@@ -169,9 +168,9 @@ def _distinctive(examples: DataFrame, limit: int) -> DataFrame:
     return rows.withColumns({name: F.col(name).own + F.col(name).backoff * F.col("lower") for name in by_model})
 
 
-def _evidence(counts: Sequence[Column], sizes: Sequence[int]) -> Column:
-    """The G statistic against an n-gram having one rate in classes of these sizes, or 0 if its rates are near."""
-    shares = [size / sum(sizes) for size in sizes]
+def _evidence() -> Column:
+    """The G statistic against an n-gram having one rate in both classes, or 0 if its two rates are near."""
+    counts, shares = list(map(F.col, _CLASSES)), (1 - F.col("toxic_share"), F.col("toxic_share"))
     total, rates = F.greatest(sum(counts), F.lit(1)), [count / share + 0.5 for count, share in zip(counts, shares)]
     terms = (count * F.log(F.greatest(count, F.lit(1)) / (total * share)) for count, share in zip(counts, shares))
     return F.when(F.greatest(*rates) >= _MIN_RATE_RATIO * F.least(*rates), 2 * sum(terms)).otherwise(0.0)
