@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 
 from costloom.llm.arrays import bounds, lists, owners, ranges
 from costloom.llm.bm25 import Bm25Index, inverse_frequency
-from costloom.llm.frames import ROW, arrow_schema, identity, packed, text_function, unpacked, whole_text, with_findings
+from costloom.llm.frames import (
+    ROW,
+    arrow_schema,
+    identity,
+    map_texts,
+    packed,
+    text_function,
+    unpacked,
+    whole_text,
+    with_findings,
+)
 from costloom.llm.words import terms
 from costloom.runtime.scratch import materialize
 
@@ -101,15 +111,14 @@ def find_leaks(
 def _hashed(items: DataFrame) -> DataFrame:
     """The distinct items as `words`, of which the first `asked` are the question, and their `reach`."""
 
-    def hashes(texts: pa.Array) -> pa.Array:
-        found = terms(texts)
-        return lists(found.hashes, found.edges)
+    def hashes(batch: pa.RecordBatch) -> dict:
+        whole, asked = terms(batch["text"]), np.diff(terms(batch["question"]).edges)
+        return {"item_id": batch["item_id"], "words": lists(whole.hashes, whole.edges), "asked": asked}
 
-    hashed = text_function(hashes, "array<bigint>")
-    question, answer = hashed(whole_text("question")), hashed(whole_text("answer"))
-    rows = items.select(
-        F.col("item_id").cast("bigint"), F.concat(question, answer).alias("words"), F.size(question).alias("asked")
-    )
+    question = whole_text("question")
+    text = F.concat_ws(" ", question, whole_text("answer"))
+    texts = items.select(F.col("item_id").cast("bigint"), question.alias("question"), text.alias("text"))
+    rows = map_texts(texts, hashes, "item_id bigint, words array<bigint>, asked int")
     reaches = F.lit([_SHORTEST_REACH << 2 * step for step in range(13)])
     reach = F.filter(reaches, lambda words: words >= F.size("words"))[0]
     return rows.distinct().where("size(words) > 0").withColumn("reach", reach)
