@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, dates, money
+from costloom.session import settings
 from costloom.sources.watermarks import DEFAULT_WATERMARK, marks, stored_watermark
 from tests import messy
-from tests.support import mark, rows_of, settings
+from tests.support import mark, rows_of
 
 
 def evaluate(spark, values, *expressions):
