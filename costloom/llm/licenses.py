@@ -37,7 +37,9 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
     Null and empty texts, like all without a licence, give empty arrays and nulls. No other column is
     read, so repeated rows get the same answer each. An empty table gives an empty one.
     """
-    sentences = F.transform(F.split(F.coalesce(F.col(ROW)["text"], F.lit("")), _SENTENCE_END), _normalised)
+    text = F.col(ROW)["text"]
+    written = F.split(F.when(_may_have_cue(text, rulebook), text).otherwise(""), _SENTENCE_END)
+    sentences = F.transform(F.filter(written, lambda sentence: _may_have_cue(sentence, rulebook)), _normalised)
     legal = F.filter(sentences, lambda sentence: reduce(or_, map(sentence.contains, rulebook.cues)))
     sentence_ids = F.flatten(F.transform(legal, lambda sentence: _identifiers(sentence, rulebook)))
     # A generator is evaluated once per row, whatever is later selected from it or filtered by it.
@@ -52,9 +54,18 @@ def scan_licenses(docs: DataFrame, rulebook: Rulebook = COMMON_LICENSES) -> Data
     )
 
 
+def _may_have_cue(text: Column, rulebook: Rulebook) -> Column:
+    """Whether the text has the longest word of any cue. This is far cheaper than normalising it."""
+    words = dict.fromkeys(max(cue.split(), key=len) for cue in rulebook.cues)
+    return _once(_respelled(text), lambda plain: reduce(or_, map(plain.contains, words)))
+
+
 def _normalised(sentence: Column) -> Column:
-    plain = F.lower(F.regexp_replace(sentence, "[^A-Za-z0-9]{2,}|[^A-Za-z0-9 ]", " "))
-    return F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    return _respelled(F.regexp_replace(sentence, "[^A-Za-z0-9]{2,}|[^A-Za-z0-9 ]", " "))
+
+
+def _respelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _identifiers(sentence: Column, rulebook: Rulebook) -> Column:
