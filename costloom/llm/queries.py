@@ -87,8 +87,8 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """The places of each document in a mixture that weighs sources by the square root of their size."""
-    return schedule_sources(_texts(spark, folder, "source")).drop("text")
+    """Each document with its places in a mixture that weighs sources by the square root of their size."""
+    return schedule_sources(_texts(spark, folder, "source"))
 
 
 def _texts(spark: SparkSession, folder: str, *more: str) -> DataFrame:
