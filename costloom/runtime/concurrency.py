@@ -8,7 +8,10 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A table under this size is read by a task or two, and costs next to nothing to shuffle.
+_SMALL_TABLE_BYTES = 16 << 20
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -22,3 +25,9 @@ def task_count(spark: SparkSession) -> int:
     """Partitions for work that costs far more than its bytes suggest, which Spark must not coalesce."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores before costly work. A larger one has enough splits, and stays put."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if size < _SMALL_TABLE_BYTES else rows

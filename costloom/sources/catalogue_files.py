@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costloom import xlsx
 from costloom.functions import cells, csv_text
 from costloom.operators.ranking import top_per_group
-from costloom.runtime.concurrency import task_count, together
+from costloom.runtime.concurrency import together
 from costloom.runtime.scratch import materialize
 from costloom.sources import csv_files, typed
 from costloom.sources.tables import Tables
@@ -75,8 +75,7 @@ class CatalogueFiles:
 
         def workbooks() -> DataFrame:
             files = tables.read("catalogue_workbooks").select("workbook_id", "tenant_id", "uploaded_at", "content")
-            # Unpacking a workbook costs far more than moving it, so they are dealt out to all cores.
-            return materialize(first_tab_rows(unseen(WORKBOOK, files).repartition(task_count(tables.spark))))
+            return materialize(first_tab_rows(unseen(WORKBOOK, files)))
 
         readers = {UPLOAD: uploads, WORKBOOK: workbooks}
         read = dict(zip(sources, together(tables.spark, *map(readers.get, sources))))

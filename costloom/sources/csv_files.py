@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, csv_text
+from costloom.runtime.concurrency import spread_if_small
 from costloom.runtime.scratch import materialize
 from costloom.sources.tables import PURCHASE_HEADERS
 
@@ -29,10 +30,10 @@ UPLOAD_HEADERS = {OFFERS: ("asin", "cost"), CATALOGUE: ("ASIN", "SKU", "Cost")}
 
 
 def once_each(files: DataFrame, id_column: str) -> DataFrame:
-    """Each file once. Repeated deliveries are found by their ids alone, and only their bodies are shuffled."""
+    """Each file once. Repeats are found by their ids alone, and of a large table only their bodies are shuffled."""
     repeated = materialize(files.groupBy(id_column).count().where("count > 1").select(id_column))
     copies = files.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
-    return files.join(repeated, id_column, "left_anti").unionByName(copies)
+    return spread_if_small(files.join(repeated, id_column, "left_anti").unionByName(copies))
 
 
 def latest_per_tenant(files: DataFrame, id_column: str) -> DataFrame:
