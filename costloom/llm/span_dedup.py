@@ -3,12 +3,17 @@
 A span starts at every sentence. Its 64-bit hash is joined with those of the whole corpus, and every
 sentence that a later occurrence covers is removed. Only hashes and offsets take part in that join; a
 span that a third of the documents share is reduced to one row per task before the shuffle.
+
+A passage that was pasted into the middle of a sentence may hold too few whole ones for a span. So a few
+spans also start inside sentences, at words that the text around them picks (Schleimer et al., 2003).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import mix, ranges
+from costloom.llm.arrays import changes, mix, ranges
 from costloom.llm.frames import ROW, identity, map_texts, unpacked, whole_text, with_findings
 from costloom.llm.words import Words, spaced_words
 from costloom.runtime.scratch import materialize
@@ -35,18 +40,39 @@ class SpanRule:
     It has `sentences` sentences, and more until it has `min_words` words, since a few short sentences
     recur by chance. It ends early once it has `enough_words`, so that a long passage is found even if
     it is a single sentence.
+
+    With `passage_words`, every passage of that length also holds an inner span of five eighths as many
+    words, wherever its sentences end. That removes the whole sentences it covers or, if there is none,
+    its own words. Inner spans count only between documents.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 50
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.passage_words is not None and self.passage_words < self.min_words:
+            raise ValueError("a passage needs at least min_words")
+
+
+# No passage of over 50 words gets past this rule.
+DEFAULT_RULE = SpanRule(passage_words=51)
+
 
+class _Found(NamedTuple):
+    """Spans in a batch: each one's hash, its text, the words that it removes, and whether it comes `again`."""
 
-def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    span: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    again: np.ndarray
+
+
+def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
     """Every row of `docs` with its repeated sentences cut out of `text`.
 
     Adds `removed`, the cuts as byte ranges (`start`, `stop`) of the original text, and `removed_bytes`.
@@ -64,7 +90,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     shared = materialize(shared.where("holders > 1").drop("holders"))
     later = fresh.join(shared.hint("shuffle_hash"), "span").where("NOT (doc_id <=> first_id)")
     repeats = later.drop("first_id").unionByName(spans.where("again"))
-    in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
+    distinct = F.collect_set(F.struct("start", "stop"))
+    in_order = F.arrays_zip(*(F.sort_array(distinct[end]).alias(end) for end in ("start", "stop")))
     cuts = repeats.groupBy("doc_id", "version").agg(in_order.alias("cuts"))
     rows = with_findings(docs, cuts.select("doc_id", "version", _merged(F.col("cuts")).alias("removed")))
 
@@ -95,10 +122,17 @@ def _sequence_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(mix(hashes + places.view(np.uint64)), np.flatnonzero(places == 0))
 
 
-def _spans(batch: pa.RecordBatch, rule: SpanRule) -> dict:
-    """The spans of some documents. A span comes `again` if its own document has it earlier."""
-    words = spaced_words(batch["text"])
-    edges = _sentence_edges(words)
+def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One value for each run of `width` values, from those of two shorter runs that may overlap."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = combine(values[:-step], values[step:]), reach + step
+    return values
+
+
+def _sentence_spans(words: Words, edges: np.ndarray, rule: SpanRule) -> _Found:
+    """The span at each sentence. It comes `again` if its own document has it earlier."""
     first = np.arange(len(edges) - 1)
     stop = np.maximum(first + rule.sentences, np.searchsorted(edges, edges[:-1] + rule.min_words))
     stop = np.minimum(stop, np.searchsorted(edges, edges[:-1] + rule.enough_words))
@@ -108,19 +142,48 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> dict:
 
     sentences = _sequence_hashes(words.hashes, np.diff(edges))
     spans = _sequence_hashes(sentences[ranges(first, stop - first)], stop - first)
-    offsets = np.append(words.starts, len(words.data))[edges]
+    return _Found(spans, row, edges[first], edges[stop], pd.Index(spans + row.view(np.uint64)).duplicated())
+
+
+def _inner_spans(words: Words, edges: np.ndarray, passage_words: int) -> _Found:
+    """In each passage the run of words with the lowest hash, which every copy of the passage picks too."""
+    width = -(-5 * passage_words // 8)
+    hashes = _sliding(words.hashes, width, lambda left, right: mix(left) + right)
+    lowest = _sliding(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), passage_words - width + 1, np.minimum)
+    passages = ranges(words.edges[:-1], np.maximum(np.diff(words.edges) - passage_words + 1, 0))
+    first = lowest[passages].view(np.int64) & 0xFFFFFFFF
+    first = first[changes(first)]
+    spans, row = hashes[first], np.searchsorted(words.edges, first, "right") - 1
+
+    # A word that is repeated over and over picks the same span at each step. Those are taken together.
+    opening = changes(spans) | changes(row)
+    first, stop = first[opening], first[np.roll(opening, -1)] + width
+    whole_first, whole_stop = edges[np.searchsorted(edges, first)], edges[np.searchsorted(edges, stop, "right") - 1]
+    first, stop = np.where(whole_first < whole_stop, [whole_first, whole_stop], [first, stop])
+    return _Found(spans[opening], row[opening], first, stop, np.zeros(len(first), bool))
+
+
+def _spans(batch: pa.RecordBatch, rule: SpanRule) -> dict:
+    """The spans of some documents, with the bytes that each would remove."""
+    words = spaced_words(batch["text"])
+    edges = _sentence_edges(words)
+    kinds = [_sentence_spans(words, edges, rule)]
+    if rule.passage_words:
+        kinds.append(_inner_spans(words, edges, rule.passage_words))
+    span, row, first, stop, again = map(np.concatenate, zip(*kinds))
+    offsets = np.append(words.starts, len(words.data))
     return {
-        "span": spans.view(np.int64),
+        "span": span.view(np.int64),
         "doc_id": batch["doc_id"].take(row),
         "version": batch["version"].take(row),
         "start": offsets[first] - words.text_starts[row],
         "stop": np.minimum(offsets[stop], words.text_starts[row + 1] - 1) - words.text_starts[row],
-        "again": pd.Index(spans + row.view(np.uint64)).duplicated(),
+        "again": again,
     }
 
 
 def _merged(cuts: Column) -> Column:
-    """Unite sorted ranges that touch. A span that starts later never ends earlier."""
+    """Unite ranges that touch. Their starts and their stops are each sorted, which covers the same bytes."""
     opening = F.filter(cuts, lambda cut, place: F.coalesce(F.get(cuts, place - 1).stop < cut.start, F.lit(True)))
     closing = F.filter(cuts, lambda cut, place: F.coalesce(cut.stop < F.get(cuts, place + 1).start, F.lit(True)))
     return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.stop.alias("stop")))

@@ -56,6 +56,30 @@ def test_a_long_sentence_goes_but_a_few_short_ones_stay(documents):
     }
 
 
+@pytest.mark.parametrize(("length", "found"), [(51, True), (31, False)])
+def test_a_passage_pasted_into_a_sentence(documents, length, found):
+    rng, rows, places = random.Random(5), [], {}
+    for number in range(200):
+        stops = rng.sample(range(length), number % 4)
+        passage = "".join(f"{word}{'.' * (at in stops)} " for at, word in enumerate(words(rng, length)))
+        for doc_id in (number, 1000 + number):
+            before = prose(rng, rng.randrange(1, 40)) + " "
+            rows.append((doc_id, before + passage + prose(rng, rng.randrange(40))))
+            places[doc_id] = len(before), len(before + passage)
+    result = by_id(remove_repeated_spans(documents(rows)), "text", "removed")
+    for doc_id, text in rows:
+        (rest, cuts), (start, stop) = result[doc_id], places[doc_id]
+        assert bool(cuts) == (found and doc_id >= 1000)
+        assert all(start <= cut.start < cut.stop <= stop for cut in cuts)
+        assert rest == "".join(sign for at, sign in enumerate(text) if not any(a <= at < b for a, b in cuts))
+
+
+def test_a_run_of_one_word_stays_in_the_first_document(documents):
+    rows = [(1, "one " + "la " * 300 + "end"), (2, "two " + "la " * 200), (3, "la la la")]
+    result = by_id(remove_repeated_spans(documents(rows)), "text")
+    assert (result[1], result[3]) == (rows[0][1], rows[2][1]) and result[2].count("la") < 20
+
+
 def test_odd_rows(documents):
     rng = random.Random(4)
     a, b = prose(rng, 60) + "\n", prose(rng, 60) + "\n"
