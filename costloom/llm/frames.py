@@ -82,6 +82,20 @@ def _value_bytes(kind: DataType) -> int:
     raise TypeError(f"{kind.simpleString()} has no fixed size")
 
 
+def marked(rows: DataFrame, key: str, marks: DataFrame) -> DataFrame:
+    """Add each other column of `marks`, a truth value: whether it holds in any row with the same integer `key`.
+
+    Marks are joined as one bit each, 64 neighbouring keys to a row. Where ids are handed out in runs, the
+    side table then stays small enough to spare the texts a shuffle for far longer. A null key has no mark.
+    """
+    names = [name for name in marks.columns if name != key]
+    word, bit = F.expr(f"shiftright(bigint({key}), 6)"), F.expr(f"shiftleft(1L, int(bigint({key}) & 63))")
+    bits = (F.bit_or(F.when(F.col(name), bit)).alias(name) for name in names)
+    joined = rows.join(side_table(marks.groupBy(word.alias("_word")).agg(*bits)), word == F.col("_word"), "left")
+    holds = {name: F.coalesce(F.col(name).bitwiseAND(bit) != 0, F.lit(False)) for name in names}
+    return joined.withColumns(holds).drop("_word")
+
+
 def identity() -> list[Column]:
     """`doc_id` and `version`, a hash of the text, which tells apart rows that share an id or lack one."""
     version = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.hash("text"))

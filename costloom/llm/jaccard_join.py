@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import lists
-from costloom.llm.frames import ROW, map_texts, packed, side_table, whole_text
+from costloom.llm.frames import ROW, map_texts, marked, packed, side_table, whole_text
 from costloom.llm.parity_sketch import FOLDED_WORDS, ShingleSets
 from costloom.operators.components import lowest_connected
 from costloom.operators.skew import lookup
@@ -68,8 +68,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fraction = THRESHOLD) -> DataFrame:
     """Of each of the `near_duplicate_groups` the rows with the lowest id, with exactly their own columns."""
-    others = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id").select("doc_id")
-    return packed(docs, F.col("doc_id")).join(side_table(others), "doc_id", "left_anti").select(f"{ROW}.*")
+    others = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id")
+    rows = marked(packed(docs, F.col("doc_id")), "doc_id", others.selectExpr("doc_id", "true AS copied"))
+    return rows.where("NOT copied").select(f"{ROW}.*")
 
 
 def _grouped(texts: DataFrame, width: int, threshold: Fraction, small_bucket: int) -> DataFrame:
@@ -79,8 +80,8 @@ def _grouped(texts: DataFrame, width: int, threshold: Fraction, small_bucket: in
     distinct = nodes.join(copies, ["id", *_DIGEST], "left_anti")
     neighbours, crowd = _pigeonholes(distinct.select("id", F.explode("signatures").alias("signature")), small_bucket)
 
-    wanted = neighbours.select(F.explode(F.array("a", "b")).alias("id")).union(crowd).distinct()
-    sets = _full_sets(texts.join(side_table(wanted), "id", "left_semi"), width)
+    wanted = neighbours.select(F.explode(F.array("a", "b")).alias("id")).union(crowd)
+    sets = _full_sets(marked(texts, "id", wanted.withColumn("wanted", F.lit(True))).where("wanted"), width)
     bits = materialize(_rare_bits(sets.join(crowd, "id", "left_semi"), threshold))
     tried = materialize(neighbours.union(_pairs(bits.where("feasible"), "id", "leader")).distinct())
     groups = _components(_verified(tried, sets, threshold).union(copies.select("first", "id")))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costloom.llm.decontamination import split_items
-from costloom.llm.frames import side_table
+from costloom.llm.frames import marked
 from costloom.sources.tables import Tables
 
 
@@ -15,9 +16,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_toxicity_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """The `doc_id` and `text` of the documents that `labels` marks as `toxic` or not."""
-    labels = Tables(spark, folder).as_stored("labels").select("doc_id", "toxic").dropna().distinct()
-    return read_documents(spark, folder).select("doc_id", "text").join(side_table(labels), "doc_id")
+    """The `doc_id` and `text` of the documents that `labels` marks as `toxic` (1) or not (0).
+
+    Repeated labels count once, a document with both is an example of each, and other labels are ignored.
+    """
+    labels = Tables(spark, folder).as_stored("labels")
+    marks = labels.selectExpr("doc_id", "int(toxic) = 0 AS ordinary", "int(toxic) = 1 AS toxic")
+    rows = marked(read_documents(spark, folder).select("doc_id", "text"), "doc_id", marks)
+    classes = F.array_compact(F.array(F.when(F.col("ordinary"), 0), F.when(F.col("toxic"), 1)))
+    return rows.select("doc_id", "text", F.explode(classes).alias("toxic"))
 
 
 def read_test_items(spark: SparkSession, folder: str) -> DataFrame:
