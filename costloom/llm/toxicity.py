@@ -39,7 +39,8 @@ from costloom.runtime.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.3
 
-# Long enough to know most word stems. Counting a word twice at most keeps repeated lines from deciding.
+# Long enough to know most word stems. Counting a word at most twice per 500 keeps repeated lines from deciding,
+# while the evidence still grows with the length that it is divided by.
 NGRAMS = Ngrams(order=8, max_repeats=2)
 
 # The most n-grams, those with the strongest evidence, in which the two models may differ.
