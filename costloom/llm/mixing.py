@@ -5,69 +5,85 @@ source with weight w is released at slot floor(j / w) and is due before slot cei
 takes the released block with the earliest deadline. After any number t of slots, every source has then
 had more than w * t - 1 and fewer than w * t + 1 blocks.
 
-Weights are whole shares of a period, after which the schedule repeats. So one period is worked out from
-the weights alone, and every row finds its slot from its rank by arithmetic and a join to that period.
+Weights are never rounded. Tasks work out a stretch of slots each from the weights alone, and every row finds
+its slot from its rank by a join to those.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.errors import InputError
-from costloom.llm.frames import arrow_schema, packed, unpacked
+from costloom.llm.frames import arrow_schema, packed, side_table, unpacked
+from costloom.runtime.scratch import materialize
 
 BLOCK_ROWS = 8
 
-# These bound what is broadcast: one row per source, and one number per slot of a period.
+# This bounds what is broadcast: one row per source.
 MAX_SOURCES = 50_000
-MAX_PERIOD = 100_000
+
+# The fewest slots that are scheduled in one go.
+_STRETCH_SLOTS = 1 << 14
 
 # A source is ranked in ranges of about this many rows, however large it is.
 _RANGE_ROWS = 256
 _MAX_RANGES = 1 << 20
 
-_SOURCES = "name string, number int, share bigint, supply bigint, demand bigint, ranges int"
-_TURNS = "number int, turns array<int>"
+_SOURCES = "name string, number int, weight double, supply bigint, demand bigint, ranges int"
+_TURNS = "slot bigint, number int, block bigint, release bigint, deadline bigint"
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest integers in the ratio of the weights, or the nearest that add up to MAX_PERIOD."""
+    """The smallest integers in exactly the ratio of the weights, however large those are."""
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights) or not any(weights):
         raise ValueError("weights must be finite and not negative, and one must be above zero")
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    quotas = [weight * period / total for weight in exact]
-    shares = [math.floor(quota) for quota in quotas]
-    by_remainder = sorted(range(len(shares)), key=lambda source: shares[source] - quotas[source])
-    for source in by_remainder[: period - sum(shares)]:
-        shares[source] += 1
-    return shares
-
-
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period. Of equal deadlines, the earlier source's goes first."""
-    period = sum(shares)
-    slots = [[] for _ in shares]
-    unreleased = [(0, source) for source, share in enumerate(shares) if share]
-    released = []
-    for now in range(period):
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight * period / total) for weight in exact]
+
+
+def pfair_turns(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Each slot from `start` up to `stop`, its source, and the number, release and deadline of that one's block.
+
+    Of equal deadlines, the earlier source's goes first.
+
+    The slots before `start` are replayed only from the oldest release of a block that is not due by `start`.
+    Of still older blocks it matters only how many are waiting then, so the most urgent are taken as served.
+    """
+    period, weighted = sum(shares), [source for source, share in enumerate(shares) if share]
+
+    def release(source: int) -> int:
+        return served[source] * period // shares[source]
+
+    def deadline(source: int) -> int:
+        return -(-(served[source] + 1) * period // shares[source])
+
+    served = [start * share // period for share in shares]
+    oldest = min(map(release, weighted))
+    served = [oldest * share // period for share in shares]
+    behind = (source for source in weighted if release(source) < oldest)
+    for source in sorted(behind, key=deadline)[: oldest - sum(served)]:
+        served[source] += 1
+
+    unreleased, released = sorted((release(source), source) for source in weighted), []
+    for now in range(oldest, stop):
         while unreleased and unreleased[0][0] <= now:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(now)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
+            since, source = heapq.heappop(unreleased)
+            heapq.heappush(released, (deadline(source), source, since))
+        due, source, since = heapq.heappop(released)
+        if now >= start:
+            yield now, source, served[source], since, due
+        served[source] += 1
+        heapq.heappush(unreleased, (release(source), source))
 
 
 def schedule_sources(
@@ -88,6 +104,7 @@ def schedule_sources(
     Adds `selected`, the source's `target_weight`, `epoch`, the row's `block` of its source with that
     block's `release`, `deadline` and `slot`, and the row's `position`, all from 0. Rows that the mixture
     does not need, as in a source without a weight, come once, not `selected` and with nulls for a place.
+    A source with a weight can go without a block only if its target in the whole mixture is less than one.
 
     A null source is a source of its own, named None. Ids and texts only shuffle, so null, empty and
     repeated ones are rows like any other. An empty table gives an empty one. In any other, a weight for
@@ -106,28 +123,31 @@ def schedule_sources(
     period = sum(shares) or 1
     total_rows = sum(supply.values()) if total_rows is None else total_rows
 
-    sources, turns = [], []
-    for number, ((name, count), slots) in enumerate(zip(supply.items(), pfair_period(shares))):
-        demand = _demand(slots, period, total_rows, block_rows)
-        sources.append((name, number, len(slots), count, demand, min(count // _RANGE_ROWS + 1, _MAX_RANGES)))
-        turns.append((number, slots))
+    turns = materialize(_turns(docs, shares, -(-total_rows // block_rows)))
+    filled = F.least(F.lit(block_rows), total_rows - F.col("slot") * block_rows)
+    demand = dict(turns.groupBy("number").agg(F.sum(filled)).collect())
+    sources = [
+        (name, number, share / period, count, demand.get(number, 0), min(count // _RANGE_ROWS + 1, _MAX_RANGES))
+        for number, ((name, count), share) in enumerate(zip(supply.items(), shares))
+    ]
     ranked = _ranked(rows.join(_constant(docs, sources, _SOURCES), F.col("source").eqNullSafe(F.col("name"))))
 
     epochs = F.expr("CASE WHEN rank < demand THEN sequence(0L, (demand - 1 - rank) DIV supply) END")
     drawn = ranked.withColumn("epoch", F.explode_outer(epochs)).withColumn("draw", F.expr("epoch * supply + rank"))
     blocks = drawn.withColumn("block", F.expr(f"draw DIV {block_rows}"))
-    placed = blocks.join(_constant(docs, turns, _TURNS), "number")
-    slot = F.expr(f"block DIV share * {period} + turns[int(block % share)]")
+    # Rows that are not needed get numbers that no block has, so that they do not all meet under a null key.
+    keyed = blocks.withColumn("block", F.coalesce("block", -1 - F.col("rank")))
+    selected = F.col("epoch").isNotNull()
     return unpacked(
-        placed,
-        selected=F.col("epoch").isNotNull(),
-        target_weight=F.col("share") / period,
+        keyed.join(side_table(turns), ["number", "block"], "left"),
+        selected=selected,
+        target_weight=F.col("weight"),
         epoch=F.col("epoch"),
-        block=F.col("block"),
-        release=F.expr(f"block * {period} DIV share"),
-        deadline=F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-        slot=slot,
-        position=slot * block_rows + F.col("draw") % block_rows,
+        block=F.when(selected, F.col("block")),
+        release=F.col("release"),
+        deadline=F.col("deadline"),
+        slot=F.col("slot"),
+        position=F.col("slot") * block_rows + F.col("draw") % block_rows,
     )
 
 
@@ -143,11 +163,17 @@ def _supply(rows: DataFrame) -> dict[str | None, int]:
     return dict(counts)
 
 
-def _demand(slots: Sequence[int], period: int, total_rows: int, block_rows: int) -> int:
-    """How many rows a source with these slots gives to a mixture, whose last block may be short."""
-    full_slots, rest = divmod(total_rows, block_rows)
-    periods, last_slot = divmod(full_slots, period)
-    return (periods * len(slots) + bisect_left(slots, last_slot)) * block_rows + rest * (last_slot in slots)
+def _turns(docs: DataFrame, shares: Sequence[int], slots: int) -> DataFrame:
+    """The `pfair_turns` of all slots. A stretch spans the rarest source's wait, so replays at most double the work."""
+    columns, period = arrow_schema(_TURNS), sum(shares)
+    stretch = max([_STRETCH_SLOTS, *(period // share for share in shares if share)])
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (number * stretch for batch in batches for number in batch["id"].to_pylist()):
+            for turns in batched(pfair_turns(shares, start, min(start + stretch, slots)), _STRETCH_SLOTS):
+                yield pa.record_batch(list(zip(*turns)), schema=columns)
+
+    return docs.sparkSession.range(-(-slots // stretch) if shares else 0).mapInArrow(schedule, _TURNS)
 
 
 def _constant(docs: DataFrame, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -7,12 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from costloom.errors import InputError
-from costloom.llm.mixing import MAX_PERIOD, interleave, pfair_period, schedule_sources, whole_shares
+from costloom.llm.mixing import interleave, pfair_turns, schedule_sources, whole_shares
 from tests.llm.support import in_any_order
 
 
 def slot_by_slot(weights, slots):
-    """Earliest deadline first, without the shortcut of a period."""
+    """Earliest deadline first, from the very first slot."""
     given_out = Counter()
     for now in range(slots):
         released = (name for name, weight in weights.items() if floor(given_out[name] / weight) <= now)
@@ -25,13 +25,23 @@ def slot_by_slot(weights, slots):
 @settings(database=None, deadline=None)
 def test_no_source_is_ever_a_whole_block_ahead_or_behind(shares):
     period = sum(shares)
-    for share, slots in zip(shares, pfair_period(shares)):
+    turns = list(pfair_turns(shares, 0, period))
+    for number, share in enumerate(shares):
+        slots = [slot for slot, source, *_ in turns if source == number]
         assert all(abs(sum(slot < t for slot in slots) * period - share * t) < period for t in range(period + 1))
 
 
-def test_weights_become_exact_shares_where_they_can():
+@given(st.lists(st.integers(0, 9) | st.floats(0.5, 90), min_size=1, max_size=12).filter(any), st.integers(0, 900))
+@settings(database=None, deadline=None, max_examples=500)
+def test_a_stretch_is_that_part_of_the_whole_schedule(weights, start):
+    shares = whole_shares(weights)
+    assert list(pfair_turns(shares, start, start + 60)) == list(pfair_turns(shares, 0, start + 60))[start:]
+
+
+def test_weights_become_exact_shares():
     assert whole_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert sum(whole_shares([2**0.5, 3**0.5])) == MAX_PERIOD
+    assert Fraction(*whole_shares([2**0.5, 3**0.5])) == Fraction(str(2**0.5)) / Fraction(str(3**0.5))
+    assert whole_shares([1, 1e-9]) == [10**9, 1]
     with pytest.raises(ValueError):
         whole_shares([1, -1])
 
@@ -53,6 +63,18 @@ def test_the_mixture_follows_the_schedule(documents, as_on_a_cluster):
     assert in_any_order(schedule_sources(docs.repartition(3), **settings_used)) == in_any_order(schedule)
 
 
+@pytest.mark.parametrize("weights", [{"a": 0.500005, "b": 0.299995, "c": 0.2}, {"a": 1, "b": 0.000003}])
+def test_a_long_mixture_keeps_to_the_unrounded_weights(documents, weights):
+    docs = documents([(doc_id, "text", name) for doc_id in range(20) for name in weights], "source string")
+    mixture = schedule_sources(docs, weights, total_rows=600_000, block_rows=1).where("selected")
+    mixture = mixture.select("source", "target_weight", "slot").toArrow().to_pandas().sort_values("slot")
+    assert mixture["slot"].tolist() == list(range(600_000))
+    for name, weight in weights.items():
+        own, target = mixture["source"] == name, weight / sum(weights.values())
+        assert (own.cumsum() - target * (mixture["slot"] + 1)).abs().max() < 1
+        assert mixture["target_weight"][own].unique().tolist() == [pytest.approx(target, rel=1e-12)]
+
+
 def test_odd_rows(documents):
     rows = [(1, None, None), (None, "", None), (2, "x" * 3_000_000, "a"), (3, "x", "a"), (3, "x", "a")]
     docs = documents([(*row, 7, {"k": 1}) for row in rows], "source string, rank int, slot map<string,int>")
