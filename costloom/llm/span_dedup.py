@@ -6,6 +6,8 @@ span that a third of the documents share is reduced to one row per task before t
 
 A passage that was pasted into the middle of a sentence may hold too few whole ones for a span. So a few
 spans also start inside sentences, at words that the text around them picks (Schleimer et al., 2003).
+Each stands for the words around it, its context, and a context that came earlier is removed whole. Where a
+span has several contexts, as at the ends of a passage, the first of each are compared at every word.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import changes, mix, ranges
+from costloom.llm.arrays import changes, mix, owners, ranges
 from costloom.llm.frames import ROW, identity, map_texts, unpacked, whole_text, with_findings
 from costloom.llm.words import Words, spaced_words
 from costloom.runtime.scratch import materialize
@@ -30,7 +32,9 @@ from costloom.runtime.scratch import materialize
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
-_SPANS = "span bigint, doc_id bigint, version bigint, start int, stop int, again boolean"
+_SPANS = "span bigint, context bigint, doc_id bigint, version bigint, start int, stop int, again boolean"
+_PLACE = ("doc_id", "version", "start", "stop")
+_LATER = "NOT (doc_id <=> first_id)"
 
 
 @dataclass(frozen=True)
@@ -42,8 +46,8 @@ class SpanRule:
     it is a single sentence.
 
     With `passage_words`, every passage of that length also holds an inner span of five eighths as many
-    words, wherever its sentences end. That removes the whole sentences it covers or, if there is none,
-    its own words. Inner spans count only between documents.
+    words, wherever its sentences end. That removes the whole run of words around it that an earlier
+    document has too. Inner spans count only between documents.
     """
 
     sentences: int = 3
@@ -57,15 +61,20 @@ class SpanRule:
         if self.passage_words is not None and self.passage_words < self.min_words:
             raise ValueError("a passage needs at least min_words")
 
+    @property
+    def inner_words(self) -> int:
+        return -(-5 * self.passage_words // 8)
+
 
 # No passage of over 50 words gets past this rule.
 DEFAULT_RULE = SpanRule(passage_words=51)
 
 
 class _Found(NamedTuple):
-    """Spans in a batch: each one's hash, its text, the words that it removes, and whether it comes `again`."""
+    """Spans in a batch: each one's hash and its context's, its text, the words that it removes, and `again`."""
 
     span: np.ndarray
+    context: np.ndarray
     row: np.ndarray
     first: np.ndarray
     stop: np.ndarray
@@ -73,7 +82,7 @@ class _Found(NamedTuple):
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> DataFrame:
-    """Every row of `docs` with its repeated sentences cut out of `text`.
+    """Every row of `docs` with its repeated passages cut out of `text`.
 
     Adds `removed`, the cuts as byte ranges (`start`, `stop`) of the original text, and `removed_bytes`.
     Words lie between white space and are compared exactly. A sentence ends with a word that ends in `.`,
@@ -85,15 +94,14 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> Dat
     """
     texts = docs.select(*identity(), whole_text().alias("text"))
     spans = materialize(map_texts(texts, partial(_spans, rule=rule), _SPANS))
-    fresh = spans.where("NOT again")
-    shared = fresh.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"))
-    shared = materialize(shared.where("holders > 1").drop("holders"))
-    later = fresh.join(shared.hint("shuffle_hash"), "span").where("NOT (doc_id <=> first_id)")
-    repeats = later.drop("first_id").unionByName(spans.where("again"))
-    distinct = F.collect_set(F.struct("start", "stop"))
-    in_order = F.arrays_zip(*(F.sort_array(distinct[end]).alias(end) for end in ("start", "stop")))
-    cuts = repeats.groupBy("doc_id", "version").agg(in_order.alias("cuts"))
-    rows = with_findings(docs, cuts.select("doc_id", "version", _merged(F.col("cuts")).alias("removed")))
+    repeats, unsettled = _repeats(spans.where("NOT again"))
+    repeats = repeats.unionByName(spans.where("again").select(*_PLACE))
+    if rule.passage_words:
+        chosen = with_findings(docs, _united(unsettled, "contexts")).where("contexts IS NOT NULL")
+        chosen = chosen.select("doc_id", "version", whole_text(f"{ROW}.text").alias("text"), "contexts")
+        runs = materialize(map_texts(chosen, partial(_all_inner_spans, width=rule.inner_words), _SPANS))
+        repeats = repeats.unionByName(_shared(runs).where(_LATER).select(*_PLACE))
+    rows = with_findings(docs, _united(repeats, "removed"))
 
     touched = F.col("removed").isNotNull()
     rest = F.arrow_udf(_without, "string")(F.when(touched, whole_text(f"{ROW}.text")), "removed")
@@ -106,6 +114,31 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = DEFAULT_RULE) -> Dat
     )
 
 
+def _shared(spans: DataFrame) -> DataFrame:
+    """The spans that occur more than once, with their `first_id` and whether their contexts are `varied`."""
+    varied = (F.min("context") != F.max("context")).alias("varied")
+    shared = spans.groupBy("span").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("holders"), varied)
+    return spans.join(materialize(shared.where("holders > 1").drop("holders")).hint("shuffle_hash"), "span")
+
+
+def _repeats(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The places of the spans whose context came earlier, and of the first of each of a span's several contexts."""
+    held = materialize(_shared(spans).select(*_PLACE, "varied", "first_id", F.expr("if(varied, context, 0) context")))
+    varied = held.where("varied").drop("first_id")
+    firsts = materialize(varied.groupBy("context").agg(F.min("doc_id").alias("first_id")))
+    varied = varied.join(firsts.hint("shuffle_hash"), "context")
+    repeats = held.where("NOT varied").unionByName(varied).where(_LATER)
+    return repeats.select(*_PLACE), varied.where(~F.expr(_LATER)).select(*_PLACE)
+
+
+def _united(places: DataFrame, name: str) -> DataFrame:
+    """Each document's places as one column of rising byte ranges that do not touch."""
+    distinct = F.collect_set(F.struct("start", "stop"))
+    in_order = F.arrays_zip(*(F.sort_array(distinct[end]).alias(end) for end in ("start", "stop")))
+    cuts = places.groupBy("doc_id", "version").agg(in_order.alias("cuts"))
+    return cuts.select("doc_id", "version", _merged(F.col("cuts")).alias(name))
+
+
 def _sentence_edges(words: Words) -> np.ndarray:
     """The first word of each sentence, and then the number of words."""
     last, before = words.data[words.ends - 1], words.data[words.ends - 2]
@@ -142,38 +175,65 @@ def _sentence_spans(words: Words, edges: np.ndarray, rule: SpanRule) -> _Found:
 
     sentences = _sequence_hashes(words.hashes, np.diff(edges))
     spans = _sequence_hashes(sentences[ranges(first, stop - first)], stop - first)
-    return _Found(spans, row, edges[first], edges[stop], pd.Index(spans + row.view(np.uint64)).duplicated())
+    again = pd.Index(spans + row.view(np.uint64)).duplicated()
+    return _Found(spans, np.zeros_like(spans), row, edges[first], edges[stop], again)
+
 
+def _run_hashes(words: Words, width: int) -> np.ndarray:
+    return _sliding(words.hashes, width, lambda left, right: mix(left) + right)
 
-def _inner_spans(words: Words, edges: np.ndarray, passage_words: int) -> _Found:
-    """In each passage the run of words with the lowest hash, which every copy of the passage picks too."""
-    width = -(-5 * passage_words // 8)
-    hashes = _sliding(words.hashes, width, lambda left, right: mix(left) + right)
-    lowest = _sliding(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), passage_words - width + 1, np.minimum)
-    passages = ranges(words.edges[:-1], np.maximum(np.diff(words.edges) - passage_words + 1, 0))
-    first = lowest[passages].view(np.int64) & 0xFFFFFFFF
-    first = first[changes(first)]
-    spans, row = hashes[first], np.searchsorted(words.edges, first, "right") - 1
 
-    # A word that is repeated over and over picks the same span at each step. Those are taken together.
-    opening = changes(spans) | changes(row)
-    first, stop = first[opening], first[np.roll(opening, -1)] + width
-    whole_first, whole_stop = edges[np.searchsorted(edges, first)], edges[np.searchsorted(edges, stop, "right") - 1]
-    first, stop = np.where(whole_first < whole_stop, [whole_first, whole_stop], [first, stop])
-    return _Found(spans[opening], row[opening], first, stop, np.zeros(len(first), bool))
+def _inner_spans(words: Words, rule: SpanRule) -> _Found:
+    """In each passage the run of words with the lowest hash, which every copy of the passage picks too.
+
+    Its context reaches as far as any passage that holds it.
+    """
+    width, margin = rule.inner_words, rule.passage_words - rule.inner_words
+    hashes = _run_hashes(words, width)
+    lowest = _sliding(hashes << 32 | np.arange(len(hashes), dtype=np.uint64), margin + 1, np.minimum)
+    passages = ranges(words.edges[:-1], np.maximum(np.diff(words.edges) - rule.passage_words + 1, 0))
+    picked = lowest[passages].view(np.int64) & 0xFFFFFFFF
+    picked = picked[changes(picked)]
+    spans, row = hashes[picked], np.searchsorted(words.edges, picked, "right") - 1
+    first = np.maximum(picked - margin, words.edges[row])
+    last = np.minimum(picked + margin, words.edges[row + 1] - width)
+    contexts = spans
+    for part in (hashes[first], hashes[last], (picked - first).view(np.uint64), (last - picked).view(np.uint64)):
+        contexts = mix(contexts) + part
+
+    # A word that is repeated over and over has the same context at each step. Those are taken together.
+    opening = changes(contexts) | changes(row)
+    first, stop = first[opening], last[np.roll(opening, -1)] + width
+    return _Found(spans[opening], contexts[opening], row[opening], first, stop, np.zeros(len(first), bool))
 
 
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> dict:
-    """The spans of some documents, with the bytes that each would remove."""
+    """The spans of some documents."""
     words = spaced_words(batch["text"])
-    edges = _sentence_edges(words)
-    kinds = [_sentence_spans(words, edges, rule)]
+    kinds = [_sentence_spans(words, _sentence_edges(words), rule)]
     if rule.passage_words:
-        kinds.append(_inner_spans(words, edges, rule.passage_words))
-    span, row, first, stop, again = map(np.concatenate, zip(*kinds))
+        kinds.append(_inner_spans(words, rule))
+    return _placed(batch, words, _Found(*map(np.concatenate, zip(*kinds))))
+
+
+def _all_inner_spans(batch: pa.RecordBatch, width: int) -> dict:
+    """A span at every word of some documents' `contexts`, which removes just its own words."""
+    words, contexts = spaced_words(batch["text"]), batch["contexts"].flatten()
+    row = owners(batch["contexts"].value_lengths().to_numpy())
+    low, high = (np.searchsorted(words.starts, words.text_starts[row] + end.to_numpy()) for end in contexts.flatten())
+    counts = np.maximum(high - low - width + 1, 0)
+    first = ranges(low, counts)
+    spans, again = _run_hashes(words, width)[first], np.zeros(len(first), bool)
+    return _placed(batch, words, _Found(spans, np.zeros_like(spans), row.repeat(counts), first, first + width, again))
+
+
+def _placed(batch: pa.RecordBatch, words: Words, found: _Found) -> dict:
+    """Spans as columns, with their documents and the bytes that each would remove."""
+    span, context, row, first, stop, again = found
     offsets = np.append(words.starts, len(words.data))
     return {
         "span": span.view(np.int64),
+        "context": context.view(np.int64),
         "doc_id": batch["doc_id"].take(row),
         "version": batch["version"].take(row),
         "start": offsets[first] - words.text_starts[row],

@@ -70,10 +70,36 @@ def test_a_passage_pasted_into_a_sentence(documents, length, found):
     for doc_id, text in rows:
         (rest, cuts), (start, stop) = result[doc_id], places[doc_id]
         assert bool(cuts) == (found and doc_id >= 1000)
-        assert all(start <= cut.start < cut.stop <= stop for cut in cuts)
+        assert cuts in ([], [(start, stop)])
         assert rest == "".join(sign for at, sign in enumerate(text) if not any(a <= at < b for a, b in cuts))
 
 
+def test_every_word_of_a_repeated_passage_goes_whichever_document_had_it(documents, as_on_a_cluster):
+    rng = random.Random(6)
+    pool = [word + "." * (rng.random() < 0.05) for word in words(rng, 3000)] + ["la"] * 90 + ["di", "da"] * 50
+
+    def excerpt():
+        start = rng.randrange(len(pool))
+        return words(rng, rng.randrange(3)) + pool[start : start + rng.randrange(20, 130)]
+
+    texts = [excerpt() + excerpt() for _ in range(120)]
+    texts += texts[:5]
+    removed = by_id(remove_repeated_spans(documents(list(enumerate(map(" ".join, texts))))), "removed")
+
+    def covered(text, width, seen):
+        runs = [tuple(text[start : start + width]) for start in range(len(text) - width + 1)]
+        places = {start + step for start, run in enumerate(runs) if run in seen for step in range(width)}
+        seen.update(runs)
+        return places
+
+    passages, earlier = set(), set()
+    for doc_id, text in enumerate(texts):
+        starts = [word.start() for word in re.finditer(r"\S+", " ".join(text))]
+        gone = {place for place, start in enumerate(starts) if any(a <= start < b for a, b in removed[doc_id])}
+        known = covered(text, 1, earlier) | {place for place, word in enumerate(text) if word in text[:place]}
+        assert covered(text, 51, passages) <= gone <= known
+
+
 def test_a_run_of_one_word_stays_in_the_first_document(documents):
     rows = [(1, "one " + "la " * 300 + "end"), (2, "two " + "la " * 200), (3, "la la la")]
     result = by_id(remove_repeated_spans(documents(rows)), "text")
