@@ -4,6 +4,9 @@ The items go into a BM25 index. Each document is cut into overlapping passages,
 items, so that a quoted item lies wholly in one. Every passage is a query, and every item that it
 retrieves is verified: shared words are not enough, they must also come in the item's order.
 
+A question or an answer that is long enough to leak alone is also an entry of its own, so that it is
+retrieved however little of its item's weight it carries.
+
 The index travels to the documents, which are never shuffled. It is built in shards of bounded size and
 of similar item length, with one pass over the corpus each; term statistics cover all items.
 """
@@ -54,7 +57,8 @@ class LeakRule:
     It must reach `min_score`, a share of the BM25 score of the item against itself. The overlap of the
     question, or of the answer, is the share of its words that lie in runs of `run_words` which the
     passage has too. Both must reach `min_overlap`. One alone will do if it also has `alone_words`
-    matching words, which a stock question or a short answer has not.
+    matching words, which a stock question or a short answer has not. For a part of that length, it is
+    enough to reach `min_score` of the part's own BM25 score.
     """
 
     min_score: float = 0.5
@@ -87,7 +91,7 @@ def find_leaks(
 
     Adds `contaminated` and `leaks`. These have, in order of `item_id`, the `score`, `question_overlap`,
     `answer_overlap` and `first_word` of the passage that matches most words, the earliest at a tie.
-    Case, punctuation and spacing make no difference.
+    The score is the best of the item's entries. Case, punctuation and spacing make no difference.
 
     Null and empty texts are clean. An absent question or answer has a null overlap and leaves the
     decision to the other, and an item without words leaks nowhere. Repeated items count once, and an
@@ -95,7 +99,7 @@ def find_leaks(
     their id. Without items every document is clean, and an empty table gives an empty one.
     """
     stored = materialize(_hashed(items))
-    shards = _shards(stored, shard_words)
+    shards = _shards(stored, shard_words, rule)
     searches = _searches(stored, shards, rule)
     nothing = F.array().cast(_LEAKS)
     # The last shard is searched on the way to the result. Only earlier ones have to be joined back.
@@ -124,9 +128,12 @@ def _hashed(items: DataFrame) -> DataFrame:
     return rows.distinct().where("size(words) > 0").withColumn("reach", reach)
 
 
-def _shards(items: DataFrame, shard_words: int) -> list[Column]:
-    """A test for the items of each shard."""
-    sizes = items.groupBy("reach").agg(F.ceil(F.sum(F.size("words")) / shard_words)).collect()
+def _shards(items: DataFrame, shard_words: int, rule: LeakRule) -> list[Column]:
+    """A test for the items of each shard. The words of all their `_entries` count."""
+    length = F.size("words")
+    parts = F.col("asked"), length - F.col("asked")
+    indexed = length + sum(F.when((part >= rule.alone_words) & (part < length), part).otherwise(0) for part in parts)
+    sizes = items.groupBy("reach").agg(F.ceil(F.sum(indexed) / shard_words)).collect()
     return [
         (F.col("reach") == reach) & (F.pmod(F.xxhash64("item_id", "words"), parts) == part)
         for reach, parts in sorted(sizes)
@@ -155,6 +162,15 @@ def _found(docs: DataFrame, leaks: Column) -> DataFrame:
     return found.where("size(leaks) > 0").distinct()
 
 
+def _entries(edges: np.ndarray, asked: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and length of all that is indexed: each item, and each part that can leak alone."""
+    lengths = np.diff(edges)
+    starts, sizes = np.array([edges[:-1], edges[:-1], edges[:-1] + asked]), np.array([lengths, asked, lengths - asked])
+    indexed = (sizes >= max(rule.alone_words, 1)) & (sizes < lengths)
+    indexed[0] = True
+    return np.nonzero(indexed)[1], starts[indexed], sizes[indexed]
+
+
 class _Search:
     """One shard of the items, as tasks use it."""
 
@@ -163,7 +179,8 @@ class _Search:
         self._words, self._edges = items["words"].flatten().to_numpy(), bounds(lengths)
         self._ids, self._asked = items["item_id"].to_pylist(), items["asked"].to_pylist()
         self._reach, self._rule = items["reach"][0].as_py(), rule
-        self._index = Bm25Index(self._words, lengths, idf, mean_length)
+        self._entry_items, starts, sizes = _entries(self._edges, items["asked"].to_numpy(), rule)
+        self._index = Bm25Index(self._words[ranges(starts, sizes)], sizes, idf, mean_length)
         self._type = arrow_schema(f"leaks {_LEAKS}")[0].type
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -178,10 +195,13 @@ class _Search:
         known = np.flatnonzero(numbers >= 0)
         low, high = np.searchsorted(known, [starts, stops])
         asked = numbers[known][ranges(low, high - low)]
-        retrieved = self._index.search(owners(high - low), asked, self._rule.min_score)
+        retrieved = {}
+        for passage, entry, score in self._index.search(owners(high - low), asked, self._rule.min_score):
+            pair = passage, self._entry_items[entry]
+            retrieved[pair] = max(score, retrieved.get(pair, 0.0))
 
         best = [{} for _ in texts]
-        for passage, item, score in sorted(retrieved):
+        for (passage, item), score in sorted(retrieved.items()):
             matched, overlaps = self._verify(item, words[starts[passage] : stops[passage]].tolist())
             if matched > best[text[passage]].get(item, (0,))[0]:
                 best[text[passage]][item] = matched, self._ids[item], min(score, 1.0), *overlaps, first_word[passage]

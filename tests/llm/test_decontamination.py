@@ -56,6 +56,16 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(documents, table):
     assert by_id(find_leaks(docs, benchmark, shard_words=700), "leaks") == leaks
 
 
+def test_a_long_part_leaks_alone_however_light_it_is(documents, table):
+    rng = random.Random(9)
+    sizes = [(40, 20), (400, 13), (40, 12), (20, 40), (13, 400), (12, 40)]
+    items = [(number, prose(rng, asked), prose(rng, answered)) for number, (asked, answered) in enumerate(sizes)]
+    rows = [(number, f"{prose(rng, 120)} {min(parts, key=len)} {prose(rng, 90)}") for number, *parts in items]
+    leaks = by_id(find_leaks(documents(rows), table(items, ITEMS)), "leaks")
+    found = {n: [(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in leaks[n]] for n in leaks}
+    assert found == {0: [(0, 0, 1)], 1: [(1, 0, 1)], 2: [], 3: [(3, 1, 0)], 4: [(4, 1, 0)], 5: []}
+
+
 def test_single_texts_are_split(table):
     rows = [(1, "Why? Or how? Like so."), (2, "a b c\nd e f"), (3, "What?"), (4, None)]
     items = table(rows, "item_id int, text string")
