@@ -24,9 +24,9 @@ from costloom.llm.kneser_ney import (
     MAX_COUNTS,
     NGRAM_CHUNK_BYTES,
     KneserNey,
-    NgramCounts,
     Ngrams,
     Occurrences,
+    estimate_models,
     held_out_values,
     in_folds,
 )
@@ -102,10 +102,10 @@ def train_languages(
     if len(languages) > MAX_LANGUAGES:
         raise InputError(f"more than {MAX_LANGUAGES} languages")
     rows = in_folds(examples, F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1)
-    counts = NgramCounts(rows, NGRAMS, max_counts)
+    model = estimate_models(rows, NGRAMS, max_counts)
 
     def estimate(without_fold: int = -1) -> list[KneserNey]:
-        return [KneserNey(NGRAMS, counts.grams, counts.of_class(n, without_fold)) for n in range(len(languages))]
+        return [model(number, without_fold) for number in range(len(languages))]
 
     scorers = [partial(_cross_entropies, estimate(fold)) for fold in range(FOLDS)]
     held_out = materialize(held_out_values(rows, NGRAMS, scorers))
