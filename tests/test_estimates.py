@@ -183,6 +183,27 @@ def test_title_matching_equals_scoring_every_pair(spark, make_tables, min_score)
     assert [row[1:] for row in found] == expected
 
 
+def test_title_matching_broadcasts_no_words_or_keys(spark, make_tables, events_of):
+    texts = [" ".join(f"w{number + place}" for place in range(12)) for number in range(40)]
+    tables = make_tables(
+        cost_catalogue=[entry(number, f"P{number}", title=text) for number, text in enumerate(texts)],
+        purchases=[purchase(number, item_name=text) for number, text in enumerate(texts)],
+    )
+
+    def broadcast(node, inside=False):
+        inside = inside or node["nodeName"] == "BroadcastExchange"
+        if inside:
+            yield node["simpleString"]
+        for child in node["children"] if node["nodeName"] != "Exchange" or not inside else ():
+            yield from broadcast(child, inside)
+
+    found = []
+    events = events_of(lambda: found.extend(rows_of(asin_match_by_title(spark, tables.folder))))
+    steps = [step for event in events if "sparkPlanInfo" in event for step in broadcast(event["sparkPlanInfo"])]
+    assert [step for step in steps if "words#" in step] == []
+    assert [row[3:] for row in found] == [(f"P{number}", 1) for number in range(40)]
+
+
 def test_title_matching_on_odd_names(spark, make_tables):
     titles = {"MUG": "Acme Steel Travel Mug, Red", "LAMP": "Lamp", "SIGN": "!!!", "TENT": "tent zorbo", "BARE": None}
     names = {
