@@ -3,12 +3,15 @@
 Spark counts the n-grams of all examples, by class and by fold. A whole model is estimated from those
 totals and travels to the tasks as sorted hash arrays. Where only some n-grams matter, Spark works out
 just their probabilities. The folds let a classifier be calibrated on examples that it has not seen.
+
+A text's log-likelihood is a sum of weights, one for each ending of its n-grams and one for each ending's
+context. So a model too large to travel is split: tasks add up some weights, and a join adds the others.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -19,14 +22,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costloom.llm.arrays import bounds, changes, code_points, lists, owners, ranges, run_sums, surrounded
-from costloom.llm.frames import map_texts, whole_text
+from costloom.llm.frames import ROW, map_texts, side_table, whole_text
 from costloom.llm.words import terms
-from costloom.runtime.scratch import materialize, scratch_scope
+from costloom.runtime.scratch import materialize, scratch_scope, temporary_folder
 
 DISCOUNT = 0.75
 FOLDS = 4
 
-# Models list only as many n-grams as have this many counts, one per class and fold. It bounds their size.
+# Estimates are made without each fold in turn, and then without this one, which has no examples.
+NO_FOLD = FOLDS
+
+# As many n-grams travel to the tasks as have this many counts, one per class and fold. The others are joined.
 MAX_COUNTS = 2_000_000
 
 # The larger a chunk, the more of its words repeat and are looked up only once.
@@ -37,8 +43,8 @@ REPEAT_WORDS = 500
 
 _GAP = ord(" ")
 
-# The columns of estimates that leave out each fold in turn, and then none.
-_WITHOUT = [*(f"without_{fold}" for fold in range(FOLDS)), "without_none"]
+# The bits of the filter that tells tasks which keys a remainder may have. It is a prime.
+_FILTER_BITS = 39_916_801
 
 # The odd multiplier of Fibonacci hashing.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -98,6 +104,18 @@ class Ngrams:
         """Each n-gram without its first symbol."""
         return grams & (np.uint64(1) << (self.bits * (self.sizes(grams) - 1)).view(np.uint64)) - 1
 
+    def keys(self, grams: np.ndarray, sizes: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the weights of each n-gram and of its shorter endings of these `sizes`, and their bounds.
+
+        An ending is its own key, and that of its context has 0, which is no symbol, in the last place.
+        """
+        masks = np.array([(1 << self.bits * size) - 1 for size in (self.order, *sizes)], np.uint64)
+        endings = grams[:, None] & masks
+        own = endings != grams[:, None]
+        own[:, 0] = True
+        keys = np.column_stack([endings[own], self.contexts(endings[own]) << self.bits])
+        return keys.ravel(), bounds(2 * own.sum(axis=1))
+
     def of(self, texts: pa.Array) -> Occurrences:
         found = terms(texts)
         (words, spellings), edges = found.distinct(), found.edges
@@ -142,9 +160,9 @@ class HashArray:
     A table of the hashes' leading bits turns most absent keys away without a search.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+    def __init__(self, keys: np.ndarray, values: np.ndarray, kind: type = np.float32) -> None:
         self._hashes, first = np.unique(keys * _GOLDEN_RATIO, return_index=True)
-        self._values = values[first].astype(np.float32)
+        self._values = values[first].astype(kind)
         self._shift = 61 - len(first).bit_length()
         self._prefixes = np.zeros(1 << 64 - self._shift, bool)
         self._prefixes[self._hashes >> self._shift] = True
@@ -184,15 +202,6 @@ class KneserNey:
         for keys, counted in reversed(tables):
             self._add_level(keys, *_discount(ngrams.contexts(keys), counted))
 
-    @classmethod
-    def of_estimates(cls, ngrams: Ngrams, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray) -> KneserNey:
-        """A model of n-grams that are already `discounted`, and among which are all their endings."""
-        model, sizes = cls.__new__(cls), ngrams.sizes(grams)
-        model._ngrams, model._levels = ngrams, []
-        for size in range(1, ngrams.order + 1):
-            model._add_level(*(values[sizes == size] for values in (grams, own, backoff)))
-        return model
-
     def _add_level(self, grams: np.ndarray, own: np.ndarray, backoff: np.ndarray) -> None:
         lower = np.exp(self.log_probabilities(self._ngrams.shortened(grams)))
         known = HashArray(grams, np.log(own + backoff * lower))
@@ -213,6 +222,63 @@ class KneserNey:
         return result - (left == 0) * bits * np.log(2)
 
 
+@dataclass(frozen=True)
+class ModelPart:
+    """The `weights` of a Kneser-Ney model that travel to the tasks. Its `Remainder` has the others."""
+
+    ngrams: Ngrams
+    weights: HashArray
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """The terms of each n-gram's log-probability that this part holds."""
+        keys, edges = self.ngrams.keys(grams, range(1, self.ngrams.order))
+        return run_sums(self.weights.get(keys, 0.0), edges) - self.ngrams.bits * np.log(2)
+
+
+@dataclass(frozen=True)
+class Remainder:
+    """The `weights` of a model that stay in a table: each use of a `key` adds `weight` to a text's value at `place`.
+
+    A text takes the weights of its `fold`. Its keys are those of its n-grams and their endings of `sizes`,
+    and its sums are divided by `divisor`, an expression of its `length`.
+    """
+
+    weights: DataFrame
+    ngrams: Ngrams
+    sizes: Sequence[int]
+    divisor: Column
+
+    def complete(self, scored: DataFrame, texts: DataFrame) -> DataFrame:
+        """Add to the `values` of each row what is missing for its `text_id` among `texts`, which have a `fold`."""
+        find = partial(_uses, ngrams=self.ngrams, sizes=self.sizes, present=self._filter())
+        uses = map_texts(texts, find, "text_id bigint, fold int, key bigint, count bigint", NGRAM_CHUNK_BYTES)
+        met = uses.distinct().join(self.weights.hint("merge"), ["key", "fold"])
+        # Decimals add up to the same in any order.
+        total = F.sum((F.col("count") * F.col("weight")).cast("decimal(28,14)")).cast("double")
+        sums = met.groupBy("text_id", "place").agg(total.alias("total"))
+        sums = side_table(sums.groupBy("text_id").agg(F.collect_list(F.struct("place", "total")).alias("sums")))
+        rows = scored.join(sums, "text_id", "left").withColumn("sums", F.map_from_entries("sums"))
+
+        def completed(value: Column, place: Column) -> Column:
+            return value + F.coalesce(F.try_element_at("sums", place), F.lit(0.0)) / self.divisor
+
+        return rows.withColumn("values", F.transform("values", completed)).drop("sums")
+
+    def complete_documents(self, scored: DataFrame, docs: DataFrame) -> DataFrame:
+        """The same for the `packed` rows of `docs`, by the weights of all examples."""
+        texts = docs.select(whole_text().alias("text"), F.lit(NO_FOLD).alias("fold"))
+        scored = scored.withColumn("text_id", F.xxhash64(whole_text(f"{ROW}.text")))
+        return self.complete(scored, texts.withColumn("text_id", F.xxhash64("text")))
+
+    def _filter(self) -> np.ndarray:
+        """A bit for each key, which others may share: those are joined in vain, and none is missed."""
+        slots = self.weights.select(F.pmod("key", _FILTER_BITS).alias("slot"))
+        words = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
+        present = np.zeros(_FILTER_BITS // 64 + 1, np.int64)
+        present[words[0].to_numpy()] = words[1].to_numpy()
+        return present
+
+
 class NgramCounts:
     """How often the examples of each class and fold have each of `grams`."""
 
@@ -231,26 +297,41 @@ class NgramCounts:
 
 def estimate_models(
     examples: DataFrame, ngrams: Ngrams, max_counts: int = MAX_COUNTS
-) -> Callable[[int, int], KneserNey]:
-    """Count all of the `in_folds` examples. The result gives a class's model without a fold, or with all for -1.
+) -> tuple[Callable[[int, int], KneserNey | ModelPart], Remainder | None]:
+    """Count all of the `in_folds` examples. Gives a class's model without a fold, and the remainder of all models.
 
-    Beyond `max_counts`, Spark estimates from all counts, and the models list only the commonest n-grams.
-    Those keep the probabilities that they have in the whole model, and the others are scored by backing off.
+    Beyond `max_counts`, only the weights of the commonest n-grams travel, and the remainder completes a text's
+    cross-entropy under each class with all others. The limit chooses where a weight is added, never whether.
     """
-    found = partial_counts(examples, ngrams)
-    with scratch_scope(examples.sparkSession):
+    spark, found = examples.sparkSession, partial_counts(examples, ngrams)
+    others = f"{temporary_folder(spark)}/weights"
+    with scratch_scope(spark):
         counts = materialize(found.groupBy("gram", "cell").agg(F.sum("count").alias("count")))
         if counts.count() <= max_counts:
             whole = NgramCounts(counts.toArrow())
-            return lambda number, without_fold: KneserNey(ngrams, whole.grams, whole.of_class(number, without_fold))
-        table = _estimates(counts, _commonest(counts, max_counts), ngrams).toArrow()
+            return lambda number, fold: KneserNey(ngrams, whole.grams, whole.of_class(number, fold)), None
+        weights, common = materialize(_weights(counts, ngrams)), _commonest(counts, max_counts).select("gram")
+        keys = F.explode(F.array("ending", context_key("ending", ngrams))).alias("key")
+        listed = side_table(_endings(common, ngrams).select(keys).distinct())
+        table = weights.join(listed, "key", "left_semi").toArrow()
+        weights.join(listed, "key", "left_anti").write.parquet(others)
+
+    def model(number: int, fold: int) -> ModelPart:
+        rows = table.filter((table["place"].to_numpy() == number) & (table["fold"].to_numpy() == fold))
+        return ModelPart(ngrams, HashArray(rows["key"].to_numpy().view(np.uint64), rows["weight"].to_numpy(), float))
+
+    per_character = -F.greatest("length", F.lit(1))
+    return model, Remainder(spark.read.parquet(others), ngrams, range(1, ngrams.order), per_character)
 
-    def model(number: int, without_fold: int) -> KneserNey:
-        rows = table.select(["gram", _WITHOUT[without_fold]]).filter(table["class"].to_numpy() == number)
-        grams, own, backoff = (column.to_numpy() for column in rows.flatten().columns)
-        return KneserNey.of_estimates(ngrams, grams.view(np.uint64), own, backoff)
 
-    return model
+def context_key(gram: str, ngrams: Ngrams) -> Column:
+    """The key of the weight of an n-gram's context, as in `Ngrams.keys`."""
+    return F.col(gram).bitwiseAND(-1 << ngrams.bits)
+
+
+def stored_log(value: Column) -> Column:
+    """A logarithm as precise as a `HashArray` keeps it, so that Spark and the tasks agree."""
+    return F.log(value).cast("float").cast("double")
 
 
 def in_folds(examples: DataFrame, number: Column) -> DataFrame:
@@ -291,7 +372,10 @@ def backoff_probabilities(seen: DataFrame, wanted: DataFrame, ngrams: Ngrams) ->
 
 
 def held_out_values(
-    examples: DataFrame, ngrams: Ngrams, scorers: Sequence[Callable[[Occurrences], np.ndarray]]
+    examples: DataFrame,
+    ngrams: Ngrams,
+    scorers: Sequence[Callable[[Occurrences], np.ndarray]],
+    remainder: Remainder | None = None,
 ) -> DataFrame:
     """Each example's `class`, its `length` in n-grams, and the row of `values` that its fold's scorer gives."""
 
@@ -300,13 +384,15 @@ def held_out_values(
         found = {fold: ngrams.of(batch["text"].filter(folds == fold)) for fold in np.unique(folds)}
         values = np.concatenate([scorers[fold](part) for fold, part in found.items()])
         return {
-            "class": batch["class"].take(np.argsort(folds, kind="stable")),
+            **{name: batch[name].take(np.argsort(folds, kind="stable")) for name in ("text_id", "class")},
             "length": np.concatenate([part.lengths for part in found.values()]),
             "values": lists(values.ravel(), bounds(np.full(*values.shape))),
         }
 
-    scored = map_texts(examples, score, "class int, length bigint, values array<double>", FOLDS * NGRAM_CHUNK_BYTES)
-    return scored.where("length > 0")
+    texts = examples.withColumn("text_id", F.xxhash64("text"))
+    schema = "text_id bigint, class int, length bigint, values array<double>"
+    scored = map_texts(texts, score, schema, FOLDS * NGRAM_CHUNK_BYTES).where("length > 0")
+    return (remainder.complete(scored, texts) if remainder else scored).drop("text_id")
 
 
 def _count(batch: pa.RecordBatch, ngrams: Ngrams) -> dict:
@@ -320,21 +406,54 @@ def _count(batch: pa.RecordBatch, ngrams: Ngrams) -> dict:
     return {"gram": found.distinct[keys >> 32].view(np.int64), "cell": keys.astype(np.int32), "count": counts}
 
 
-def _estimates(counts: DataFrame, wanted: DataFrame, ngrams: Ngrams) -> DataFrame:
-    """The `wanted` n-grams and their endings in each class, `discounted` by all `counts` but those of a fold."""
-    sums = (F.expr(f"sum(if(cell % {FOLDS} = {fold}, 0, count)) AS {name}") for fold, name in enumerate(_WITHOUT))
-    seen = counts.groupBy(F.expr(f"int(cell DIV {FOLDS}) AS class"), "gram").agg(*sums)
-    sizes = F.explode(F.lit(list(range(1, ngrams.order))))
-    ending = F.expr(f"gram & (shiftleft(1L, size * {ngrams.bits}) - 1)")
-    before = F.expr(f"shiftrightunsigned(gram, size * {ngrams.bits}) % {1 << ngrams.bits}")
-    endings = seen.withColumn("size", sizes).where(ending != F.col("gram"))
-    pairs = endings.groupBy("class", ending.alias("gram"), before).agg(*(F.max(name).alias(name) for name in _WITHOUT))
-    continued = pairs.groupBy("class", "gram").agg(*(F.count_if(F.col(name) > 0).alias(name) for name in _WITHOUT))
-
-    same_context = Window.partitionBy("class", F.shiftrightunsigned("gram", ngrams.bits))
-    parts = {name: discounted(F.col(name), same_context).cast("struct<own:float,backoff:float>") for name in _WITHOUT}
-    listed = wanted.select("gram").union(wanted.withColumn("size", sizes).select(ending)).distinct()
-    return materialize(seen.unionByName(continued).withColumns(parts)).join(listed, "gram", "left_semi")
+def _uses(batch: pa.RecordBatch, ngrams: Ngrams, sizes: Sequence[int], present: np.ndarray) -> dict:
+    """How often each text has each key that the filter lets pass."""
+    found = ngrams.of(batch["text"])
+    keys, edges = ngrams.keys(found.distinct, sizes)
+    slots = keys.view(np.int64) % _FILTER_BITS
+    passed = (present[slots >> 6] >> (slots & 63) & 1).astype(bool)
+    (numbers, keys), edges = pd.factorize(keys[passed].view(np.int64)), bounds(passed)[edges]
+    for members, outer_edges in (found.grams, found.word_edges), (found.words, found.text_edges):
+        lengths = np.diff(edges)[members]
+        numbers, edges = numbers[ranges(edges[members], lengths)], bounds(lengths)[outer_edges]
+    used, counts = np.unique(owners(np.diff(edges)) << 32 | numbers, return_counts=True)
+    texts = {name: batch[name].take(used >> 32) for name in ("text_id", "fold")}
+    return {**texts, "key": keys[used & 0xFFFFFFFF], "count": counts}
+
+
+def _endings(rows: DataFrame, ngrams: Ngrams) -> DataFrame:
+    """A row for each `ending` of a `gram`, itself included, with its `size` and the symbol `before` it, or 0."""
+    sized = rows.withColumn("size", F.explode(F.lit(list(range(1, ngrams.order + 1)))))
+    first = F.expr(f"shiftrightunsigned(gram, (size - 1) * {ngrams.bits})")
+    ending = F.expr(f"gram & shiftrightunsigned(-1L, 64 - size * {ngrams.bits})")
+    before = F.shiftrightunsigned(first, ngrams.bits) % (1 << ngrams.bits)
+    return sized.where(first != 0).withColumns({"ending": ending, "before": before})
+
+
+def _weights(counts: DataFrame, ngrams: Ngrams) -> DataFrame:
+    """All weights of the model of each class (`place`) without each `fold`.
+
+    A context weighs the logarithm of its backoff, and an n-gram what it gains over backing off.
+    """
+    model = ["fold", "place"]
+    kept = counts.withColumn("fold", F.explode(F.lit([*range(FOLDS), NO_FOLD]))).where(f"cell % {FOLDS} != fold")
+    seen = kept.groupBy("fold", F.expr(f"int(cell DIV {FOLDS}) AS place"), "gram").agg(F.sum("count").alias("count"))
+    counted = F.coalesce(F.sum(F.expr("if(before = 0, count, NULL)")), F.count_distinct("before")).alias("count")
+    levels = _endings(seen, ngrams).groupBy(*model, "ending").agg(counted)
+    same_context = Window.partitionBy(*model, context_key("ending", ngrams))
+    steps = materialize(levels.select(*model, "ending", discounted(F.col("count"), same_context).alias("step")))
+
+    def log_probability(chain: Column) -> Column:
+        uniform = F.lit(-ngrams.bits * float(np.log(2)))
+        return F.aggregate(chain, uniform, lambda below, step: stored_log(step.own + step.backoff * F.exp(below)))
+
+    endings = _endings(steps.select(*model, F.col("ending").alias("gram")), ngrams)
+    shortest_first = F.sort_array(F.collect_list(F.struct("size", "step")))["step"].alias("chain")
+    chains = endings.join(steps.hint("merge"), [*model, "ending"]).groupBy(*model, "gram").agg(shortest_first)
+    lower = log_probability(F.slice("chain", 1, F.size("chain") - 1))
+    gain = log_probability(F.col("chain")) - lower - stored_log(F.element_at("chain", -1).backoff)
+    backoffs = steps.select(*model, context_key("ending", ngrams), stored_log(F.col("step.backoff"))).distinct()
+    return chains.select(*model, F.col("gram").alias("key"), gain.alias("weight")).union(backoffs)
 
 
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:

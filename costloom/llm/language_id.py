@@ -23,9 +23,12 @@ from costloom.llm.kneser_ney import (
     FOLDS,
     MAX_COUNTS,
     NGRAM_CHUNK_BYTES,
+    NO_FOLD,
     KneserNey,
+    ModelPart,
     Ngrams,
     Occurrences,
+    Remainder,
     estimate_models,
     held_out_values,
     in_folds,
@@ -52,13 +55,17 @@ _SETTLED_LENGTH = 400
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language: its model, its own texts' `usual` cross-entropy, and the `ceilings` of misfit."""
+    """For each language: its model, its own texts' `usual` cross-entropy, and the `ceilings` of misfit.
+
+    Models that are too large to travel to the tasks whole have a `remainder`.
+    """
 
     languages: Sequence[str]
-    models: Sequence[KneserNey]
+    models: Sequence[KneserNey | ModelPart]
     temperature: float
     usual: Sequence[float]
     ceilings: Sequence[float]
+    remainder: Remainder | None = None
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with the language of its whole text.
@@ -70,8 +77,11 @@ class LanguageModel:
         and no cross-entropy. So is every text if no language was learned. No other column is read, so
         repeated rows get the same answer each. An empty table gives an empty one.
         """
-        measured = text_function(self._measure, "length bigint, values array<double>", NGRAM_CHUNK_BYTES)
+        measure = partial(_measure, self.models)
+        measured = text_function(measure, "length bigint, values array<double>", NGRAM_CHUNK_BYTES)
         rows = packed(docs, measured(whole_text()).alias("found")).select(ROW, "found.*")
+        if self.remainder:
+            rows = self.remainder.complete_documents(rows, docs)
         best = F.when(F.col(ROW)["text"].rlike(r"\p{L}") & (F.size("values") > 0), _best())
 
         def of_best(values: Sequence, kind: str) -> Column:
@@ -87,33 +97,37 @@ class LanguageModel:
             rejected=(score < MIN_SCORE) | misfit,
         )
 
-    def _measure(self, texts: pa.Array) -> pa.Array:
-        found = NGRAMS.of(texts)
-        entropies = _cross_entropies(self.models, found)
-        values = lists(entropies.ravel(), bounds(np.full(*entropies.shape)))
-        return pa.StructArray.from_arrays([found.lengths, values], ["length", "values"])
-
 
 def train_languages(
     examples: DataFrame, false_rejections: float = FALSE_REJECTIONS, max_counts: int = MAX_COUNTS
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of all examples that have one. `max_counts` bounds the models' size."""
+    """Learn from the `text` and `lang` of all examples that have one.
+
+    `max_counts` bounds what travels to the tasks. Every n-gram counts, however small that is.
+    """
     languages = sorted(row.lang for row in examples.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise InputError(f"more than {MAX_LANGUAGES} languages")
     rows = in_folds(examples, F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1)
-    model = estimate_models(rows, NGRAMS, max_counts)
+    model, remainder = estimate_models(rows, NGRAMS, max_counts)
 
-    def estimate(without_fold: int = -1) -> list[KneserNey]:
+    def estimate(without_fold: int = NO_FOLD) -> list[KneserNey | ModelPart]:
         return [model(number, without_fold) for number in range(len(languages))]
 
     scorers = [partial(_cross_entropies, estimate(fold)) for fold in range(FOLDS)]
-    held_out = materialize(held_out_values(rows, NGRAMS, scorers))
+    held_out = materialize(held_out_values(rows, NGRAMS, scorers, remainder))
     usual, ceilings = _fit_rejection(held_out.where(F.col("class") == _best()), len(languages), false_rejections)
-    return LanguageModel(languages, estimate(), _fit_temperature(held_out), usual, ceilings)
+    return LanguageModel(languages, estimate(), _fit_temperature(held_out), usual, ceilings, remainder)
+
+
+def _measure(models: Sequence[KneserNey | ModelPart], texts: pa.Array) -> pa.Array:
+    found = NGRAMS.of(texts)
+    entropies = _cross_entropies(models, found)
+    values = lists(entropies.ravel(), bounds(np.full(*entropies.shape)))
+    return pa.StructArray.from_arrays([found.lengths, values], ["length", "values"])
 
 
-def _cross_entropies(models: Sequence[KneserNey], found: Occurrences) -> np.ndarray:
+def _cross_entropies(models: Sequence[KneserNey | ModelPart], found: Occurrences) -> np.ndarray:
     entropies = np.empty((len(found.lengths), len(models)))
     for number, model in enumerate(models):
         entropies[:, number] = -found.totals(model.log_probabilities(found.distinct)) / np.maximum(found.lengths, 1)

@@ -108,6 +108,17 @@ def test_a_bounded_model_gives_common_words_the_probabilities_of_the_whole_one(d
         assert small.log_probabilities(rare).sum() < large.log_probabilities(rare).sum() - 1
 
 
+def test_languages_do_not_depend_on_how_much_of_the_models_travels(documents):
+    rng = random.Random(18)
+    examples = documents([(0, speech(rng, name, 12), name) for name in ["aa", "bb", "cc"] * 20], "lang string")
+    texts = [None, "", "12", "kalo", "kalo", *(speech(rng, name, size) for name in SYLLABLES for size in (1, 2, 900))]
+    docs, columns = documents(list(enumerate(texts))), ("lang_pred", "score", "cross_entropy", "rejected")
+    whole, bounded = train_languages(examples), train_languages(examples, max_counts=100)
+    expected = by_id(whole.identify(docs), *columns)
+    assert by_id(bounded.identify(docs), *columns) == {n: pytest.approx(row, abs=1e-9) for n, row in expected.items()}
+    assert (bounded.temperature, bounded.usual, bounded.ceilings) == (whole.temperature, whole.usual, whole.ceilings)
+
+
 def test_equal_languages_tie_for_the_first(documents):
     model = train_languages(documents([(1, "kalo mina", "y"), (2, "kalo mina", "x")], "lang string"))
     assert by_id(model.identify(documents([(1, "kalo")])), "lang_pred", "score") == {1: ("x", 0.5)}
