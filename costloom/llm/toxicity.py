@@ -4,7 +4,7 @@ Both back off to counts that the classes share. A class uses its own counts only
 the classes clearly differ, and the shared model for every rare or common expression besides. Otherwise
 the sampling noise of a few toxic examples would drown the few words that matter. Spark estimates all of
 this from every example. The shared model is the same factor in both likelihoods, so only what each class
-changes in it has to travel to the texts.
+changes in it has to reach the texts: the strongest n-grams travel to the tasks, and all others are joined.
 
 The difference of the two log-likelihoods per character is turned into a probability by a logistic curve.
 That curve, and how much evidence is "clear", are fitted on held-out folds.
@@ -13,7 +13,7 @@ That curve, and how much evidence is "clear", are fitted on held-out folds.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,16 +26,20 @@ from costloom.llm.frames import ROW, packed, side_table, text_function, unpacked
 from costloom.llm.kneser_ney import (
     FOLDS,
     NGRAM_CHUNK_BYTES,
+    NO_FOLD,
     HashArray,
     Ngrams,
     Occurrences,
+    Remainder,
     backoff_probabilities,
+    context_key,
     discounted,
     held_out_values,
     in_folds,
     partial_counts,
+    stored_log,
 )
-from costloom.runtime.scratch import materialize, scratch_scope
+from costloom.runtime.scratch import materialize, scratch_scope, temporary_folder
 
 THRESHOLD = 0.3
 
@@ -43,7 +47,7 @@ THRESHOLD = 0.3
 # while the evidence still grows with the length that it is divided by.
 NGRAMS = Ngrams(order=8, max_repeats=2)
 
-# The most n-grams, those with the strongest evidence, in which the two models may differ.
+# The most distinctive n-grams, those with the strongest evidence, that travel to the tasks. The others are joined.
 MAX_DISTINCTIVE = 100_000
 
 # An n-gram sets the classes apart if its rates differ by this factor and their G statistic reaches the
@@ -59,9 +63,6 @@ _SMALL_DIFFERENCE = 0.005
 
 _CLASSES = ("ordinary", "toxic")
 
-# Estimates are made without each fold in turn, and then without this one, which has no examples.
-_NO_FOLD = FOLDS
-
 
 @dataclass(frozen=True)
 class ClassModel:
@@ -93,6 +94,7 @@ class ToxicityModel:
     toxic: ClassModel
     intercept: float
     slope: float
+    remainder: Remainder | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row of `docs` with its whole text's `score`, the probability that it is toxic.
@@ -101,9 +103,13 @@ class ToxicityModel:
         shared model. A text without letters, null and empty ones too, has 0 for all three. No other column
         is read, so repeated rows get the same score each. An empty table gives an empty one.
         """
-        measured = text_function(self._measure, "length bigint, ordinary double, toxic double", NGRAM_CHUNK_BYTES)
+        measure = replace(self, remainder=None)._measure
+        measured = text_function(measure, "length bigint, ordinary double, toxic double", NGRAM_CHUNK_BYTES)
         rows = packed(docs, measured(whole_text()).alias("found")).select(ROW, "found.*")
         toxic, ordinary = F.col("toxic"), F.col("ordinary")
+        if self.remainder:
+            rows = self.remainder.complete_documents(rows.withColumn("values", F.array(*_CLASSES)), docs)
+            ordinary, toxic = F.col("values")[0], F.col("values")[1]
         logit = self.intercept + self.slope * _compressed(toxic - ordinary)
         score = F.when(F.col("length") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
         return unpacked(rows, score=score, toxic_log_likelihood=toxic, ordinary_log_likelihood=ordinary)
@@ -119,29 +125,44 @@ class ToxicityModel:
 
 
 def train_toxicity(examples: DataFrame, max_distinctive: int = MAX_DISTINCTIVE) -> ToxicityModel:
-    """Learn from the `text` and `toxic` (0 or 1) of all examples. `max_distinctive` bounds the model's size.
+    """Learn from the `text` and `toxic` (0 or 1) of all examples.
 
+    `max_distinctive` bounds what travels to the tasks. Every distinctive n-gram counts, however small that is.
     Rows with any other label, or a null one, are ignored. Without toxic examples every text scores low.
     """
     label = F.col("toxic").cast("int")
     rows = in_folds(examples, F.when(label.isin(0, 1), label))
-    with scratch_scope(examples.sparkSession):
-        estimates = _distinctive(rows, max_distinctive).toArrow().to_pandas().sort_values("gram")
+    spark = examples.sparkSession
+    stored = f"{temporary_folder(spark)}/distinctive"
+    with scratch_scope(spark):
+        _distinctive(rows).write.parquet(stored)
+    strongest, others = _split(spark.read.parquet(stored), max_distinctive)
+    estimates = strongest.toArrow().to_pandas().sort_values("gram")
+    weights = None if others is None else materialize(_weights(others))
+
+    def remainder(condition: str, *place_and_weight: str) -> Remainder | None:
+        if weights is None:
+            return None
+        own = weights.where(condition).selectExpr("fold", "key", *place_and_weight)
+        return Remainder(own, NGRAMS, (), F.col("length") + _EXTRA_LENGTH)
 
     def models(without: int, level: float) -> list[ClassModel]:
         chosen = estimates[(estimates["without"] == without) & (estimates["evidence"] >= level)]
         return [ClassModel.of(chosen, name) for name in _CLASSES]
 
     scorers = [partial(_differences, [models(fold, level) for level in _EVIDENCE_LEVELS]) for fold in range(FOLDS)]
-    held_out = held_out_values(rows, NGRAMS, scorers).select("class", F.posexplode("values").alias("level", "value"))
+    by_level = remainder(f"fold != {NO_FOLD}", "place", "toxic - ordinary AS weight")
+    held_out = held_out_values(rows, NGRAMS, scorers, by_level)
+    held_out = held_out.select("class", F.posexplode("values").alias("level", "value"))
     seen = held_out.groupBy("level", F.round(_compressed(F.col("value")), 2), "class").count()
     seen = np.array(sorted(seen.collect()), float).reshape(-1, 4)
     curves = {level: _fit_curve(*seen[seen[:, 0] == place, 1:].T) for place, level in enumerate(_EVIDENCE_LEVELS)}
     best = min(curves, key=lambda level: curves[level][0])
-    return ToxicityModel(*models(_NO_FOLD, best), *curves[best][1:])
+    by_class = remainder(f"fold = {NO_FOLD} AND level = {best}", "stack(2, 0, ordinary, 1, toxic) AS (place, weight)")
+    return ToxicityModel(*models(NO_FOLD, best), *curves[best][1:], by_class)
 
 
-def _distinctive(examples: DataFrame, limit: int) -> DataFrame:
+def _distinctive(examples: DataFrame) -> DataFrame:
     """`without` each fold, the n-grams with enough `evidence` and their probability under the three models."""
     cells = [f"cell_{cell}" for cell in range(len(_CLASSES) * FOLDS)]
     sums = (F.sum(F.expr(f"if(cell = {cell}, count, 0)")).alias(name) for cell, name in enumerate(cells))
@@ -157,18 +178,44 @@ def _distinctive(examples: DataFrame, limit: int) -> DataFrame:
     context = F.shiftrightunsigned("gram", NGRAMS.bits).alias("context")
     variants = counts.select("gram", context, F.inline(F.array(*map(counted, range(FOLDS + 1)))))
     variants, enough = variants.withColumn("evidence", _evidence()), F.col("evidence") >= min(_EVIDENCE_LEVELS)
-    strongest = variants.where(enough).groupBy("gram", "context").agg(F.max("evidence").alias("evidence"))
-    chosen = side_table(strongest.orderBy(F.desc("evidence"), "gram").limit(limit))
+    chosen = side_table(variants.where(enough).select("gram", "context").distinct())
     rivals = variants.join(chosen, "context", "left_semi")
 
     by_model = {name: F.col(name) for name in _CLASSES} | {"shared": sum(map(F.col, _CLASSES))}
     same_context = Window.partitionBy("without", "context")
     parts = (discounted(count, same_context).alias(name) for name, count in by_model.items())
-    rows = rivals.select("without", "gram", "evidence", *parts).where(enough)
+    rows = rivals.select("without", "gram", "context", "evidence", *parts).where(enough)
     rows = rows.join(backoff_probabilities(counts, chosen, NGRAMS), "gram")
     return rows.withColumns({name: F.col(name).own + F.col(name).backoff * F.col("lower") for name in by_model})
 
 
+def _split(distinctive: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The strongest whole contexts that have at most `limit` n-grams together, and all others if there are any."""
+    grams = distinctive.groupBy("context", "gram").agg(F.max("evidence").alias("evidence"))
+    if grams.count() <= limit:
+        return distinctive, None
+    context = Window.partitionBy("context")
+    grams = grams.withColumns({"evidence": F.max("evidence").over(context), "size": F.count("*").over(context)})
+    taken = grams.orderBy(F.desc("evidence"), "gram").limit(limit).groupBy("context", "size").count()
+    whole = side_table(taken.where("count = size").select("context"))
+    return distinctive.join(whole, "context", "left_semi"), distinctive.join(whole, "context", "left_anti")
+
+
+def _weights(distinctive: DataFrame) -> DataFrame:
+    """Each `ClassModel` of whole contexts as weights by `key`, without each `fold` and at each `level` of evidence."""
+    rows = distinctive.select("*", F.posexplode(F.lit(list(_EVIDENCE_LEVELS))).alias("place", "level"))
+    rows = rows.where("evidence >= level").withColumnRenamed("without", "fold")
+    model = ["fold", "place", "level"]
+
+    def left(name: str) -> Column:
+        return F.greatest(1 - F.sum(name).over(Window.partitionBy(*model, "context")), F.lit(1e-6))
+
+    rows = rows.withColumns({f"{name}_backoff": stored_log(left(name) / left("shared")) for name in _CLASSES})
+    gains = ((stored_log(F.col(name) / F.col("shared")) - F.col(f"{name}_backoff")).alias(name) for name in _CLASSES)
+    backoffs = rows.select(*model, context_key("gram", NGRAMS), *(f"{name}_backoff" for name in _CLASSES)).distinct()
+    return rows.select(*model, F.col("gram").alias("key"), *gains).union(backoffs)
+
+
 def _evidence() -> Column:
     """The G statistic against an n-gram having one rate in both classes, or 0 if its two rates are near."""
     counts, shares = list(map(F.col, _CLASSES)), (1 - F.col("toxic_share"), F.col("toxic_share"))

@@ -158,6 +158,18 @@ def test_a_toxic_text_is_found_however_long_it_is(documents):
     assert scores[100_001] == pytest.approx(scores[501], abs=0.02)
 
 
+def test_toxicity_does_not_depend_on_how_much_of_the_model_travels(documents):
+    rng = random.Random(19)
+    rows = [(n, f"{speech(rng, 'bb', 20)} {rng.choice(INSULTS) * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(200)]
+    texts = [None, "", "kalo", "snarl", "snarf snarf", "snarf snarf", *(f"ber {insult} zu" for insult in INSULTS)]
+    examples, docs = documents(rows, "toxic int"), documents(list(enumerate(texts)))
+    whole, bounded = train_toxicity(examples), train_toxicity(examples, max_distinctive=3)
+    columns = "score", "toxic_log_likelihood", "ordinary_log_likelihood"
+    expected = by_id(whole.score(docs), *columns)
+    assert by_id(bounded.score(docs), *columns) == {n: pytest.approx(row, abs=1e-9) for n, row in expected.items()}
+    assert by_id(bounded.keep_ordinary(docs.where("doc_id != 3")), "text") == {0: None, 1: "", 2: "kalo"}
+
+
 def test_empty_tables(documents):
     languages, toxicity = train_languages(documents([], "lang string")), train_toxicity(documents([], "toxic int"))
     assert languages.identify(documents([])).collect() == toxicity.score(documents([])).collect() == []
