@@ -21,7 +21,7 @@ def _as_written(run: Run) -> DataFrame:
     """The records of a run's CSV files, each with the id of the purchase that has its place in the sheet."""
     ids = delivered_rows(run).select("tenant_id", "purchase_id")
     placed = with_position(ids, "line_no", ["tenant_id"], ["purchase_id"])
-    return read_sheets(run).join(placed, ["line_no", "tenant_id"], "left")
+    return read_sheets(run).join(placed.hint("merge"), ["line_no", "tenant_id"], "left")
 
 
 def prep_restart(

@@ -9,10 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions import cells, money
-from costloom.operators.running import with_position
 from costloom.runtime.runs import Run
-from costloom.runtime.scratch import materialize
-from costloom.sinks.text_files import write_tenant_csv
+from costloom.sinks.text_files import read_tenant_csv, write_tenant_csv
 
 SHEETS = "sheets"
 
@@ -83,8 +81,4 @@ def write_sheets(run: Run, rows: DataFrame, order: str = "purchase_id", sizes: D
 
 def read_sheets(run: Run) -> DataFrame:
     """The records that a run's SHEETS hold, with `tenant_id` and `line_no`."""
-    schema = ", ".join(f"{name} string" for name in PREP_HEADERS) + ", tenant_id bigint"
-    records = run.log.spark.read.csv(run.path(SHEETS), schema, header=True, multiLine=True, escape='"', lineSep="\n")
-    # A file with line breaks in its cells is never split, so its records get rising ids.
-    read = materialize(records.fillna("").withColumn("_read", F.monotonically_increasing_id()))
-    return with_position(read, "line_no", ["tenant_id"], ["_read"]).drop("_read")
+    return read_tenant_csv(run, SHEETS, list(PREP_HEADERS))

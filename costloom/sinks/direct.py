@@ -62,10 +62,14 @@ class Target:
             system.move(draft, path)
         return f"{self.folder}/{name}", size
 
+    def open(self, location: str) -> pa.NativeFile:
+        """Open a stored file from a task."""
+        system, root = self._opened
+        return system.open_input_file(root + location.removeprefix(self.folder))
+
     def load(self, location: str) -> bytes:
         """Read a stored file from a task."""
-        system, root = self._opened
-        with system.open_input_file(root + location.removeprefix(self.folder)) as stream:
+        with self.open(location) as stream:
             return stream.read()
 
 

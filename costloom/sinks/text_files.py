@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import batched, chain, groupby
+from itertools import batched, chain, count, groupby, islice, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ PAGE_LINES = 2_000
 
 _INDEX_BATCH_ROWS = 1_000
 
+_READ_BYTES = 1 << 20
+
 
 def write_lines(
     run: Run,
@@ -108,6 +111,32 @@ def write_tenant_csv(
     return write_lines(run, name, "csv", rows, order, line, header=header.getvalue(), openings=openings, sizes=sizes)
 
 
+def read_tenant_csv(run: Run, name: str, columns: Sequence[str]) -> DataFrame:
+    """The records in the files of `write_tenant_csv`: their text `columns`, `tenant_id`, and `line_no` from 1.
+
+    The files are dealt out by their index, and each is streamed by the task that numbers its records. Spark's
+    reader would first list every tenant's folder, with a task each, and keep all their names on the driver.
+    """
+    spark = run.log.spark
+    target = Target.create(spark, run.path(name))
+    layout = pa.schema({"cells": pa.list_(pa.string()), "tenant_id": pa.int64(), "line_no": pa.int64()})
+
+    def records(file: dict) -> Iterator[tuple]:
+        stream = io.BufferedReader(target.open(file["location"]), _READ_BYTES)
+        with io.TextIOWrapper(stream, "utf-8", "replace", newline="") as text:
+            yield from zip(islice(csv.reader(text), 1, None), repeat(file["tenant_id"]), count(1))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        listed = (file for batch in batches for file in batch.to_pylist())
+        for page in batched(chain.from_iterable(map(records, listed)), PAGE_LINES):
+            yield pa.record_batch(list(zip(*page)), schema=layout)
+
+    index = run.read(index_of(name)).select("tenant_id", "location").repartition(task_count(spark), "tenant_id")
+    rows = index.mapInArrow(read, "cells array<string>, tenant_id bigint, line_no bigint")
+    return rows.select(*(F.col("cells")[at].alias(column) for at, column in enumerate(columns)), "tenant_id", "line_no")
+
+
 def write_own_layout(
     run: Run, name: str, headers: DataFrame, records: DataFrame, key: str, order: Sequence[str] = ("record_no",)
 ) -> DataFrame:

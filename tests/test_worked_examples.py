@@ -45,6 +45,17 @@ def test_prep_restart(query, workspace):
     assert len(list(local(workspace.output).rglob("*.csv"))) == 2
 
 
+def test_prep_restart_takes_no_task_per_tenant(query, events_of):
+    owners, found = range(1, 81), []
+    codes = [" a,b ", "", 'é\r"\n\n\\', "x" * 200_000]
+    rows = [purchase(n, codes[n - 1] if n <= 4 else f"P{n}", tenant_id=max(n - 3, 1)) for n in range(1, 84)]
+    events = events_of(lambda: found.extend(query("prep_restart", tenants=list(map(tenant, owners)), purchases=rows)))
+    assert max(event["Stage Info"]["Number of Tasks"] for event in events if "Stage Info" in event) < len(owners)
+    assert [(*row[:3], row[5]) for row in found] == [
+        (1, row["purchase_id"], row["tenant_id"], row["asin"] or "nan") for row in rows
+    ]
+
+
 def test_reconcile_restart(query):
     rows = [
         purchase(1, cogs=None),
